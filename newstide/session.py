@@ -19,7 +19,7 @@ CONCURRENT_JOBS = 8
 
 def build_session(app_name: str) -> SparkSession:
     """Return the session of a command-line run; master and sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 @contextmanager
