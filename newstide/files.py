@@ -76,3 +76,9 @@ class OwnPaths:
         system.delete(located, True)
         self._paths.discard(path)
         return True
+
+    def remove_at_exit(self) -> None:
+        """Have the paths recorded so far removed when the application ends."""
+        for path in self._paths:
+            system, located = _locate(self._spark, path)
+            system.deleteOnExit(located)

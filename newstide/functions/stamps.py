@@ -13,29 +13,39 @@ EPOCH = datetime(1970, 1, 1)
 HOUR_SECONDS = 3600
 
 
-def _checked_time(stamp: str, whole_hour: bool) -> Column:
-    year = f"int({stamp} div {10**10})"
-    month, day, hour, minute, second = (f"int({stamp} div {10**place} % 100)" for place in (8, 6, 4, 2, 0))
-    within_hour = "0, 0" if whole_hour else f"{minute}, {second}"
-    return F.expr(
-        f"CASE WHEN {stamp} >= {10**13} AND {stamp} < {10**14} AND {minute} < 60 AND {second} < 60 "
-        f"THEN try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {within_hour}) END"
-    )
+def _parts(stamp: str) -> list[str]:
+    """Year, month, day, hour, minute and second of a 14-digit stamp, as SQL."""
+    return [f"int({stamp} div {10**10})", *(f"int({stamp} div {10**place} % 100)" for place in (8, 6, 4, 2, 0))]
+
+
+def _is_valid(stamp: str) -> str:
+    year, month, day, hour, minute, second = _parts(stamp)
+    in_month = f"({day} <= 28 OR try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0) IS NOT NULL)"
+    on_clock = f"{hour} < 24 AND {minute} < 60 AND {second} < 60"
+    real = f"{month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {in_month} AND {on_clock}"
+    # Unlike the terms of an AND, which the optimizer may reorder, a CASE keeps overlong years from the casts.
+    return f"CASE WHEN {stamp} < {10**13} THEN false WHEN {stamp} < {10**14} THEN {real} ELSE false END"
+
+
+def is_stamp(column: str) -> Column:
+    """Whether a stamp has 14 digits and names an instant that exists; false for null."""
+    return F.expr(_is_valid(f"`{column}`"))
 
 
 def stamp_time(column: str) -> Column:
-    """The instant that a stamp names; null unless it has 14 digits and that instant exists."""
-    return _checked_time(f"`{column}`", whole_hour=False)
+    """The instant that a stamp names; null for an invalid stamp."""
+    return F.when(is_stamp(column), F.expr(f"try_make_timestamp_ntz({', '.join(_parts(f'`{column}`'))})"))
 
 
-def stamp_hour(column: str) -> Column:
-    """The start of a stamp's clock hour; null for an invalid stamp."""
-    return _checked_time(f"`{column}`", whole_hour=True)
+def hour_stamp(column: str) -> Column:
+    """The stamp at which a valid stamp's clock hour starts."""
+    return F.expr(f"`{column}` div 10000 * 10000")
 
 
 def day_date(column: str) -> Column:
     """The date that a day names; null unless it has 8 digits and that date exists."""
-    return _checked_time(f"(bigint(`{column}`) * 1000000)", whole_hour=True).cast("date")
+    midnight = f"(bigint(`{column}`) * 1000000)"
+    return F.expr(f"IF({_is_valid(midnight)}, date(try_make_timestamp_ntz({', '.join(_parts(midnight))})), NULL)")
 
 
 def day_number(time: Column) -> Column:
@@ -51,7 +61,7 @@ def stamp_number(time: Column) -> Column:
 
 def stamp_day(column: str) -> Column:
     """The day YYYYMMDD of a stamp; null for an invalid stamp."""
-    return F.when(stamp_hour(column).isNotNull(), F.expr(f"int(`{column}` div 1000000)"))
+    return F.when(is_stamp(column), F.expr(f"int(`{column}` div 1000000)"))
 
 
 def time_literal(instant: datetime) -> Column:

@@ -26,17 +26,19 @@ def pooled_mean(total: str, count: str) -> Column:
     return F.try_divide(F.sum(total), F.sum(count))
 
 
-def distinct_sketch(column: Column | str) -> Column:
-    """A mergeable HyperLogLog sketch of a column's non-null values.
+def fingerprint(column: Column | str) -> Column:
+    """A value as a 64-bit hash, null staying null. Sketches take few types and would ignore empty text."""
+    return F.when(F.isnotnull(column), F.xxhash64(column))
 
-    Values are hashed first, because the sketch takes few types and ignores empty text.
-    """
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+
+def distinct_sketch(numbers: Column | str) -> Column:
+    """A mergeable HyperLogLog sketch of a column's non-null ids or fingerprints."""
+    return F.hll_sketch_agg(numbers, SKETCH_BITS)
 
 
-def estimated_distinct(column: Column | str) -> Column:
-    """The estimated number of a column's distinct non-null values."""
-    return F.hll_sketch_estimate(distinct_sketch(column))
+def estimated_distinct(numbers: Column | str) -> Column:
+    """The estimated number of a column's distinct non-null ids or fingerprints."""
+    return F.hll_sketch_estimate(distinct_sketch(numbers))
 
 
 def merged_estimate(sketches: str) -> Column:

@@ -44,10 +44,11 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Result:
-    """How a published table is computed, and the columns by which dashboards look it up."""
+    """How a published table is computed, by which columns dashboards look it up, and if it has rows per event."""
 
     compute: Callable[[Inputs], DataFrame]
     lookup_keys: tuple[str, ...]
+    per_event: bool = False
 
 
 # The published tables under the names that dashboards know them by.
@@ -71,7 +72,7 @@ RESULTS = {
     "tendencia_sentimiento_pais": Result(lambda data: tone.daily_tone(data.tallies()), ("pais", "fecha")),
     "conflictos_pares_paises": Result(lambda data: conflict.hostile_pairs(data.events()), ("pais_a", "pais_b")),
     "escalada_eventos_24h": Result(
-        lambda data: escalation.active_hours_total(data.hourly()), ("globaleventid", "hora")
+        lambda data: escalation.active_hours_total(data.hourly()), ("globaleventid", "hora"), per_event=True
     ),
     "conflictos_religion_region": Result(
         lambda data: conflict.by_religion(data.events(), data.regions()), ("region_mundo", "religion")
@@ -93,7 +94,9 @@ RESULTS = {
         lambda data: coverage.outlet_diversity(data.mentions(), data.events()), ("pais",)
     ),
     "frecuencia_conflictos_etnia": Result(lambda data: conflict.by_ethnicity(data.events()), ("etnia",)),
-    "breaking_news_ultima_hora": Result(lambda data: escalation.first_hours(data.hourly()), ("globaleventid", "hora")),
+    "breaking_news_ultima_hora": Result(
+        lambda data: escalation.first_hours(data.hourly()), ("globaleventid", "hora"), per_event=True
+    ),
     "eventos_positivos_negativos": Result(lambda data: conflict.sign_counts(data.tallies()), ("tipo_evento",)),
     "top10_paises_menos_noticiosos": Result(
         lambda data: coverage.quietest_countries(data.tallies()).drop("ranking"), ("pais",)
@@ -118,8 +121,9 @@ def publish_results(
         inputs = Inputs(spark, data_dir, regions, scratch)
 
         def publish(table: str) -> DataFrame:
-            rows = RESULTS[table].compute(inputs)
-            sink.write(table, rows, RESULTS[table].lookup_keys)
+            result = RESULTS[table]
+            rows = result.compute(inputs)
+            sink.write(table, rows, result.lookup_keys, across_files=result.per_event)
             return sink.read(spark, table, rows.schema)
 
         return dict(zip(tables, map_concurrently(spark, publish, tables)))

@@ -49,8 +49,10 @@ def merge_events(table: MergedTable, incoming: DataFrame, history: DataFrame) ->
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return newest_versions(stored if table.has_merged() else history.withColumn("action", F.lit("kept")), changes)
 
-    for change in [*table.unfinished(), uuid.uuid4().hex]:
-        table.merge(change, incoming.selectExpr(*EVENTS.columns), combine)
+    changes = incoming.selectExpr(*EVENTS.columns)
+    if stopped := table.unfinished():
+        table.merge(stopped, changes, combine)
+    table.merge(uuid.uuid4().hex, changes, combine)
 
 
 def events_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

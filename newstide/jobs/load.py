@@ -7,12 +7,11 @@ their reason. A load replaces its own slices and no others, so it can be repeate
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.operators.grouping import count_by, union_all
-from newstide.scratch import new_folder
+from newstide.scratch import Scratch, new_folder
 from newstide.session import local_rows, map_concurrently
 from newstide.sinks.feed_store import FeedStore
 from newstide.sinks.partitions import grouped_for_writing
@@ -22,6 +21,7 @@ from newstide.sources.schemas import EVENTS, FEEDS, GKG, MENTIONS, Feed
 from newstide.sources.tables import read_downloads, read_feed, read_index, table_path
 
 QUARANTINE_SCHEMA = "url string, line_no bigint, reason string, field_count int, line string"
+SLICES_SCHEMA = "feed string, batch_ts timestamp_ntz, files_loaded bigint, files_failed bigint"
 
 
 def quarantine_table(feed: Feed) -> str:
@@ -47,9 +47,11 @@ def load_files(
     Returns one row ``feed, batch_ts, files_loaded, files_failed`` per slice. Only zipped bytes are shuffled:
     files are grouped by slice first, and their lines are written by the task that unzips them.
     """
-    files = grouped_for_writing(files, "feed", "batch_ts").persist(StorageLevel.DISK_ONLY)
-    try:
-        counts = F.count("content").alias("files_loaded"), F.count_if(F.isnull("content")).alias("files_failed")
+    with Scratch(store.spark, "files") as scratch:
+        # Written and not cached: Spark doesn't split the partitions of a cached plan, so a slice would be one task.
+        arranged = grouped_for_writing(files.withColumn("readable", F.isnotnull("content")), "feed", "batch_ts")
+        files = scratch.table(arranged, partition_by="feed")
+        counts = F.count_if("readable").alias("files_loaded"), F.count_if(~F.col("readable")).alias("files_failed")
         slices = files.groupBy("feed", "batch_ts").agg(*counts).collect()
         writes = []
         for feed in feeds:
@@ -58,9 +60,7 @@ def load_files(
                 writes.append(partial(store.replace, feed.table, typed_rows(files, feed), own))
             writes.append(partial(store.replace, quarantine_table(feed), rejects(files, feed), own))
         map_concurrently(store.spark, lambda write: write(), writes)
-        return slices
-    finally:
-        files.unpersist()
+    return slices
 
 
 def read_quarantine(store: FeedStore) -> DataFrame:
@@ -85,9 +85,9 @@ def read_origins(store: FeedStore) -> DataFrame:
 def load_report(store: FeedStore, slices: Sequence[Row]) -> DataFrame:
     """Add to the ``slices`` of a load their ``rows_loaded`` and ``lines_rejected``, read back from the store."""
     keys = ["feed", "batch_ts"]
-    files = local_rows(store.spark, slices, "feed string, batch_ts timestamp_ntz, files_loaded bigint, files_failed bigint")
     return (
-        files.join(count_by(read_origins(store), keys, "rows_loaded"), keys, "left")
+        local_rows(store.spark, slices, SLICES_SCHEMA)
+        .join(count_by(read_origins(store), keys, "rows_loaded"), keys, "left")
         .join(count_by(read_quarantine(store).where("line_no > 0"), keys, "lines_rejected"), keys, "left")
         .fillna(0)
     )

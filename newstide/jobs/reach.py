@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from newstide.functions.stamps import stamp_day
 from newstide.functions.stats import distinct_sketch, merged_estimate
-from newstide.operators.grouping import known
+from newstide.plans.coverage import with_hashed_outlets
+from newstide.plans.escalation import timed_mentions
 from newstide.scratch import new_folder
 from newstide.sinks.merge import MergedTable, accumulating, month_of
 from newstide.sources.tables import read_mentions
@@ -23,10 +24,9 @@ def daily_reach_table(spark: SparkSession, folder: str) -> MergedTable:
 
 def add_mentions(table: MergedTable, name: str, mentions: DataFrame) -> None:
     """Add ``mentions`` to the summaries of their days, unless a delivery of that ``name`` is in them."""
-    dated = mentions.withColumn("day", stamp_day("mentiontimedate"))
     summaries = (
-        known(dated, "globaleventid", "mentionsourcename", "day")
-        .groupBy("day")
+        with_hashed_outlets(timed_mentions(mentions))
+        .groupBy(stamp_day("mentiontimedate").alias("day"))
         .agg(
             F.count("*").alias("mentions"),
             distinct_sketch("mentionsourcename").alias("outlets"),

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newstide.operators.joins import join_summary
 from newstide.scratch import Scratch, materialize
 
 # The block helpers travel with their tasks, so executors need not have the package installed.
@@ -42,13 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
         labels = passes.pop()
         for earlier in reversed(passes):
+            # Stored, so that adaptive execution can broadcast it or split a leader with many followers.
             onward = scratch.table(labels.toDF("leader", "final"))
             labels = earlier.join(onward, "leader", "left").selectExpr("node", "coalesce(final, leader) AS leader")
         labels = materialize(labels, "labels")
 
-    # Stored, because adaptive execution splits a giant component only if both sides of the join are shuffled.
     summary = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(materialize(summary, "sizes"), "leader").drop("leader")
+    return join_summary(labels, materialize(summary, "sizes"), "leader", "size").drop("leader")
 
 
 def _block_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.operators.grouping import count_by, sum_by
+from newstide.operators.joins import join_summary
 from newstide.scratch import materialize
 
 # Sketches are merged in this many groups first, so that no task has to merge those of all tasks.
@@ -38,17 +39,17 @@ def frequent_pairs(records: DataFrame, items: str, min_records: int) -> DataFram
     """Find the pairs of different ``items`` that share at least ``min_records`` records, exactly.
 
     Returns ``item_a < item_b``, their ``shared_records``, and ``records_a`` and ``records_b`` of each alone.
-    No join on the item takes place, so an item that is in a third of the records costs no more than its
+    Records are never paired with each other, so an item that is in a third of them costs no more than its
     records do. Equal lists are handled once, and items too rare to qualify are removed before pairing.
     """
     equal_lists = count_by(records, [F.sort_array(F.array_distinct(items)).alias("items")], "records")
     lists = materialize(equal_lists.withColumn("list", F.monotonically_increasing_id()), "lists")
     entries = lists.select("list", "records", F.explode("items").alias("item"))
-    common = sum_by(entries, ["item"], "records").where(F.col("records") >= min_records)
+    common = entries.groupBy("item").agg(F.sum("records").alias("total")).where(F.col("total") >= min_records)
     numbered = materialize(common.withColumn("number", F.monotonically_increasing_id()), "items")
 
     candidates = (
-        entries.join(numbered.select("item", "number"), "item")
+        join_summary(entries, numbered, "item", "total")
         .groupBy("list", "records")
         .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
     )
@@ -56,14 +57,14 @@ def frequent_pairs(records: DataFrame, items: str, min_records: int) -> DataFram
 
     named = shared.withColumnRenamed("records", "shared_records")
     for side in ("one", "other"):
-        named = named.join(numbered.selectExpr(f"number AS {side}", f"struct(item, records) AS {side}_item"), side)
+        named = named.join(numbered.selectExpr(f"number AS {side}", f"struct(item, total) AS {side}_item"), side)
     first, second = F.least("one_item", "other_item"), F.greatest("one_item", "other_item")
     return named.select(
         first["item"].alias("item_a"),
         second["item"].alias("item_b"),
         "shared_records",
-        first["records"].alias("records_a"),
-        second["records"].alias("records_b"),
+        first["total"].alias("records_a"),
+        second["total"].alias("records_b"),
     )
 
 

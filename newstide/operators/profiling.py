@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.stats import estimated_distinct
+from newstide.functions.stats import SKETCH_BITS
 from newstide.operators.grouping import for_each_table, sum_by
 from newstide.session import local_rows
 
@@ -17,8 +17,9 @@ def control_totals(tables: Mapping[str, DataFrame], identifiers: Collection[str]
     """
 
     def contributions(rows: DataFrame) -> DataFrame:
-        counts = [f"coalesce(`{name}`, 0)" for name, kind in rows.dtypes if kind == "bigint" and name not in identifiers]
-        return rows.selectExpr("1L AS row_count", " + ".join(["0L", *counts]) + " AS control_total")
+        counts = [name for name, kind in rows.dtypes if kind == "bigint" and name not in identifiers]
+        total = " + ".join(["0L", *(f"coalesce(`{name}`, 0)" for name in counts)])
+        return rows.selectExpr("1L AS row_count", f"{total} AS control_total")
 
     stacked = for_each_table(tables, contributions)
     zeros = local_rows(stacked.sparkSession, [(name, 0, 0) for name in tables], stacked.schema.toDDL())
@@ -43,19 +44,22 @@ def describe_tables(tables: Mapping[str, DataFrame], counts: DataFrame) -> DataF
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Return per column its name and type, the table's rows, its nulls and its estimated distinct values."""
-    profiles = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("data_type"),
-            F.count(rows[name]).alias("filled"),
-            estimated_distinct(rows[name]).alias("approx_distinct"),
-        )
+    # Hashed in a projection, which is compiled; the arguments of a sketch would be interpreted row by row.
+    hashed = rows.selectExpr(*(f"IF(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}`" for name in rows.columns))
+    profiles = ", ".join(
+        f"struct('{name}', '{kind}', count(`{name}`), hll_sketch_agg(`{name}`, {SKETCH_BITS}))"
         for name, kind in rows.dtypes
     )
     return (
-        rows.agg(F.count("*").alias("row_count"), F.array(*profiles).alias("profiles"))
-        .select("row_count", F.inline("profiles"))
-        .selectExpr("column_name", "data_type", "row_count", "row_count - filled AS null_count", "approx_distinct")
+        hashed.selectExpr("count(*) AS row_count", f"array({profiles}) AS profiles")
+        .selectExpr("row_count", "inline(profiles) AS (column_name, data_type, filled, sketch)")
+        .selectExpr(
+            "column_name",
+            "data_type",
+            "row_count",
+            "row_count - filled AS null_count",
+            "hll_sketch_estimate(sketch) AS approx_distinct",
+        )
     )
 
 

@@ -21,18 +21,17 @@ def _period(digits: int) -> Column:
 def regional_themes(articles: DataFrame, regions: DataFrame, k: int = 10) -> DataFrame:
     """Rank the ``k`` most frequent themes per region and year; a theme counts once per place of its article.
 
-    Places are folded into a weight per country first, so themes are not repeated for every place, and the
-    region list is joined to the counts and not to the articles.
+    Places are folded into a weight per country first, so themes are not repeated for every place. Themes are
+    unpacked last, straight into the partial sums, of which there are only as many as regions times themes.
     """
-    weighted = (
+    per_country = (
         known(articles, "themes", "locations")
         .select(_period(4).alias("anio"), pieces("themes").alias("themes"), place_countries("locations").alias("all"))
         .withColumn("country", F.explode(F.array_distinct("all")))
-        .withColumn("frecuencia", occurrences("all", F.col("country")))
-        .withColumn("tema", F.explode_outer("themes"))
+        .select("anio", "themes", "country", occurrences("all", F.col("country")).alias("frecuencia"))
     )
-    per_country = sum_by(known(weighted, "tema"), ["country", "anio", "tema"], "frecuencia")
-    per_region = sum_by(with_region(per_country, regions, "country"), ["region_mundo", "anio", "tema"], "frecuencia")
+    weighted = with_region(per_country, regions, "country").withColumn("tema", F.explode_outer("themes"))
+    per_region = sum_by(known(weighted, "tema"), ["region_mundo", "anio", "tema"], "frecuencia")
     return top_k_per_group(per_region, ["region_mundo", "anio"], [F.desc("frecuencia"), "tema"], k)
 
 
@@ -63,18 +62,14 @@ def organization_network(articles: DataFrame, min_records: int = 2) -> DataFrame
 def conflict_themes(events: DataFrame, mentions: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
     """Rank per country the ``k`` themes that most distinct articles about its conflicts have.
 
-    Every side is made distinct before it is joined, and themes stay packed until the last join is done.
+    An article's countries and its themes are each made distinct before they meet. However many records and
+    mentions one URL has, it then adds a single row to each cell that it counts in.
     """
     cited = mentions.selectExpr("globaleventid", "mentionidentifier AS url").where("url != ''").distinct()
     covering = cited.join(event_countries(events.where(is_conflict())), "globaleventid").select("url", "pais")
-    described = known(articles, "themes").selectExpr("documentidentifier AS url", "themes")
-    counts = (
-        covering.distinct()
-        .join(described.distinct(), "url")
-        .select("url", "pais", F.explode(F.array_distinct(pieces("themes"))).alias("tema"))
-        .groupBy("pais", "tema")
-        .agg(F.count_distinct("url").alias("articles"))
-    )
+    themed = articles.select(F.col("documentidentifier").alias("url"), F.explode(pieces("themes")).alias("tema"))
+    # Spark estimates unpacked lists at their packed size, and might broadcast far more than it meant to.
+    counts = count_by(covering.distinct().join(themed.distinct().hint("merge"), "url"), ["pais", "tema"], "articles")
     return top_k_per_group(counts, ["pais"], [F.desc("articles"), "tema"], k)
 
 

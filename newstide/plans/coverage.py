@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.functions.stats import estimated_distinct, pooled_mean
+from newstide.functions.stats import estimated_distinct, fingerprint, pooled_mean
 from newstide.operators.grouping import count_by, known, sum_by
 from newstide.operators.ranking import ranked_top_k, top_k_per_group
 from newstide.plans.tallies import counting, read_tallies
@@ -55,6 +55,11 @@ def event_countries(events: DataFrame) -> DataFrame:
     return count_by(placed, ["globaleventid", F.col("actiongeo_countrycode").alias("pais")], "copies")
 
 
+def with_hashed_outlets(mentions: DataFrame) -> DataFrame:
+    """Replace outlet names by their fingerprints, which are all that a sketch needs and cheaper to shuffle."""
+    return known(mentions, "mentionsourcename").withColumn("mentionsourcename", fingerprint("mentionsourcename"))
+
+
 def outlet_coverage(mentions: DataFrame, countries: DataFrame, *period: str) -> DataFrame:
     """Count the ``pairs`` of a mention row and an event row per country, event, outlet and ``period``.
 
@@ -77,8 +82,8 @@ def outlet_diversity(mentions: DataFrame, events: DataFrame, approximate: bool =
     With ``approximate``, sketches take the place of the shuffle of distinct values.
     """
     distinct = estimated_distinct if approximate else F.count_distinct
-    per_country = outlet_coverage(mentions, event_countries(events)).groupBy("pais")
-    counts = per_country.agg(
+    coverage = outlet_coverage(with_hashed_outlets(mentions) if approximate else mentions, event_countries(events))
+    counts = coverage.groupBy("pais").agg(
         distinct("mentionsourcename").alias("medios_distintos"),
         F.sum("pairs").alias("total_menciones"),
         distinct("globaleventid").alias("total_eventos"),

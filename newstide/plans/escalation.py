@@ -7,7 +7,17 @@ reaches a window as one row per hour or day.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.functions.stamps import HOUR_SECONDS, epoch_seconds, from_epoch_seconds, stamp_hour
+from newstide.functions.stamps import (
+    HOUR_SECONDS,
+    day_date,
+    epoch_seconds,
+    from_epoch_seconds,
+    hour_stamp,
+    is_stamp,
+    stamp_day,
+    stamp_number,
+    stamp_time,
+)
 from newstide.functions.stats import pooled_mean
 from newstide.operators.grouping import count_by, known
 from newstide.operators.ranking import top_k_per_group
@@ -22,13 +32,14 @@ BREAKING_MENTIONS = 100
 
 
 def timed_mentions(mentions: DataFrame) -> DataFrame:
-    """Keep the mentions that have an event and a valid time, and add their clock hour ``hora``."""
-    return known(mentions.withColumn("hora", stamp_hour("mentiontimedate")), EVENT, "mentiontimedate", "hora")
+    """Keep the mentions that have an event and a valid time."""
+    return known(mentions, EVENT, "mentiontimedate").where(is_stamp("mentiontimedate"))
 
 
 def hourly_mentions(mentions: DataFrame) -> DataFrame:
-    """Count mentions per event and clock hour as ``menciones_hora``; silent hours have no row."""
-    return count_by(timed_mentions(mentions), [EVENT, "hora"], "menciones_hora")
+    """Count mentions per event and clock hour ``hora`` as ``menciones_hora``; silent hours have no row."""
+    counts = count_by(timed_mentions(mentions), [EVENT, hour_stamp("mentiontimedate").alias("hora")], "menciones_hora")
+    return counts.withColumn("hora", stamp_time("hora"))
 
 
 def _with_tick(hourly: DataFrame) -> DataFrame:
@@ -85,7 +96,8 @@ def sliding_days(hourly: DataFrame) -> DataFrame:
 
 def accelerating_days(mentions: DataFrame) -> DataFrame:
     """Find the days on which an event's mentions rose by more than they had risen the day before."""
-    daily = count_by(timed_mentions(mentions), [EVENT, F.col("hora").cast("date").alias("dia")], "menciones_24h")
+    counts = count_by(timed_mentions(mentions), [EVENT, stamp_day("mentiontimedate").alias("dia")], "menciones_24h")
+    daily = counts.withColumn("dia", day_date("dia"))
 
     def days_ago(days: int) -> Column:
         return F.coalesce(F.sum("menciones_24h").over(ticks_between(EVENT, "tick", -days, -days)), F.lit(0))
@@ -117,10 +129,12 @@ def briefings(mentions: DataFrame, events: DataFrame, threshold: int = BREAKING_
 
     The few breaking hours are found first, so only their mentions and events are looked at in detail.
     """
-    hours = materialize(onsets(hourly_mentions(mentions), threshold).select(EVENT, "hora"), "onsets")
+    breaking = onsets(hourly_mentions(mentions), threshold)
+    hours = materialize(breaking.select(EVENT, "hora", stamp_number(F.col("hora")).alias("hour")), "onsets")
     per_outlet = (
         timed_mentions(mentions)
-        .join(hours, [EVENT, "hora"], "left_semi")
+        .withColumn("hour", hour_stamp("mentiontimedate"))
+        .join(hours, [EVENT, "hour"])
         .groupBy(EVENT, "hora", F.col("mentionsourcename").alias("outlet"))
         .agg(
             F.count("*").alias("mentions"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from newstide.operators.communities import communities
 from newstide.operators.components import connected_components
 from newstide.operators.grouping import known
+from newstide.operators.joins import join_summary
 from newstide.operators.pagerank import pagerank
 from newstide.plans.actors import country_edges
 from newstide.scratch import Scratch
@@ -34,11 +35,11 @@ def stories(mentions: DataFrame) -> DataFrame:
     with one edge per mention.
     """
     identified = known(mentions, "globaleventid")
-    cited = identified.where("mentionidentifier != ''").selectExpr("mentionidentifier", "globaleventid AS a")
-    extremes = cited.groupBy("mentionidentifier").agg(F.min("a").alias("b"), F.max("a").alias("largest"))
+    cited = identified.where("mentionidentifier != ''").selectExpr("mentionidentifier AS url", "globaleventid AS a")
+    articles = cited.groupBy("url").agg(F.min("a").alias("b"), F.max("a").alias("largest"), F.count("*").alias("size"))
     with Scratch(mentions.sparkSession, "stories") as scratch:
-        anchors = scratch.table(extremes.where("b < largest").drop("largest"))
-        linked = connected_components(cited.join(anchors, "mentionidentifier"))
+        anchors = scratch.table(articles.where("b < largest").drop("largest"))
+        linked = connected_components(join_summary(cited, anchors, "url", "size"))
     return (
         identified.selectExpr("globaleventid AS node")
         .distinct()

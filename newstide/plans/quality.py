@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.codes import is_place_country
-from newstide.functions.stamps import day_date, delivery_date, epoch_seconds, from_epoch_seconds, stamp_time
+from newstide.functions.stamps import day_date, delivery_date, epoch_seconds, from_epoch_seconds, is_stamp
 from newstide.operators.grouping import count_by, for_each_table, known, union_all
 from newstide.operators.profiling import count_violations, profile_columns
 from newstide.operators.timeline import silent_runs
@@ -30,9 +30,9 @@ def _expectations() -> dict[str, dict[str, Column]]:
         },
         MENTIONS.table: {
             "no_event_id": F.isnotnull("globaleventid"),
-            "bad_time": stamp_time("mentiontimedate").isNotNull(),
+            "bad_time": is_stamp("mentiontimedate"),
         },
-        GKG.table: {"bad_time": stamp_time("date").isNotNull()},
+        GKG.table: {"bad_time": is_stamp("date")},
     }
 
 

@@ -1,7 +1,7 @@
 """Intermediate tables in the folder that all executors share, ``spark.checkpoint.dir``.
 
 A written table cuts lineage and outlives lost executors. It also has a known size, from which Spark
-decides whether to broadcast it or to shuffle; the library never forces a broadcast.
+decides whether to broadcast it or to shuffle.
 """
 
 import re
@@ -38,15 +38,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a table that stays, for plans that are handed back to the caller."""
-    return write_and_read(rows, f"{new_folder(rows.sparkSession, label)}/rows")
+    """Compute ``rows`` once into a table that lasts as long as the application, for plans that are handed back."""
+    folder = new_folder(rows.sparkSession, label)
+    own = OwnPaths(rows.sparkSession)
+    own.add(folder)
+    own.remove_at_exit()
+    return _write_and_read(rows, f"{folder}/rows")
 
 
 class Scratch:
@@ -63,6 +66,6 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._own.remove(self._folder)
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a stored table."""
-        return write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}", partition_by)

@@ -12,7 +12,7 @@ from newstide.files import OwnPaths, children, make_folder, write_text
 from newstide.functions.stamps import stamp_number, time_literal
 from newstide.scratch import Scratch
 from newstide.session import map_concurrently
-from newstide.sinks.partitions import folder_name, replace_partitions
+from newstide.sinks.partitions import folder_name, read_partitions, replace_partitions
 from newstide.sources.schemas import FEEDS
 from newstide.sources.tables import CUTOFF_FOLDER, retention_cutoff, table_path, unexpired
 
@@ -71,10 +71,12 @@ class FeedStore:
 
     def read(self, table: str, schema: str, deliveries: Collection[datetime] | None = None) -> DataFrame:
         """Read a table's unexpired rows; with ``deliveries``, only from the folders of those times."""
-        column = self.layout.column
-        rows = self.spark.read.schema(f"{schema}, {column} {self.layout.data_type}").parquet(self._path(table))
-        if deliveries is not None:
-            rows = rows.where(F.col(column).isin(self._values(deliveries)))
+        path, column = self._path(table), self.layout.column
+        schema = f"{schema}, {column} {self.layout.data_type}"
+        if deliveries is None:
+            rows = self.spark.read.schema(schema).parquet(path)
+        else:
+            rows = read_partitions(self.spark, path, schema, column, self._values(deliveries))
         return unexpired(rows, self.root)
 
     def with_folder(self, rows: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Upserts into a partitioned Parquet table, each applied once even if a run stops halfway."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from newstide.files import OwnPaths, children, exists, make_folder, read_text, write_text
+from newstide.files import OwnPaths, exists, make_folder, read_text, write_text
 from newstide.scratch import Scratch
-from newstide.sinks.partitions import grouped_for_writing, replace_partitions
+from newstide.sinks.partitions import grouped_for_writing, read_partitions, replace_partitions
 
 PART = "part"
 
@@ -40,14 +40,17 @@ def month_of(day: str) -> Column:
 class MergedTable:
     """A table in a folder of its own, into which one writer at a time merges named changes.
 
-    ``partition`` is a non-null whole number computed from a row's key; only changed partitions are rewritten.
-    Their new contents are staged before the table is touched, so a rerun never has to read a partition that
-    was half replaced.
+    ``partition`` is a non-null whole number computed from a row's key; only changed partitions are read and
+    rewritten. Their new contents are staged before the table is touched, so a rerun never has to read a partition
+    that was half replaced. In the subfolder ``_merges``, ``latest`` names the change that last touched the table
+    and ``done`` has a marker for each one that is complete.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
         self._spark = spark
         self._path = path
+        self._latest = f"{path}/_merges/latest"
+        self._done = f"{path}/_merges/done"
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._schema = StructType([*columns, StructField(PART, LongType())])
         self._partition = partition.cast("bigint")
@@ -56,65 +59,70 @@ class MergedTable:
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """Read the table, or only the partitions that the rows of ``like`` belong to."""
-        rows = self._read(self._path)
-        if like is not None:
-            rows = rows.where(F.col(PART).isin(self._partitions_of(like)))
-        return rows.drop(PART)
+        if like is None:
+            return self._spark.read.schema(self._schema).parquet(self._path).drop(PART)
+        return self._stored_in(self._partitions_of(like))
 
     def has_merged(self) -> bool:
         """Tell whether any change is completely merged."""
-        return bool(self._changes("done"))
+        return exists(self._spark, self._done)
 
-    def unfinished(self) -> set[str]:
+    def unfinished(self) -> str | None:
         """Return the name of the change that was stopped halfway, if one was."""
-        return self._changes("begun") - self._changes("done")
+        latest = read_text(self._spark, self._latest) if exists(self._spark, self._latest) else None
+        return latest if latest and not exists(self._spark, f"{self._done}/{latest}") else None
 
     def merge(self, change: str, changes: DataFrame, combine: Combine) -> bool:
-        """Merge ``changes`` under the name ``change``; return false if that name was merged before."""
+        """Merge ``changes`` under the name ``change``, and tell whether they had to be computed for that.
+
+        They don't if the name was merged before, or if a run that was stopped has already staged the outcome.
+        """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", change):
             raise ValueError(f"The name of a change must be usable as a file name: {change!r}")
-        if exists(self._spark, self._entry("done", change)):
+        if exists(self._spark, f"{self._done}/{change}"):
             return False
-        if others := self.unfinished() - {change}:
-            raise UnfinishedMergeError(f"Merge {sorted(others)} into {self._path} again first.")
-        if self.has_merged():
-            self._stage_and_replace(change, changes, combine)
+        unfinished = self.unfinished()
+        if unfinished not in (None, change):
+            raise UnfinishedMergeError(f"Merge {unfinished} into {self._path} again first.")
+
+        staged = f"{self._path}/_merges/staged/{change}"
+        resumed = unfinished is not None and exists(self._spark, staged)
+        if resumed:
+            self._copy_into_table(staged)
+        elif unfinished is None and self.has_merged():
+            if self._stage(changes, combine, staged):
+                write_text(self._spark, self._latest, change)
+                self._copy_into_table(staged)
         else:
             # Nothing stored can be lost yet, so the first change is written straight to the table.
-            write_text(self._spark, self._entry("begun", change))
-            replace_partitions(self._arranged(combine(self.read().limit(0), changes)), self._path, PART)
-        write_text(self._spark, self._entry("done", change))
-        self._own.remove(self._entry("staged", change))
-        return True
-
-    def _stage_and_replace(self, change: str, changes: DataFrame, combine: Combine) -> None:
-        staged, begun = self._entry("staged", change), self._entry("begun", change)
+            write_text(self._spark, self._latest, change)
+            replace_partitions(self._arranged(combine(self._stored_in([]), changes)), self._path, PART)
+        write_text(self._spark, f"{self._done}/{change}")
+        self._own.remove(staged)
+        return not resumed
+
+    def _stage(self, changes: DataFrame, combine: Combine, staged: str) -> bool:
+        """Write the new contents of the partitions that ``changes`` touch, if they touch any."""
         with Scratch(self._spark, "changes") as scratch:
             changes = scratch.table(changes)
             touched = self._partitions_of(changes)
-            if not exists(self._spark, begun):
-                if not touched:
-                    return
-                if not exists(self._spark, staged):
-                    self._own.add(staged)
-                stored = self._read(self._path).where(F.col(PART).isin(touched)).drop(PART)
-                self._arranged(combine(stored, changes)).write.mode("overwrite").parquet(staged)
-                write_text(self._spark, f"{staged}/_touched", " ".join(map(str, touched)))
-                write_text(self._spark, begun)
-        claimed = [int(value) for value in read_text(self._spark, f"{staged}/_touched").split()]
-        replace_partitions(self._read(staged), self._path, PART, claimed)
+            if not touched:
+                return False
+            if not exists(self._spark, staged):
+                self._own.add(staged)
+            self._arranged(combine(self._stored_in(touched), changes)).write.mode("overwrite").parquet(staged)
+        write_text(self._spark, f"{staged}/_touched", " ".join(map(str, touched)))
+        return True
+
+    def _copy_into_table(self, staged: str) -> None:
+        touched = read_text(self._spark, f"{staged}/_touched").split()
+        replace_partitions(self._spark.read.schema(self._schema).parquet(staged), self._path, PART, touched)
 
     def _partitions_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(self._partition)).first()[0]
 
+    def _stored_in(self, partitions: Collection[int]) -> DataFrame:
+        return read_partitions(self._spark, self._path, self._schema, PART, partitions).drop(PART)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return grouped_for_writing(rows.withColumn(PART, self._partition), PART)
-
-    def _read(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(path)
-
-    def _changes(self, step: str) -> set[str]:
-        return children(self._spark, f"{self._path}/_merges/{step}")
-
-    def _entry(self, step: str, change: str) -> str:
-        return f"{self._path}/_merges/{step}/{change}"

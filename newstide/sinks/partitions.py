@@ -1,11 +1,11 @@
-"""Replacing some partitions of a Parquet table while the others stay."""
+"""Reading and replacing some partitions of a Parquet table, at a cost that doesn't grow with the others."""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from newstide.files import children, make_folder
+from newstide.files import children, exists, make_folder
 
 
 def folder_name(column: str, value: object) -> str:
@@ -13,6 +13,21 @@ def folder_name(column: str, value: object) -> str:
     return f"{column}={value}"
 
 
+def _existing_folders(spark: SparkSession, path: str, column: str, values: Collection) -> list[str]:
+    folders = (f"{path}/{folder_name(column, value)}" for value in values)
+    return [folder for folder in folders if exists(spark, folder)]
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values: Collection
+) -> DataFrame:
+    """Read the partitions in which ``column`` has one of ``values``. A filter would first list all files."""
+    folders = _existing_folders(spark, path, column, values)
+    reader = spark.read.schema(schema)
+    # The limit tells the optimizer that there is nothing to join with.
+    return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet().limit(0)
+
+
 def grouped_for_writing(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring each partition's rows together so that it gets few files; large ones still get many tasks."""
     return rows.hint("rebalance", *columns)
@@ -25,11 +40,11 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, claimed: Collection = ()) -> None:
-    """Overwrite the partitions of ``column`` that ``rows`` has, and empty the ``claimed`` ones that it lacks."""
-    existing = children(rows.sparkSession, path) if claimed else set()
-    rewritten = {value for value in claimed if folder_name(column, value) in existing}
+    """Overwrite the partitions of ``column`` that ``rows`` has, and the ``claimed`` ones even if it lacks them."""
+    spark = rows.sparkSession
+    before = {folder: children(spark, folder) for folder in _existing_folders(spark, path, column, claimed)}
     overwrite_partitions(rows, path, column)
-    if rewritten:
-        filled = rows.agg(F.collect_set(column)).first()[0]
-        for value in rewritten.difference(filled):
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder_name(column, value)}")
+    for folder, files in before.items():
+        # Every write names its files anew, so a folder with the same files got no rows.
+        if children(spark, folder) == files:
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)

@@ -36,15 +36,18 @@ class ResultSink:
         address = {self.table_option: table} if self.table_option else {"path": self.path(table)}
         return {**self.options, **address}
 
-    def write(self, table: str, rows: DataFrame, lookup_keys: Sequence[str] = ()) -> None:
+    def write(self, table: str, rows: DataFrame, lookup_keys: Sequence[str] = (), across_files: bool = True) -> None:
         """Replace a table with ``rows``.
 
-        Sorting by ``lookup_keys`` does the work of an index: each file and row group covers a narrow range
-        of the keys, so a lookup skips the others by their statistics.
+        Sorting by ``lookup_keys`` does the work of an index: each row group covers a narrow range of the keys, so
+        a lookup skips the others by their statistics. Sorting ``across_files`` lets it skip whole files too, at the
+        price of a shuffle that a table of a few files doesn't repay.
         """
-        arranged = rows.orderBy(*lookup_keys) if lookup_keys else rows
-        arranged.write.format(self.format).options(**self.table_options(table)).mode("overwrite").save()
+        if lookup_keys:
+            rows = rows.orderBy(*lookup_keys) if across_files else rows.sortWithinPartitions(*lookup_keys)
+        rows.write.format(self.format).options(**self.table_options(table)).mode("overwrite").save()
 
     def read(self, spark: SparkSession, table: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a published table. Formats that store no types, such as CSV, need the ``schema``."""
-        return spark.read.load(format=self.format, schema=schema if self.location else None, **self.table_options(table))
+        declared = schema if self.location else None
+        return spark.read.load(format=self.format, schema=declared, **self.table_options(table))

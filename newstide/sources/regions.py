@@ -59,7 +59,7 @@ def require_unique_codes(regions: DataFrame) -> None:
 def with_region(rows: DataFrame, regions: DataFrame, country: str) -> DataFrame:
     """Add ``region_mundo`` to ``rows``, once for every listing of their ``country``.
 
-    Batch callers aggregate by country first, so that a dominant country reaches the join as a few rows.
+    Spark broadcasts the list by the size of its file, so ``rows`` stay where they are.
     """
     listed = regions.select(F.col("country_code").alias(country), "region_mundo")
     return rows.join(listed, country, "left").fillna({"region_mundo": UNCLASSIFIED})

@@ -6,16 +6,14 @@ never inferred: codes such as ``010`` keep their zeros, and the country ``NA`` i
 
 from dataclasses import dataclass
 
-Columns = tuple[tuple[str, str], ...]
-
 
 @dataclass(frozen=True)
 class Feed:
-    """One of the source's feeds: its short name, its stored table and the fields of its files."""
+    """One of the source's feeds: its short name, its stored table, and name and type of its files' fields."""
 
     name: str
     table: str
-    fields: Columns
+    fields: tuple[tuple[str, str], ...]
 
     @property
     def columns(self) -> list[str]:
@@ -28,81 +26,53 @@ class Feed:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.fields) + ", batch_ts timestamp_ntz"
 
 
-def _typed(kind: str, names: str, prefix: str = "") -> Columns:
-    return tuple((prefix + name, kind) for name in names.split())
-
-
-def _actor(role: str) -> Columns:
-    return (
-        *_typed("string", "code name countrycode knowngroupcode ethniccode", role),
-        *_typed("string", "religion1code religion2code type1code type2code type3code", role),
-    )
-
-
-def _place(role: str) -> Columns:
-    return (
-        *_typed("int", "geo_type", role),
-        *_typed("string", "geo_fullname geo_countrycode geo_adm1code geo_adm2code", role),
-        *_typed("double", "geo_lat geo_long", role),
-        *_typed("string", "geo_featureid", role),
-    )
-
-
-# Who did what to whom, where and when: 61 fields.
-EVENTS = Feed(
-    "events",
-    "news_events",
-    (
-        *_typed("bigint", "globaleventid"),
-        *_typed("int", "sqldate monthyear year"),
-        *_typed("double", "fractiondate"),
-        *_actor("actor1"),
-        *_actor("actor2"),
-        *_typed("int", "isrootevent"),
-        *_typed("string", "eventcode eventbasecode eventrootcode"),
-        *_typed("int", "quadclass"),
-        *_typed("double", "goldsteinscale"),
-        *_typed("int", "nummentions numsources numarticles"),
-        *_typed("double", "avgtone"),
-        *_place("actor1"),
-        *_place("actor2"),
-        *_place("action"),
-        *_typed("bigint", "dateadded"),
-        *_typed("string", "sourceurl"),
-    ),
-)
+def _fields(schema: str) -> tuple[tuple[str, str], ...]:
+    return tuple((name, kind) for name, kind in map(str.split, schema.split(",")))
+
+
+# The 61 fields of an event: who did what to whom, where and when.
+EVENT_FIELDS = """
+    globaleventid bigint, sqldate int, monthyear int, year int, fractiondate double,
+    actor1code string, actor1name string, actor1countrycode string, actor1knowngroupcode string,
+    actor1ethniccode string, actor1religion1code string, actor1religion2code string,
+    actor1type1code string, actor1type2code string, actor1type3code string,
+    actor2code string, actor2name string, actor2countrycode string, actor2knowngroupcode string,
+    actor2ethniccode string, actor2religion1code string, actor2religion2code string,
+    actor2type1code string, actor2type2code string, actor2type3code string,
+    isrootevent int, eventcode string, eventbasecode string, eventrootcode string, quadclass int,
+    goldsteinscale double, nummentions int, numsources int, numarticles int, avgtone double,
+    actor1geo_type int, actor1geo_fullname string, actor1geo_countrycode string, actor1geo_adm1code string,
+    actor1geo_adm2code string, actor1geo_lat double, actor1geo_long double, actor1geo_featureid string,
+    actor2geo_type int, actor2geo_fullname string, actor2geo_countrycode string, actor2geo_adm1code string,
+    actor2geo_adm2code string, actor2geo_lat double, actor2geo_long double, actor2geo_featureid string,
+    actiongeo_type int, actiongeo_fullname string, actiongeo_countrycode string, actiongeo_adm1code string,
+    actiongeo_adm2code string, actiongeo_lat double, actiongeo_long double, actiongeo_featureid string,
+    dateadded bigint, sourceurl string
+"""
 
-# One mention of an event in an article: 16 fields.
-MENTIONS = Feed(
-    "mentions",
-    "news_mentions",
-    (
-        *_typed("bigint", "globaleventid eventtimedate mentiontimedate"),
-        *_typed("int", "mentiontype"),
-        *_typed("string", "mentionsourcename mentionidentifier"),
-        *_typed("int", "sentenceid actor1charoffset actor2charoffset actioncharoffset"),
-        *_typed("int", "inrawtext confidence mentiondoclen"),
-        *_typed("double", "mentiondoctone"),
-        *_typed("string", "mentiondocoriginalreporter mentiondocoriginalsource"),
-    ),
-)
+# The 16 fields of one mention of an event in an article.
+MENTION_FIELDS = """
+    globaleventid bigint, eventtimedate bigint, mentiontimedate bigint,
+    mentiontype int, mentionsourcename string, mentionidentifier string,
+    sentenceid int, actor1charoffset int, actor2charoffset int, actioncharoffset int,
+    inrawtext int, confidence int, mentiondoclen int, mentiondoctone double,
+    mentiondocoriginalreporter string, mentiondocoriginalsource string
+"""
 
-# Themes, places and names found in an article: 27 fields. Those after "tone" are only carried along,
+# The 27 fields of an article's themes, places and names. Those after "tone" are only carried along,
 # and other readers of the feed may know them under names that are shifted by one position.
-GKG = Feed(
-    "gkg",
-    "news_gkg",
-    (
-        *_typed("string", "gkgrecordid"),
-        *_typed("bigint", "date"),
-        *_typed("int", "sourcecollectionidentifier"),
-        *_typed("string", "sourcecommonname documentidentifier counts v2counts themes v2themes"),
-        *_typed("string", "locations v2locations persons v2persons organizations v2organizations"),
-        *_typed("string", "tone v2tone dates gcam sharingimage relatedimages socialimageembeds"),
-        *_typed("string", "socialvideoembeds quotations allnames amounts translationinfo"),
-    ),
-)
+ARTICLE_FIELDS = """
+    gkgrecordid string, date bigint, sourcecollectionidentifier int, sourcecommonname string,
+    documentidentifier string, counts string, v2counts string, themes string, v2themes string,
+    locations string, v2locations string, persons string, v2persons string,
+    organizations string, v2organizations string, tone string, v2tone string, dates string, gcam string,
+    sharingimage string, relatedimages string, socialimageembeds string, socialvideoembeds string,
+    quotations string, allnames string, amounts string, translationinfo string
+"""
 
+EVENTS = Feed("events", "news_events", _fields(EVENT_FIELDS))
+MENTIONS = Feed("mentions", "news_mentions", _fields(MENTION_FIELDS))
+GKG = Feed("gkg", "news_gkg", _fields(ARTICLE_FIELDS))
 FEEDS = (EVENTS, MENTIONS, GKG)
 
 REGIONS_SCHEMA = "country_code string, region_mundo string"

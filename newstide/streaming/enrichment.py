@@ -19,14 +19,14 @@ def first_day_mentions(mentions: DataFrame, events: DataFrame, salts: int = SALT
     """Pair each event row with the mentions of its first 24 hours, whichever side arrives first.
 
     Rows that lie over a day from their own delivery are left out, and the watermarks drop rows from the state
-    once they can no longer match. Adaptive execution doesn't reach into stateful joins, so mentions are salted
-    and every event is offered under each salt.
+    once they can no longer match. Adaptive execution doesn't reach into stateful joins, so mentions are salted by
+    their ``position`` in their file, which parts even exact copies, and every event is offered under each salt.
     """
     mentioned = with_watermark(known(mentions, "globaleventid"), "mentiontimedate", "mentioned", ONE_DAY).select(
         "globaleventid",
         "mentioned",
         "mentionsourcename",
-        F.pmod(F.hash("mentiontimedate", "mentionsourcename"), F.lit(salts)).alias("salt"),
+        (F.col("position") % salts).alias("salt"),
     )
     published = with_watermark(events, "dateadded", "published", ONE_DAY).select(
         F.col("globaleventid").alias("event"),
@@ -35,9 +35,10 @@ def first_day_mentions(mentions: DataFrame, events: DataFrame, salts: int = SALT
         "goldsteinscale",
         F.explode(F.lit(list(range(salts)))).alias("event_salt"),
     )
+    # Two half days, because Spark adds a whole day by the session's calendar, in which it may have 23 or 25 hours.
     matches = F.expr(
         "globaleventid = event AND salt = event_salt "
-        "AND mentioned >= published AND mentioned <= published + INTERVAL 24 HOURS"
+        "AND mentioned >= published AND mentioned <= published + INTERVAL 12 HOURS + INTERVAL 12 HOURS"
     )
     return mentioned.join(published, matches).select(
         "globaleventid",
@@ -50,13 +51,14 @@ def first_day_mentions(mentions: DataFrame, events: DataFrame, salts: int = SALT
 
 
 def stream_mentions_with_events(
-    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN, salts: int = SALTS
 ) -> DataFrame:
     """Append each mention of an event's first day to a table, with the event's country and score."""
     output = output or new_folder(spark, "enriched")
     path = f"{output}/first_day_mentions"
     make_folder(spark, path)
-    pairs = first_day_mentions(follow(spark, data_dir, MENTIONS, schedule), follow(spark, data_dir, EVENTS, schedule))
+    mentions = follow(spark, data_dir, MENTIONS, schedule).withColumn("position", F.col("_metadata.row_index"))
+    pairs = first_day_mentions(mentions, follow(spark, data_dir, EVENTS, schedule), salts)
     writer = pairs.writeStream.format("parquet").option("path", path)
     run(spark, {"first_day_mentions": writer}, output, schedule, large_state=True)
     return spark.read.schema(pairs.schema).parquet(path)

@@ -9,7 +9,7 @@ from newstide.files import make_folder
 from newstide.functions.stamps import delivery_date, seconds_between, stamp_time, time_literal
 from newstide.plans.quality import daily_deliveries
 from newstide.scratch import new_folder
-from newstide.sinks.partitions import grouped_for_writing, overwrite_partitions
+from newstide.sinks.partitions import grouped_for_writing, overwrite_partitions, read_partitions
 from newstide.sources.schemas import FEEDS, MENTIONS
 from newstide.sources.tables import read_feeds, read_mentions, table_path
 from newstide.streaming.runner import DRAIN, Schedule, appending, follow, run
@@ -17,6 +17,9 @@ from newstide.streaming.runner import DRAIN, Schedule, appending, follow, run
 ALLOWED_DELAY = timedelta(hours=1)
 ON_TIME_TABLE, SET_ASIDE_TABLE = "on_time_mentions", "set_aside_mentions"
 
+# Each batch adds its rows in folders of its own, which it overwrites if it is repeated.
+DISTINCT_MENTIONS_SCHEMA = f"{MENTIONS.schema}, batch_date date, added_in bigint"
+
 
 def stream_feed_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN
@@ -83,12 +86,9 @@ def stream_replay_dedup(
         days, first, last = batch.agg(F.collect_set(delivery_date()), F.min("batch_ts"), F.max("batch_ts")).first()
         if not days:
             return
-        stored = spark.read.schema(f"{MENTIONS.schema}, batch_date date, added_in bigint").parquet(path)
-        seen = stored.where(
-            F.col("batch_date").isin(days)
-            & F.col("batch_ts").between(time_literal(first), time_literal(last))
-            & (F.col("added_in") < batch_id)
-        )
+        stored = read_partitions(spark, path, DISTINCT_MENTIONS_SCHEMA, "batch_date", days)
+        same_deliveries = F.col("batch_ts").between(time_literal(first), time_literal(last))
+        seen = stored.where(same_deliveries & (F.col("added_in") < batch_id))
         unseen = batch.distinct().subtract(seen.select(*MENTIONS.columns))
         placed = unseen.select("*", delivery_date(), F.lit(batch_id).alias("added_in"))
         overwrite_partitions(grouped_for_writing(placed, "batch_date"), path, "batch_date", "added_in")

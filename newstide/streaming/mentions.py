@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.stamps import day_number, stamp_day
 from newstide.functions.stats import distinct_sketch
-from newstide.plans.coverage import event_countries, outlet_coverage, with_diversity_index
+from newstide.plans.coverage import event_countries, outlet_coverage, with_diversity_index, with_hashed_outlets
 from newstide.plans.escalation import hourly_mentions, sliding_days
 from newstide.scratch import Scratch, new_folder
 from newstide.sinks.merge import MergedTable, accumulating, month_of
@@ -56,7 +56,8 @@ def stream_source_diversity(
         countries = scratch.table(event_countries(read_events(spark, data_dir)))
 
         def summarize(batch: DataFrame) -> DataFrame:
-            coverage = outlet_coverage(batch.withColumn("fecha", stamp_day("mentiontimedate")), countries, "fecha")
+            dated = with_hashed_outlets(batch).withColumn("fecha", stamp_day("mentiontimedate"))
+            coverage = outlet_coverage(dated, countries, "fecha")
             return coverage.groupBy("fecha", "pais").agg(
                 F.sum("pairs").alias("pairs"),
                 distinct_sketch("mentionsourcename").alias("outlets"),

@@ -20,12 +20,18 @@ from newstide.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-# State that grows with the traffic is kept on disk, and each batch uploads only what it changed.
+# Defaults for state that grows with the traffic; whatever the user has set wins.
 LARGE_STATE = {
+    # Keep it on disk, in one store per task even for a join, and upload only what a batch has changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting its rows for the progress report would take a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output waits for a watermark, so old state can leave with the next batch of data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -60,7 +66,8 @@ def follow(spark: SparkSession, data_dir: str, feed: Feed, schedule: Schedule) -
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append each row exactly once to a Parquet table that is divided by delivery day."""
     make_folder(rows.sparkSession, path)
-    return rows.select("*", delivery_date()).writeStream.format("parquet").partitionBy("batch_date").option("path", path)
+    dated = rows.select("*", delivery_date())
+    return dated.writeStream.format("parquet").partitionBy("batch_date").option("path", path)
 
 
 def merging(
