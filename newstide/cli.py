@@ -6,6 +6,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ from newstide.jobs.report import REPORT_FILE, exploration_report_job
 from newstide.jobs.retention import RAW_HORIZON, enforce_retention
 from newstide.jobs.serving import country_summary, describe_database
 from newstide.jobs.verify import COUNTRY_CODES_TABLE, UnreadableTableError, verify_tables_job
+from newstide.models.classifier import score_open_events
+from newstide.models.forecast import forecast_tomorrow
 from newstide.queries import QUERIES
 from newstide.scratch import new_folder
 from newstide.session import build_session
@@ -30,7 +33,7 @@ from newstide.sinks.results import ResultSink
 from newstide.sources.regions import DuplicateCodesError, read_region_csv
 from newstide.sources.staged import read_archive_files, read_index_files
 from newstide.sources.tables import read_downloads, read_events, read_index, read_mentions, read_regions
-from newstide.streaming.cycle import feed_cycle_job
+from newstide.streaming.cycle import live_slices, run_cycle
 from newstide.streaming.runner import EVERY_SLICE, Schedule
 from newstide.text import text_table
 
@@ -38,6 +41,8 @@ log = logging.getLogger("newstide")
 
 Arguments = argparse.Namespace
 
+SCORERS = {"conflicts_tomorrow": forecast_tomorrow, "open_events": score_open_events}
+
 
 def _show(rows: DataFrame, args: Arguments) -> None:
     first = rows.take(args.rows + 1)
@@ -46,6 +51,14 @@ def _show(rows: DataFrame, args: Arguments) -> None:
         print(f"Only the first {args.rows} rows are shown.")
 
 
+def _save_and_show(rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        sink = ResultSink(args.output)
+        sink.write(args.name, rows)
+        rows = sink.read(rows.sparkSession, args.name, rows.schema)
+    _show(rows, args)
+
+
 def _files(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.saved_from:
         index = read_index_files(spark, f"{args.input}/index")
@@ -74,8 +87,15 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 
 def cycle(spark: SparkSession, args: Arguments) -> None:
-    """Load downloads as they arrive and keep the raw tables at their last hour."""
-    _show(feed_cycle_job(spark, args.input, args.output, _schedule(args), args.horizon), args)
+    """Load downloads as they arrive, keep their last hour and, given a place for results, republish those."""
+    store = FeedStore(spark, args.output)
+
+    def republish() -> None:
+        if args.results or args.table_option:
+            publish_results(spark, store.root, _sink(args), regions=_regions(spark, args))
+
+    run_cycle(args.input, store, _schedule(args), args.horizon, republish)
+    _show(live_slices(store).orderBy("batch_ts", "feed"), args)
 
 
 def analytics(spark: SparkSession, args: Arguments) -> None:
@@ -147,12 +167,12 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run any named query; with an output, its whole result is saved there beside what it writes itself."""
     writes = {"output": args.output} if _takes(QUERIES[args.name], "output") else {}
-    rows = QUERIES[args.name](spark, args.input, **writes)
-    if args.output:
-        sink = ResultSink(args.output)
-        sink.write(args.name, rows)
-        rows = sink.read(spark, args.name, rows.schema)
-    _show(rows, args)
+    _save_and_show(QUERIES[args.name](spark, args.input, **writes), args)
+
+
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Apply a saved model: forecast tomorrow's conflicts, or rate the events that may still escalate."""
+    _save_and_show(SCORERS[args.name](spark, args.input, args.models), args)
 
 
 def _takes(function: Callable, parameter: str) -> bool:
@@ -211,9 +231,9 @@ def _region_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _sink_options(parser: argparse.ArgumentParser) -> None:
+def _sink_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
     group = parser.add_argument_group("result tables")
-    place = group.add_mutually_exclusive_group(required=True)
+    place = group.add_mutually_exclusive_group(required=required)
     place.add_argument("--results", help="folder of the result tables")
     place.add_argument("--table-option", help="option by which a database connector is told the table")
     group.add_argument("--format", default="parquet", help="Spark data source (default: parquet)")
@@ -252,8 +272,9 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     in_and_out = (_input_options, _output_options)
+    optional_sink = partial(_sink_options, required=False)
     add(load, *in_and_out, _download_options)
-    add(cycle, *in_and_out, _schedule_options, _horizon_options)
+    add(cycle, *in_and_out, _schedule_options, _horizon_options, optional_sink, _region_options)
     add(analytics, _input_options, _sink_options, _region_options)
     add(chain, *in_and_out, _download_options, _horizon_options, _sink_options, _region_options)
     add(explore, _input_options, _optional_output)
@@ -275,6 +296,10 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(stream, *in_and_out, _schedule_options)
     command.add_argument("name", choices=[name for name, job in QUERIES.items() if _takes(job, "schedule")])
 
+    command = add(score, _input_options, _optional_output)
+    command.add_argument("name", choices=SCORERS)
+    command.add_argument("--models", required=True, help="output folder of the query that fitted the model")
+
     command = add(query, _input_options, _optional_output)
     command.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     command.formatter_class = argparse.RawDescriptionHelpFormatter

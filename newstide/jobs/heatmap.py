@@ -43,7 +43,8 @@ def add_increment(table: MergedTable, name: str, events: DataFrame) -> None:
 def effect_of(table: MergedTable, name: str) -> DataFrame:
     """Read the heat map with the ``action`` of its latest increment ``name``: inserted, updated or kept."""
     action = F.when(F.col("created_by") == name, "inserted").when(F.col("changed_by") == name, "updated")
-    return table.read().withColumn("action", action.otherwise("kept")).drop("conflict_score", "created_by", "changed_by")
+    cells = table.read().withColumn("action", action.otherwise("kept"))
+    return cells.drop("conflict_score", "created_by", "changed_by")
 
 
 def heatmap_incremental_refresh(spark: SparkSession, data_dir: str, recent_days: int = 7) -> DataFrame:

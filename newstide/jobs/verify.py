@@ -1,7 +1,7 @@
 """A health check of a data folder: can the three feeds be read, and what is in them?"""
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.operators.profiling import describe_tables
@@ -9,8 +9,8 @@ from newstide.plans.exploration import distinct_country_codes
 from newstide.scratch import new_folder
 from newstide.session import local_rows, map_concurrently
 from newstide.sinks.results import ResultSink
-from newstide.sources.schemas import FEEDS
-from newstide.sources.tables import table_path, unexpired
+from newstide.sources.schemas import FEEDS, Feed
+from newstide.sources.tables import read_feed, table_path, unexpired
 
 COUNTRY_CODES_TABLE = "action_country_codes"
 
@@ -19,6 +19,16 @@ class UnreadableTableError(RuntimeError):
     """A feed is missing from the data folder or can't be read."""
 
 
+def _as_stored(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """Open a feed with the columns that its files have, or with the declared ones if it has no file yet."""
+    try:
+        return unexpired(spark.read.parquet(table_path(data_dir, feed.table)), data_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_feed(spark, data_dir, feed)
+
+
 def verify_tables_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List each feed's columns and types as they are stored, with its number of rows.
 
@@ -27,15 +37,15 @@ def verify_tables_job(spark: SparkSession, data_dir: str, output: str | None = N
     """
     sink = ResultSink(output or new_folder(spark, "verify"))
 
-    def open_and_count(table: str) -> tuple[DataFrame, int]:
+    def open_and_count(feed: Feed) -> tuple[DataFrame, int]:
         try:
-            rows = unexpired(spark.read.parquet(table_path(data_dir, table)), data_dir)
+            rows = _as_stored(spark, data_dir, feed)
             return rows, rows.count()
         except (PySparkException, Py4JJavaError) as error:
-            raise UnreadableTableError(f"Table {table} in {data_dir} is missing or unreadable.") from error
+            raise UnreadableTableError(f"Table {feed.table} in {data_dir} is missing or unreadable.") from error
 
     tables = [feed.table for feed in FEEDS]
-    frames, counts = zip(*map_concurrently(spark, open_and_count, tables))
+    frames, counts = zip(*map_concurrently(spark, open_and_count, FEEDS))
     sink.write(COUNTRY_CODES_TABLE, distinct_country_codes(spark, data_dir))
     counted = local_rows(spark, zip(tables, counts), "table_name string, row_count bigint")
     return describe_tables(dict(zip(tables, frames)), counted)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstide.functions.stamps import HOUR_SECONDS, epoch_seconds, stamp_time
-from newstide.models.artifacts import report_metrics, save_model
+from newstide.models.artifacts import model_path, report_metrics, save_model
 from newstide.operators.grouping import known
 from newstide.scratch import materialize, new_folder
 from newstide.sources.tables import read_mentions
@@ -35,7 +35,7 @@ def escalation_examples(mentions: DataFrame) -> DataFrame:
     Mentions are first summed per event and instant, which bounds the window however busy an event is.
     """
     timed = mentions.withColumn("second", epoch_seconds(stamp_time("mentiontimedate")))
-    sums = (F.expr(f"{total}({value}) AS {name}_{total}") for name, value in SIGNALS.items() for total in ("sum", "count"))
+    sums = (F.expr(f"{how}({value}) AS {name}_{how}") for name, value in SIGNALS.items() for how in ("sum", "count"))
     instants = known(timed, "globaleventid", "second").groupBy("globaleventid", "second")
     started = instants.agg(F.count("*").alias("mentions"), *sums).withColumn(
         "first_second", F.min("second").over(Window.partitionBy("globaleventid"))
@@ -72,6 +72,12 @@ def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
     return model.transform(_vectorized(examples)).withColumn("probability", vector_to_array("probability")[1])
 
 
+def _stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the examples of the stored mentions, with each event's ``age`` in seconds at the latest mention."""
+    examples = materialize(escalation_examples(read_mentions(spark, data_dir)), "examples")
+    return examples.withColumn("age", F.lit(examples.agg(F.max("last_second")).first()[0]) - F.col("first_second"))
+
+
 def _held_out_metrics(scored: DataFrame) -> dict[str, float | None]:
     events, escalated = scored.agg(F.count("*"), F.count_if("escalated")).first()
     labelled = scored.withColumn("label", F.col("escalated").cast("double"))
@@ -87,8 +93,7 @@ def escalation_classifier(spark: SparkSession, data_dir: str, output: str | None
     model and its area under the ROC curve. With no event to learn from, every probability is one half.
     """
     output = output or new_folder(spark, MODEL_NAME)
-    examples = materialize(escalation_examples(read_mentions(spark, data_dir)), "examples")
-    age = F.lit(examples.agg(F.max("last_second")).first()[0]) - F.col("first_second")
+    examples, age = _stored_examples(spark, data_dir), F.col("age")
     training = examples.where(age >= (TEST_DAYS + 1) * DAY_SECONDS)
     held_out = examples.where((age < TEST_DAYS * DAY_SECONDS) & (age >= DAY_SECONDS))
     if training.isEmpty():
@@ -100,3 +105,10 @@ def escalation_classifier(spark: SparkSession, data_dir: str, output: str | None
     scored = scored.select("globaleventid", "first_hour_mentions", "escalated", "probability")
     report_metrics(spark, _held_out_metrics(scored), output, MODEL_NAME)
     return scored
+
+
+def score_open_events(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
+    """Apply the model saved in ``models`` to the events whose first hour is over and whose first day is not."""
+    undecided = _stored_examples(spark, data_dir).where(F.col("age").between(HOUR_SECONDS, DAY_SECONDS - 1))
+    model = LogisticRegressionModel.load(model_path(models, MODEL_NAME))
+    return score(model, undecided).select("globaleventid", "first_hour_mentions", "probability")

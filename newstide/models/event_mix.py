@@ -10,11 +10,8 @@ from pyspark.sql import functions as F
 from newstide.functions.codes import ROOT_CODES
 from newstide.operators.grouping import count_by, known
 from newstide.scratch import materialize
-from newstide.session import local_rows
 from newstide.sources.tables import read_events
 
-CLUSTERS_SCHEMA = "pais string, total_eventos bigint, cluster string, distance double"
-
 MIXES_PER_TASK = 100_000
 ATTEMPTS = 50
 
@@ -28,11 +25,15 @@ def event_mixes(events: DataFrame, min_events: int) -> DataFrame:
     return mixes.where(F.col("total_eventos") >= min_events)
 
 
+def _vectorized(mixes: DataFrame) -> DataFrame:
+    return mixes.withColumn("features", array_to_vector("mix"))
+
+
 def _fit(points: DataFrame, k: int) -> KMeansModel:
     """Run k-means until nothing moves, from the first seed that leaves no cluster empty."""
     for seed in range(ATTEMPTS):
-        model = KMeans(k=max(k, 2), seed=seed, weightCol="countries", maxIter=1000, tol=1e-12).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+        model = KMeans(k=k, seed=seed, weightCol="countries", maxIter=1000, tol=1e-12).fit(_vectorized(points))
+        if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"k-means left a cluster empty in each of {ATTEMPTS} attempts.")
 
@@ -43,24 +44,20 @@ def mix_clusters(events: DataFrame, k: int = 5, min_events: int = 20) -> DataFra
     A cluster is named after its smallest code, and ``distance`` is measured to its mean mix. Mixes are laid out
     by their values before the seeded fit, so the clusters don't depend on how the input was stored.
     """
-    mixes = materialize(event_mixes(events, min_events), "mixes").withColumn("features", array_to_vector("mix"))
+    mixes = materialize(event_mixes(events, min_events), "mixes")
     distinct = count_by(mixes, ["mix"], "countries")
     different = distinct.count()
-    if not different:
-        return local_rows(events.sparkSession, [], CLUSTERS_SCHEMA)
-    laid_out = distinct.repartition(math.ceil(different / MIXES_PER_TASK), "mix").sortWithinPartitions("mix")
-    model = _fit(laid_out.withColumn("features", array_to_vector("mix")), min(k, different))
-
-    assigned = model.transform(mixes)
-    names = assigned.groupBy("prediction").agg(F.min("pais")).collect()
-    centres = model.clusterCenters()
-    clusters = local_rows(
-        events.sparkSession,
-        [(number, name, centres[number].tolist()) for number, name in names],
-        "prediction int, cluster string, centre array<double>",
-    )
+    if different > k:
+        laid_out = distinct.repartition(math.ceil(different / MIXES_PER_TASK), "mix").sortWithinPartitions("mix")
+        assigned = _fit(laid_out, k).transform(_vectorized(mixes))
+    else:
+        assigned = mixes.withColumn("prediction", F.col("mix"))
+
+    centre = F.expr(f"array({', '.join(f'avg(mix[{position}])' for position in range(len(ROOT_CODES)))})")
+    clusters = assigned.groupBy("prediction").agg(F.min("pais").alias("cluster"), centre.alias("centre"))
     distance = "sqrt(aggregate(zip_with(mix, centre, (x, c) -> (x - c) * (x - c)), 0D, (total, term) -> total + term))"
-    return assigned.join(clusters, "prediction").selectExpr("pais", "total_eventos", "cluster", f"{distance} AS distance")
+    named = assigned.join(clusters, "prediction")
+    return named.selectExpr("pais", "total_eventos", "cluster", f"{distance} AS distance")
 
 
 def country_event_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstide.functions.stamps import day_number
-from newstide.models.artifacts import report_metrics, save_model
+from newstide.models.artifacts import model_path, report_metrics, save_model
 from newstide.operators.grouping import sum_by
 from newstide.operators.timeline import ticks_between
 from newstide.plans.tallies import counting, on_calendar, read_tallies
@@ -92,6 +92,12 @@ def forecast(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
     )
 
 
+def _stored_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int | None]:
+    """Return the :func:`country_days` of the stored events, and the last of those days."""
+    daily = materialize(country_days(read_tallies(spark, data_dir)), "days")
+    return daily, daily.agg(F.max("day")).first()[0]
+
+
 def _rmse(predicted: str) -> Column:
     return F.sqrt(F.avg(F.pow(F.col(predicted) - F.col("conflictos"), 2)))
 
@@ -102,8 +108,7 @@ def next_day_conflict_forecast(spark: SparkSession, data_dir: str, output: str |
     ``output`` gets the model, and its error on those days beside that of repeating yesterday's number.
     """
     output = output or new_folder(spark, MODEL_NAME)
-    daily = materialize(country_days(read_tallies(spark, data_dir)), "days")
-    last_day = daily.agg(F.max("day")).first()[0]
+    daily, last_day = _stored_days(spark, data_dir)
     if last_day is None:
         return local_rows(spark, [], FORECAST_SCHEMA)
     first_test_day = last_day - TEST_DAYS + 1
@@ -120,3 +125,12 @@ def next_day_conflict_forecast(spark: SparkSession, data_dir: str, output: str |
     )
     report_metrics(spark, errors.first().asDict(), output, MODEL_NAME)
     return held_out
+
+
+def forecast_tomorrow(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
+    """Apply the model saved in ``models`` to every country, for the day after the latest stored event."""
+    daily, last_day = _stored_days(spark, data_dir)
+    tomorrow = (last_day or 0) + 1
+    examples = forecast_examples(daily, tomorrow, tomorrow).where(F.col("day") == tomorrow)
+    model = LinearRegressionModel.load(model_path(models, MODEL_NAME))
+    return forecast(model, examples).drop("conflictos")

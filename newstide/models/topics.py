@@ -66,7 +66,8 @@ def regional_topics(articles: DataFrame, regions: DataFrame, topics: int = 8, ou
         .withColumn("articles", F.col("placed") * F.col("weight"))
     )
     per_country = sum_by(fractions, ["country", "anio", "topic"], "placed", "articles")
-    per_region = sum_by(with_region(per_country, regions, "country"), ["region_mundo", "anio", "topic"], "placed", "articles")
+    regional = with_region(per_country, regions, "country")
+    per_region = sum_by(regional, ["region_mundo", "anio", "topic"], "placed", "articles")
     return per_region.join(_labels(spark, model, vectorizer.vocabulary), "topic").selectExpr(
         "region_mundo", "anio", "topic", "top_themes", "articles", "articles / placed AS share"
     )

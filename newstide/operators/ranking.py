@@ -1,6 +1,6 @@
-"""Rankings that never sort a whole group in one task."""
+"""Rankings and percentiles that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,3 +37,20 @@ def lowest_per_group(rows: DataFrame, group: str, measure: str) -> DataFrame:
     floors = materialize(rows.groupBy(F.col(group).alias("floor_of")).agg(lowest.alias("floor")), "lowest")
     at_floor = F.col(group).eqNullSafe(F.col("floor_of")) & F.col(measure).eqNullSafe(F.col("floor"))
     return rows.join(floors, at_floor, "left_semi")
+
+
+def percentiles(histogram: DataFrame, group: str, value: str, count: str, percents: Mapping[str, int]) -> DataFrame:
+    """Return each group's total ``count`` and, by name, the least ``value`` that covers each of ``percents``.
+
+    ``histogram`` has a row per group and value. The result is exact, and a task sorts only the distinct values.
+    """
+    in_order = Window.partitionBy(group).orderBy(value)
+    spans = {"covered": Window.currentRow, "whole": Window.unboundedFollowing}
+    cumulative = histogram.withColumns(
+        {name: F.sum(count).over(in_order.rowsBetween(Window.unboundedPreceding, end)) for name, end in spans.items()}
+    )
+    reached = (
+        F.min(F.when(100 * F.col("covered") >= percent * F.col("whole"), F.col(value))).alias(name)
+        for name, percent in percents.items()
+    )
+    return cumulative.groupBy(group).agg(F.sum(count).alias(count), *reached)

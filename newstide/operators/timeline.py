@@ -6,7 +6,7 @@ get here, so a window's partition is bounded by the calendar and not by how busy
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 

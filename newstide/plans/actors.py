@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstide.functions.codes import (
@@ -13,6 +13,7 @@ from newstide.functions.codes import (
     is_conflict,
     is_international,
 )
+from newstide.functions.stamps import day_date
 from newstide.operators.grouping import count_by, known
 from newstide.session import local_rows
 from newstide.sources.tables import read_events
@@ -53,6 +54,28 @@ def country_edges(events: DataFrame, *period: Column) -> DataFrame:
     )
 
 
+def weekly_relations(events: DataFrame, min_events: int = 3) -> DataFrame:
+    """Return the relation of two countries in each week from Monday: hostile if most events are conflicts.
+
+    It has ``turned`` if it was the opposite in the week before, and both weeks have ``min_events``.
+    """
+    sides = ("actor1countrycode", "actor2countrycode")
+    weekly = (
+        known(events.where(is_international()), "goldsteinscale")
+        .groupBy(
+            F.least(*sides).alias("pais_a"),
+            F.greatest(*sides).alias("pais_b"),
+            F.trunc(day_date("sqldate"), "week").alias("week_start"),
+        )
+        .agg(F.count("*").alias("events"), F.count_if(is_conflict()).alias("conflicts"))
+        .withColumn("tipo_relacion", F.when(2 * F.col("conflicts") > F.col("events"), HOSTILE).otherwise(DIPLOMATIC))
+    )
+    established = F.when(F.col("events") >= min_events, F.col("tipo_relacion"))
+    week_before = Window.partitionBy("pais_a", "pais_b").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    turned = established != F.max(established).over(week_before)
+    return known(weekly, "week_start").withColumn("turned", F.coalesce(turned, F.lit(False)))
+
+
 def actor_region_counts(events: DataFrame) -> DataFrame:
     """Count events per world region of the first actor."""
     region = actor_region(F.col("actor1countrycode")).alias("region_mundo")
@@ -74,6 +97,11 @@ def interaction_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_edges(read_events(spark, data_dir))
 
 
+def relation_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of countries week by week, marking where it turns from cooperation to conflict or back."""
+    return weekly_relations(read_events(spark, data_dir))
+
+
 def region_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events by the world region of their first actor."""
     return actor_region_counts(read_events(spark, data_dir))

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from newstide.functions.codes import is_conflict
 from newstide.functions.packed import occurrences, pieces, place_countries
+from newstide.functions.stamps import stamp_day
 from newstide.operators.frequent import frequent_pairs, heavy_hitters
 from newstide.operators.grouping import count_by, known, sum_by
 from newstide.operators.ranking import top_k_per_group
+from newstide.operators.timeline import ticks_between
 from newstide.plans.coverage import event_countries
+from newstide.plans.tallies import on_calendar
 from newstide.sources.regions import with_region
 from newstide.sources.tables import read_articles, read_events, read_mentions, read_regions
 
@@ -35,20 +38,36 @@ def regional_themes(articles: DataFrame, regions: DataFrame, k: int = 10) -> Dat
     return top_k_per_group(per_region, ["region_mundo", "anio"], [F.desc("frecuencia"), "tema"], k)
 
 
-def _named_organizations(articles: DataFrame) -> DataFrame:
-    named = known(articles, "organizations").withColumn("fecha", _period(8))
-    return named.select("fecha", F.explode(pieces("organizations")).alias("organizacion"))
+def _names(articles: DataFrame, packed: str, name: str) -> DataFrame:
+    dated = known(articles, packed).withColumn("fecha", _period(8))
+    return dated.select("fecha", F.explode(pieces(packed)).alias(name))
+
+
+def daily_names(articles: DataFrame, packed: str, name: str, k: int = 10) -> DataFrame:
+    """Rank each day's ``k`` most frequent pieces of the list ``packed``, as ``name``; ties go by name."""
+    counts = count_by(_names(articles, packed, name), ["fecha", name], "total_menciones")
+    return top_k_per_group(counts, ["fecha"], [F.desc("total_menciones"), name], k)
 
 
 def daily_organizations(articles: DataFrame, k: int = 10) -> DataFrame:
-    """Rank each day's ``k`` most often named organizations; ties go by name."""
-    counts = count_by(_named_organizations(articles), ["fecha", "organizacion"], "total_menciones")
-    return top_k_per_group(counts, ["fecha"], [F.desc("total_menciones"), "organizacion"], k)
+    """Rank each day's ``k`` most often named organizations."""
+    return daily_names(articles, "organizations", "organizacion", k)
+
+
+def rising_themes(articles: DataFrame, k: int = 10) -> DataFrame:
+    """Rank the ``k`` themes of each real date whose articles most exceed their daily mean of the week before."""
+    dated = known(articles.withColumn("fecha", stamp_day("date")), "themes", "fecha")
+    themed = dated.select("fecha", F.explode(F.array_distinct(pieces("themes"))).alias("tema"))
+    daily = on_calendar(count_by(themed, ["fecha", "tema"], "articles"))
+    week_before = F.coalesce(F.sum("articles").over(ticks_between("tema", "day", -7, -1)), F.lit(0))
+    compared = daily.withColumn("articles_week_before", week_before).drop("day")
+    rise = 7 * F.col("articles") - F.col("articles_week_before")
+    return top_k_per_group(compared.where(rise > 0), ["fecha"], [rise.desc(), "tema"], k)
 
 
 def prominent_organizations(articles: DataFrame, share: float = 0.002) -> DataFrame:
     """Estimate the mentions of the organizations that have at least ``share`` of all of them."""
-    found = heavy_hitters(_named_organizations(articles), "organizacion", share)
+    found = heavy_hitters(_names(articles, "organizations", "organizacion"), "organizacion", share)
     return found.toDF("organizacion", "estimated_mentions", "total_pieces")
 
 
@@ -83,6 +102,16 @@ def top_organizations_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_organizations(read_articles(spark, data_dir))
 
 
+def top_persons_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten most often named persons."""
+    return daily_names(read_articles(spark, data_dir), "persons", "persona")
+
+
+def trending_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten themes that have risen most over the week before."""
+    return rising_themes(read_articles(spark, data_dir))
+
+
 def frequent_organizations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organizations with at least 0.2% of all mentions, found with a sketch."""
     return prominent_organizations(read_articles(spark, data_dir))

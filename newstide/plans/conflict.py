@@ -1,17 +1,24 @@
 """Where conflicts happen, between whom and how intense they are. A conflict is a negative score."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.codes import is_conflict, is_international
 from newstide.functions.stats import pooled_mean
 from newstide.operators.grouping import known, stack_roles, sum_by
-from newstide.plans.tallies import counting, read_tallies
+from newstide.operators.timeline import ticks_between
+from newstide.plans.tallies import counting, on_calendar, read_tallies
 from newstide.sources.regions import with_region
 from newstide.sources.tables import read_events, read_regions
 
 HEATMAP_SCHEMA = "fecha int, pais string, intensidad_promedio_conflicto double, total_eventos_conflicto bigint"
 
+# With fewer events to compare with, or fewer conflicts on the day itself, chance would raise most alarms.
+SURGE_MIN_HISTORY = 20
+SURGE_MIN_CONFLICTS = 3
+
 
 def heatmap_cells(tallies: DataFrame) -> DataFrame:
     """Sum ``conflicts`` and ``conflict_score`` per day and country. Cells can be summed again."""
@@ -30,6 +37,47 @@ def heatmap(cells: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def map_cells(events: DataFrame, sizes: Sequence[int] = (1, 5, 30)) -> DataFrame:
+    """Return number and mean score of conflicts in the map's square cells, for each of the ``sizes`` in degrees.
+
+    A cell is named by its ``south`` and ``west`` edges. Events are summed once, and larger cells from the smallest.
+    """
+    latitude, longitude = F.col("actiongeo_lat"), F.col("actiongeo_long")
+    on_map = events.where(is_conflict() & latitude.between(-90, 90) & longitude.between(-180, 180))
+    smallest = on_map.groupBy(
+        F.least(F.floor(latitude), F.lit(89)).alias("south"), F.least(F.floor(longitude), F.lit(179)).alias("west")
+    ).agg(F.count("*").alias("conflicts"), F.sum("goldsteinscale").alias("score"))
+    return (
+        smallest.withColumn("degrees", F.explode(F.lit(list(sizes))))
+        .groupBy("degrees", *(F.expr(f"int({edge} - pmod({edge}, degrees)) AS {edge}") for edge in ("south", "west")))
+        .agg(F.sum("conflicts").alias("conflicts"), pooled_mean("score", "conflicts").alias("mean_score"))
+    )
+
+
+def surges(tallies: DataFrame, days: int = 28, min_z_score: float = 2.0) -> DataFrame:
+    """Find the days on which far more of a country's events are conflicts than in the ``days`` before.
+
+    Shares are compared and not counts, so weekends and outages raise no alarm. The usual share gets one more
+    event of either kind, which keeps it from being exactly 0 or 1.
+    """
+    daily = on_calendar(sum_by(counting(tallies, "scored", "fecha", "pais"), ["fecha", "pais"], "scored", "conflicts"))
+    before = ticks_between("pais", "day", -days, -1)
+    history = F.sum("scored").over(before)
+    compared = daily.withColumns({"history": history, "usual": (F.sum("conflicts").over(before) + 1) / (history + 2)})
+    return (
+        compared.where((F.col("history") >= SURGE_MIN_HISTORY) & (F.col("conflicts") >= SURGE_MIN_CONFLICTS))
+        .selectExpr(
+            "fecha",
+            "pais",
+            "scored AS events",
+            "conflicts",
+            "scored * usual AS expected_conflicts",
+            "(conflicts - scored * usual) / sqrt(scored * usual * (1 - usual)) AS z_score",
+        )
+        .where(F.col("z_score") >= min_z_score)
+    )
+
+
 def _severity(count: str, mean: str, worst: str) -> list[Column]:
     return [F.count("*").alias(count), F.avg("goldsteinscale").alias(mean), F.min("goldsteinscale").alias(worst)]
 
@@ -80,6 +128,16 @@ def conflict_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap(heatmap_cells(read_tallies(spark, data_dir)))
 
 
+def conflict_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and intensity of conflicts on a world map, at three zoom levels."""
+    return map_cells(read_events(spark, data_dir))
+
+
+def conflict_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a country has unusually many conflicts by its own last four weeks."""
+    return surges(read_tallies(spark, data_dir))
+
+
 def conflict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which countries clash with each other, how often and how hard."""
     return hostile_pairs(read_events(spark, data_dir))

@@ -20,7 +20,7 @@ from newstide.functions.stamps import (
 )
 from newstide.functions.stats import pooled_mean
 from newstide.operators.grouping import count_by, known
-from newstide.operators.ranking import top_k_per_group
+from newstide.operators.ranking import percentiles, top_k_per_group
 from newstide.operators.timeline import last_rows, sliding_totals, ticks_between
 from newstide.scratch import materialize
 from newstide.sources.tables import read_events, read_mentions
@@ -108,6 +108,18 @@ def accelerating_days(mentions: DataFrame) -> DataFrame:
     return _with_growth(history, "menciones_24h").where((earlier_rise > 0) & (F.col("aumento_24h") > earlier_rise))
 
 
+def lifetimes(hourly: DataFrame) -> DataFrame:
+    """Return how many clock hours after its first each event has had half, nine tenths and all of its mentions."""
+    shares = {"half": 50, "nine_tenths": 90, "last": 100}
+    reached = percentiles(_with_tick(hourly), EVENT, "tick", "menciones_hora", {"first": 0, **shares})
+    return reached.select(
+        EVENT,
+        F.col("menciones_hora").alias("mentions"),
+        from_epoch_seconds(F.col("first") * HOUR_SECONDS).alias("first_hour"),
+        *((F.col(share) - F.col("first")).alias(f"hours_to_{share}") for share in shares),
+    )
+
+
 def _as_breaking(hourly: DataFrame) -> DataFrame:
     return hourly.selectExpr(EVENT, "hora", "menciones_hora AS menciones_en_hora", "0L AS menciones_hora_anterior")
 
@@ -186,6 +198,11 @@ def escalation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return accelerating_days(read_mentions(spark, data_dir))
 
 
+def attention_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly attention to each event fades, which tells a flash from a running story."""
+    return lifetimes(_read_hourly(spark, data_dir))
+
+
 def breaking_first_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour in which each event was first mentioned, and how often."""
     return first_hours(_read_hourly(spark, data_dir))

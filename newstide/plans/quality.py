@@ -2,13 +2,22 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newstide.functions.codes import is_place_country
-from newstide.functions.stamps import day_date, delivery_date, epoch_seconds, from_epoch_seconds, is_stamp
+from newstide.functions.stamps import (
+    day_date,
+    delivery_date,
+    epoch_seconds,
+    from_epoch_seconds,
+    is_stamp,
+    seconds_between,
+    stamp_time,
+)
 from newstide.operators.grouping import count_by, for_each_table, known, union_all
 from newstide.operators.profiling import count_violations, profile_columns
+from newstide.operators.ranking import percentiles
 from newstide.operators.timeline import silent_runs
 from newstide.sources.index import listings, with_feed
 from newstide.sources.schemas import EVENTS, GKG, MENTIONS
@@ -91,6 +100,35 @@ def unjoinable_mentions(mentions: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(mentions: DataFrame) -> DataFrame:
+    """Return per delivery day within how many minutes half, 95%, 99% and all of the datable mentions arrived."""
+    minutes = F.ceil(seconds_between(stamp_time("mentiontimedate"), F.col("batch_ts")) / 60).alias("minutes")
+    histogram = count_by(mentions.where(is_stamp("mentiontimedate")), [delivery_date(), minutes], "mentions")
+    percents = {"median_minutes": 50, "p95_minutes": 95, "p99_minutes": 99, "max_minutes": 100}
+    return percentiles(histogram, "batch_date", "minutes", "mentions", percents)
+
+
+def revisions(events: DataFrame) -> DataFrame:
+    """List the versions of the events that were published more than once, and what each version changed.
+
+    Of the rows with one ``dateadded``, the one with the most mentions and then the highest tone is the version.
+    """
+    fullest = F.max(F.struct("nummentions", "avgtone")).alias("fullest")
+    versions = events.groupBy("globaleventid", "dateadded").agg(fullest).select("*", "fullest.*")
+    in_order = Window.partitionBy("globaleventid").orderBy("dateadded")
+    history = versions.select(
+        "globaleventid",
+        F.row_number().over(in_order).alias("version"),
+        "dateadded",
+        F.lead("dateadded").over(in_order).alias("superseded_at"),
+        "nummentions",
+        "avgtone",
+        (F.col("nummentions").cast("bigint") - F.lag("nummentions").over(in_order)).alias("mentions_change"),
+        (F.col("avgtone") - F.lag("avgtone").over(in_order)).alias("tone_change"),
+    )
+    return history.where("version > 1 OR superseded_at IS NOT NULL")
+
+
 def checksum_audit(index: DataFrame, downloads: DataFrame) -> DataFrame:
     """Mark each download ``ok``, ``mismatch`` or ``unlisted``, and add the listed urls that are ``missing``.
 
@@ -146,6 +184,16 @@ def orphan_mentions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return unjoinable_mentions(read_mentions(spark, data_dir), read_events(spark, data_dir))
 
 
+def mention_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late mentions are delivered, from which to choose watermarks and the retention horizon."""
+    return delivery_delays(read_mentions(spark, data_dir))
+
+
+def event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the source has revised events that analyses therefore count more than once."""
+    return revisions(read_events(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, nulls and estimated distinct values of every column of the feeds."""
     return for_each_table(read_feeds(spark, data_dir), profile_columns)

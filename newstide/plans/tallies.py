@@ -31,7 +31,8 @@ def event_tallies(events: DataFrame) -> DataFrame:
     """Return each event's day ``fecha``, its country ``pais`` and what it adds to every measure."""
     columns = ["sqldate AS fecha", "actiongeo_countrycode AS pais"]
     for count, (condition, sums) in MEASURES.items():
-        columns.append(f"IF({condition}, 1, 0) AS {count}")
+        # Spark sees through a cast, but not through an IF, when it pushes a filter on the count into the scan.
+        columns.append(f"int({condition}) AS {count}")
         columns.extend(f"IF({condition}, {value}, NULL) AS {name}" for name, value in sums.items())
     return events.selectExpr(*columns)
 

@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame
 
 from newstide.jobs import analytics, chain, compaction, current_events, heatmap, load, reach, report, serving, verify
 from newstide.models import classifier, event_mix, forecast, topics
-from newstide.plans import actors, articles, conflict, coverage, escalation, exploration, networks, quality, tone
+from newstide.plans import (
+    actors,
+    articles,
+    conflict,
+    coverage,
+    escalation,
+    exploration,
+    networks,
+    outlets,
+    quality,
+    tone,
+)
 from newstide.streaming import alerts, cycle, enrichment, events, ingest, mentions
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -20,13 +31,18 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         actors.actor_type_matrix,
         actors.actor_type_matrix_wide,
         actors.interaction_graph,
+        actors.relation_shifts,
         actors.region_case,
         articles.top_themes_region_year,
         articles.top_organizations_day,
+        articles.top_persons_day,
+        articles.trending_themes,
         articles.frequent_organizations_approx,
         articles.organization_pairs,
         articles.conflict_themes_by_country,
         conflict.conflict_heatmap,
+        conflict.conflict_map_cells,
+        conflict.conflict_surges,
         conflict.conflict_pairs,
         conflict.conflict_by_religion_region,
         conflict.conflict_by_ethnicity,
@@ -43,6 +59,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         escalation.escalation_growth,
         escalation.escalation_same_hour,
         escalation.escalation_alerts,
+        escalation.attention_span,
         escalation.breaking_first_hour,
         escalation.breaking_news_onset,
         escalation.breaking_news_briefing,
@@ -60,9 +77,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         networks.country_influence_rank,
         networks.diplomatic_blocs,
         networks.story_clusters,
+        outlets.outlet_first_reports,
+        outlets.outlet_tone_bias,
+        outlets.source_concentration,
         quality.feed_quality_report,
         quality.feed_gap_report,
         quality.orphan_mentions_report,
+        quality.mention_delay_percentiles,
+        quality.event_revisions,
         quality.column_profile,
         quality.feed_index_routes,
         quality.archive_checksum_audit,

@@ -28,8 +28,13 @@ def replacing(keys: Sequence[str]) -> Combine:
 
 def accumulating(keys: Sequence[str], counts: Sequence[str], sketches: Sequence[str] = ()) -> Combine:
     """Add the ``counts`` of changes to the stored ones, and unite their distinct-count ``sketches``."""
-    merged = [F.sum(name).alias(name) for name in counts] + [F.hll_union_agg(name).alias(name) for name in sketches]
-    return lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*merged)
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in counts]
+        unions = [F.hll_union_agg(name).alias(name) for name in sketches]
+        return stored.unionByName(changes).groupBy(*keys).agg(*sums, *unions)
+
+    return combine
 
 
 def month_of(day: str) -> Column:

@@ -5,6 +5,7 @@ file is loaded again from them. The store thus depends only on which downloads h
 order, their batches or on batches that were repeated after a stop.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark import StorageLevel
@@ -41,17 +42,33 @@ def advance(store: FeedStore, downloads: DataFrame, horizon: timedelta = RAW_HOR
         checked.unpersist()
 
 
-def feed_cycle_job(
-    spark: SparkSession,
+def run_cycle(
     data_dir: str,
-    output: str | None = None,
+    store: FeedStore,
     schedule: Schedule = DRAIN,
     horizon: timedelta = RAW_HORIZON,
+    after_load: Callable[[], object] = lambda: None,
+) -> None:
+    """Follow the downloads of ``data_dir`` into the store. A batch is repeated until ``after_load`` has succeeded."""
+
+    def take(batch: DataFrame, _: int) -> None:
+        advance(store, batch, horizon)
+        after_load()
+
+    downloads = follow_table(store.spark, data_dir, DOWNLOADS_TABLE, DOWNLOADS_SCHEMA, schedule)
+    run(store.spark, {"cycle": downloads.writeStream.foreachBatch(take)}, store.root, schedule)
+
+
+def live_slices(store: FeedStore) -> DataFrame:
+    """Count the ``files`` and rows of every feed and slice that the store still holds."""
+    per_slice = read_origins(store).groupBy("feed", "batch_ts")
+    return per_slice.agg(F.count_distinct("url").alias("files"), F.count("*").alias("row_count"))
+
+
+def feed_cycle_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN
 ) -> DataFrame:
     """Keep the raw tables at the last hour of downloads, and count their files and rows per slice."""
     store = FeedStore(spark, output or new_folder(spark, "cycle"))
-    downloads = follow_table(spark, data_dir, DOWNLOADS_TABLE, DOWNLOADS_SCHEMA, schedule)
-    writer = downloads.writeStream.foreachBatch(lambda batch, _: advance(store, batch, horizon))
-    run(spark, {"cycle": writer}, store.root, schedule)
-    per_slice = read_origins(store).groupBy("feed", "batch_ts")
-    return per_slice.agg(F.count_distinct("url").alias("files"), F.count("*").alias("row_count"))
+    run_cycle(data_dir, store, schedule)
+    return live_slices(store)

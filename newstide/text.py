@@ -3,9 +3,17 @@
 from collections.abc import Sequence
 
 
+def _cell(value: object) -> str:
+    text = "NULL" if value is None else str(value)
+    return text if text and text.isprintable() and text == text.strip() else repr(text)
+
+
 def text_table(header: Sequence[str], rows: Sequence[Sequence]) -> str:
-    """Lay out a few rows in aligned columns under their header; null is written as ``NULL``."""
-    cells = [list(header), *(["NULL" if value is None else str(value) for value in row] for row in rows)]
+    """Lay out a few rows in aligned columns under their header.
+
+    Null is written as ``NULL``. Text that is empty, padded or has control characters is quoted, so that it shows.
+    """
+    cells = [list(header), *([_cell(value) for value in row] for row in rows)]
     widths = [max(map(len, column)) for column in zip(*cells)]
     cells.insert(1, ["-" * width for width in widths])
     return "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in cells)
