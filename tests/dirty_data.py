@@ -38,7 +38,10 @@ PLACES = ["US", "US", "US", "NA", "FR", "CY", "ZZ", "us", " US", "US\n", "", Non
 ACTOR_COUNTRIES = ["USA", "USA", "BRA", "CHN", "FJI", "TUR", "EGY", "DNK", "XXX", "usa", "USA ", "", None]
 OUTLETS = ["wire.example"] * 4 + ["WIRE.EXAMPLE", " wire.example", "", None, "café.example", "café.example"]
 NAMES = ["acme", "acme", "Acme", " acme", "", "café", "café", "Ａ", "\U0001d400", *"abcdefghijkl"]
-LOCATIONS = ["1#A#US#US#0#0#1", "1#B#CY#CY#0#0#2", "4#NA#FR#FR11#0#0#3", "1#C#ZZ##0#0#4", "1#D#FRX#x", "1#E#us#", "F#US", ""]
+LOCATIONS = [
+    *("1#A#US#US#0#0#1", "1#B#CY#CY#0#0#2", "4#NA#FR#FR11#0#0#3", "1#C#ZZ##0#0#4"),
+    *("1#D#FRX#x", "1#E#us#", "F#US", ""),
+]
 NUMBER_FIELDS = [
     *("+7", "-0", "007", " 7", "7 ", "7.0", "7.", ".7", "7e2", "7E-2", "1e999", "7d", "0x7", "1_0", "-", "NaN"),
     *("Infinity", "٧", "2147483647", "2147483648", "-2147483648", "9223372036854775808", "0" * 30 + "7"),
@@ -86,6 +89,8 @@ def _event(dice: random.Random, delivered: datetime) -> dict:
         "globaleventid": dice.choice(EVENT_IDS[:80]),
         "sqldate": dice.choice(ODD_DAYS) if dice.random() < 0.15 else stamp(delivered) // 10**6,
         "actiongeo_countrycode": dice.choice(PLACES),
+        "actiongeo_lat": dice.choice([-90.0, -30.5, -0.1, 0.0, 4.999, 5.0, 90.0, 90.1, 1e300, None]),
+        "actiongeo_long": dice.choice([-180.0, -5.0, 0.5, 179.9, 180.0, -181.0, None]),
         "eventrootcode": dice.choice(["01", "01", "04", "19", "20", "1", "21", "", None]),
         "quadclass": dice.choice([1, 2, 3, 4, 0, 9, None]),
         "goldsteinscale": dice.choice([-10.0, -5.0, -5.1, -0.1, 0.0, -0.0, 3.4, 10.0, -10.5, None]),
@@ -145,6 +150,7 @@ def _article(dice: random.Random, delivered: datetime) -> dict:
         "documentidentifier": _article_url(dice),
         "themes": _packed(dice, NAMES),
         "organizations": _packed(dice, NAMES + [f"rare-{dice.randrange(150)}" for _ in range(9)]),
+        "persons": _packed(dice, NAMES),
         "locations": _packed(dice, LOCATIONS),
         "quotations": dice.choice([None, 'an "unmatched quote', "back\\slash\x0b ", "x" * 30_000]),
         "batch_ts": delivered,

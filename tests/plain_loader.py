@@ -5,6 +5,7 @@ import math
 import re
 import zipfile
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -38,6 +39,13 @@ def last_hour(files: list[File]) -> list[File]:
     return [file for file in files if file.readable and (newest - file.batch_ts).total_seconds() <= 3600]
 
 
+def slice_counts(files: list[File]) -> list[tuple]:
+    slices = defaultdict(list)
+    for file in files:
+        slices[file.feed.name, file.batch_ts].append(len(file.rows))
+    return [(*key, len(rows), sum(rows)) for key, rows in slices.items()]
+
+
 def _load(urls: Iterable[str], downloads: list[dict]) -> list[File]:
     files = {url: file for url in urls if (file := _route(url))}
     texts = {}

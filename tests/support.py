@@ -6,7 +6,7 @@ import os
 import zipfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newstide.sources.schemas import DOWNLOADS_SCHEMA, FEEDS, INDEX_SCHEMA, REGIONS_SCHEMA, Feed
+from newstide.sources.schemas import DOWNLOADS_SCHEMA, FEEDS, INDEX_SCHEMA, MENTIONS, REGIONS_SCHEMA, Feed
 
 SCHEMAS = {
     **{feed.table: feed.schema for feed in FEEDS},
@@ -27,6 +27,9 @@ SCHEMAS = {
 FILE_KINDS = {"events": "export.CSV", "mentions": "mentions.CSV", "gkg": "gkg.csv"}
 
 NOON = datetime(2026, 1, 10, 12)
+QUARTER = timedelta(minutes=15)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 
 def stamp(instant: datetime) -> int:
@@ -75,6 +78,16 @@ def feed_url(feed: Feed, delivered: datetime, part: int = 1) -> str:
     return f"http://news.example/{stamp(delivered)}.{part:06d}.{FILE_KINDS[feed.name]}.zip"
 
 
+def mention_file(*event_ids) -> bytes:
+    return zipped("\n".join(feed_line(MENTIONS, globaleventid=event) for event in event_ids))
+
+
+def deliver(folder: Path, url: str, content: bytes, attempt: int = 0) -> None:
+    """List a file in a data folder's index and add its download."""
+    write_table(folder, "feed_index", [{"line": f"{len(content)} 0 {url}"}])
+    write_table(folder, "feed_archives", [{"url": url, "fetched_at": NOON + attempt * QUARTER, "content": content}])
+
+
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:

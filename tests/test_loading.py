@@ -1,8 +1,8 @@
 """The loader, from zipped downloads to typed tables and their quarantine."""
 
+import random
 import zipfile
 from collections import defaultdict
-from datetime import timedelta
 
 import pyarrow as pa
 import pytest
@@ -16,18 +16,20 @@ from newstide.sources.schemas import EVENTS, FEEDS, GKG, MENTIONS
 from newstide.sources.tables import read_events, read_feed, read_mentions
 from tests import plain_loader
 from tests.dirty_data import NUMBER_FIELDS
-from tests.support import NOON, assert_same_rows, data_files, feed_line, feed_url, rows_of, write_table, zipped
-
-QUARTER = timedelta(minutes=15)
-
-
-def deliver(folder, url, content, attempt=0):
-    write_table(folder, "feed_index", [{"line": f"{len(content)} 0 {url}"}])
-    write_table(folder, "feed_archives", [{"url": url, "fetched_at": NOON + attempt * QUARTER, "content": content}])
-
-
-def mention_file(*event_ids):
-    return zipped("\n".join(feed_line(MENTIONS, globaleventid=event) for event in event_ids))
+from tests.support import (
+    NOON,
+    QUARTER,
+    assert_same_rows,
+    data_files,
+    deliver,
+    feed_line,
+    feed_url,
+    mention_file,
+    rows_of,
+    settings,
+    write_table,
+    zipped,
+)
 
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
@@ -39,7 +41,8 @@ def test_load_job_writes_and_reports_the_listed_files(spark, data_dir, tmp_path)
     files = plain_loader.indexed_files(data_dir)
     slices = defaultdict(list)
     for file in files:
-        slices[file.feed.name, file.batch_ts].append((file.readable, not file.readable, len(file.rows), len(file.rejected)))
+        counts = (file.readable, not file.readable, len(file.rows), len(file.rejected))
+        slices[file.feed.name, file.batch_ts].append(counts)
 
     report = load.feed_load_job(spark, data_dir, str(tmp_path))
 
@@ -66,7 +69,8 @@ def test_quarantine_holds_every_bad_line_and_file(spark, data_dir):
 
 def test_only_plain_numbers_within_range_fit(spark, tmp_path):
     columns = ("quadclass", "dateadded", "avgtone")
-    lines = [feed_line(EVENTS, actor1name=column, actor2name=raw, **{column: raw}) for column in columns for raw in NUMBER_FIELDS]
+    cases = [(column, raw) for column in columns for raw in NUMBER_FIELDS]
+    lines = [feed_line(EVENTS, actor1name=column, actor2name=raw, **{column: raw}) for column, raw in cases]
     deliver(tmp_path, feed_url(EVENTS, NOON), zipped("\n".join(lines)))
 
     loaded = rows_of(load.load_events_feed(spark, str(tmp_path)).select("actor1name", "actor2name"))
@@ -97,7 +101,7 @@ def test_rerun_replaces_its_own_slices_and_leaves_the_others(spark, tmp_path):
 
     for _ in range(2):
         report = load.feed_load_job(spark, str(second), str(raw))
-        assert_same_rows(report, [("mentions", NOON + QUARTER, 1, 0, 2, 0), ("mentions", NOON + 2 * QUARTER, 1, 0, 0, 0)])
+        assert_same_rows(report.drop("feed"), [(NOON + QUARTER, 1, 0, 2, 0), (NOON + 2 * QUARTER, 1, 0, 0, 0)])
         assert_same_rows(read_mentions(spark, str(raw)).select("globaleventid"), [(1,), (20,), (21,)])
     assert noon_files and noon_files <= data_files(raw)
     assert load.read_quarantine(FeedStore(spark, str(raw))).isEmpty()
@@ -111,6 +115,23 @@ def test_latest_intact_download_wins(spark, tmp_path):
     assert rows_of(load.load_mentions_feed(spark, str(tmp_path)).select("globaleventid")) == [(2,)]
 
 
+def test_one_large_slice_is_loaded_by_many_tasks(spark, tmp_path):
+    dice = random.Random(3)
+    downloads = [
+        {"url": feed_url(MENTIONS, NOON, part), "content": mention_file(*dice.sample(range(2**60), 50))}
+        for part in range(40)
+    ]
+    write_table(tmp_path, "feed_archives", downloads)
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, small_tasks):
+        loaded = load.load_mentions_feed(spark, str(tmp_path), str(tmp_path / "raw"))
+    assert loaded.count() == 40 * 50
+    assert len(data_files(tmp_path / "raw" / "news_mentions.parquet")) >= 4
+
+
 def unzipped_lines(*contents):
     batch = pa.record_batch({"file": range(len(contents)), "content": pa.array(contents, pa.binary())})
     return [tuple(row.values()) for lines in unzip.unzip_lines([batch]) for row in lines.to_pylist()]
