@@ -23,13 +23,15 @@ from newstide.jobs.serving import country_summary, describe_database
 from newstide.jobs.verify import COUNTRY_CODES_TABLE, UnreadableTableError, verify_tables_job
 from newstide.models.classifier import score_open_events
 from newstide.models.forecast import forecast_tomorrow
+from newstide.plans.quality import region_audit
 from newstide.queries import QUERIES
 from newstide.scratch import new_folder
 from newstide.session import build_session
 from newstide.sinks.catalog import FAILED, register_tables
-from newstide.sinks.feed_store import BY_DAY, BY_SLICE, FeedStore
+from newstide.sinks.feed_store import FeedStore
 from newstide.sinks.merge import UnfinishedMergeError
 from newstide.sinks.results import ResultSink
+from newstide.sources.layouts import BY_DAY, BY_SLICE
 from newstide.sources.regions import DuplicateCodesError, read_region_csv
 from newstide.sources.staged import read_archive_files, read_index_files
 from newstide.sources.tables import read_downloads, read_events, read_index, read_mentions, read_regions
@@ -100,7 +102,10 @@ def cycle(spark: SparkSession, args: Arguments) -> None:
 
 def analytics(spark: SparkSession, args: Arguments) -> None:
     """Publish the twenty result tables."""
-    _show(publication_report(publish_results(spark, args.input, _sink(args), regions=_regions(spark, args))), args)
+    published = publish_results(
+        spark, args.input, _sink(args), regions=_regions(spark, args), since=args.since, before=args.before
+    )
+    _show(publication_report(published), args)
 
 
 def chain(spark: SparkSession, args: Arguments) -> None:
@@ -124,6 +129,12 @@ def verify(spark: SparkSession, args: Arguments) -> None:
     _show(ResultSink(output).read(spark, COUNTRY_CODES_TABLE).orderBy("actiongeo_countrycode"), args)
 
 
+def regions(spark: SparkSession, args: Arguments) -> None:
+    """Audit the region list, and print its faulty codes with the events that they affect."""
+    audit = region_audit(_regions(spark, args), read_events(spark, args.input))
+    _show(audit.where("status != 'ok'").orderBy(audit.event_count.desc(), "country_code"), args)
+
+
 def register(spark: SparkSession, args: Arguments) -> int:
     """Register the published results as SQL tables and describe them."""
     outcomes = register_tables(spark, _sink(args), RESULTS, args.database)
@@ -216,6 +227,11 @@ def _optional_output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="folder to keep the outcome in")
 
 
+def _period_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--since", type=_utc_time, help="only deliveries from this ISO time on, UTC unless stated")
+    parser.add_argument("--before", type=_utc_time, help="only deliveries before this time")
+
+
 def _download_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--saved-from", metavar="URL", help="read plain files from index/ and archives/, saved from this base url"
@@ -275,10 +291,11 @@ def build_parser() -> argparse.ArgumentParser:
     optional_sink = partial(_sink_options, required=False)
     add(load, *in_and_out, _download_options)
     add(cycle, *in_and_out, _schedule_options, _horizon_options, optional_sink, _region_options)
-    add(analytics, _input_options, _sink_options, _region_options)
+    add(analytics, _input_options, _period_options, _sink_options, _region_options)
     add(chain, *in_and_out, _download_options, _horizon_options, _sink_options, _region_options)
     add(explore, _input_options, _optional_output)
     add(verify, _input_options, _optional_output)
+    add(regions, _input_options, _region_options).set_defaults(keep_duplicate_regions=True)
     add(register, _sink_options, _database_options)
     add(dashboard, _sink_options, _database_options)
 

@@ -1,7 +1,7 @@
 """The feeds' numeric times: a *stamp* is a number YYYYMMDDHHMMSS and a *day* a number YYYYMMDD.
 
 All times are UTC and held as ``timestamp_ntz``, so no result depends on the session's time zone.
-Stamps are taken apart by arithmetic, which is several times faster than formatting and parsing them.
+Stamps are taken apart by arithmetic, which is faster than formatting and parsing them.
 """
 
 from datetime import datetime, timedelta
@@ -27,6 +27,11 @@ def _is_valid(stamp: str) -> str:
     return f"CASE WHEN {stamp} < {10**13} THEN false WHEN {stamp} < {10**14} THEN {real} ELSE false END"
 
 
+def _time_if_valid(stamp: str) -> Column:
+    parts = ", ".join(_parts(stamp))
+    return F.expr(f"IF({_is_valid(stamp)}, try_make_timestamp_ntz({parts}), NULL)")
+
+
 def is_stamp(column: str) -> Column:
     """Whether a stamp has 14 digits and names an instant that exists; false for null."""
     return F.expr(_is_valid(f"`{column}`"))
@@ -34,7 +39,12 @@ def is_stamp(column: str) -> Column:
 
 def stamp_time(column: str) -> Column:
     """The instant that a stamp names; null for an invalid stamp."""
-    return F.when(is_stamp(column), F.expr(f"try_make_timestamp_ntz({', '.join(_parts(f'`{column}`'))})"))
+    return _time_if_valid(f"`{column}`")
+
+
+def stamp_day(column: str) -> Column:
+    """The day YYYYMMDD of a stamp; null for an invalid stamp."""
+    return F.when(is_stamp(column), F.expr(f"int(`{column}` div 1000000)"))
 
 
 def hour_stamp(column: str) -> Column:
@@ -44,8 +54,7 @@ def hour_stamp(column: str) -> Column:
 
 def day_date(column: str) -> Column:
     """The date that a day names; null unless it has 8 digits and that date exists."""
-    midnight = f"(bigint(`{column}`) * 1000000)"
-    return F.expr(f"IF({_is_valid(midnight)}, date(try_make_timestamp_ntz({', '.join(_parts(midnight))})), NULL)")
+    return _time_if_valid(f"(bigint(`{column}`) * 1000000)").cast("date")
 
 
 def day_number(time: Column) -> Column:
@@ -59,11 +68,6 @@ def stamp_number(time: Column) -> Column:
     return day_number(time).cast("bigint") * 1_000_000 + clock
 
 
-def stamp_day(column: str) -> Column:
-    """The day YYYYMMDD of a stamp; null for an invalid stamp."""
-    return F.when(is_stamp(column), F.expr(f"int(`{column}` div 1000000)"))
-
-
 def time_literal(instant: datetime) -> Column:
     """A UTC instant as a literal; ``F.lit`` would read it in the machine's time zone."""
     return F.lit(instant.isoformat()).cast("timestamp_ntz")

@@ -36,11 +36,6 @@ def distinct_sketch(numbers: Column | str) -> Column:
     return F.hll_sketch_agg(numbers, SKETCH_BITS)
 
 
-def estimated_distinct(numbers: Column | str) -> Column:
-    """The estimated number of a column's distinct non-null ids or fingerprints."""
-    return F.hll_sketch_estimate(distinct_sketch(numbers))
-
-
 def merged_estimate(sketches: str) -> Column:
     """The estimated number of distinct values in a column of sketches taken together."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))

@@ -1,8 +1,10 @@
 """The analytics job: twenty analyses of the three feeds, each published as its own result table."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cache
+from datetime import datetime
+from functools import cache, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,10 @@ from newstide.plans.tallies import event_tallies, roll_up
 from newstide.scratch import Scratch, new_folder
 from newstide.session import map_concurrently
 from newstide.sinks.results import ResultSink
-from newstide.sources.tables import read_articles, read_events, read_mentions, read_regions
+from newstide.sources.schemas import EVENTS, GKG, MENTIONS, Feed
+from newstide.sources.tables import read_feed, read_regions
+
+log = logging.getLogger(__name__)
 
 
 def _once(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
@@ -33,11 +38,11 @@ class Inputs:
     Eight analyses share one scan of the events through ``tallies``, and two share the ``hourly`` counts.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, regions: DataFrame | None, scratch: Scratch):
-        self.events = _once(lambda: read_events(spark, data_dir))
-        self.mentions = _once(lambda: read_mentions(spark, data_dir))
-        self.articles = _once(lambda: read_articles(spark, data_dir))
-        self.regions = _once(lambda: read_regions(spark, data_dir) if regions is None else regions)
+    def __init__(self, read: Callable[[Feed], DataFrame], regions: Callable[[], DataFrame], scratch: Scratch):
+        self.events = _once(lambda: read(EVENTS))
+        self.mentions = _once(lambda: read(MENTIONS))
+        self.articles = _once(lambda: read(GKG))
+        self.regions = _once(regions)
         self.tallies = _once(lambda: scratch.table(roll_up(event_tallies(self.events()))))
         self.hourly = _once(lambda: scratch.table(escalation.hourly_mentions(self.mentions())))
 
@@ -110,20 +115,24 @@ def publish_results(
     sink: ResultSink,
     tables: Iterable[str] = tuple(RESULTS),
     regions: DataFrame | None = None,
+    since: datetime | None = None,
+    before: datetime | None = None,
 ) -> dict[str, DataFrame]:
     """Compute and overwrite the result ``tables`` and return them as read back from the sink.
 
-    ``regions`` takes the place of the data folder's region list. Every run replaces its tables entirely,
-    so a run that was stopped is simply started again.
+    ``regions`` takes the place of the data folder's region list, and ``since`` and ``before`` bound the deliveries
+    that count. Every run replaces its tables entirely, so a run that was stopped is simply started again.
     """
     tables = list(tables)
+    read = partial(read_feed, spark, data_dir, since=since, before=before)
     with Scratch(spark, "analytics") as scratch:
-        inputs = Inputs(spark, data_dir, regions, scratch)
+        inputs = Inputs(read, lambda: read_regions(spark, data_dir) if regions is None else regions, scratch)
 
         def publish(table: str) -> DataFrame:
             result = RESULTS[table]
             rows = result.compute(inputs)
             sink.write(table, rows, result.lookup_keys, across_files=result.per_event)
+            log.info("Published %s.", table)
             return sink.read(spark, table, rows.schema)
 
         return dict(zip(tables, map_concurrently(spark, publish, tables)))

@@ -4,27 +4,25 @@ from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newstide.files import qualified_uri
-from newstide.functions.stamps import delivery_date, time_literal
+from newstide.functions.stamps import delivery_date
 from newstide.operators.grouping import count_by, for_each_table
 from newstide.plans.quality import daily_deliveries
 from newstide.scratch import new_folder
 from newstide.session import map_concurrently
-from newstide.sinks.feed_store import BY_DAY, FeedStore
+from newstide.sinks.feed_store import FeedStore
 from newstide.sinks.partitions import grouped_for_writing
+from newstide.sources.layouts import BY_DAY
 from newstide.sources.tables import read_feeds
 
 
 def _read_days(spark: SparkSession, data_dir: str, days: Collection[date]) -> dict[str, DataFrame]:
-    feeds = read_feeds(spark, data_dir)
     if not days:
-        return feeds
-    # The range of times is what lets the scan skip other days.
+        return read_feeds(spark, data_dir)
     first, last = (datetime.combine(day, time()) for day in (min(days), max(days)))
-    in_range = F.col("batch_ts").between(time_literal(first), time_literal(last + timedelta(days=1)))
-    return {table: rows.where(in_range & delivery_date().isin(*days)) for table, rows in feeds.items()}
+    feeds = read_feeds(spark, data_dir, since=first, before=last + timedelta(days=1))
+    return {table: rows.where(delivery_date().isin(*days)) for table, rows in feeds.items()}
 
 
 def raw_history_compaction(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.operators.grouping import known
+from newstide.operators.ranking import top_k_per_group
 from newstide.scratch import new_folder
 from newstide.sinks.merge import MergedTable
 from newstide.sources.archives import check_downloads, latest_files, typed_rows
@@ -24,20 +25,24 @@ def current_events_table(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/current_events", f"{EVENTS.schema}, action string", partition)
 
 
+def _best_per_event(rivals: DataFrame) -> DataFrame:
+    # The hash settles the remaining ties the same way in every run.
+    best_first = [F.desc("dateadded"), "is_new", F.desc("nummentions"), F.xxhash64(*EVENTS.columns)]
+    return top_k_per_group(rivals, ["globaleventid"], best_first, 1).drop("ranking")
+
+
 def newest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Keep each event's row with the greatest ``dateadded``; then a stored one, then the most mentioned.
 
     A stored row keeps its ``action``. An incoming one is ``updated`` if it beat a stored row, else ``inserted``.
     """
-    rivals = stored.unionByName(known(incoming, "globaleventid"), allowMissingColumns=True)
-    is_stored = F.isnotnull("action")
-    # The hash settles the remaining ties the same way in every run.
-    merit = F.struct("dateadded", is_stored, "nummentions", F.xxhash64(*EVENTS.columns))
-    winners = rivals.groupBy("globaleventid").agg(
-        F.max_by(F.struct(*rivals.columns), merit).alias("winner"), F.max(is_stored).alias("was_stored")
+    stored_ids = stored.select("globaleventid").distinct().withColumn("action", F.lit("updated"))
+    challengers = (
+        _best_per_event(known(incoming, "globaleventid").withColumn("is_new", F.lit(True)))
+        .join(stored_ids, "globaleventid", "left")
+        .fillna({"action": "inserted"})
     )
-    action = F.expr("coalesce(action, IF(was_stored, 'updated', 'inserted'))")
-    return winners.select("winner.*", "was_stored").withColumn("action", action).drop("was_stored")
+    return _best_per_event(stored.withColumn("is_new", F.lit(False)).unionByName(challengers)).drop("is_new")
 
 
 def merge_events(table: MergedTable, incoming: DataFrame, history: DataFrame) -> None:

@@ -4,8 +4,9 @@ Nothing bad stops a load. Lines and files that can't be loaded go to a quarantin
 their reason. A load replaces its own slices and no others, so it can be repeated or restarted at will.
 """
 
-from collections.abc import Sequence
-from functools import partial
+import logging
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ from newstide.sinks.partitions import grouped_for_writing
 from newstide.sources.archives import check_downloads, latest_files, rejects, typed_rows
 from newstide.sources.index import feed_of, listings, with_slice
 from newstide.sources.schemas import EVENTS, FEEDS, GKG, MENTIONS, Feed
-from newstide.sources.tables import read_downloads, read_feed, read_index, table_path
+from newstide.sources.tables import read_downloads, read_feed, read_index
 
-QUARANTINE_SCHEMA = "url string, line_no bigint, reason string, field_count int, line string"
+log = logging.getLogger(__name__)
+
+QUARANTINE_SCHEMA = "url string, line_no bigint, reason string, field_count int, line string, batch_ts timestamp_ntz"
 SLICES_SCHEMA = "feed string, batch_ts timestamp_ntz, files_loaded bigint, files_failed bigint"
 
 
@@ -39,10 +42,8 @@ def listed_files(index: DataFrame, downloads: DataFrame) -> DataFrame:
     return latest_files(rivals, F.max("listed").alias("listed")).where("listed").drop("listed")
 
 
-def load_files(
-    files: DataFrame, store: FeedStore, feeds: Sequence[Feed] = FEEDS, check_only: bool = False
-) -> list[Row]:
-    """Replace the slices of ``files`` in the quarantine of ``feeds`` and, unless ``check_only``, their tables.
+def load_files(files: DataFrame, store: FeedStore, check_only: bool = False) -> list[Row]:
+    """Replace the slices of ``files`` in their feeds' quarantine and, unless ``check_only``, their tables.
 
     Returns one row ``feed, batch_ts, files_loaded, files_failed`` per slice. Only zipped bytes are shuffled:
     files are grouped by slice first, and their lines are written by the task that unzips them.
@@ -53,42 +54,44 @@ def load_files(
         files = scratch.table(arranged, partition_by="feed")
         counts = F.count_if("readable").alias("files_loaded"), F.count_if(~F.col("readable")).alias("files_failed")
         slices = files.groupBy("feed", "batch_ts").agg(*counts).collect()
-        writes = []
-        for feed in feeds:
-            own = [row.batch_ts for row in slices if row.feed == feed.name]
-            if not check_only:
-                writes.append(partial(store.replace, feed.table, typed_rows(files, feed), own))
-            writes.append(partial(store.replace, quarantine_table(feed), rejects(files, feed), own))
-        map_concurrently(store.spark, lambda write: write(), writes)
+
+        def write(output: tuple[Feed, str, Callable[[DataFrame, Feed], DataFrame]]) -> None:
+            feed, table, parse = output
+            if own := [row.batch_ts for row in slices if row.feed == feed.name]:
+                store.replace(table, parse(files, feed), own)
+
+        loaded = [] if check_only else [(feed, feed.table, typed_rows) for feed in FEEDS]
+        map_concurrently(store.spark, write, loaded + [(feed, quarantine_table(feed), rejects) for feed in FEEDS])
+    if failed := sum(row.files_failed for row in slices):
+        log.warning("%d files have no intact download; the quarantine in %s names them.", failed, store.root)
     return slices
 
 
-def read_quarantine(store: FeedStore) -> DataFrame:
-    """Read what the loader has set aside of all feeds. Retention leaves the quarantine alone."""
-    reader = store.spark.read.schema(f"{QUARANTINE_SCHEMA}, batch_ts timestamp_ntz")
+def read_quarantine(store: FeedStore, deliveries: Collection[datetime] | None = None) -> DataFrame:
+    """Read what the loader has set aside, of all or some ``deliveries``. Retention leaves the quarantine alone."""
     return union_all(
-        reader.parquet(table_path(store.root, quarantine_table(feed))).select(
+        store.read(quarantine_table(feed), QUARANTINE_SCHEMA, deliveries).select(
             "url", "line_no", F.lit(feed.name).alias("feed"), "reason", "field_count", "line", "batch_ts"
         )
         for feed in FEEDS
     )
 
 
-def read_origins(store: FeedStore) -> DataFrame:
-    """Read the ``feed``, ``batch_ts`` and ``url`` of every loaded row."""
+def read_origins(store: FeedStore, deliveries: Collection[datetime] | None = None) -> DataFrame:
+    """Read the ``feed``, ``batch_ts`` and ``url`` of the loaded rows, of all or some ``deliveries``."""
     return union_all(
-        store.read(feed.table, "batch_ts timestamp_ntz, url string").withColumn("feed", F.lit(feed.name))
+        store.read(feed.table, "batch_ts timestamp_ntz, url string", deliveries).withColumn("feed", F.lit(feed.name))
         for feed in FEEDS
     )
 
 
 def load_report(store: FeedStore, slices: Sequence[Row]) -> DataFrame:
     """Add to the ``slices`` of a load their ``rows_loaded`` and ``lines_rejected``, read back from the store."""
-    keys = ["feed", "batch_ts"]
+    keys, deliveries = ["feed", "batch_ts"], {row.batch_ts for row in slices}
     return (
         local_rows(store.spark, slices, SLICES_SCHEMA)
-        .join(count_by(read_origins(store), keys, "rows_loaded"), keys, "left")
-        .join(count_by(read_quarantine(store).where("line_no > 0"), keys, "lines_rejected"), keys, "left")
+        .join(count_by(read_origins(store, deliveries), keys, "rows_loaded"), keys, "left")
+        .join(count_by(read_quarantine(store, deliveries).where("line_no > 0"), keys, "lines_rejected"), keys, "left")
         .fillna(0)
     )
 
@@ -103,7 +106,7 @@ def feed_load_job(spark: SparkSession, data_dir: str, output: str | None = None)
 def _load_feed(spark: SparkSession, data_dir: str, output: str | None, feed: Feed) -> DataFrame:
     store = FeedStore(spark, output or new_folder(spark, "raw"))
     downloads = read_downloads(spark, data_dir).where(feed_of("url") == feed.name)
-    load_files(latest_files(check_downloads(downloads)), store, [feed])
+    load_files(latest_files(check_downloads(downloads)), store)
     return read_feed(spark, store.root, feed)
 
 

@@ -5,17 +5,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.functions.stamps import time_literal
-from newstide.operators.grouping import for_each_table, union_all
+from newstide.operators.grouping import count_by, for_each_table
+from newstide.scratch import materialize
 from newstide.session import local_rows
 from newstide.sinks.feed_store import FeedStore
+from newstide.sources.layouts import delivered
+from newstide.sources.schemas import FEEDS
 from newstide.sources.tables import read_feeds
 
 RAW_HORIZON = timedelta(hours=1)
 
 
-def _deliveries(rows: DataFrame) -> DataFrame:
-    return rows.agg(F.count("*"), F.count_distinct("batch_ts"), F.min("batch_ts"))
+def _rows_per_slice(store: FeedStore, name: str) -> DataFrame:
+    deliveries = for_each_table(read_feeds(store.spark, store.root), lambda rows: rows.select("batch_ts"))
+    return count_by(deliveries, ["table_name", "batch_ts"], name)
 
 
 def enforce_retention(store: FeedStore, as_of: datetime | None = None, horizon: timedelta = RAW_HORIZON) -> DataFrame:
@@ -24,19 +27,23 @@ def enforce_retention(store: FeedStore, as_of: datetime | None = None, horizon:
     ``as_of`` defaults to the newest delivery in any feed and never to the clock, so an outage doesn't empty
     the store. Returns the rows and slices kept and expired per table, and the oldest delivery kept.
     """
-    feeds = read_feeds(store.spark, store.root)
-    if as_of is None:
-        as_of = union_all(rows.select("batch_ts") for rows in feeds.values()).agg(F.max("batch_ts")).first()[0]
-    is_expired = F.lit(False) if as_of is None else F.col("batch_ts") < time_literal(as_of - horizon)
-    counted = for_each_table(feeds, lambda rows: _deliveries(rows.where(is_expired))).collect()
-    expired = local_rows(
-        store.spark, [row[:3] for row in counted], "table_name string, rows_expired bigint, slices_expired bigint"
-    )
-    if as_of is not None:
-        store.expire(feeds, as_of - horizon)
-    kept = for_each_table(read_feeds(store.spark, store.root), _deliveries)
+    tables = [feed.table for feed in FEEDS]
+    expired = materialize(_rows_per_slice(store, "expired"), "slices")
+    as_of = as_of or expired.agg(F.max("batch_ts")).first()[0]
+    if as_of:
+        store.expire(tables, as_of - horizon)
+        expired = delivered(expired, before=as_of - horizon)
     return (
-        kept.toDF("table_name", "rows_kept", "slices_kept", "oldest_kept")
-        .join(expired, "table_name")
-        .select("table_name", "rows_kept", "rows_expired", "slices_kept", "slices_expired", "oldest_kept")
+        local_rows(store.spark, zip(tables), "table_name string")
+        .unionByName(_rows_per_slice(store, "kept"), allowMissingColumns=True)
+        .unionByName(expired.drop("batch_ts"), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.sum("kept").alias("rows_kept"),
+            F.sum("expired").alias("rows_expired"),
+            F.count("kept").alias("slices_kept"),
+            F.count("expired").alias("slices_expired"),
+            F.min("batch_ts").alias("oldest_kept"),
+        )
+        .fillna(0)
     )

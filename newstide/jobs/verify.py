@@ -9,7 +9,7 @@ from newstide.plans.exploration import distinct_country_codes
 from newstide.scratch import new_folder
 from newstide.session import local_rows, map_concurrently
 from newstide.sinks.results import ResultSink
-from newstide.sources.schemas import FEEDS, Feed
+from newstide.sources.schemas import EVENTS, FEEDS, Feed
 from newstide.sources.tables import read_feed, table_path, unexpired
 
 COUNTRY_CODES_TABLE = "action_country_codes"
@@ -37,15 +37,16 @@ def verify_tables_job(spark: SparkSession, data_dir: str, output: str | None = N
     """
     sink = ResultSink(output or new_folder(spark, "verify"))
 
-    def open_and_count(feed: Feed) -> tuple[DataFrame, int]:
+    def inspect(feed: Feed) -> tuple[DataFrame, int]:
         try:
             rows = _as_stored(spark, data_dir, feed)
+            if feed is EVENTS:
+                sink.write(COUNTRY_CODES_TABLE, distinct_country_codes(spark, data_dir))
             return rows, rows.count()
         except (PySparkException, Py4JJavaError) as error:
             raise UnreadableTableError(f"Table {feed.table} in {data_dir} is missing or unreadable.") from error
 
     tables = [feed.table for feed in FEEDS]
-    frames, counts = zip(*map_concurrently(spark, open_and_count, FEEDS))
-    sink.write(COUNTRY_CODES_TABLE, distinct_country_codes(spark, data_dir))
+    frames, counts = zip(*map_concurrently(spark, inspect, FEEDS))
     counted = local_rows(spark, zip(tables, counts), "table_name string, row_count bigint")
     return describe_tables(dict(zip(tables, frames)), counted)

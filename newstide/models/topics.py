@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.packed import occurrences, pieces, place_countries
 from newstide.models.artifacts import save_model
-from newstide.operators.grouping import sum_by
+from newstide.operators.grouping import spread, sum_by
 from newstide.scratch import materialize
 from newstide.session import local_rows
 from newstide.sources.regions import with_region
@@ -44,7 +44,7 @@ def regional_topics(articles: DataFrame, regions: DataFrame, topics: int = 8, ou
         F.array_distinct(pieces("themes")).alias("themes"),
         place_countries("locations").alias("places"),
     )
-    described = materialize(described.where("size(themes) > 0"), "articles")
+    described = materialize(spread(described.where("size(themes) > 0")), "articles")
     count = described.count()
     if not count:
         return local_rows(spark, [], TOPIC_MIX_SCHEMA)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.operators.grouping import count_by, sum_by
+from newstide.operators.grouping import count_by, spread, sum_by
 from newstide.operators.joins import join_summary
 from newstide.scratch import materialize
 
@@ -73,11 +73,9 @@ def _partners(lists: DataFrame) -> DataFrame:
     strips = lists.where("size(numbers) > 1").selectExpr(
         "*", f"explode(sequence(1, size(numbers) - 1, {STRIP_ITEMS})) AS start"
     )
-    # An explicit task count, because strips are few bytes but much work and must not be coalesced.
-    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    remainders = strips.selectExpr("list", "start", "records", "slice(numbers, start, size(numbers)) AS rest")
     return (
-        strips.selectExpr("list", "start", "records", "slice(numbers, start, size(numbers)) AS rest")
-        .repartition(tasks, "list", "start")
+        spread(remainders, "list", "start")
         .selectExpr("records", "rest", f"posexplode(slice(rest, 1, {STRIP_ITEMS})) AS (position, one)")
         .selectExpr("records", "one", "explode(slice(rest, position + 2, size(rest))) AS other")
     )

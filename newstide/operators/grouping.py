@@ -28,6 +28,11 @@ def stack_roles(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame
     return known(rows.where(has_one).withColumn(name, F.explode(F.array(*columns))), name)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are few bytes but much work, which adaptive execution would pack into a few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames of the same columns below each other."""
     return reduce(DataFrame.unionByName, frames)

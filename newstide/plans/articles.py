@@ -8,10 +8,12 @@ from newstide.functions.packed import occurrences, pieces, place_countries
 from newstide.functions.stamps import stamp_day
 from newstide.operators.frequent import frequent_pairs, heavy_hitters
 from newstide.operators.grouping import count_by, known, sum_by
+from newstide.operators.joins import join_summary
 from newstide.operators.ranking import top_k_per_group
 from newstide.operators.timeline import ticks_between
 from newstide.plans.coverage import event_countries
 from newstide.plans.tallies import on_calendar
+from newstide.scratch import materialize
 from newstide.sources.regions import with_region
 from newstide.sources.tables import read_articles, read_events, read_mentions, read_regions
 
@@ -78,17 +80,25 @@ def organization_network(articles: DataFrame, min_records: int = 2) -> DataFrame
     return pairs.withColumnsRenamed({"item_a": "org_a", "item_b": "org_b"})
 
 
+def _articles_about(events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Return each distinct ``url`` of an article and ``pais`` of one of the ``events`` that it mentions."""
+    countries = event_countries(events).groupBy("globaleventid").agg(F.collect_list("pais").alias("countries"))
+    mentioned = materialize(countries.join(count_by(mentions, ["globaleventid"], "size"), "globaleventid"), "events")
+    cited = mentions.selectExpr("globaleventid", "mentionidentifier AS url").where("url != ''")
+    placed = join_summary(cited, mentioned, "globaleventid", "size")
+    return placed.select("url", F.explode("countries").alias("pais")).distinct()
+
+
 def conflict_themes(events: DataFrame, mentions: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
     """Rank per country the ``k`` themes that most distinct articles about its conflicts have.
 
     An article's countries and its themes are each made distinct before they meet. However many records and
     mentions one URL has, it then adds a single row to each cell that it counts in.
     """
-    cited = mentions.selectExpr("globaleventid", "mentionidentifier AS url").where("url != ''").distinct()
-    covering = cited.join(event_countries(events.where(is_conflict())), "globaleventid").select("url", "pais")
+    covering = _articles_about(events.where(is_conflict()), mentions)
     themed = articles.select(F.col("documentidentifier").alias("url"), F.explode(pieces("themes")).alias("tema"))
     # Spark estimates unpacked lists at their packed size, and might broadcast far more than it meant to.
-    counts = count_by(covering.distinct().join(themed.distinct().hint("merge"), "url"), ["pais", "tema"], "articles")
+    counts = count_by(covering.join(themed.distinct().hint("merge"), "url"), ["pais", "tema"], "articles")
     return top_k_per_group(counts, ["pais"], [F.desc("articles"), "tema"], k)
 
 

@@ -1,9 +1,9 @@
 """How much news countries and regions make, and how many outlets report it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newstide.functions.stats import estimated_distinct, fingerprint, pooled_mean
+from newstide.functions.stats import distinct_sketch, fingerprint, pooled_mean
 from newstide.operators.grouping import count_by, known, sum_by
 from newstide.operators.ranking import ranked_top_k, top_k_per_group
 from newstide.plans.tallies import counting, read_tallies
@@ -60,35 +60,62 @@ def with_hashed_outlets(mentions: DataFrame) -> DataFrame:
     return known(mentions, "mentionsourcename").withColumn("mentionsourcename", fingerprint("mentionsourcename"))
 
 
-def outlet_coverage(mentions: DataFrame, countries: DataFrame, *period: str) -> DataFrame:
-    """Count the ``pairs`` of a mention row and an event row per country, event, outlet and ``period``.
-
-    Like :func:`event_countries`, mentions are counted before the join, so a dominant event arrives as one
-    row per outlet and repeated rows multiply as numbers.
-    """
-    keys = ("globaleventid", "mentionsourcename", *period)
-    joined = count_by(known(mentions, *keys), keys, "mentions").join(countries, "globaleventid")
-    return joined.withColumn("pairs", F.col("mentions") * F.col("copies"))
+def outlet_mentions(mentions: DataFrame) -> DataFrame:
+    """Count the ``mentions`` of each event and outlet, so that a dominant event meets a join as one row per outlet."""
+    keys = ("globaleventid", "mentionsourcename")
+    return count_by(known(mentions, *keys), keys, "mentions")
 
 
-def with_diversity_index(counts: DataFrame) -> DataFrame:
-    """Add the number of distinct outlets per distinct event."""
+def _with_diversity_index(counts: DataFrame) -> DataFrame:
     return counts.selectExpr("*", "medios_distintos / total_eventos AS indice_diversidad_fuentes")
 
 
-def outlet_diversity(mentions: DataFrame, events: DataFrame, approximate: bool = False) -> DataFrame:
+def outlet_diversity(mentions: DataFrame, events: DataFrame) -> DataFrame:
     """Return distinct outlets, mentions, distinct events and outlets per event for each country.
 
-    With ``approximate``, sketches take the place of the shuffle of distinct values.
+    Events are counted by marking the first outlet of each, within the shuffle that the join needs anyway. For a
+    second distinct count Spark would triple all rows.
+    """
+    position = F.row_number().over(Window.partitionBy("globaleventid").orderBy("mentionsourcename"))
+    marked = outlet_mentions(mentions).withColumn("is_first", position == 1)
+    counts = (
+        marked.join(event_countries(events), "globaleventid")
+        .groupBy("pais")
+        .agg(
+            F.count_distinct("mentionsourcename").alias("medios_distintos"),
+            F.sum(F.col("mentions") * F.col("copies")).alias("total_menciones"),
+            F.count_if("is_first").alias("total_eventos"),
+        )
+    )
+    return _with_diversity_index(counts)
+
+
+def diversity_sketches(mentions: DataFrame, countries: DataFrame, *period: str) -> DataFrame:
+    """Return per ``period`` and country its mentions, and mergeable sketches of its ``outlets`` and ``events``.
+
+    An event's outlets are sketched before the join, which it then enters as one row per ``period``.
     """
-    distinct = estimated_distinct if approximate else F.count_distinct
-    coverage = outlet_coverage(with_hashed_outlets(mentions) if approximate else mentions, event_countries(events))
-    counts = coverage.groupBy("pais").agg(
-        distinct("mentionsourcename").alias("medios_distintos"),
-        F.sum("pairs").alias("total_menciones"),
-        distinct("globaleventid").alias("total_eventos"),
+    per_event = (
+        known(with_hashed_outlets(mentions), "globaleventid", *period)
+        .groupBy("globaleventid", *period)
+        .agg(F.count("*").alias("mentions"), distinct_sketch("mentionsourcename").alias("outlets"))
+    )
+    return (
+        per_event.join(countries, "globaleventid")
+        .groupBy(*period, "pais")
+        .agg(
+            F.sum(F.col("mentions") * F.col("copies")).alias("total_menciones"),
+            F.hll_union_agg("outlets").alias("outlets"),
+            distinct_sketch("globaleventid").alias("events"),
+        )
     )
-    return with_diversity_index(counts)
+
+
+def estimated_diversity(sketches: DataFrame, *period: str) -> DataFrame:
+    """Turn :func:`diversity_sketches` into the columns of :func:`outlet_diversity`."""
+    outlets = F.hll_sketch_estimate("outlets").alias("medios_distintos")
+    events = F.hll_sketch_estimate("events").alias("total_eventos")
+    return _with_diversity_index(sketches.select(*period, "pais", outlets, "total_menciones", events))
 
 
 def top_countries_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +150,5 @@ def source_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_diversity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct outlets per mentioned event for each country, estimated from sketches."""
-    return outlet_diversity(read_mentions(spark, data_dir), read_events(spark, data_dir), approximate=True)
+    countries = event_countries(read_events(spark, data_dir))
+    return estimated_diversity(diversity_sketches(read_mentions(spark, data_dir), countries))

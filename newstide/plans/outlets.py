@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.stamps import epoch_seconds, stamp_time
 from newstide.operators.grouping import known, sum_by
-from newstide.plans.coverage import event_countries, outlet_coverage
+from newstide.plans.coverage import event_countries, outlet_mentions
 from newstide.plans.escalation import EVENT, timed_mentions
 from newstide.sources.tables import read_events, read_mentions
 
@@ -66,7 +66,8 @@ def concentration(mentions: DataFrame, events: DataFrame) -> DataFrame:
 
     ``effective_outlets`` is the inverse of the Herfindahl index, the sum of the outlets' squared shares.
     """
-    per_outlet = sum_by(outlet_coverage(mentions, event_countries(events)), ["pais", "mentionsourcename"], "mentions")
+    placed = outlet_mentions(mentions).join(event_countries(events), EVENT)
+    per_outlet = sum_by(placed, ["pais", "mentionsourcename"], "mentions")
     largest = F.min(F.struct(-F.col("mentions"), "mentionsourcename"))
     return per_outlet.groupBy("pais").agg(
         F.count("*").alias("outlets"),

@@ -4,7 +4,6 @@ A written table cuts lineage and outlives lost executors. It also has a known si
 decides whether to broadcast it or to shuffle.
 """
 
-import re
 import tempfile
 import uuid
 from functools import cache
@@ -12,6 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from newstide.files import OwnPaths, make_folder
+from newstide.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_local(spark):
         return _single_machine_folder().name
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
 

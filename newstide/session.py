@@ -1,8 +1,10 @@
 """Helpers around the Spark session."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,35 +18,48 @@ Outcome = TypeVar("Outcome")
 
 CONCURRENT_JOBS = 8
 
+# Without it, one thread would take another's defaults for settings of the user.
+_changing_settings = RLock()
+
 
 def build_session(app_name: str) -> SparkSession:
     """Return the session of a command-line run; master and sizes are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs on a single machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those ``defaults`` that the user has not set."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _changing_settings:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
-) -> list[Outcome]:
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]) -> list[Outcome]:
     """Submit independent Spark actions side by side, so that one's last tasks don't idle the cluster.
 
     Outcomes come back in the order of ``items``. A failure is raised once the running actions have ended.
     """
+
+    def in_session(item: Item) -> Outcome:
+        # A new thread has no active session, in which Spark would look up registered data sources.
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return action(item)
+
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapped once per item: each action needs its own copy of the caller's job properties.
-        submitted = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        submitted = [pool.submit(inheritable_thread_target(spark)(in_session), item) for item in items]
         return [future.result() for future in submitted]
 
 

@@ -1,54 +1,25 @@
 """Raw feeds as Parquet tables that are divided by delivery time, and their retention."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
-from datetime import datetime, time
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.files import OwnPaths, children, make_folder, write_text
-from newstide.functions.stamps import stamp_number, time_literal
+from newstide.files import OwnPaths, children, exists, make_folder, write_text
+from newstide.functions.stamps import time_literal
 from newstide.scratch import Scratch
 from newstide.session import map_concurrently
 from newstide.sinks.partitions import folder_name, read_partitions, replace_partitions
+from newstide.sources.layouts import BY_SLICE, Layout
 from newstide.sources.schemas import FEEDS
-from newstide.sources.tables import CUTOFF_FOLDER, retention_cutoff, table_path, unexpired
+from newstide.sources.tables import CUTOFF_FOLDER, retention_cutoff, table_path
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How ``batch_ts`` maps to a table's folders, whose names sort by time."""
-
-    column: str
-    data_type: str
-    of_column: Callable[[Column], Column]
-    of_instant: Callable[[datetime], object]
-    folder_start: Callable[[datetime], datetime]
-
-
-# One folder per slice, for the short window that the loader maintains.
-BY_SLICE = Layout(
-    "slice",
-    "bigint",
-    of_column=stamp_number,
-    of_instant=lambda instant: int(f"{instant:%Y%m%d%H%M%S}"),
-    folder_start=lambda instant: instant.replace(microsecond=0),
-)
-
-# One folder per delivery day, for long histories.
-BY_DAY = Layout(
-    "batch_date",
-    "date",
-    of_column=lambda column: column.cast("date"),
-    of_instant=datetime.date,
-    folder_start=lambda instant: datetime.combine(instant.date(), time()),
-)
-
-
 @dataclass
 class Expiry:
     """What retention did with the folders that held expired rows."""
@@ -70,14 +41,12 @@ class FeedStore:
             make_folder(spark, self._path(feed.table))
 
     def read(self, table: str, schema: str, deliveries: Collection[datetime] | None = None) -> DataFrame:
-        """Read a table's unexpired rows; with ``deliveries``, only from the folders of those times."""
+        """Read what a table has on disk, expired or not; with ``deliveries``, only the folders of those times."""
         path, column = self._path(table), self.layout.column
         schema = f"{schema}, {column} {self.layout.data_type}"
-        if deliveries is None:
-            rows = self.spark.read.schema(schema).parquet(path)
-        else:
-            rows = read_partitions(self.spark, path, schema, column, self._values(deliveries))
-        return unexpired(rows, self.root)
+        if deliveries is None and exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path)
+        return read_partitions(self.spark, path, schema, column, self._values(deliveries or ()))
 
     def with_folder(self, rows: DataFrame) -> DataFrame:
         """Add the column that names each row's folder."""
@@ -110,7 +79,9 @@ class FeedStore:
         cutoff = self._advance_cutoff(cutoff)
         expiry = Expiry()
         map_concurrently(self.spark, lambda table: self._free(table, cutoff, expiry), tables)
-        log.info("Expired rows before %s: %s", cutoff, expiry)
+        log.info("Expired rows before %s: removed %s, trimmed %s.", cutoff, expiry.removed, expiry.trimmed)
+        if expiry.left_on_disk:
+            log.warning("Expired folders that another run wrote are left on disk: %s", expiry.left_on_disk)
         return expiry
 
     def _advance_cutoff(self, cutoff: datetime) -> datetime:

@@ -1,11 +1,11 @@
-"""Reading and replacing some partitions of a Parquet table, at a cost that doesn't grow with the others."""
+"""Reading and replacing some partitions of a Parquet table without touching the files of the others."""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from newstide.files import children, exists, make_folder
+from newstide.files import children, make_folder
 
 
 def folder_name(column: str, value: object) -> str:
@@ -14,8 +14,8 @@ def folder_name(column: str, value: object) -> str:
 
 
 def _existing_folders(spark: SparkSession, path: str, column: str, values: Collection) -> list[str]:
-    folders = (f"{path}/{folder_name(column, value)}" for value in values)
-    return [folder for folder in folders if exists(spark, folder)]
+    wanted = {folder_name(column, value) for value in values}
+    return [f"{path}/{name}" for name in sorted(wanted & children(spark, path))] if wanted else []
 
 
 def read_partitions(

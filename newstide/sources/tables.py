@@ -3,10 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newstide.files import children
-from newstide.functions.stamps import time_literal
+from newstide.sources.layouts import delivered
 from newstide.sources.schemas import (
     DOWNLOADS_SCHEMA,
     EVENTS,
@@ -36,20 +35,23 @@ def retention_cutoff(spark: SparkSession, data_dir: str) -> datetime | None:
 
 def unexpired(rows: DataFrame, data_dir: str) -> DataFrame:
     """Leave out the rows that retention has expired in ``data_dir``."""
-    cutoff = retention_cutoff(rows.sparkSession, data_dir)
-    return rows if cutoff is None else rows.where(F.col("batch_ts") >= time_literal(cutoff))
+    return delivered(rows, since=retention_cutoff(rows.sparkSession, data_dir))
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """Read a stored feed with exactly its declared columns."""
+def read_feed(
+    spark: SparkSession, data_dir: str, feed: Feed, since: datetime | None = None, before: datetime | None = None
+) -> DataFrame:
+    """Read a stored feed with exactly its declared columns; ``since`` and ``before`` bound the delivery time."""
     stored = spark.read.schema(feed.schema).parquet(table_path(data_dir, feed.table))
-    declared = stored if stored.columns == feed.columns else stored.selectExpr(*feed.columns)
-    return unexpired(declared, data_dir)
+    rows = delivered(unexpired(stored, data_dir), since, before)
+    return rows if rows.columns == feed.columns else rows.selectExpr(*feed.columns)
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_feeds(
+    spark: SparkSession, data_dir: str, since: datetime | None = None, before: datetime | None = None
+) -> dict[str, DataFrame]:
     """Read all three feeds, keyed by table name."""
-    return {feed.table: read_feed(spark, data_dir, feed) for feed in FEEDS}
+    return {feed.table: read_feed(spark, data_dir, feed, since, before) for feed in FEEDS}
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

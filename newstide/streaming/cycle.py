@@ -61,7 +61,7 @@ def run_cycle(
 
 def live_slices(store: FeedStore) -> DataFrame:
     """Count the ``files`` and rows of every feed and slice that the store still holds."""
-    per_slice = read_origins(store).groupBy("feed", "batch_ts")
+    per_slice = unexpired(read_origins(store), store.root).groupBy("feed", "batch_ts")
     return per_slice.agg(F.count_distinct("url").alias("files"), F.count("*").alias("row_count"))
 
 

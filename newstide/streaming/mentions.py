@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.stamps import day_number, stamp_day
-from newstide.functions.stats import distinct_sketch
-from newstide.plans.coverage import event_countries, outlet_coverage, with_diversity_index, with_hashed_outlets
+from newstide.plans.coverage import diversity_sketches, estimated_diversity, event_countries
 from newstide.plans.escalation import hourly_mentions, sliding_days
 from newstide.scratch import Scratch, new_folder
 from newstide.sinks.merge import MergedTable, accumulating, month_of
@@ -50,28 +49,15 @@ def stream_source_diversity(
     The events are read once, at the start of the run.
     """
     output = output or new_folder(spark, "diversity")
-    schema = "fecha int, pais string, pairs bigint, outlets binary, events binary"
+    schema = "fecha int, pais string, total_menciones bigint, outlets binary, events binary"
     table = MergedTable(spark, f"{output}/daily_diversity", schema, month_of("fecha"))
     with Scratch(spark, "countries") as scratch:
         countries = scratch.table(event_countries(read_events(spark, data_dir)))
 
         def summarize(batch: DataFrame) -> DataFrame:
-            dated = with_hashed_outlets(batch).withColumn("fecha", stamp_day("mentiontimedate"))
-            coverage = outlet_coverage(dated, countries, "fecha")
-            return coverage.groupBy("fecha", "pais").agg(
-                F.sum("pairs").alias("pairs"),
-                distinct_sketch("mentionsourcename").alias("outlets"),
-                distinct_sketch("globaleventid").alias("events"),
-            )
+            return diversity_sketches(batch.withColumn("fecha", stamp_day("mentiontimedate")), countries, "fecha")
 
-        unite = accumulating(["fecha", "pais"], ["pairs"], ["outlets", "events"])
+        unite = accumulating(["fecha", "pais"], ["total_menciones"], ["outlets", "events"])
         writer = merging(follow(spark, data_dir, MENTIONS, schedule), table, unite, summarize)
         run(spark, {"daily_diversity": writer}, output, schedule)
-    estimates = table.read().select(
-        "fecha",
-        "pais",
-        F.hll_sketch_estimate("outlets").alias("medios_distintos"),
-        F.col("pairs").alias("total_menciones"),
-        F.hll_sketch_estimate("events").alias("total_eventos"),
-    )
-    return with_diversity_index(estimates)
+    return estimated_diversity(table.read(), "fecha")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from newstide.files import make_folder
 from newstide.functions.stamps import delivery_date
-from newstide.session import default_settings
+from newstide.session import default_settings, is_local
 from newstide.sinks.merge import Combine, MergedTable
 from newstide.sources.schemas import Feed
 from newstide.sources.tables import table_path
@@ -22,12 +22,11 @@ log = logging.getLogger(__name__)
 
 # Defaults for state that grows with the traffic; whatever the user has set wins.
 LARGE_STATE = {
-    # Keep it on disk, in one store per task even for a join, and upload only what a batch has changed.
+    # Keep it on disk, and upload only what a batch has changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Counting its rows for the progress report would take a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No output waits for a watermark, so old state can leave with the next batch of data.
@@ -52,7 +51,8 @@ EVERY_SLICE = Schedule("15 minutes")
 
 def follow_table(spark: SparkSession, data_dir: str, table: str, schema: str, schedule: Schedule) -> DataFrame:
     """Read a table's Parquet files as a stream, in the order in which they were dropped."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark silently skips a file that is a week older than the newest, such as one from a backup.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if schedule.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", schedule.files_per_batch)
     return reader.parquet(table_path(data_dir, table))
@@ -97,7 +97,7 @@ def run(
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
-        with default_settings(spark, LARGE_STATE if large_state else {}):
+        with default_settings(spark, _state_partitions(spark) | (LARGE_STATE if large_state else {})):
             for name, writer in writers.items():
                 checkpointed = writer.option("checkpointLocation", f"{output}/_checkpoints/{name}")
                 queries.append(checkpointed.trigger(**trigger).start())
@@ -107,6 +107,11 @@ def run(
             query.stop()
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """State is never coalesced, so on a single machine Spark's 200 partitions would be 200 nearly empty stores."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
 def _wait(queries: list[StreamingQuery]) -> None:
     """Poll the queries in turn, so that any failure surfaces, and warn of rows lost to a watermark."""
     reported = {query.id: -1 for query in queries}

@@ -48,7 +48,7 @@ def frame(spark: SparkSession, table: str, columns: str, rows: Iterable[tuple])
     return spark.createDataFrame(arrow_table(table, records), SCHEMAS[table])
 
 
-def write_table(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
+def write_table(folder: Path, table: str, rows: Iterable[Mapping]) -> Path:
     """Drop one more file into a table's folder, later than all before it."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
@@ -56,6 +56,7 @@ def write_table(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
     file = target / f"drop-{number}.parquet"
     pq.write_table(arrow_table(table, rows), file)
     os.utime(file, (file.stat().st_atime, file.stat().st_mtime + number))
+    return file
 
 
 def stored_rows(data_dir: str, table: str) -> list[dict]:

@@ -48,7 +48,8 @@ def test_from_saved_files_to_the_dashboard(spark, run, tmp_path):
     (tmp_path / "index" / "noon.txt").write_text("\n".join(f"1 0 {url}" for url in files))
     (tmp_path / "regions.csv").write_text("country_code,region_mundo\nFR,Europa\nFR,Caribe\n")
     raw, results = tmp_path / "raw", f"--results {tmp_path}/results --format orc"
-    analytics = f"analytics --input {raw} {results} --regions-csv {tmp_path}/regions.csv"
+    inputs = f"--input {raw} --regions-csv {tmp_path}/regions.csv"
+    analytics = f"analytics {inputs} {results}"
 
     loaded = run(f"load --input {tmp_path} --output {raw} --saved-from http://news.example")
     assert "mentions 2026-01-10 12:00:00 1 0 1 1".split() in loaded
@@ -56,6 +57,7 @@ def test_from_saved_files_to_the_dashboard(spark, run, tmp_path):
     assert "news_events 1 1 1 1 2026-01-10 12:00:00".split() in run(f"retain --store {raw} --horizon 90")
     run(f"register {results} --database from_files", status=1)
     run(analytics, status=1)
+    assert "FR 2 Caribe|Europa 1 duplicate".split() in run(f"regions {inputs}")
     assert ["heatmap_conflictos", "1", "1"] in run(f"{analytics} --region FR=Europa")
     assert ["heatmap_conflictos", "created"] in run(f"register {results} --database from_files")
     assert "FR 1 6.0 0 1 NULL 1".split() in run(f"dashboard {results} --database from_files")

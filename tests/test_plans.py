@@ -56,14 +56,7 @@ def test_one_scan_reads_only_the_rows_and_columns_needed(plan_of, name, pushed,
 
 @pytest.mark.parametrize(
     "name",
-    [
-        "source_diversity",
-        "mentions_per_event",
-        "orphan_mentions_report",
-        "escalation_rows24",
-        "conflict_themes_by_country",
-        "outlet_tone_bias",
-    ],
+    ["source_diversity", "mentions_per_event", "orphan_mentions_report", "escalation_rows24", "outlet_tone_bias"],
 )
 def test_rows_of_a_dominant_key_are_combined_before_their_first_shuffle(spark, plan_of, name):
     with settings(spark, NO_AUTOMATIC_BROADCAST):
@@ -71,12 +64,26 @@ def test_rows_of_a_dominant_key_are_combined_before_their_first_shuffle(spark, p
     assert all("Aggregate" in above for above, scan, _ in first_stages if scan)
 
 
+@pytest.mark.parametrize("name", ["conflict_themes_by_country", "organization_pairs", "story_clusters"])
+def test_rows_of_a_dominant_key_that_cannot_be_combined_stay_out_of_the_shuffled_join(spark, plan_of, name):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(name)
+    assert re.search(r"Exchange hashpartitioning\((\w+#\d+).*(\n.*){0,1}\n.*BroadcastHashJoin \[\1.*LeftAnti", plan)
+
+
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_organizations_day"))
 
 
 @pytest.mark.parametrize(
-    "name", ["lowest_tone_per_country", "breaking_news_briefing", "top_themes_region_year", "organization_pairs"]
+    "name",
+    [
+        "lowest_tone_per_country",
+        "breaking_news_briefing",
+        "top_themes_region_year",
+        "organization_pairs",
+        "conflict_themes_by_country",
+    ],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, dirty_dir, name):
     with settings(spark, NO_AUTOMATIC_BROADCAST):

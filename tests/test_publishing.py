@@ -1,8 +1,12 @@
 """The jobs that publish results, register them for SQL and report on the feeds."""
 
+import json
+from datetime import datetime
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from newstide.jobs import analytics, chain, report, serving, verify
 from newstide.queries import defining_sql
@@ -94,13 +98,48 @@ def test_sink_takes_format_and_options_and_hides_them(spark, dirty_dir, tmp_path
     assert "made-up" not in repr(sink)
 
 
-def test_a_connector_is_told_each_table_by_an_option():
-    sink = ResultSink(format="jdbc", options={"user": "reader"}, table_option="dbtable")
-    assert sink.table_options("heatmap_conflictos") == {"user": "reader", "dbtable": "heatmap_conflictos"}
+def test_results_reach_a_connector_with_its_table_name_and_credentials(spark, dirty_dir, tmp_path):
+    class FolderWriter(DataSourceWriter):
+        def __init__(self, table: str):
+            self.file = tmp_path / f"{table}.json"
+
+        def write(self, rows) -> WriterCommitMessage:
+            self.file.write_text(json.dumps(list(rows)))
+            return WriterCommitMessage()
+
+    class GuardedStore(DataSource):
+        def schema(self) -> str:
+            return "tipo_evento string, count bigint"
+
+        def writer(self, schema, overwrite: bool) -> DataSourceWriter:
+            # The password is made up for the test.
+            if not overwrite or self.options["password"] != "made-up":
+                raise PermissionError
+            return FolderWriter(self.options["collection"])
+
+    spark.dataSource.register(GuardedStore)
+    sink = ResultSink(format="GuardedStore", options={"password": "made-up"}, table_option="collection")
+
+    analytics.publish_results(spark, dirty_dir, sink, ["eventos_positivos_negativos"])
+
+    written = json.loads((tmp_path / "eventos_positivos_negativos.json").read_text())
+    assert_same_rows(written, run_sql(dirty_dir, defining_sql("positive_negative")))
+
+
+def test_a_sink_needs_a_way_to_address_its_tables():
     with pytest.raises(ValueError, match="either a location"):
         ResultSink(format="jdbc")
 
 
+def test_only_the_deliveries_of_a_period_count(spark, dirty_dir, tmp_path):
+    since, before = datetime(2026, 3, 1), datetime(2026, 3, 4, 6)
+    events = [row for row in stored_rows(dirty_dir, EVENTS.table) if since <= row["batch_ts"] < before]
+    write_table(tmp_path, EVENTS.table, events)
+    sink, tables = ResultSink(str(tmp_path)), ["heatmap_conflictos"]
+    (published,) = analytics.publish_results(spark, dirty_dir, sink, tables, since=since, before=before).values()
+    assert_same_rows(published, run_sql(tmp_path, defining_sql("conflict_heatmap")))
+
+
 def test_a_lookup_key_lies_in_a_single_file(spark, sample_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         serving.result_lookup_by_key(spark, sample_dir, str(tmp_path))

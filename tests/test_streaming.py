@@ -1,6 +1,7 @@
 """Streams over several batches: cut anywhere, stopped at the worst moment, and resumed."""
 
 import logging
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -87,6 +88,15 @@ def test_ingest_keeps_rows_as_they_are_and_adds_nothing_on_restart(spark, dirty_
         assert_same_rows(read_feed(spark, str(tmp_path), feed), expected)
 
 
+def test_a_file_restored_with_its_old_modification_time_is_ingested(spark, tmp_path):
+    for feed in FEEDS:
+        write_table(tmp_path, feed.table, [{}])
+    ingest.stream_feed_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    os.utime(write_table(tmp_path, MENTIONS.table, [{}]), (10**9, 10**9))
+    ingest.stream_feed_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert read_mentions(spark, str(tmp_path / "out")).count() == 2
+
+
 def test_late_and_undatable_mentions_are_set_aside_with_a_reason(spark, tmp_path):
     rows = [mention(1, NOON - HOUR, NOON), mention(2, NOON - HOUR - SECOND, NOON), {"globaleventid": 3}]
     write_table(tmp_path, MENTIONS.table, rows)

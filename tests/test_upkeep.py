@@ -10,7 +10,8 @@ from newstide import scratch
 from newstide.files import OwnPaths
 from newstide.jobs.compaction import raw_history_compaction
 from newstide.jobs.retention import enforce_retention
-from newstide.sinks.feed_store import BY_DAY, BY_SLICE, FeedStore
+from newstide.sinks.feed_store import FeedStore
+from newstide.sources.layouts import BY_DAY, BY_SLICE
 from newstide.sources.schemas import EVENTS, FEEDS, GKG, MENTIONS
 from newstide.sources.tables import read_feed, read_mentions
 from tests.support import DAY, HOUR, NOON, QUARTER, assert_same_rows, data_files, frame, rows_of, run_sql
@@ -56,6 +57,17 @@ def test_files_of_another_run_are_hidden_and_reported_but_not_removed(spark, tmp
     assert read_mentions(spark, str(tmp_path)).count() == 2
 
 
+@pytest.mark.parametrize("layout", [BY_SLICE, BY_DAY], ids=lambda layout: layout.column)
+def test_folders_outside_the_wanted_time_are_never_opened(spark, tmp_path, layout):
+    filled_store(spark, tmp_path, layout)
+    # Yesterday's file is corrupted on purpose.
+    min(data_files(tmp_path / f"{MENTIONS.table}.parquet")).write_text("not Parquet")
+    assert read_feed(spark, str(tmp_path), MENTIONS, since=NOON - HOUR, before=NOON - QUARTER).count() == 1
+    assert read_feed(spark, str(tmp_path), MENTIONS, before=layout.folder_start(NOON - DAY)).isEmpty()
+    FeedStore(spark, str(tmp_path), layout).expire([], NOON - HOUR)
+    assert read_mentions(spark, str(tmp_path)).count() == 2
+
+
 def test_compaction_keeps_whole_rows_and_rewrites_single_days(spark, dirty_dir, tmp_path):
     raw_history_compaction(spark, dirty_dir, str(tmp_path))
     before = data_files(tmp_path)
