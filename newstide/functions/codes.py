@@ -35,6 +35,10 @@ OTHER_ACTOR_REGION = "Otra/No clasificada"
 # The two kinds of relation between countries.
 DIPLOMATIC, HOSTILE = "diplomatica", "conflicto"
 
+# Ranges of event ids wrap around a fixed number of buckets.
+IDS_PER_RANGE = 10_000_000
+ID_BUCKETS = 1024
+
 
 def translate(code: Column, labels: Mapping) -> Column:
     """The label of ``code`` in a small fixed mapping; null if it has none."""
@@ -47,6 +51,11 @@ def actor_region(country: Column) -> Column:
     return F.coalesce(*matches, F.lit(OTHER_ACTOR_REGION))
 
 
+def event_bucket() -> Column:
+    """The bucket of an event's id. Ids rise with time, so one delivery touches few buckets."""
+    return F.expr(f"pmod(globaleventid div {IDS_PER_RANGE}, {ID_BUCKETS})")
+
+
 def is_place_country(code: Column) -> Column:
     """Whether ``code`` has the form of a place's country: exactly two capitals."""
     return code.rlike(r"\A[A-Z]{2}\z")

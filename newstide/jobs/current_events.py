@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newstide.functions.codes import event_bucket
 from newstide.operators.grouping import known
 from newstide.operators.ranking import top_k_per_group
 from newstide.scratch import new_folder
@@ -14,15 +15,10 @@ from newstide.sources.index import feed_of
 from newstide.sources.schemas import EVENTS
 from newstide.sources.tables import read_downloads, read_events
 
-# Ids rise with time, so a merge touches few ranges of them; the ranges wrap around a fixed number of folders.
-IDS_PER_RANGE = 10_000_000
-FOLDERS = 1024
-
 
 def current_events_table(spark: SparkSession, folder: str) -> MergedTable:
     """Open the table of current events, whose ``action`` tells how each row got there."""
-    partition = F.expr(f"pmod(globaleventid div {IDS_PER_RANGE}, {FOLDERS})")
-    return MergedTable(spark, f"{folder}/current_events", f"{EVENTS.schema}, action string", partition)
+    return MergedTable(spark, f"{folder}/current_events", f"{EVENTS.schema}, action string", event_bucket())
 
 
 def _best_per_event(rivals: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.functions.stamps import time_literal
 from newstide.plans.conflict import HEATMAP_SCHEMA, heatmap, heatmap_cells
 from newstide.plans.tallies import event_tallies
 from newstide.scratch import new_folder
 from newstide.sinks.merge import MergedTable, month_of
-from newstide.sources.tables import read_events
+from newstide.sources.schemas import EVENTS
+from newstide.sources.tables import read_feed
 
 
 def heatmap_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -53,10 +53,8 @@ def heatmap_incremental_refresh(spark: SparkSession, data_dir: str, recent_days:
     The earlier deliveries are published first, and the recent ones are then merged into that table.
     """
     table = heatmap_table(spark, new_folder(spark, "heatmap"))
-    events = read_events(spark, data_dir)
-    if newest := events.agg(F.max("batch_ts")).first()[0]:
+    if newest := read_feed(spark, data_dir, EVENTS).agg(F.max("batch_ts")).first()[0]:
         since = datetime.combine(newest.date(), time()) - timedelta(days=recent_days - 1)
-        is_recent = F.col("batch_ts") >= time_literal(since)
-        add_increment(table, "earlier", events.where(~is_recent))
-        add_increment(table, "recent", events.where(is_recent))
+        add_increment(table, "earlier", read_feed(spark, data_dir, EVENTS, before=since))
+        add_increment(table, "recent", read_feed(spark, data_dir, EVENTS, since=since))
     return effect_of(table, "recent")

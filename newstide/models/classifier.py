@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.stamps import HOUR_SECONDS, epoch_seconds, stamp_time
 from newstide.models.artifacts import model_path, report_metrics, save_model
-from newstide.operators.grouping import known
+from newstide.plans.escalation import timed_mentions
 from newstide.scratch import materialize, new_folder
 from newstide.sources.tables import read_mentions
 
@@ -29,18 +29,27 @@ SIGNALS = {
 }
 
 
-def escalation_examples(mentions: DataFrame) -> DataFrame:
-    """Return per event its first and last second, the ``features`` of its first hour and whether it ``escalated``.
+def _opening_instants(mentions: DataFrame) -> DataFrame:
+    """Sum mentions and their signals per event and ``second``, over the first two dates on which it has any.
 
-    Mentions are first summed per event and instant, which bounds the window however busy an event is.
+    Both the sums and the cut apply before their shuffle, which bounds an event however busy and long it is.
     """
-    timed = mentions.withColumn("second", epoch_seconds(stamp_time("mentiontimedate")))
     sums = (F.expr(f"{how}({value}) AS {name}_{how}") for name, value in SIGNALS.items() for how in ("sum", "count"))
-    instants = known(timed, "globaleventid", "second").groupBy("globaleventid", "second")
-    started = instants.agg(F.count("*").alias("mentions"), *sums).withColumn(
-        "first_second", F.min("second").over(Window.partitionBy("globaleventid"))
+    per_event = Window.partitionBy("globaleventid").orderBy(F.expr("mentiontimedate div 1000000"))
+    return (
+        timed_mentions(mentions)
+        .groupBy("globaleventid", "mentiontimedate")
+        .agg(F.count("*").alias("mentions"), *sums)
+        .withColumn("second", epoch_seconds(stamp_time("mentiontimedate")))
+        .withColumn("date_number", F.dense_rank().over(per_event))
+        .where("date_number <= 2")
+        .withColumn("first_second", F.min("second").over(per_event))
     )
 
+
+def escalation_examples(mentions: DataFrame) -> DataFrame:
+    """Return per event its first second, the ``features`` of its first hour and whether it ``escalated``."""
+
     def between(column: str, start: int, end: int = HOUR_SECONDS) -> Column:
         age = F.col("second") - F.col("first_second")
         return F.coalesce(F.sum(F.when((age >= start) & (age < end), F.col(column))), F.lit(0))
@@ -50,8 +59,8 @@ def escalation_examples(mentions: DataFrame) -> DataFrame:
         F.log1p(between("mentions", HOUR_SECONDS // 2)),
         *(between(f"{name}_sum", 0) / F.greatest(between(f"{name}_count", 0), F.lit(1)) for name in SIGNALS),
     )
-    return started.groupBy("globaleventid", "first_second").agg(
-        F.max("second").alias("last_second"),
+    per_event = _opening_instants(mentions).groupBy("globaleventid", "first_second")
+    return per_event.agg(
         between("mentions", 0).alias("first_hour_mentions"),
         (between("mentions", HOUR_SECONDS, DAY_SECONDS) >= ESCALATION_MENTIONS).alias("escalated"),
         features.alias("features"),
@@ -74,8 +83,10 @@ def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 
 def _stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the examples of the stored mentions, with each event's ``age`` in seconds at the latest mention."""
-    examples = materialize(escalation_examples(read_mentions(spark, data_dir)), "examples")
-    return examples.withColumn("age", F.lit(examples.agg(F.max("last_second")).first()[0]) - F.col("first_second"))
+    mentions = read_mentions(spark, data_dir)
+    latest = timed_mentions(mentions).agg(F.max("mentiontimedate").alias("stamp"))
+    now = latest.select(epoch_seconds(stamp_time("stamp"))).first()[0]
+    return materialize(escalation_examples(mentions).withColumn("age", F.lit(now) - F.col("first_second")), "examples")
 
 
 def _held_out_metrics(scored: DataFrame) -> dict[str, float | None]:

@@ -22,6 +22,11 @@ def sum_by(rows: DataFrame, keys: Sequence[Column | str], *columns: str) -> Data
     return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in columns))
 
 
+def distinct_values(rows: DataFrame, partition: Column) -> list:
+    """Fetch the non-null values of an expression that has few by construction, such as a table's partition."""
+    return rows.agg(F.collect_set(partition)).first()[0]
+
+
 def stack_roles(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Repeat each row once per non-null value of ``columns``, as ``name``, in one scan instead of a union."""
     has_one = " OR ".join(f"`{column}` IS NOT NULL" for column in columns)

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from newstide.functions.codes import is_conflict
 from newstide.functions.packed import occurrences, pieces, place_countries
-from newstide.functions.stamps import stamp_day
+from newstide.functions.stamps import day_date, stamp_day
 from newstide.operators.frequent import frequent_pairs, heavy_hitters
 from newstide.operators.grouping import count_by, known, sum_by
 from newstide.operators.joins import join_summary
 from newstide.operators.ranking import top_k_per_group
 from newstide.operators.timeline import ticks_between
 from newstide.plans.coverage import event_countries
-from newstide.plans.tallies import on_calendar
 from newstide.scratch import materialize
 from newstide.sources.regions import with_region
 from newstide.sources.tables import read_articles, read_events, read_mentions, read_regions
@@ -60,7 +59,7 @@ def rising_themes(articles: DataFrame, k: int = 10) -> DataFrame:
     """Rank the ``k`` themes of each real date whose articles most exceed their daily mean of the week before."""
     dated = known(articles.withColumn("fecha", stamp_day("date")), "themes", "fecha")
     themed = dated.select("fecha", F.explode(F.array_distinct(pieces("themes"))).alias("tema"))
-    daily = on_calendar(count_by(themed, ["fecha", "tema"], "articles"))
+    daily = count_by(themed, ["fecha", "tema"], "articles").withColumn("day", F.unix_date(day_date("fecha")))
     week_before = F.coalesce(F.sum("articles").over(ticks_between("tema", "day", -7, -1)), F.lit(0))
     compared = daily.withColumn("articles_week_before", week_before).drop("day")
     rise = 7 * F.col("articles") - F.col("articles_week_before")

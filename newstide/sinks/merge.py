@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from newstide.files import OwnPaths, exists, make_folder, read_text, write_text
+from newstide.operators.grouping import distinct_values
 from newstide.scratch import Scratch
 from newstide.sinks.partitions import grouped_for_writing, read_partitions, replace_partitions
 
@@ -66,7 +67,7 @@ class MergedTable:
         """Read the table, or only the partitions that the rows of ``like`` belong to."""
         if like is None:
             return self._spark.read.schema(self._schema).parquet(self._path).drop(PART)
-        return self._stored_in(self._partitions_of(like))
+        return self._stored_in(distinct_values(like, self._partition))
 
     def has_merged(self) -> bool:
         """Tell whether any change is completely merged."""
@@ -110,7 +111,7 @@ class MergedTable:
         """Write the new contents of the partitions that ``changes`` touch, if they touch any."""
         with Scratch(self._spark, "changes") as scratch:
             changes = scratch.table(changes)
-            touched = self._partitions_of(changes)
+            touched = distinct_values(changes, self._partition)
             if not touched:
                 return False
             if not exists(self._spark, staged):
@@ -123,9 +124,6 @@ class MergedTable:
         touched = read_text(self._spark, f"{staged}/_touched").split()
         replace_partitions(self._spark.read.schema(self._schema).parquet(staged), self._path, PART, touched)
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self._partition)).first()[0]
-
     def _stored_in(self, partitions: Collection[int]) -> DataFrame:
         return read_partitions(self._spark, self._path, self._schema, PART, partitions).drop(PART)
 

@@ -4,10 +4,11 @@ An event may be reported years late and still belongs to its own day, so these a
 Their state grows with days and countries and not with the traffic. Each batch upserts the cells it changed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.stamps import day_number, delivery_date
+from newstide.functions.stats import pooled_mean
 from newstide.operators.grouping import count_by, known
 from newstide.plans.actors import country_edges
 from newstide.plans.conflict import heatmap, heatmap_cells
@@ -21,13 +22,11 @@ from newstide.sources.tables import read_regions
 from newstide.streaming.runner import DRAIN, Schedule, follow, merging, run
 
 
-def _keep_current(
-    name: str, cells: DataFrame, keys: list[str], partition: Column, output: str | None, schedule: Schedule
-) -> DataFrame:
-    """Upsert a streaming aggregate into the table ``name`` and return that table."""
+def _keep_current(name: str, cells: DataFrame, keys: list[str], output: str | None, schedule: Schedule) -> DataFrame:
+    """Upsert a streaming aggregate by day into the table ``name`` and return that table."""
     spark = cells.sparkSession
     output = output or new_folder(spark, name)
-    table = MergedTable(spark, f"{output}/{name}", cells.schema, partition)
+    table = MergedTable(spark, f"{output}/{name}", cells.schema, month_of("fecha"))
     run(spark, {name: merging(cells, table, replacing(keys))}, output, schedule)
     return table.read()
 
@@ -37,17 +36,33 @@ def stream_conflict_heatmap(
 ) -> DataFrame:
     """Keep the conflict heat map current."""
     cells = heatmap(heatmap_cells(event_tallies(follow(spark, data_dir, EVENTS, schedule))))
-    return _keep_current("live_heatmap", cells, ["fecha", "pais"], month_of("fecha"), output, schedule)
+    return _keep_current("live_heatmap", cells, ["fecha", "pais"], output, schedule)
+
+
+def _daily_edges(events: DataFrame) -> DataFrame:
+    return country_edges(events, delivery_date())
+
+
+def _add_edges(stored: DataFrame, added: DataFrame) -> DataFrame:
+    both = stored.unionByName(added).withColumn("score", F.col("peso_arista") * F.col("goldstein_promedio"))
+    return both.groupBy("batch_date", "pais_origen", "pais_destino", "tipo_relacion").agg(
+        F.sum("peso_arista").alias("peso_arista"), pooled_mean("score", "peso_arista").alias("goldstein_promedio")
+    )
 
 
 def stream_interaction_graph(
     spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN
 ) -> DataFrame:
-    """Keep the diplomatic and hostile edges between countries current for each delivery day."""
-    edges = country_edges(follow(spark, data_dir, EVENTS, schedule), delivery_date())
-    keys = ["batch_date", "pais_origen", "pais_destino", "tipo_relacion"]
+    """Keep the diplomatic and hostile edges between countries current for each delivery day.
+
+    Pairs of countries would add too much state every day, so each batch's edges are added to the table instead.
+    """
+    output = output or new_folder(spark, "edges")
+    events = follow(spark, data_dir, EVENTS, schedule)
     week = day_number(F.trunc("batch_date", "week"))
-    return _keep_current("live_edges", edges, keys, week, output, schedule)
+    edges = MergedTable(spark, f"{output}/live_edges", _daily_edges(events).schema, week)
+    run(spark, {"live_edges": merging(events, edges, _add_edges, _daily_edges)}, output, schedule)
+    return edges.read()
 
 
 def stream_region_enrichment(
@@ -58,7 +73,7 @@ def stream_region_enrichment(
     regional = with_region(events, read_regions(spark, data_dir), "actiongeo_countrycode")
     keys = ["fecha", "region_mundo", "eventrootcode"]
     counts = count_by(regional.withColumnRenamed("sqldate", "fecha"), keys, "total_eventos")
-    return _keep_current("live_regional_types", counts, keys, month_of("fecha"), output, schedule)
+    return _keep_current("live_regional_types", counts, keys, output, schedule)
 
 
 def stream_top_countries_publish(

@@ -7,11 +7,14 @@ summarized by itself and added to the days of the result table that it touches.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newstide.functions.codes import event_bucket
 from newstide.functions.stamps import day_number, stamp_day
+from newstide.operators.grouping import distinct_values
 from newstide.plans.coverage import diversity_sketches, estimated_diversity, event_countries
 from newstide.plans.escalation import hourly_mentions, sliding_days
 from newstide.scratch import Scratch, new_folder
 from newstide.sinks.merge import MergedTable, accumulating, month_of
+from newstide.sinks.partitions import grouped_for_writing
 from newstide.sources.schemas import MENTIONS
 from newstide.sources.tables import read_events
 from newstide.streaming.runner import DRAIN, Schedule, follow, merging, run
@@ -46,16 +49,18 @@ def stream_source_diversity(
 ) -> DataFrame:
     """Keep estimates of the distinct outlets and events of each day and country current.
 
-    The events are read once, at the start of the run.
+    The events' countries are stored by bucket at the start of the run, and a batch is joined to its own buckets only.
     """
     output = output or new_folder(spark, "diversity")
     schema = "fecha int, pais string, total_menciones bigint, outlets binary, events binary"
     table = MergedTable(spark, f"{output}/daily_diversity", schema, month_of("fecha"))
     with Scratch(spark, "countries") as scratch:
-        countries = scratch.table(event_countries(read_events(spark, data_dir)))
+        bucketed = event_countries(read_events(spark, data_dir)).withColumn("bucket", event_bucket())
+        countries = scratch.table(grouped_for_writing(bucketed, "bucket"), partition_by="bucket")
 
         def summarize(batch: DataFrame) -> DataFrame:
-            return diversity_sketches(batch.withColumn("fecha", stamp_day("mentiontimedate")), countries, "fecha")
+            near = countries.where(F.col("bucket").isin(distinct_values(batch, event_bucket())))
+            return diversity_sketches(batch.withColumn("fecha", stamp_day("mentiontimedate")), near, "fecha")
 
         unite = accumulating(["fecha", "pais"], ["total_menciones"], ["outlets", "events"])
         writer = merging(follow(spark, data_dir, MENTIONS, schedule), table, unite, summarize)

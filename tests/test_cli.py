@@ -1,9 +1,12 @@
 """The command line, from saved downloads to a dashboard."""
 
+from pathlib import Path
+
 import pytest
 
 from newstide.cli import build_parser, main
-from newstide.queries import defining_sql
+from newstide.jobs.analytics import RESULTS
+from newstide.queries import QUERIES, defining_sql
 from newstide.sources.schemas import EVENTS, MENTIONS
 from newstide.sources.tables import read_events
 from tests.support import (
@@ -94,6 +97,11 @@ def test_a_model_is_fitted_by_one_command_and_applied_by_another(run, tiny_dir,
     assert header[-1] == "conflictos_previstos" and float(first[-1]) >= 0
 
 
+def test_every_query_and_published_table_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in (*QUERIES, *RESULTS) if f"\n| `{name}` |" not in catalogue] == []
+
+
 def test_secrets_come_from_the_environment(monkeypatch):
     arguments = "analytics --input raw --format jdbc --table-option dbtable --secret password=SINK_PASSWORD".split()
     monkeypatch.delenv("SINK_PASSWORD", raising=False)

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from newstide.models.classifier import escalation_examples
 from newstide.queries import QUERIES, defining_sql
+from newstide.sources.tables import read_mentions
 from tests.support import assert_same_rows, run_sql, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -71,6 +73,11 @@ def test_rows_of_a_dominant_key_that_cannot_be_combined_stay_out_of_the_shuffled
     assert re.search(r"Exchange hashpartitioning\((\w+#\d+).*(\n.*){0,1}\n.*BroadcastHashJoin \[\1.*LeftAnti", plan)
 
 
+def test_a_long_running_event_is_cut_to_its_start_before_the_shuffle(spark, tiny_dir, capsys):
+    escalation_examples(read_mentions(spark, tiny_dir)).explain()
+    assert re.search("WindowGroupLimit.*Partial", capsys.readouterr().out)
+
+
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of("top_organizations_day"))
 

@@ -22,6 +22,7 @@ from tests.support import (
     NOON,
     QUARTER,
     assert_same_rows,
+    data_files,
     deliver,
     feed_url,
     mention_file,
@@ -88,6 +89,22 @@ def test_ingest_keeps_rows_as_they_are_and_adds_nothing_on_restart(spark, dirty_
         assert_same_rows(read_feed(spark, str(tmp_path), feed), expected)
 
 
+def test_one_stream_can_follow_the_output_of_another(spark, tmp_path):
+    for rows in ([mention(1, NOON)] * 2, [mention(1, NOON), mention(1, NOON + QUARTER, NOON + DAY)]):
+        for feed in FEEDS:
+            write_table(tmp_path, feed.table, rows)
+        ingest.stream_feed_ingest(spark, str(tmp_path), f"{tmp_path}/all")
+        ingest.stream_replay_dedup(spark, f"{tmp_path}/all", f"{tmp_path}/distinct")
+        hourly = mentions.stream_hourly_mentions(spark, f"{tmp_path}/distinct", f"{tmp_path}/hourly")
+    assert rows_of(hourly) == [(1, NOON, 2)]
+
+
+def test_a_small_live_table_has_one_file_per_partition(spark, dirty_dir, tmp_path):
+    events.stream_conflict_heatmap(spark, dirty_dir, str(tmp_path))
+    files = data_files(tmp_path)
+    assert len(files) == len({file.parent for file in files})
+
+
 def test_a_file_restored_with_its_old_modification_time_is_ingested(spark, tmp_path):
     for feed in FEEDS:
         write_table(tmp_path, feed.table, [{}])
