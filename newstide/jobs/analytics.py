@@ -36,6 +36,7 @@ class Inputs:
     """What the analyses read, each opened or computed when first asked for.
 
     Eight analyses share one scan of the events through ``tallies``, and two share the ``hourly`` counts.
+    Those two are the only large tables. Their input is divided by ranges of ids, so their files are too.
     """
 
     def __init__(self, read: Callable[[Feed], DataFrame], regions: Callable[[], DataFrame], scratch: Scratch):
@@ -44,16 +45,17 @@ class Inputs:
         self.articles = _once(lambda: read(GKG))
         self.regions = _once(regions)
         self.tallies = _once(lambda: scratch.table(roll_up(event_tallies(self.events()))))
-        self.hourly = _once(lambda: scratch.table(escalation.hourly_mentions(self.mentions())))
+        self.hourly = _once(
+            lambda: scratch.table(escalation.hourly_mentions(self.mentions())).repartitionByRange("globaleventid")
+        )
 
 
 @dataclass(frozen=True)
 class Result:
-    """How a published table is computed, by which columns dashboards look it up, and if it has rows per event."""
+    """How a published table is computed, and the columns by which dashboards look it up."""
 
     compute: Callable[[Inputs], DataFrame]
     lookup_keys: tuple[str, ...]
-    per_event: bool = False
 
 
 # The published tables under the names that dashboards know them by.
@@ -77,7 +79,7 @@ RESULTS = {
     "tendencia_sentimiento_pais": Result(lambda data: tone.daily_tone(data.tallies()), ("pais", "fecha")),
     "conflictos_pares_paises": Result(lambda data: conflict.hostile_pairs(data.events()), ("pais_a", "pais_b")),
     "escalada_eventos_24h": Result(
-        lambda data: escalation.active_hours_total(data.hourly()), ("globaleventid", "hora"), per_event=True
+        lambda data: escalation.active_hours_total(data.hourly()), ("globaleventid", "hora")
     ),
     "conflictos_religion_region": Result(
         lambda data: conflict.by_religion(data.events(), data.regions()), ("region_mundo", "religion")
@@ -99,9 +101,7 @@ RESULTS = {
         lambda data: coverage.outlet_diversity(data.mentions(), data.events()), ("pais",)
     ),
     "frecuencia_conflictos_etnia": Result(lambda data: conflict.by_ethnicity(data.events()), ("etnia",)),
-    "breaking_news_ultima_hora": Result(
-        lambda data: escalation.first_hours(data.hourly()), ("globaleventid", "hora"), per_event=True
-    ),
+    "breaking_news_ultima_hora": Result(lambda data: escalation.first_hours(data.hourly()), ("globaleventid", "hora")),
     "eventos_positivos_negativos": Result(lambda data: conflict.sign_counts(data.tallies()), ("tipo_evento",)),
     "top10_paises_menos_noticiosos": Result(
         lambda data: coverage.quietest_countries(data.tallies()).drop("ranking"), ("pais",)
@@ -129,9 +129,8 @@ def publish_results(
         inputs = Inputs(read, lambda: read_regions(spark, data_dir) if regions is None else regions, scratch)
 
         def publish(table: str) -> DataFrame:
-            result = RESULTS[table]
-            rows = result.compute(inputs)
-            sink.write(table, rows, result.lookup_keys, across_files=result.per_event)
+            rows = RESULTS[table].compute(inputs)
+            sink.write(table, rows, RESULTS[table].lookup_keys, across_files=False)
             log.info("Published %s.", table)
             return sink.read(spark, table, rows.schema)
 

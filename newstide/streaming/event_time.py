@@ -11,13 +11,17 @@ ONE_HOUR = timedelta(hours=1)
 ONE_DAY = timedelta(hours=24)
 
 
+def near_delivery(rows: DataFrame, stamp: str, name: str, slack: timedelta) -> DataFrame:
+    """Keep the rows whose ``stamp`` is valid and within ``slack`` of their delivery, with it as the time ``name``."""
+    return rows.withColumn(name, stamp_time(stamp)).where(F.abs(F.col("batch_ts") - F.col(name)) <= F.lit(slack))
+
+
 def with_watermark(rows: DataFrame, stamp: str, name: str, slack: timedelta) -> DataFrame:
-    """Keep the rows whose ``stamp`` is valid and within ``slack`` of their delivery, with it as event time ``name``.
+    """Like :func:`near_delivery`, with ``name`` as the stream's event time.
 
     One row may run ``slack`` ahead of its delivery and the next as far behind. The watermark therefore trails
     by twice the slack, and by a second more because a row exactly on it is late. No kept row is ever dropped,
     however the stream is cut into batches.
     """
-    time = stamp_time(stamp)
-    timely = rows.where(F.abs(F.col("batch_ts") - time) <= F.lit(slack)).withColumn(name, to_zoned(time))
+    timely = near_delivery(rows, stamp, name, slack).withColumn(name, to_zoned(F.col(name)))
     return timely.withWatermark(name, f"{2 * int(slack.total_seconds()) + 1} seconds")

@@ -58,7 +58,8 @@ def stream_interaction_graph(
     Pairs of countries would add too much state every day, so each batch's edges are added to the table instead.
     """
     output = output or new_folder(spark, "edges")
-    events = follow(spark, data_dir, EVENTS, schedule)
+    needed = ("actor1countrycode", "actor2countrycode", "goldsteinscale", "batch_ts")
+    events = follow(spark, data_dir, EVENTS, schedule).select(*needed)
     week = day_number(F.trunc("batch_date", "week"))
     edges = MergedTable(spark, f"{output}/live_edges", _daily_edges(events).schema, week)
     run(spark, {"live_edges": merging(events, edges, _add_edges, _daily_edges)}, output, schedule)

@@ -28,8 +28,8 @@ def stream_hourly_mentions(
     schema = "globaleventid bigint, hora timestamp_ntz, menciones_hora bigint"
     table = MergedTable(spark, f"{output}/hourly_mentions", schema, day_number(F.col("hora")))
     add_up = accumulating(["globaleventid", "hora"], ["menciones_hora"])
-    writer = merging(follow(spark, data_dir, MENTIONS, schedule), table, add_up, hourly_mentions)
-    run(spark, {"hourly_mentions": writer}, output, schedule)
+    mentions = follow(spark, data_dir, MENTIONS, schedule).select("globaleventid", "mentiontimedate")
+    run(spark, {"hourly_mentions": merging(mentions, table, add_up, hourly_mentions)}, output, schedule)
     return table.read()
 
 
@@ -63,6 +63,7 @@ def stream_source_diversity(
             return diversity_sketches(batch.withColumn("fecha", stamp_day("mentiontimedate")), near, "fecha")
 
         unite = accumulating(["fecha", "pais"], ["total_menciones"], ["outlets", "events"])
-        writer = merging(follow(spark, data_dir, MENTIONS, schedule), table, unite, summarize)
+        needed = ("globaleventid", "mentiontimedate", "mentionsourcename")
+        writer = merging(follow(spark, data_dir, MENTIONS, schedule).select(*needed), table, unite, summarize)
         run(spark, {"daily_diversity": writer}, output, schedule)
     return estimated_diversity(table.read(), "fecha")

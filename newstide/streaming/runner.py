@@ -76,7 +76,10 @@ def merging(
     combine: Combine,
     summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
-    """Merge each batch, or what ``summarize`` makes of it, into ``table`` exactly once."""
+    """Merge each batch, or what ``summarize`` makes of it, into ``table`` exactly once.
+
+    The scan doesn't see which columns ``summarize`` uses, so ``rows`` should have no others.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not table.merge(f"batch-{batch_id}", summarize(batch), combine):

@@ -7,6 +7,7 @@ import pytest
 from newstide.models.classifier import escalation_examples
 from newstide.queries import QUERIES, defining_sql
 from newstide.sources.tables import read_mentions
+from newstide.streaming.enrichment import first_day_mentions
 from tests.support import assert_same_rows, run_sql, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -73,6 +74,24 @@ def test_rows_of_a_dominant_key_that_cannot_be_combined_stay_out_of_the_shuffled
     assert re.search(r"Exchange hashpartitioning\((\w+#\d+).*(\n.*){0,1}\n.*BroadcastHashJoin \[\1.*LeftAnti", plan)
 
 
+def test_the_mentions_of_a_dominant_event_are_paired_by_several_tasks(spark, capsys):
+    rows, noon = spark.range(0, 30_000, numPartitions=8), "timestamp_ntz'2026-01-10 12:00'"
+    events = rows.selectExpr("id AS globaleventid", f"{noon} AS event_ts", "'FR' AS pais", "1D AS goldsteinscale")
+    mentions = rows.selectExpr(
+        "IF(id % 3 = 0, 0, id) AS globaleventid", f"{noon} AS mention_ts", "md5(string(id)) AS mentionsourcename"
+    )
+    skew_in_miniature = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, NO_AUTOMATIC_BROADCAST | skew_in_miniature):
+        pairs = first_day_mentions(mentions, events)
+        assert len(pairs.collect()) == 30_000
+    pairs.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_long_running_event_is_cut_to_its_start_before_the_shuffle(spark, tiny_dir, capsys):
     escalation_examples(read_mentions(spark, tiny_dir)).explain()
     assert re.search("WindowGroupLimit.*Partial", capsys.readouterr().out)

@@ -140,12 +140,15 @@ def test_only_the_deliveries_of_a_period_count(spark, dirty_dir, tmp_path):
     assert_same_rows(published, run_sql(tmp_path, defining_sql("conflict_heatmap")))
 
 
-def test_a_lookup_key_lies_in_a_single_file(spark, sample_dir, tmp_path):
+def test_a_lookup_key_of_a_large_table_lies_in_a_single_file(spark, sample_dir, tmp_path):
+    tables = ["escalada_eventos_24h", "breaking_news_ultima_hora"]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        serving.result_lookup_by_key(spark, sample_dir, str(tmp_path))
-    files = sorted(list(zip(*pq.read_table(file).to_pydict().values())) for file in data_files(tmp_path))
-    rows = [row for file in files for row in file]
-    assert len(files) > 4 and rows == sorted(rows)
+        serving.result_lookup_by_key(spark, sample_dir, f"{tmp_path}/lookup")
+        analytics.publish_results(spark, sample_dir, ResultSink(str(tmp_path)), tables)
+    for table in ("lookup", *tables):
+        files = sorted(list(zip(*pq.read_table(file).to_pydict().values())) for file in data_files(tmp_path / table))
+        rows = [row for file in files for row in file]
+        assert len(files) > 4 and rows == sorted(rows)
 
 
 def test_catalog_describes_every_published_column(spark, dirty_dir):

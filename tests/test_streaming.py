@@ -165,7 +165,10 @@ def test_rows_lost_to_the_watermark_are_reported(spark, tmp_path, caplog):
     assert not any(spark.conf.get(key, None) for key in LARGE_STATE)
 
 
-def test_join_waits_for_either_side_and_then_forgets(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_join_waits_for_either_side_and_then_forgets(spark, tmp_path, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(enrichment, "BROADCAST_IDS", broadcast_ids)
+
     def event(number: int, published, delivered) -> dict:
         return {"globaleventid": number, "dateadded": stamp(published), "batch_ts": delivered}
 
@@ -173,6 +176,7 @@ def test_join_waits_for_either_side_and_then_forgets(spark, tmp_path):
     drops = [
         ([mention(1, NOON, NOON - DAY), mention(1, NOON - SECOND, NOON - DAY)], [event(2, NOON, NOON - DAY)]),
         ([mention(3, NOON + 3 * DAY, NOON + 2 * DAY)], [event(1, NOON, NOON + DAY)]),
+        ([], [event(4, NOON + 2 * DAY, NOON + 2 * DAY)]),
         ([mention(2, NOON + DAY + late, NOON + 2 * DAY) for late in (0 * SECOND, SECOND)], []),
         ([mention(8, later)], [event(9, later, later)]),
         ([mention(8, later)], []),
@@ -184,9 +188,17 @@ def test_join_waits_for_either_side_and_then_forgets(spark, tmp_path):
     pairs = enrichment.stream_mentions_with_events(spark, str(tmp_path), str(tmp_path / "out"), FILE_BY_FILE)
 
     assert rows_of(pairs.select("globaleventid", "mention_ts")) == [(1, NOON), (2, NOON + DAY)]
-    for side, column, newest in (("left", "globaleventid", 8), ("right", "event", 9)):
-        state = spark.read.load(f"{tmp_path}/out/_checkpoints/first_day_mentions", "statestore", joinSide=side)
-        assert rows_of(state.select(f"value.{column}").distinct()) == [(newest,)]
+    waiting = spark.read.parquet(*map(str, data_files(tmp_path / "out" / "_waiting")))
+    assert rows_of(waiting.select("globaleventid").distinct()) == [(8,), (9,)]
+
+
+def test_join_forgets_nothing_while_the_other_feed_lags_behind(spark, tmp_path, caplog):
+    for days in (0, 9, 8):
+        write_table(tmp_path, MENTIONS.table, [mention(days, NOON + days * DAY)])
+        write_table(tmp_path, EVENTS.table, [{"globaleventid": 8 - days, "dateadded": stamp(NOON)}])
+    pairs = enrichment.stream_mentions_with_events(spark, str(tmp_path), schedule=FILE_BY_FILE)
+    assert rows_of(pairs.select("globaleventid", "mention_ts")) == [(0, NOON)]
+    assert "Batch 2 came out of delivery order" in caplog.text and "Batch 1" not in caplog.text
 
 
 @pytest.mark.parametrize("newest_first", [False, True])
