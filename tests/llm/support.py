@@ -4,9 +4,12 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from newstide.session import local_rows
 
@@ -15,6 +18,10 @@ CLASHING = ["id", "row", "chunk", "size", "digest", "spans", "score", "kept", "d
 
 ODD_TEXTS = [None, "", " ", "\t\n \r", "one", "two words", "\x00", "é" * 7, "😀 日本語 x y", "<|endoftext|>"]
 
+# Parts at whose borders a tokenizer decides; U+0558 is a letter only in recent versions of Unicode.
+PARTS = [*" '\n\t\xa0\x1c\x85　՘aelrsv1!é😀", "    ", "'ll", "''''", "there", "<|", "<|endoftext|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=40).map("".join)
+
 
 def prose(seed: int, words: int) -> list[str]:
     """Return random words that another seed is most unlikely to repeat in a row."""
@@ -36,3 +43,8 @@ def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
 def bag(result: DataFrame, *columns: str) -> Counter:
     """Return rows as a multiset of tuples."""
     return Counter(map(tuple, result.select(*(columns or result.columns)).collect()))
+
+
+def packed_ids(library: Tokenizer, text: str | None) -> bytes:
+    """Return the ids that the ``tokenizers`` library gives a whole text, packed."""
+    return np.array(library.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
