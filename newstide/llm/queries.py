@@ -1,11 +1,24 @@
 """Each operator applied to its table in a data folder, with long outputs reduced to counts and digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newstide.llm import bpe
+from newstide.llm.bpe_model import load_model
 from newstide.llm.corpus import read_table
+from newstide.llm.secrets import RULES, scan_secrets
 from newstide.llm.substring_dedup import remove_repeated_words
 from newstide.llm.suffix_dedup import remove_repeated_bytes
+from newstide.llm.token_shards import read_token_shards, write_token_shards
+from newstide.llm.warc import read_warc, write_warc
+from newstide.scratch import new_folder
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number and digest of each document's token ids, and the digest of the text that they decode to."""
+    model = load_model()
+    decoded = bpe.decode(bpe.encode(read_table(spark, sf_dir, "documents"), model), model, text_col="decoded")
+    return decoded.select("doc_id", "n_tokens", _sha256("ids"), _sha256("decoded"))
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -15,11 +28,42 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets: how many each rule finds, the digest of those, and all spans as ``kind:start:end``."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return scan_secrets(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(rule.kind)).cast("bigint").alias(f"n_{rule.kind}") for rule in RULES),
+        F.sha2(listed(of_kind(*(rule.kind for rule in RULES))), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def token_shards_round_trip(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents, and read back each one's place, length and checksum."""
+    folder = output_dir or new_folder(spark, "tokens")
+    write_token_shards(read_table(spark, sf_dir, "documents"), folder, load_model(), end_id=0)
+    return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to earlier copies of its 20-word sequences."""
     cleaned = remove_repeated_words(read_table(spark, sf_dir, "documents"), min_words=20)
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256("kept"))
 
 
-def _sha256(column: str):
+def warc_round_trip(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as archives, and read back what each record says about its payload."""
+    folder = output_dir or new_folder(spark, "warc")
+    write_warc(read_table(spark, sf_dir, "pages"), folder, min_revisit_bytes=100)
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _sha256(column: str) -> Column:
     return F.sha2(column, 256).alias(f"{column}_sha256")
