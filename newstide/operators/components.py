@@ -31,28 +31,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node``, its ``component``, named after the smallest node in it, and that component's ``size``.
     """
-    edges = edges.select("a", "b").where("a != b")
     with Scratch(edges.sparkSession, "components") as scratch:
-        passes = []
-        while not passes or not edges.isEmpty():
-            in_blocks = scratch.table(_block_leaders(edges, seed=len(passes)))
-            leaders = scratch.table(in_blocks.groupBy("node").agg(F.min("leader").alias("leader")))
-            ties = in_blocks.toDF("node", "a").join(leaders.toDF("node", "b"), "node")
-            edges = scratch.table(ties.select("a", "b").where("a != b"))
-            passes.append(leaders)
-
-        labels = passes.pop()
-        for earlier in reversed(passes):
-            # Stored, so that adaptive execution can broadcast it or split a leader with many followers.
-            onward = scratch.table(labels.toDF("leader", "final"))
-            labels = earlier.join(onward, "leader", "left").selectExpr("node", "coalesce(final, leader) AS leader")
-        labels = materialize(labels, "labels")
-
+        labels = materialize(component_leaders(edges, scratch), "labels")
     summary = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_summary(labels, materialize(summary, "sizes"), "leader", "size").drop("leader")
 
 
-def _block_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def component_leaders(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Return a table in ``scratch`` that gives each ``node`` one ``leader`` for its whole component."""
+    passes = []
+    while True:
+        edges = scratch.table(edges.select("a", "b").where("a != b"))
+        blocks = edges.count() // BLOCK_EDGES + 1
+        labels = scratch.table(_block_leaders(edges, blocks, seed=len(passes)))
+        if blocks == 1:
+            break
+        passes.append(scratch.table(labels.groupBy("node").agg(F.min("leader").alias("leader"))))
+        edges = labels.toDF("node", "a").join(passes[-1].toDF("node", "b"), "node")
+    for earlier in reversed(passes):
+        # Both sides are stored, so that adaptive execution can broadcast one or split a leader with many followers.
+        onward = earlier.join(labels.toDF("leader", "final"), "leader", "left")
+        labels = scratch.table(onward.selectExpr("node", "coalesce(final, leader) AS leader"))
+    return labels
+
+
+def lowest_reached(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """Return the lowest node that each of ``range(nodes)`` reaches; the columns of ``ends`` are the edges."""
+    parent = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return parent
+
+
+def _block_leaders(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     """Return ``node, leader`` for every block that a node lies in."""
     # For one seed, xxhash64 maps different bigints to different ranks.
     a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
@@ -61,6 +76,7 @@ def _block_leaders(edges: DataFrame, seed: int) -> DataFrame:
         edges.select(follower.alias("a"), leader.alias("b"))
         .distinct()
         .orderBy("a", "b")
+        .coalesce(blocks)
         .select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in "ab"))
         .mapInArrow(_contract_blocks, "node bigint, leader bigint")
     )
@@ -83,12 +99,4 @@ def _contract(block: pa.Table) -> pa.RecordBatch:
     a, b, a_rank, b_rank = (column.to_numpy() for column in block.columns)
     _, first_seen, ends = np.unique(np.concatenate([a_rank, b_rank]), return_index=True, return_inverse=True)
     nodes = np.concatenate([a, b])[first_seen]
-    parent = np.arange(len(nodes))
-    ends = ends.reshape(2, -1)
-    while ends.size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(grandparent := parent[parent], parent):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"node": nodes, "leader": nodes[parent]})
+    return pa.record_batch({"node": nodes, "leader": nodes[lowest_reached(ends.reshape(2, -1), len(nodes))]})
