@@ -48,3 +48,28 @@ def bag(result: DataFrame, *columns: str) -> Counter:
 def packed_ids(library: Tokenizer, text: str | None) -> bytes:
     """Return the ids that the ``tokenizers`` library gives a whole text, packed."""
     return np.array(library.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def edited(words: list[str], edits: int, seed: int) -> list[str]:
+    """Return a copy in which so many words are replaced by new ones."""
+    replaced = random.Random(seed).sample(range(len(words)), edits)
+    return [f"new{seed}x{at}" if at in replaced else word for at, word in enumerate(words)]
+
+
+def smallest_reached(ids: list[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+    """Return, for each row, the smallest id among the rows that ``links`` connect it with."""
+    group = list(range(len(ids)))
+    for a, b in links:
+        if group[a] != group[b]:
+            group = [group[a] if name == group[b] else name for name in group]
+    known = [(name, id_) for name, id_ in zip(group, ids) if id_ is not None]
+    return list(map(dict(sorted(known, reverse=True)).get, group))
+
+
+def labelled_corpus() -> tuple[list[tuple], list[tuple]]:
+    """Return documents and their labels; every fourth one is toxic, for made-up words that stand for insults."""
+    chance, vocabulary, rows = random.Random(0), prose(0, 500), []
+    for doc_id in range(300):
+        words = chance.choices(vocabulary, k=chance.randint(20, 90)) + ["zork", "blerg", "snarf"] * (doc_id % 4 == 0)
+        rows.append((doc_id, " ".join(chance.sample(words, len(words)))))
+    return rows, [(doc_id, int(doc_id % 4 == 0)) for doc_id, _ in rows]
