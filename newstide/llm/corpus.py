@@ -4,19 +4,21 @@ Ids need be neither unique nor present. Rows that agree in id and text are one d
 document's result. Documents are ordered by id, a null id last; those that share an id are ordered by a hash.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.scratch import materialize
+from newstide.operators.joins import join_summary
+from newstide.scratch import Scratch, materialize
+from newstide.session import default_settings
 from newstide.sources.tables import table_path
 
 KEY = ["id", "row"]
 LAST_ID = 2**63 - 1
 
-# Computes a DataFrame once and returns it as a stored table.
-Store = Callable[[DataFrame], DataFrame]
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -41,7 +43,22 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(*key_columns(doc_id, text), doc_id.alias("doc_id"), whole_text(text).alias("text"))
 
 
-def matching(docs: DataFrame, keys: DataFrame, how: str, id_col: str, text_col: str) -> DataFrame:
+def matching(docs: DataFrame, keys: DataFrame, how: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Semi- or anti-join ``docs`` to ``keys``; returns ``id, row`` and all columns of ``docs`` as a struct ``doc``."""
     wrapped = docs.select(*key_columns(docs[id_col], docs[text_col]), F.struct("*").alias("doc"))
     return wrapped.join(materialize(keys.select(*KEY), "keys"), KEY, how)
+
+
+@contextmanager
+def stored_steps(spark: SparkSession, label: str) -> Iterator[Scratch]:
+    """Store each step of an operator as a table, and free its shuffle files as soon as that is written."""
+    with default_settings(spark, FREE_SHUFFLE_FILES), Scratch(spark, label) as scratch:
+        yield scratch
+
+
+def component_firsts(nodes: DataFrame, leaders: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace the column ``first`` of each ``node`` by its least value among the nodes with the same leader."""
+    led = nodes.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    led = scratch.table(led)
+    firsts = led.groupBy("leader").agg(F.min("first").alias("first"), F.count("*").alias("nodes"))
+    return join_summary(led.drop("first"), scratch.table(firsts), "leader", "nodes").drop("leader", "nodes")
