@@ -1,18 +1,27 @@
 """Each operator applied to its table in a data folder, with long outputs reduced to counts and digests."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.llm import bpe
+from newstide.llm import bpe, toxicity
 from newstide.llm.bpe_model import load_model
 from newstide.llm.corpus import read_table
+from newstide.llm.decontamination import contamination_report, find_contamination
+from newstide.llm.embedding_dedup import near_duplicate_vectors
+from newstide.llm.jaccard_join import near_duplicate_documents
 from newstide.llm.secrets import RULES, scan_secrets
+from newstide.llm.set_join import SetJoin
 from newstide.llm.substring_dedup import remove_repeated_words
 from newstide.llm.suffix_dedup import remove_repeated_bytes
 from newstide.llm.token_shards import read_token_shards, write_token_shards
 from newstide.llm.warc import read_warc, write_warc
 from newstide.scratch import new_folder
 
+# The third of the documents whose labels no model learns from.
+HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
+
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number and digest of each document's token ids, and the digest of the text that they decode to."""
@@ -21,6 +30,21 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", _sha256("ids"), _sha256("decoded"))
 
 
+def embedding_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, from a cosine of 0.93."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), min_cosine=0.93)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, judged by the default threshold (``predicted``) and its language's (``rejected``)."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~F.expr(HELD_OUT)))
+    predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to earlier copies of its 100-byte strings."""
     return remove_repeated_bytes(read_table(spark, sf_dir, "documents"), min_bytes=100).select(
@@ -28,6 +52,18 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether and where each document shares 13 words, two of which may be replaced, with a benchmark item."""
+    docs = read_table(spark, sf_dir, "documents")
+    return contamination_report(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")))
+
+
+def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 4-word shingles with a Jaccard similarity of 0.85 or more."""
+    groups = near_duplicate_documents(read_table(spark, sf_dir, "documents"), 4, SetJoin(Fraction(85, 100)))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets: how many each rule finds, the digest of those, and all spans as ``kind:start:end``."""
 
