@@ -1,51 +1,40 @@
 """Communities of a weighted graph, by merging groups for as long as modularity rises.
 
-Merging two groups raises modularity in proportion to ``weight - strength * strength / total``: the weight
-between them, less what their strengths let one expect (Clauset, Newman and Moore, "Finding community
+Merging two groups raises modularity in proportion to their *gain*, ``weight - strength * strength / total``: the
+weight between them, less what their strengths let one expect (Clauset, Newman and Moore, "Finding community
 structure in very large networks", 2004). Only neighbours merge, so every community is connected.
-"""
 
-import sys
-from itertools import count
+A pass makes all clear mergers at once. If there is none, the order matters, and it makes the best one alone.
+"""
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.operators.grouping import sum_by
+from newstide.operators.ranking import top_k
 from newstide.scratch import Scratch, materialize
 
-# The in-task merging travels with its task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Up to this many groups are merged one best pair at a time, in a matrix of a few megabytes.
-TASK_GROUPS = 600
+# A merger is clear if its gain is half the weight between the two groups, and a fifth of the weaker one's strength.
+IS_CLEAR = "2 * gain >= weight AND 5 * gain >= strength AND (strength < other OR strength = other AND a < b)"
 
 
-def communities(edges: DataFrame, task_groups: int = TASK_GROUPS) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Group the nodes of the undirected ``edges`` ``a, b, weight``; the same edges give the same groups.
 
     Returns ``node``, its ``strength`` (the weight of its edges), its ``community``, named after the smallest
-    node in it, and that community's ``size``. While there are more than ``task_groups`` groups, many merge
-    at once in passes over the whole cluster.
+    node in it, and that community's ``size``.
     """
     with Scratch(edges.sparkSession, "communities") as scratch:
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
         links = scratch.table(sum_by(both_ways, ["a", "b"], "weight"))
         members = _strengths(links).selectExpr("a AS node", "strength", "a AS group")
-        for seed in count():
-            groups, total = links.agg(F.count_distinct("a"), F.sum("weight")).first()
-            if groups <= task_groups:
-                schema = links.selectExpr("a AS group", "a AS joins").schema
-                merges = links.groupBy(F.lit(True)).applyInPandas(_merge_best_pairs, schema)
-                members = _after(merges, members, "group")
+        total = links.agg(F.sum("weight")).first()[0]
+        while True:
+            offers = scratch.table(_best_offers(links, scratch.table(_strengths(links)), total))
+            offered, clear = offers.agg(F.count("*"), F.count_if(F.expr(IS_CLEAR))).first()
+            if not offered:
                 break
-            gains = scratch.table(_gains(links, scratch.table(_strengths(links)), total))
-            if gains.isEmpty():
-                break
-            merges = scratch.table(_parallel_merges(gains, seed))
+            merges = _clear_merges(offers) if clear else top_k(offers, [F.desc("gain"), "a"], 1).select("a", "b")
             members = scratch.table(_after(merges, members, "group"))
             links = scratch.table(sum_by(_after(merges, _after(merges, links, "a"), "b"), ["a", "b"], "weight"))
         members = materialize(members, "members")
@@ -57,42 +46,28 @@ def _strengths(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.sum("weight").alias("strength"))
 
 
-def _gains(links: DataFrame, strengths: DataFrame, total: float) -> DataFrame:
-    """Return the neighbours ``a, b`` whose merger has a positive ``gain``."""
-    expected = F.col("strength") / total * F.col("other_strength")
+def _best_offers(links: DataFrame, strengths: DataFrame, total: float) -> DataFrame:
+    """Return, for each group ``a`` that can gain by a merger, the neighbour ``b`` with the greatest ``gain``."""
+    expected = F.col("strength").cast("double") * F.col("other") / F.lit(total)
     return (
         links.where("a != b")
         .join(strengths, "a")
-        .join(strengths.toDF("b", "other_strength"), "b")
-        .select("a", "b", (F.col("weight") - expected).alias("gain"))
+        .join(strengths.toDF("b", "other"), "b")
+        .withColumn("gain", F.col("weight") - expected)
         .where("gain > 0")
+        .groupBy("a", "strength")
+        .agg(F.min(F.struct(-F.col("gain"), "b", "gain", "weight", "other")).alias("best"))
+        .select("a", "strength", "best.b", "best.gain", "best.weight", "best.other")
     )
 
 
-def _parallel_merges(gains: DataFrame, seed: int) -> DataFrame:
-    """Let a hash make half of the groups hosts; each other group ``joins`` the host that gains it most."""
-    is_host = {end: F.xxhash64(F.lit(seed), end) >= 0 for end in "ab"}
-    offers = gains.where(~is_host["a"] & is_host["b"])
-    return offers.groupBy(F.col("a").alias("group")).agg(F.max(F.struct("gain", "b"))["b"].alias("joins"))
+def _clear_merges(offers: DataFrame) -> DataFrame:
+    """Let each group ``a`` with a clear merger join its ``b``, unless that would move on itself."""
+    clear = offers.where(IS_CLEAR)
+    return clear.join(clear.selectExpr("a AS b"), "b", "left_anti").select("a", "b")
 
 
 def _after(merges: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Rename the groups in ``column`` to those that they have joined."""
     joined = rows.join(merges.toDF(column, "joins"), column, "left")
     return joined.withColumn(column, F.coalesce("joins", column)).drop("joins")
-
-
-def _merge_best_pairs(links: pd.DataFrame) -> pd.DataFrame:
-    names, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
-    weight = np.zeros((len(names), len(names)))
-    weight[tuple(ends.reshape(2, -1))] = links["weight"]
-    strength = weight.sum(axis=1)
-    gain = weight * strength.sum() - np.outer(strength, strength)
-    np.fill_diagonal(gain, -np.inf)
-    joins = np.arange(len(names))
-    while gain.max() > 0:
-        host, guest = np.unravel_index(gain.argmax(), gain.shape)
-        gain[host] = gain[:, host] = gain[host] + gain[guest]
-        gain[guest] = gain[:, guest] = -np.inf
-        joins[joins == guest] = host
-    return pd.DataFrame({"group": names, "joins": names[joins]})

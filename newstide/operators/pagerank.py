@@ -1,70 +1,51 @@
-"""Weighted PageRank, iterated until it has converged."""
+"""Weighted PageRank, iterated by joins until it has converged."""
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newstide.operators.grouping import count_by, sum_by
+from newstide.operators.grouping import sum_by
 from newstide.scratch import Scratch, materialize
 
-# The in-task iteration travels with its tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+NODE = ["graph", "node"]
 
-# Graphs of up to this many edges fit easily into one task, which saves a shuffle per iteration.
-TASK_EDGES = 500_000
+# So many iterations run as one plan; then its lineage is cut and convergence is tested.
+ITERATIONS_PER_TEST = 8
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Return ``graph, node, score`` for the directed ``edges`` ``graph, source, target, weight``.
 
-    A node passes its score on in proportion to the weights, or to all nodes if it has no edge out; each
-    graph's scores sum to 1. Iteration ends when they move by less than ``tolerance`` in total. The edges are
-    counted first: if any graph has more than ``task_edges``, iterations are joins over the whole cluster.
-    """
-    edges = materialize(edges.select("graph", "source", "target", "weight"), "edges")
-    if not count_by(edges, ["graph"], "edges").where(F.col("edges") > task_edges).isEmpty():
-        return _iterate_with_joins(edges, damping, tolerance)
-    schema = edges.selectExpr("graph", "source AS node", "0D AS score").schema
-    return edges.groupBy("graph").applyInPandas(lambda graph: _iterate_in_task(graph, damping, tolerance), schema)
-
+    A node passes its score on in proportion to the weights, or to all nodes if it has no edge out; each graph's
+    scores sum to 1. Iteration ends when they move by less than ``tolerance`` in total between two tests.
 
-def _iterate_in_task(graph: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    nodes, ends = np.unique(np.concatenate([graph["source"], graph["target"]]), return_inverse=True)
-    source, target = ends.reshape(2, -1)
-    share = graph["weight"].to_numpy() / np.bincount(source, graph["weight"])[source]
-    score, moved = np.full(len(nodes), 1 / len(nodes)), 1.0
-    while moved >= tolerance:
-        received = damping * np.bincount(target, share * score[source], len(nodes))
-        updated = received + (1 - received.sum()) / len(nodes)
-        score, moved = updated, np.abs(updated - score).sum()
-    return pd.DataFrame({"graph": graph["graph"].iloc[0], "node": nodes, "score": score})
-
-
-def _iterate_with_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    What is not passed along an edge is spread evenly. The size of that ``rest`` only scales the solution, so it is
+    worked out at the tests alone, and an iteration is one join and one sum.
+    """
     with Scratch(edges.sparkSession, "pagerank") as scratch:
-        outgoing = scratch.table(edges.groupBy("graph", "source").agg(F.sum("weight").alias("outgoing")))
-        shares = scratch.table(
-            edges.join(outgoing, ["graph", "source"]).selectExpr(
-                "graph", "source AS node", "target", "weight / outgoing AS share"
-            )
-        )
-        nodes = edges.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct()
-        received = scratch.table(nodes.selectExpr("*", "0D AS received", "0D AS previous"))
-        while True:
-            # What was not passed along an edge is spread evenly.
-            rest = scratch.table(received.groupBy("graph").agg(F.expr("(1 - sum(received)) / count(*) AS rest")))
-            scores = received.join(rest, "graph").selectExpr("graph", "node", "received + rest AS score", "previous")
-            moved = scores.groupBy("graph").agg(F.expr("sum(abs(score - previous)) AS moved"))
-            if moved.where(F.col("moved") >= tolerance).isEmpty():
-                return materialize(scores.drop("previous"), "scores")
-            passed = shares.join(scores, ["graph", "node"]).select(
-                "graph", "target", damping * F.col("share") * F.col("score"), F.lit(0.0)
-            )
-            held = scores.selectExpr("graph", "node", "0D AS received", "score AS previous")
-            received = scratch.table(sum_by(held.union(passed), ["graph", "node"], "received", "previous"))
+        edges = scratch.table(edges.selectExpr("graph", "source AS node", "target", "weight"))
+        ends = edges.selectExpr("graph", "stack(2, node, weight, target, 0 * weight) AS (node, outgoing)")
+        nodes = scratch.table(sum_by(ends, NODE, "outgoing"))
+        shares = edges.join(nodes, NODE).withColumn("share", damping * F.col("weight") / F.col("outgoing"))
+        shares = scratch.table(shares.select(*NODE, "target", "share"))
+
+        scores = scratch.table(_normalized(nodes.selectExpr("*", "1D AS score", "0D AS previous"), damping))
+        while _moved(scores) >= tolerance:
+            current, rests = scores, scores.selectExpr(*NODE, "rest AS score")
+            for _ in range(ITERATIONS_PER_TEST):
+                passed = shares.join(current, NODE).selectExpr("graph", "target", "share * score")
+                current = sum_by(rests.union(passed), NODE, "score")
+            current = scratch.table(current.join(scores.selectExpr(*NODE, "outgoing", "score AS previous"), NODE))
+            scores = scratch.table(_normalized(current, damping))
+        return materialize(scores.select(*NODE, "score"), "scores")
+
+
+def _normalized(scores: DataFrame, damping: float) -> DataFrame:
+    """Scale each graph's scores to a sum of 1, and add the ``rest`` that each node then gets."""
+    along_edges = damping * F.sum(F.col("score") * F.signum("outgoing")) / F.sum("score")
+    rest = (1 - along_edges) / F.count("*")
+    totals = scores.groupBy("graph").agg(F.sum("score").alias("total"), rest.alias("rest"))
+    return scores.join(totals, "graph").withColumn("score", F.col("score") / F.col("total"))
+
+
+def _moved(scores: DataFrame) -> float:
+    return scores.agg(F.expr("sum(abs(score - previous))")).first()[0] or 0.0

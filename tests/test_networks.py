@@ -90,12 +90,11 @@ def test_influence_solves_the_pagerank_equations(spark, data_dir):
     assert_same_rows(networks.country_influence_rank(spark, data_dir), expected)
 
 
-def test_pagerank_of_a_graph_too_large_for_one_task(spark):
+def test_pagerank_spreads_the_scores_of_nodes_without_edges_out(spark):
     edges = {("a", "b"): 3, ("a", "c"): 2, ("b", "a"): 1, ("b", "c"): 1, ("b", "d"): 1, ("a", "d"): 2}
     rows = [("g", *edge, weight) for edge, weight in edges.items()]
     graph = local_rows(spark, rows, "graph string, source string, target string, weight bigint")
-    scores = pagerank(graph, tolerance=1e-3, task_edges=2).select("node", "score")
-    assert dict(rows_of(scores)) == pytest.approx(solved_pagerank(edges), abs=1e-3)
+    assert_same_rows(pagerank(graph).select("node", "score"), solved_pagerank(edges).items())
 
 
 def test_blocs_are_connected_and_modular(spark, data_dir):
@@ -103,14 +102,14 @@ def test_blocs_are_connected_and_modular(spark, data_dir):
     assert_good_communities(rows_of(networks.diplomatic_blocs(spark, data_dir)), edges)
 
 
-def test_communities_of_a_graph_too_large_for_one_task(spark):
+def test_planted_communities_are_found_whatever_the_layout(spark):
     dice = random.Random(4)
     pairs = [(a, b) for a in range(48) for b in range(a) if dice.random() < (0.7 if a // 8 == b // 8 else 0.02)]
     edges = {pair: dice.randint(1, 3) for pair in pairs}
     graph = local_rows(spark, [(*edge, weight) for edge, weight in edges.items()], "a int, b int, weight bigint")
-    found = rows_of(communities(graph, task_groups=30))
+    found = rows_of(communities(graph))
     assert_good_communities(found, edges)
-    assert rows_of(communities(graph.repartition(3), task_groups=30)) == found
+    assert rows_of(communities(graph.repartition(3))) == found
 
 
 def test_stories_are_the_events_that_articles_connect(spark, data_dir):
