@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newstide.functions.stamps import HOUR_SECONDS, epoch_seconds, stamp_time
+from newstide.functions.stamps import HOUR_SECONDS, epoch_seconds, from_epoch_seconds, stamp_time
 from newstide.models.artifacts import model_path, report_metrics, save_model
 from newstide.plans.escalation import timed_mentions
 from newstide.scratch import materialize, new_folder
@@ -62,6 +62,7 @@ def escalation_examples(mentions: DataFrame) -> DataFrame:
     per_event = _opening_instants(mentions).groupBy("globaleventid", "first_second")
     return per_event.agg(
         between("mentions", 0).alias("first_hour_mentions"),
+        between("mentions", HOUR_SECONDS, DAY_SECONDS).alias("later_mentions"),
         (between("mentions", HOUR_SECONDS, DAY_SECONDS) >= ESCALATION_MENTIONS).alias("escalated"),
         features.alias("features"),
     )
@@ -97,6 +98,21 @@ def _held_out_metrics(scored: DataFrame) -> dict[str, float | None]:
     return {"events": events, "escalated": escalated, "area_under_roc": area}
 
 
+def _fit_and_save(examples: DataFrame, output: str) -> bool:
+    """Save a model of the events before the test period, and tell whether there were any."""
+    training = examples.where(F.col("age") >= (TEST_DAYS + 1) * DAY_SECONDS)
+    if training.isEmpty():
+        return False
+    save_model(fit_classifier(training), output, MODEL_NAME)
+    return True
+
+
+def _score_by_saved(examples: DataFrame, models: str | None) -> DataFrame:
+    if models is None:
+        return examples.withColumn("probability", F.lit(0.5))
+    return score(LogisticRegressionModel.load(model_path(models, MODEL_NAME)), examples)
+
+
 def escalation_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit on older events and score those of the last two weeks whose first day is complete.
 
@@ -105,21 +121,21 @@ def escalation_classifier(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or new_folder(spark, MODEL_NAME)
     examples, age = _stored_examples(spark, data_dir), F.col("age")
-    training = examples.where(age >= (TEST_DAYS + 1) * DAY_SECONDS)
     held_out = examples.where((age < TEST_DAYS * DAY_SECONDS) & (age >= DAY_SECONDS))
-    if training.isEmpty():
-        scored = held_out.withColumn("probability", F.lit(0.5))
-    else:
-        model = fit_classifier(training)
-        save_model(model, output, MODEL_NAME)
-        scored = score(model, held_out)
+    scored = _score_by_saved(held_out, output if _fit_and_save(examples, output) else None)
     scored = scored.select("globaleventid", "first_hour_mentions", "escalated", "probability")
     report_metrics(spark, _held_out_metrics(scored), output, MODEL_NAME)
     return scored
 
 
-def score_open_events(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
-    """Apply the model saved in ``models`` to the events whose first hour is over and whose first day is not."""
-    undecided = _stored_examples(spark, data_dir).where(F.col("age").between(HOUR_SECONDS, DAY_SECONDS - 1))
-    model = LogisticRegressionModel.load(model_path(models, MODEL_NAME))
-    return score(model, undecided).select("globaleventid", "first_hour_mentions", "probability")
+def open_events(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Rate the events whose first hour is over and whose first day is not by the classifier saved in ``models``.
+
+    Without ``models``, the one of :func:`escalation_classifier` is fitted and saved first.
+    """
+    examples = _stored_examples(spark, data_dir)
+    if models is None and _fit_and_save(examples, folder := new_folder(spark, MODEL_NAME)):
+        models = folder
+    undecided = _score_by_saved(examples.where(F.col("age").between(HOUR_SECONDS, DAY_SECONDS - 1)), models)
+    start = from_epoch_seconds(F.col("first_second")).alias("start_ts")
+    return undecided.select("globaleventid", start, "first_hour_mentions", "later_mentions", "probability")

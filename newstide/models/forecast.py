@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newstide.files import exists
 from newstide.functions.stamps import day_number
 from newstide.models.artifacts import model_path, report_metrics, save_model
 from newstide.operators.grouping import sum_by
@@ -51,13 +52,14 @@ def forecast_examples(daily: DataFrame, first_day: int, last_day: int) -> DataFr
         return F.coalesce(F.sum(measure).over(ticks_between("pais", "day", -span, -1)), F.lit(0))
 
     volume = past("scored", 7) / 7
+    recent_mean = past("conflicts", MEMORY_DAYS) / MEMORY_DAYS
     usual_tone = past("rated_tone", MEMORY_DAYS) / F.greatest(past("rated", MEMORY_DAYS), F.lit(1))
     tone_shift = (past("rated_tone", 1) - usual_tone * past("rated", 1)) / (past("rated", 1) + TONE_PRIOR_EVENTS)
     date = F.date_from_unix_date("day")
     features = F.array(
         past("conflicts", 1),
         past("conflicts", 7) / 7,
-        past("conflicts", MEMORY_DAYS) / MEMORY_DAYS,
+        recent_mean,
         past("scored", 1),
         volume,
         volume * F.greatest(F.least(tone_shift, F.lit(MAX_TONE_SHIFT)), F.lit(-MAX_TONE_SHIFT)),
@@ -68,6 +70,7 @@ def forecast_examples(daily: DataFrame, first_day: int, last_day: int) -> DataFr
         "pais",
         F.coalesce("conflicts", F.lit(0)).alias("conflictos"),
         past("conflicts", 1).alias("conflictos_ayer"),
+        recent_mean.alias("recent_mean"),
         "day",
         F.min(F.when(F.col("scored") > 0, F.col("day"))).over(Window.partitionBy("pais")).alias("known_since"),
         features.alias("features"),
@@ -127,10 +130,20 @@ def next_day_conflict_forecast(spark: SparkSession, data_dir: str, output: str |
     return held_out
 
 
-def forecast_tomorrow(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
-    """Apply the model saved in ``models`` to every country, for the day after the latest stored event."""
+def conflicts_tomorrow(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Forecast every country's conflicts on the day after the latest event by the model saved in ``models``.
+
+    Without ``models``, :func:`next_day_conflict_forecast` fits and saves one first. If it has no days to learn
+    from, the forecast is the mean of the last two weeks.
+    """
+    if models is None:
+        next_day_conflict_forecast(spark, data_dir, folder := new_folder(spark, MODEL_NAME))
+        models = folder if exists(spark, model_path(folder, MODEL_NAME)) else None
     daily, last_day = _stored_days(spark, data_dir)
     tomorrow = (last_day or 0) + 1
     examples = forecast_examples(daily, tomorrow, tomorrow).where(F.col("day") == tomorrow)
-    model = LinearRegressionModel.load(model_path(models, MODEL_NAME))
-    return forecast(model, examples).drop("conflictos")
+    if models is None:
+        ahead = examples.withColumnRenamed("recent_mean", "conflictos_previstos")
+    else:
+        ahead = forecast(LinearRegressionModel.load(model_path(models, MODEL_NAME)), examples)
+    return ahead.selectExpr("fecha", "pais", "conflictos_ayer AS conflictos_hoy", "conflictos_previstos")

@@ -18,10 +18,11 @@ TOPIC_MIX_SCHEMA = "region_mundo string, anio string, topic int, top_themes stri
 
 THEMES_IN_LABEL = 5
 
-# The online optimizer takes this many steps. Together they see about every article once, and a small
-# collection more often, so that a step has at least this many articles.
-STEPS = 20
-ARTICLES_PER_STEP = 2000
+# Expectation maximization passes so often over all articles.
+PASSES = 30
+
+# Just over 1, the least that this method allows, so that an article can be about a single topic.
+CONCENTRATION = 1.05
 
 
 def _labels(spark: SparkSession, model: LDAModel, vocabulary: list[str]) -> DataFrame:
@@ -32,7 +33,7 @@ def _labels(spark: SparkSession, model: LDAModel, vocabulary: list[str]) -> Data
 
 
 def regional_topics(articles: DataFrame, regions: DataFrame, topics: int = 8, output: str | None = None) -> DataFrame:
-    """Learn ``topics`` from all articles and return each one's ``share`` in every region and year.
+    """Learn ``topics`` from all articles and themes and return each one's ``share`` in every region and year.
 
     An article is divided over its places and then over its topics; ``articles`` sums those fractions, and the
     shares of a region and year add up to 1. With an ``output``, the vocabulary and the topics are saved there.
@@ -45,14 +46,14 @@ def regional_topics(articles: DataFrame, regions: DataFrame, topics: int = 8, ou
         place_countries("locations").alias("places"),
     )
     described = materialize(spread(described.where("size(themes) > 0")), "articles")
-    count = described.count()
-    if not count:
+    themes = described.select(F.explode("themes")).distinct().count()
+    if not themes:
         return local_rows(spark, [], TOPIC_MIX_SCHEMA)
 
-    vectorizer = CountVectorizer(inputCol="themes", outputCol="features").fit(described)
+    vectorizer = CountVectorizer(inputCol="themes", outputCol="features", vocabSize=themes).fit(described)
     vectors = vectorizer.transform(described)
-    step_share = min(1.0, max(1 / STEPS, ARTICLES_PER_STEP / count))
-    model = LDA(k=topics, maxIter=STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=1).fit(vectors)
+    fitted = LDA(k=topics, optimizer="em", maxIter=PASSES, docConcentration=[CONCENTRATION], seed=1).fit(vectors)
+    model = fitted.toLocal()
     if output:
         save_model(vectorizer, output, "theme_vocabulary")
         save_model(model, output, "theme_topics")

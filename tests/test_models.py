@@ -8,9 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LocalLDAModel
+from pyspark.ml.feature import CountVectorizerModel
 
 from newstide.models import classifier, event_mix, forecast, topics
-from newstide.models.artifacts import metrics_path
+from newstide.models.artifacts import metrics_path, model_path
 from newstide.sources.tables import read_events
 from tests.exact_counts import valid_time
 from tests.support import DAY, HOUR, NOON, assert_same_rows, frame, rows_of, stamp, stored_rows, write_table
@@ -78,7 +80,7 @@ def test_saved_forecast_needs_nothing_of_its_own_day(spark, sample_dir, fitted_f
     events = stored_rows(sample_dir, "news_events")
     write_table(tmp_path, "news_events", [event for event in events if (event["sqldate"] or 0) < day])
 
-    ahead = forecast.forecast_tomorrow(spark, str(tmp_path), str(output))
+    ahead = forecast.conflicts_tomorrow(spark, str(tmp_path), str(output))
 
     assert_same_rows(ahead, [(*row[:2], *row[3:]) for row in rows if row[0] == day])
 
@@ -101,9 +103,33 @@ def test_saved_classifier_needs_only_the_first_hour(spark, sample_dir, fitted_cl
     just_begun = {"globaleventid": 1, "mentiontimedate": stamp(hour_over)}
     write_table(tmp_path, "news_mentions", [just_begun, *(row for time, row in timed if time < hour_over)])
 
-    scored = classifier.score_open_events(spark, str(tmp_path), str(output))
+    scored = classifier.open_events(spark, str(tmp_path), str(output))
 
-    assert_same_rows(scored, [(event, first_hour_mentions, probability)])
+    assert_same_rows(scored, [(event, hour_over - HOUR, first_hour_mentions, 0, probability)])
+
+
+def test_open_events_are_rated_by_a_new_model_if_none_is_given(spark, data_dir):
+    times = defaultdict(list)
+    for mention in stored_rows(data_dir, "news_mentions"):
+        if mention["globaleventid"] is not None and (time := valid_time(mention["mentiontimedate"])):
+            times[mention["globaleventid"]].append(time)
+    latest = max(map(max, times.values()), default=None)
+    expected = [
+        (event, start, first_hour := sum(time < start + HOUR for time in mentioned), len(mentioned) - first_hour)
+        for event, mentioned in times.items()
+        if HOUR <= latest - (start := min(mentioned)) < DAY
+    ]
+    rows = rows_of(classifier.open_events(spark, data_dir))
+    assert_same_rows([row[:4] for row in rows], expected)
+    assert all(0 <= row[4] <= 1 for row in rows)
+
+
+def test_without_days_to_learn_from_tomorrow_gets_the_recent_mean(spark, tmp_path):
+    events = [("FR", 20260131, -1.0)] * 6 + [("FR", 20260130, -1.0), ("NA", 20260129, 2.0)]
+    columns = ("actiongeo_countrycode", "sqldate", "goldsteinscale")
+    write_table(tmp_path, "news_events", [dict(zip(columns, event)) for event in events])
+    expected = [(20260201, "FR", 6, 0.5), (20260201, "NA", 0, 0.0)]
+    assert_same_rows(forecast.conflicts_tomorrow(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("data_dir", ["dirty", "empty"], indirect=True)
@@ -167,6 +193,28 @@ def test_topics_recover_planted_groups_of_themes(spark):
         assert {theme.partition("_")[0] for theme in label.split("|")} == {region}
 
 
+def test_topics_know_every_theme_and_complete_held_out_articles(spark, sample_dir, tmp_path):
+    articles = list({row["gkgrecordid"]: row for row in stored_rows(sample_dir, "news_gkg")}.values())
+    themes = [sorted(set((row["themes"] or "").split(";")) - {""}) for row in articles]
+    write_table(tmp_path, "news_gkg", articles[200:])
+    write_table(tmp_path, "country_regions", [])
+    topics.theme_topics(spark, str(tmp_path), str(tmp_path))
+
+    vocabulary = CountVectorizerModel.load(model_path(str(tmp_path), "theme_vocabulary")).vocabulary
+    assert set(vocabulary) == {theme for listed in themes[200:] for theme in listed}
+    counts = LocalLDAModel.load(model_path(str(tmp_path), "theme_topics")).topicsMatrix().toArray() + 0.1
+    in_topic, overall = counts / counts.sum(axis=0), counts.sum(axis=1) / counts.sum()
+    gains = []
+    for listed in themes[:200]:
+        known = [vocabulary.index(theme) for theme in listed if theme in vocabulary]
+        mix = np.ones(in_topic.shape[1])
+        for _ in range(20):
+            shares = in_topic[known[::2]] * mix
+            mix = 0.5 + (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0)
+        gains += list(np.log(in_topic[known[1::2]] @ mix / mix.sum() / overall[known[1::2]]))
+    assert np.mean(gains) > 0.05
+
+
 @pytest.mark.parametrize("data_dir", ["dirty", "empty"], indirect=True)
 def test_topic_shares_add_up_in_every_region_and_year(spark, data_dir):
     shares = Counter()
