@@ -15,8 +15,7 @@ from newstide.operators.grouping import count_by, union_all
 from newstide.scratch import Scratch, new_folder
 from newstide.session import local_rows, map_concurrently
 from newstide.sinks.feed_store import FeedStore
-from newstide.sinks.partitions import grouped_for_writing
-from newstide.sources.archives import check_downloads, latest_files, rejects, typed_rows
+from newstide.sources.archives import check_downloads, latest_files, parsed_lines, rejects, typed_rows
 from newstide.sources.index import feed_of, listings, with_slice
 from newstide.sources.schemas import EVENTS, FEEDS, GKG, MENTIONS, Feed
 from newstide.sources.tables import read_downloads, read_feed, read_index
@@ -45,20 +44,18 @@ def listed_files(index: DataFrame, downloads: DataFrame) -> DataFrame:
 def load_files(files: DataFrame, store: FeedStore, check_only: bool = False) -> list[Row]:
     """Replace the slices of ``files`` in their feeds' quarantine and, unless ``check_only``, their tables.
 
-    Returns one row ``feed, batch_ts, files_loaded, files_failed`` per slice. Only zipped bytes are shuffled:
-    files are grouped by slice first, and their lines are written by the task that unzips them.
+    Returns one row ``feed, batch_ts, files_loaded, files_failed`` per slice. Every line is parsed once, where its
+    file lies, and both the tables and the quarantine are written from that.
     """
-    with Scratch(store.spark, "files") as scratch:
-        # Written and not cached: Spark doesn't split the partitions of a cached plan, so a slice would be one task.
-        arranged = grouped_for_writing(files.withColumn("readable", F.isnotnull("content")), "feed", "batch_ts")
-        files = scratch.table(arranged, partition_by="feed")
-        counts = F.count_if("readable").alias("files_loaded"), F.count_if(~F.col("readable")).alias("files_failed")
-        slices = files.groupBy("feed", "batch_ts").agg(*counts).collect()
+    with Scratch(store.spark, "lines") as scratch:
+        lines = scratch.table(parsed_lines(files), partition_by="feed")
+        counts = F.count_if(F.isnull("reason")).alias("files_loaded"), F.count("reason").alias("files_failed")
+        slices = lines.where("line_no = 0").groupBy("feed", "batch_ts").agg(*counts).collect()
 
         def write(output: tuple[Feed, str, Callable[[DataFrame, Feed], DataFrame]]) -> None:
             feed, table, parse = output
             if own := [row.batch_ts for row in slices if row.feed == feed.name]:
-                store.replace(table, parse(files, feed), own)
+                store.replace(table, parse(lines, feed), own)
 
         loaded = [] if check_only else [(feed, feed.table, typed_rows) for feed in FEEDS]
         map_concurrently(store.spark, write, loaded + [(feed, quarantine_table(feed), rejects) for feed in FEEDS])

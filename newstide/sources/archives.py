@@ -4,12 +4,14 @@ A *file* is a row ``url, feed, batch_ts, content`` for one url; its content is n
 url is intact.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.sources.index import with_slice
-from newstide.sources.schemas import Feed
-from newstide.sources.unzip import are_intact, unzip_lines
+from newstide.sources.schemas import FEEDS, Feed
+from newstide.sources.unzip import are_intact, unzip_files
 
 # What a non-empty numeric field must look like. A cast alone would also accept ' 7', '7d' or 'NaN'.
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
@@ -38,44 +40,54 @@ def _fits(field: str, kind: str) -> str:
     return f"({field} = '' OR {field} RLIKE r'{WHOLE_NUMBER}' AND {number} IS NOT NULL)"
 
 
-def checked_lines(files: DataFrame, feed: Feed) -> DataFrame:
-    """Return the non-empty lines of a feed's readable files, with their ``fields`` and a ``reason``.
-
-    The reason is null for a line that can be loaded, else ``field_count`` or ``bad_number``.
-    """
-    readable = files.where((F.col("feed") == feed.name) & F.isnotnull("content"))
-    lines = readable.select("url", "batch_ts", "content").mapInArrow(
-        unzip_lines, "url string, batch_ts timestamp_ntz, line_no bigint, line string"
-    )
+def _reason(feed: Feed) -> str:
     numbers_fit = " AND ".join(
         _fits(f"fields[{position}]", kind) for position, (_, kind) in enumerate(feed.fields) if kind != "string"
     )
-    reason = (
+    return (
         f"CASE WHEN size(fields) != {len(feed.fields)} THEN 'field_count' "
         f"WHEN NOT ({numbers_fit}) THEN 'bad_number' END"
     )
-    # As a generator's output the split happens once; a filter would repeat a plain column for every field.
-    split_once = F.explode(F.array(F.split("line", "\t")))
-    return lines.where("line != ''").withColumn("fields", split_once).withColumn("reason", F.expr(reason))
 
 
-def typed_rows(files: DataFrame, feed: Feed) -> DataFrame:
-    """Return the loadable lines of a feed's files in its stored columns, plus their file's ``url``."""
-    values = (
+def _typed(feed: Feed) -> str:
+    values = ", ".join(
         f"try_cast(IF(fields[{position}] = '', NULL, fields[{position}]) AS {kind}) AS `{name}`"
         for position, (name, kind) in enumerate(feed.fields)
     )
-    return checked_lines(files, feed).where("reason IS NULL").selectExpr(*values, "batch_ts", "url")
+    return f"IF(feed = '{feed.name}' AND line_no > 0 AND reason IS NULL, struct({values}), NULL) AS {feed.name}"
+
 
+def parsed_lines(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Unzip, split, check and type the ``files`` of some ``feeds`` in one pass.
 
-def rejects(files: DataFrame, feed: Feed) -> DataFrame:
-    """Return what cannot be loaded of a feed: bad lines, and unreadable files as line 0."""
-    bad_lines = (
-        checked_lines(files, feed)
-        .where("reason IS NOT NULL")
-        .select("url", "line_no", "reason", F.size("fields").alias("field_count"), "line", "batch_ts")
+    Returns a row for each non-empty line, and for each file as its line 0. A line that can be loaded has its values
+    in a struct that is named after its feed. Any other has a ``reason``, ``field_count`` or ``bad_number``, and so
+    has a file that is ``unreadable``.
+    """
+    lines = files.selectExpr("url", "feed", "batch_ts", "content IS NOT NULL AS readable", "content").mapInArrow(
+        unzip_files, "url string, feed string, batch_ts timestamp_ntz, readable boolean, line_no bigint, line string"
     )
-    unreadable = files.where((F.col("feed") == feed.name) & F.isnull("content")).selectExpr(
-        "url", "0L AS line_no", "'unreadable' AS reason", "batch_ts"
+    by_feed = " ".join(f"WHEN feed = '{feed.name}' THEN {_reason(feed)}" for feed in feeds)
+    reason = f"CASE WHEN NOT readable THEN 'unreadable' WHEN line_no = 0 THEN NULL {by_feed} END"
+    # As a generator's output a value is computed once; a filter would repeat a plain column for every use.
+    return (
+        lines.where("line_no = 0 OR line != ''")
+        .withColumn("fields", F.explode(F.array(F.split("line", "\t"))))
+        .withColumn("reason", F.explode(F.array(F.expr(reason))))
+        .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+        .withColumn("field_count", F.array_size("fields"))
+        .selectExpr("url", "feed", "batch_ts", "line_no", "reason", "field_count", "line", *map(_typed, feeds))
     )
-    return bad_lines.unionByName(unreadable, allowMissingColumns=True)
+
+
+def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Return the loadable ones of a feed's :func:`parsed_lines` in its stored columns, plus their file's ``url``."""
+    loadable = lines.where((F.col("feed") == feed.name) & F.expr("line_no > 0 AND reason IS NULL"))
+    return loadable.select(f"{feed.name}.*", "batch_ts", "url")
+
+
+def rejects(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Return what cannot be loaded of a feed's :func:`parsed_lines`: bad lines, and unreadable files as line 0."""
+    rejected = lines.where((F.col("feed") == feed.name) & F.isnotnull("reason"))
+    return rejected.select("url", "line_no", "reason", "field_count", "line", "batch_ts")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from newstide.functions.stamps import from_zoned
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _fetched_at() -> Column:
     return from_zoned(F.col("_metadata.file_modification_time")).alias("fetched_at")
@@ -15,8 +17,12 @@ def read_index_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(_fetched_at(), F.col("value").alias("line"))
 
 
-def read_archive_files(spark: SparkSession, folder: str, base_url: str) -> DataFrame:
-    """Read saved archives as ``url, fetched_at, content``, the url being ``base_url`` and the file name."""
+def as_downloads(archives: DataFrame, base_url: str) -> DataFrame:
+    """Turn binary files into ``url, fetched_at, content``, the url being ``base_url`` and the file name."""
     url = F.concat(F.lit(base_url.rstrip("/") + "/"), F.col("_metadata.file_name"))
-    archives = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return archives.select(url.alias("url"), _fetched_at(), "content")
+
+
+def read_archive_files(spark: SparkSession, folder: str, base_url: str) -> DataFrame:
+    """Read the archives saved in a folder and its subfolders :func:`as_downloads`."""
+    return as_downloads(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder), base_url)

@@ -68,6 +68,14 @@ def unzip_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def unzip_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like :func:`unzip_lines`, with a null line 0 for every file; one without ``content`` has no other."""
+    for batch in batches:
+        numbered = batch.drop_columns("content").append_column("line_no", pa.repeat(0, len(batch)))
+        yield numbered.append_column("line", pa.nulls(len(batch), pa.string()))
+        yield from unzip_lines([batch.filter(batch["content"].is_valid())])
+
+
 def _numbered_lines(contents: pa.Array) -> Iterator[tuple[list[int], list[int], list[str]]]:
     """Yield about a block of lines at a time, with each line's archive position and line number."""
     positions, numbers, lines, held = [], [], [], 0
