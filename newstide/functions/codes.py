@@ -51,9 +51,9 @@ def actor_region(country: Column) -> Column:
     return F.coalesce(*matches, F.lit(OTHER_ACTOR_REGION))
 
 
-def event_bucket() -> Column:
+def event_bucket(ids_per_range: int = IDS_PER_RANGE, buckets: int = ID_BUCKETS) -> Column:
     """The bucket of an event's id. Ids rise with time, so one delivery touches few buckets."""
-    return F.expr(f"pmod(globaleventid div {IDS_PER_RANGE}, {ID_BUCKETS})")
+    return F.expr(f"pmod(globaleventid div {ids_per_range}, {buckets})")
 
 
 def is_place_country(code: Column) -> Column:

@@ -1,64 +1,88 @@
-"""The current events: one whole row per event, kept up to date as the source revises them."""
+"""The current events: one whole row per event, kept up to date as the source revises them.
+
+A row's ``action`` tells how it got there: ``kept`` from the stored events, or from a download that ``updated`` a
+stored event or ``inserted`` a new one.
+"""
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newstide.files import make_folder
 from newstide.functions.codes import event_bucket
 from newstide.operators.grouping import known
-from newstide.operators.ranking import top_k_per_group
-from newstide.scratch import new_folder
+from newstide.scratch import Scratch, new_folder
 from newstide.sinks.merge import MergedTable
-from newstide.sources.archives import check_downloads, latest_files, typed_rows
+from newstide.sources.archives import check_downloads, latest_files, parsed_lines, typed_rows
 from newstide.sources.index import feed_of
 from newstide.sources.schemas import EVENTS
 from newstide.sources.tables import read_downloads, read_events
 
+# A revised event rewrites the rows of so many neighbouring ids. Ranges wrap around, which bounds the folders.
+IDS_PER_PARTITION = 10_000
+PARTITIONS = 1 << 16
+
 
-def current_events_table(spark: SparkSession, folder: str) -> MergedTable:
-    """Open the table of current events, whose ``action`` tells how each row got there."""
-    return MergedTable(spark, f"{folder}/current_events", f"{EVENTS.schema}, action string", event_bucket())
+def current_events_table(spark: SparkSession, folder: str, ids_per_partition: int = IDS_PER_PARTITION) -> MergedTable:
+    """Open the table of current events, which has to keep the ``ids_per_partition`` that it began with."""
+    partition = event_bucket(ids_per_partition, PARTITIONS)
+    return MergedTable(spark, f"{folder}/current_events", f"{EVENTS.schema}, action string", partition)
 
 
-def _best_per_event(rivals: DataFrame) -> DataFrame:
+def _merit() -> Column:
     # The hash settles the remaining ties the same way in every run.
-    best_first = [F.desc("dateadded"), "is_new", F.desc("nummentions"), F.xxhash64(*EVENTS.columns)]
-    return top_k_per_group(rivals, ["globaleventid"], best_first, 1).drop("ranking")
+    ranks = [F.col("dateadded"), F.col("action") == "kept", F.col("nummentions"), F.xxhash64(*EVENTS.columns)]
+    return F.array(*(rank.cast("bigint") for rank in ranks))
 
 
-def newest_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def newest_versions(one: DataFrame, other: DataFrame) -> DataFrame:
     """Keep each event's row with the greatest ``dateadded``; then a stored one, then the most mentioned.
 
-    A stored row keeps its ``action``. An incoming one is ``updated`` if it beat a stored row, else ``inserted``.
+    The outcome doesn't depend on the order in which rows are merged, nor on how often.
     """
-    stored_ids = stored.select("globaleventid").distinct().withColumn("action", F.lit("updated"))
-    challengers = (
-        _best_per_event(known(incoming, "globaleventid").withColumn("is_new", F.lit(True)))
-        .join(stored_ids, "globaleventid", "left")
-        .fillna({"action": "inserted"})
-    )
-    return _best_per_event(stored.withColumn("is_new", F.lit(False)).unionByName(challengers)).drop("is_new")
+    best = known(one.unionByName(other), "globaleventid").groupBy(F.col("globaleventid").alias("event"))
+    best = best.agg(F.max_by(F.struct("*"), _merit()).alias("row"), F.expr("any(action != 'inserted') AS stored"))
+    action = F.when(F.expr("stored AND row.action = 'inserted'"), "updated").otherwise(F.col("row.action"))
+    return best.select(*(f"row.{column}" for column in EVENTS.columns), action.alias("action"))
 
 
-def merge_events(table: MergedTable, incoming: DataFrame, history: DataFrame) -> None:
-    """Merge ``incoming`` events into the table; a new table starts from ``history`` in the same pass.
+def merge_events(table: MergedTable, incoming: DataFrame, stored: DataFrame) -> None:
+    """Merge ``incoming`` and ``stored`` events into the table, rewriting only the partitions in which they win.
 
-    Merging a row twice changes nothing, so a merge that was stopped is completed first and then repeated.
+    A merge that was stopped is completed first, and then whatever is still missing.
     """
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return newest_versions(stored if table.has_merged() else history.withColumn("action", F.lit("kept")), changes)
-
-    changes = incoming.selectExpr(*EVENTS.columns)
+    offered = newest_versions(
+        stored.withColumn("action", F.lit("kept")), incoming.selectExpr(*EVENTS.columns, "'inserted' AS action")
+    )
     if stopped := table.unfinished():
-        table.merge(stopped, changes, combine)
-    table.merge(uuid.uuid4().hex, changes, combine)
-
-
-def events_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the downloaded events into the stored ones and tell which were inserted, updated or kept."""
-    table = current_events_table(spark, output or new_folder(spark, "events"))
+        table.merge(stopped, offered, newest_versions)
+    with Scratch(incoming.sparkSession, "upsert") as scratch:
+        if table.has_merged():
+            offered = scratch.table(offered)
+            held = table.read(like=offered).select("globaleventid", _merit().alias("held"), F.col("action").alias("was"))
+            is_news = F.isnull("held") | (_merit() > F.col("held")) | F.expr("was = 'inserted' AND action != was")
+            offered = offered.join(held, "globaleventid", "left").where(is_news).drop("held", "was")
+        table.merge(uuid.uuid4().hex, offered, newest_versions)
+
+
+def events_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, ids_per_partition: int = IDS_PER_PARTITION
+) -> DataFrame:
+    """Merge the downloaded events into the stored ones and tell which were inserted, updated or kept.
+
+    Every run also takes in those deliveries of the stored events that are new or have changed since the last one.
+    """
+    output = output or new_folder(spark, "events")
+    table, seen = current_events_table(spark, output, ids_per_partition), f"{output}/_seen_deliveries"
+    make_folder(spark, seen)
+    stored = read_events(spark, data_dir)
     downloads = read_downloads(spark, data_dir).where(feed_of("url") == EVENTS.name)
-    merge_events(table, typed_rows(latest_files(check_downloads(downloads)), EVENTS), read_events(spark, data_dir))
+    incoming = typed_rows(parsed_lines(latest_files(check_downloads(downloads)), [EVENTS]), EVENTS)
+    checksum = F.sum(F.hash("globaleventid", "dateadded", "nummentions")).alias("checksum")
+    deliveries = stored.groupBy(F.col("batch_ts").alias("delivery")).agg(checksum)
+    with Scratch(spark, "deliveries") as scratch:
+        unseen = scratch.table(deliveries.subtract(spark.read.schema(deliveries.schema).parquet(seen)))
+        merge_events(table, incoming, stored.join(unseen, F.expr("batch_ts <=> delivery"), "left_semi"))
+        unseen.write.mode("append").parquet(seen)
     return table.read().select("globaleventid", "dateadded", "nummentions", "action")

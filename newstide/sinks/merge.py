@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from newstide.files import OwnPaths, exists, make_folder, read_text, write_text
+from newstide.files import OwnPaths, children, exists, make_folder, read_text, write_text
 from newstide.operators.grouping import distinct_values
 from newstide.scratch import Scratch
 from newstide.sinks.partitions import grouped_for_writing, read_partitions, replace_partitions
@@ -73,6 +73,10 @@ class MergedTable:
         """Tell whether any change is completely merged."""
         return exists(self._spark, self._done)
 
+    def merged(self) -> set[str]:
+        """Return the names of the changes that are completely merged."""
+        return children(self._spark, self._done)
+
     def unfinished(self) -> str | None:
         """Return the name of the change that was stopped halfway, if one was."""
         latest = read_text(self._spark, self._latest) if exists(self._spark, self._latest) else None

@@ -1,35 +1,64 @@
 """Counts of mentions that are kept current on the stream, late mentions included.
 
 Without a watermark, state per event and hour would grow for ever. These streams hold no state: each batch is
-summarized by itself and added to the days of the result table that it touches.
+summarized by itself and added to the result table.
 """
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.codes import event_bucket
-from newstide.functions.stamps import day_number, stamp_day
+from newstide.functions.stamps import day_number, stamp_day, time_literal
 from newstide.operators.grouping import distinct_values
 from newstide.plans.coverage import diversity_sketches, estimated_diversity, event_countries
 from newstide.plans.escalation import hourly_mentions, sliding_days
 from newstide.scratch import Scratch, new_folder
 from newstide.sinks.merge import MergedTable, accumulating, month_of
 from newstide.sinks.partitions import grouped_for_writing
+from newstide.sinks.running_counts import RunningCounts
 from newstide.sources.schemas import MENTIONS
 from newstide.sources.tables import read_events
+from newstide.streaming.event_time import ONE_DAY
 from newstide.streaming.runner import DRAIN, Schedule, follow, merging, run
 
+HOURLY_SCHEMA = "globaleventid bigint, hora timestamp_ntz, menciones_hora bigint"
+WINDOWS_VIEW = "sliding_24h"
+
+
+def hourly_table(spark: SparkSession, output: str) -> RunningCounts:
+    """Open the hourly counts of a stream's ``output``. Any session can read them while the stream runs."""
+    return RunningCounts(spark, f"{output}/hourly_mentions", HOURLY_SCHEMA, day_number(F.col("hora")))
+
+
+def sliding_windows(spark: SparkSession, output: str, since: datetime | None = None) -> DataFrame:
+    """Return the 24-hour windows of :func:`hourly_table`; those that end after ``since`` need no older days."""
+    hours = hourly_table(spark, output).parts()
+    if since is None:
+        return sliding_days(hours)
+    needed = hours.where(F.col("hora") > time_literal(since - ONE_DAY))
+    return sliding_days(needed).where(F.col("window_end") > time_literal(since))
+
 
 def stream_hourly_mentions(
-    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    schedule: Schedule = DRAIN,
+    after_batch: Callable[[], object] = lambda: None,
 ) -> DataFrame:
     """Keep the number of mentions per event and clock hour current."""
     output = output or new_folder(spark, "hourly")
-    schema = "globaleventid bigint, hora timestamp_ntz, menciones_hora bigint"
-    table = MergedTable(spark, f"{output}/hourly_mentions", schema, day_number(F.col("hora")))
-    add_up = accumulating(["globaleventid", "hora"], ["menciones_hora"])
+    table = hourly_table(spark, output)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch_id, hourly_mentions(batch))
+        after_batch()
+
     mentions = follow(spark, data_dir, MENTIONS, schedule).select("globaleventid", "mentiontimedate")
-    run(spark, {"hourly_mentions": merging(mentions, table, add_up, hourly_mentions)}, output, schedule)
+    run(spark, {"hourly_mentions": mentions.writeStream.foreachBatch(take)}, output, schedule)
     return table.read()
 
 
@@ -38,10 +67,17 @@ def stream_sliding_24h(
 ) -> DataFrame:
     """Count each event's mentions in 24-hour windows that slide by the hour.
 
-    The stream maintains hourly counts and the windows are put together from them, so a mention is shuffled
-    and stored once instead of 24 times.
+    The stream maintains hourly counts and the windows are put together from them, so a mention is shuffled and
+    stored once instead of 24 times. The session's view ``sliding_24h`` shows them from the start and after each batch.
     """
-    return sliding_days(stream_hourly_mentions(spark, data_dir, output, schedule))
+    output = output or new_folder(spark, "hourly")
+
+    def show_windows() -> None:
+        sliding_windows(spark, output).createOrReplaceTempView(WINDOWS_VIEW)
+
+    show_windows()
+    stream_hourly_mentions(spark, data_dir, output, schedule, show_windows)
+    return sliding_windows(spark, output)
 
 
 def stream_source_diversity(

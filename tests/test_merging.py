@@ -10,6 +10,7 @@ from newstide.jobs.heatmap import add_increment, effect_of, heatmap_table
 from newstide.session import local_rows
 from newstide.sinks import merge
 from newstide.sinks.merge import MergedTable, UnfinishedMergeError, accumulating
+from newstide.sinks.running_counts import RunningCounts
 from newstide.sources.schemas import EVENTS
 from tests import plain_loader
 from tests.support import (
@@ -97,6 +98,43 @@ def test_the_name_of_a_change_cannot_leave_the_table(spark, tmp_path):
         open_table(spark, tmp_path).merge("../elsewhere", ones(spark, 1), ADD)
 
 
+def test_running_counts_fold_their_batches_once_even_if_the_fold_dies(spark, tmp_path, monkeypatch):
+    def open_counts() -> RunningCounts:
+        return RunningCounts(spark, str(tmp_path), SCHEMA, F.expr("key div 10"), fold_batches=2)
+
+    counts = open_counts()
+    for batch_id in (0, 0, 1, 1, 2):
+        counts.add(batch_id, ones(spark, 1, 11))
+    assert rows_of(counts.read()) == [(1, 3), (11, 3)]
+    assert [folder.name for folder in tmp_path.glob("recent/*")] == ["batch=2"]
+    die_while_replacing(monkeypatch, tmp_path)
+    with pytest.raises(InterruptedError):
+        counts.add(3, ones(spark, 1))
+
+    open_counts().add(3, ones(spark, 1))
+
+    assert rows_of(open_counts().parts()) == [(1, 4), (11, 3)]
+
+
+def test_upsert_takes_in_later_stored_rows_and_rewrites_only_what_changes(spark, tmp_path):
+    def upsert() -> tuple[list[tuple], set[str]]:
+        before = data_files(tmp_path / "out" / "current_events")
+        current = rows_of(events_upsert(spark, str(tmp_path), str(tmp_path / "out"), 10).drop("nummentions"))
+        return current, {file.parent.name for file in data_files(tmp_path / "out" / "current_events") - before}
+
+    write_table(tmp_path, EVENTS.table, [{"globaleventid": event, "dateadded": 5} for event in (1, 20)])
+    lines = [feed_line(EVENTS, globaleventid=event, dateadded=6) for event in (20, 40, 41)]
+    deliver(tmp_path, feed_url(EVENTS, NOON), zipped("\n".join(lines)))
+    first = [(1, 5, "kept"), (20, 6, "updated"), (40, 6, "inserted"), (41, 6, "inserted")]
+    assert upsert() == (first, {"part=0", "part=2", "part=4"})
+    assert upsert() == (first, set())
+
+    later = [(3, 5), (40, 5), (41, 6)]
+    write_table(tmp_path, EVENTS.table, [{"globaleventid": event, "dateadded": added} for event, added in later])
+
+    assert upsert() == ([*first[:2], (3, 5, "kept"), (40, 6, "updated"), (41, 6, "kept")], {"part=0", "part=4"})
+
+
 def test_upsert_keeps_the_newest_row_of_every_event(spark, data_dir):
     files = [file for file in plain_loader.downloaded_files(data_dir) if file.feed is EVENTS]
     incoming = [dict(zip(EVENTS.columns, row)) for file in files for row in file.rows]
