@@ -77,6 +77,13 @@ class OwnPaths:
         self._paths.discard(path)
         return True
 
+    def replace(self, path: str, successor: str) -> None:
+        """Put ``successor`` in the place of ``path``. This run must have created both."""
+        (system, old), (_, new) = _locate(self._spark, path), _locate(self._spark, successor)
+        if not (successor in self and self.remove(path) and system.rename(new, old)):
+            raise OSError(f"Could not put {successor} in the place of {path}.")
+        self._paths ^= {path, successor}
+
     def remove_at_exit(self) -> None:
         """Have the paths recorded so far removed when the application ends."""
         for path in self._paths:

@@ -33,13 +33,15 @@ def verify_tables_job(spark: SparkSession, data_dir: str, output: str | None = N
     """List each feed's columns and types as they are stored, with its number of rows.
 
     The country codes that occur in the events are written to the table ``action_country_codes`` in ``output``.
-    A feed that is missing or damaged raises :class:`UnreadableTableError` with its name.
+    Every value is decoded, and a feed that is missing or damaged raises :class:`UnreadableTableError` with its name.
     """
     sink = ResultSink(output or new_folder(spark, "verify"))
 
     def inspect(feed: Feed) -> tuple[DataFrame, int]:
         try:
             rows = _as_stored(spark, data_dir, feed)
+            # A count alone would be answered from the footers.
+            rows.write.format("noop").mode("append").save()
             if feed is EVENTS:
                 sink.write(COUNTRY_CODES_TABLE, distinct_country_codes(spark, data_dir))
             return rows, rows.count()

@@ -1,6 +1,7 @@
 """Raw feeds as Parquet tables that are divided by delivery time, and their retention."""
 
 import logging
+import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 
 from newstide.files import OwnPaths, children, exists, make_folder, write_text
 from newstide.functions.stamps import time_literal
-from newstide.scratch import Scratch
 from newstide.session import map_concurrently
 from newstide.sinks.partitions import folder_name, read_partitions, replace_partitions
 from newstide.sources.layouts import BY_SLICE, Layout
@@ -19,6 +19,9 @@ from newstide.sources.tables import CUTOFF_FOLDER, retention_cutoff, table_path
 
 log = logging.getLogger(__name__)
 
+# Lists the expired folders that are still on disk, one to a line.
+LEFT_ON_DISK_FILE = "_expired_on_disk.txt"
+
 
 @dataclass
 class Expiry:
@@ -27,6 +30,7 @@ class Expiry:
     removed: list[str] = field(default_factory=list)
     trimmed: list[str] = field(default_factory=list)
     left_on_disk: list[str] = field(default_factory=list)
+    left_untrimmed: list[str] = field(default_factory=list)
 
 
 class FeedStore:
@@ -36,6 +40,7 @@ class FeedStore:
         self.spark = spark
         self.root = root
         self.layout = layout
+        self.last_expiry = Expiry()
         self._own = OwnPaths(spark)
         for feed in FEEDS:
             make_folder(spark, self._path(feed.table))
@@ -74,12 +79,13 @@ class FeedStore:
 
         The cutoff is recorded first, which hides those rows from all of the library's readers at once. Their
         space is then freed in the folders that this object has created. Files of any other run are never
-        removed: their folders are reported as ``left_on_disk``, for the owner of the storage to clear.
+        removed: their folders are reported, and listed in ``LEFT_ON_DISK_FILE`` for the owner of the storage to clear.
         """
         cutoff = self._advance_cutoff(cutoff)
-        expiry = Expiry()
+        expiry = self.last_expiry = Expiry()
         map_concurrently(self.spark, lambda table: self._free(table, cutoff, expiry), tables)
         log.info("Expired rows before %s: removed %s, trimmed %s.", cutoff, expiry.removed, expiry.trimmed)
+        write_text(self.spark, f"{self.root}/{LEFT_ON_DISK_FILE}", "".join(map("{}\n".format, expiry.left_on_disk)))
         if expiry.left_on_disk:
             log.warning("Expired folders that another run wrote are left on disk: %s", expiry.left_on_disk)
         return expiry
@@ -101,24 +107,25 @@ class FeedStore:
             folder = f"{self._path(table)}/{name}"
             if name > boundary or (name == boundary and not cuts_boundary):
                 break
-            if folder not in self._own:
-                if name < boundary:
-                    expiry.left_on_disk.append(folder)
-            elif name < boundary:
-                self._own.remove(folder)
-                expiry.removed.append(folder)
-            elif self._trim(folder, cutoff):
-                expiry.trimmed.append(folder)
-
-    def _trim(self, folder: str, cutoff: datetime) -> bool:
-        """Rewrite the folder that the cutoff falls in without its expired rows, if it has any."""
+            if name < boundary:
+                (expiry.removed if self._own.remove(folder) else expiry.left_on_disk).append(folder)
+            else:
+                self._trim(folder, cutoff, expiry)
+
+    def _trim(self, folder: str, cutoff: datetime, expiry: Expiry) -> None:
+        """Rewrite the folder that the cutoff falls in. It stays until its kept rows are safely written beside it."""
         rows = self.spark.read.parquet(folder)
         expired = F.col("batch_ts") < time_literal(cutoff)
         if rows.where(expired).isEmpty():
-            return False
-        with Scratch(self.spark, "trim") as scratch:
-            scratch.table(rows.where(~expired)).write.mode("overwrite").parquet(folder)
-        return True
+            return
+        if folder not in self._own:
+            expiry.left_untrimmed.append(folder)
+            return
+        kept = f"{folder.rpartition('/')[0]}/_trimmed-{uuid.uuid4().hex}"
+        self._own.add(kept)
+        rows.where(~expired).write.parquet(kept)
+        self._own.replace(folder, kept)
+        expiry.trimmed.append(folder)
 
     def _marker(self, cutoff: datetime) -> str:
         return f"{self.root}/{CUTOFF_FOLDER}/{cutoff.isoformat().replace(':', '')}"

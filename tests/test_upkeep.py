@@ -4,17 +4,20 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from newstide import scratch
 from newstide.files import OwnPaths
 from newstide.jobs.compaction import raw_history_compaction
 from newstide.jobs.retention import enforce_retention
+from newstide.jobs.verify import UnreadableTableError, verify_tables_job
 from newstide.sinks.feed_store import FeedStore
 from newstide.sources.layouts import BY_DAY, BY_SLICE
 from newstide.sources.schemas import EVENTS, FEEDS, GKG, MENTIONS
 from newstide.sources.tables import read_feed, read_mentions
-from tests.support import DAY, HOUR, NOON, QUARTER, assert_same_rows, data_files, frame, rows_of, run_sql
+from tests.support import DAY, HOUR, NOON, QUARTER, assert_same_rows, data_files, frame, rows_of, run_sql, write_table
 
 AGES = [DAY, HOUR + QUARTER, HOUR + QUARTER, HOUR, QUARTER]
 
@@ -57,6 +60,36 @@ def test_files_of_another_run_are_hidden_and_reported_but_not_removed(spark, tmp
     assert read_mentions(spark, str(tmp_path)).count() == 2
 
 
+def test_a_day_of_another_run_that_holds_expired_rows_is_reported(spark, tmp_path):
+    filled_store(spark, tmp_path, BY_DAY)
+    expiry = FeedStore(spark, str(tmp_path), BY_DAY).expire([MENTIONS.table, EVENTS.table], NOON - HOUR)
+    assert expiry.left_untrimmed == [f"{tmp_path}/{MENTIONS.table}.parquet/batch_date=2026-01-10"]
+
+
+def test_a_trim_that_fails_loses_no_row(spark, tmp_path, monkeypatch):
+    store, write = filled_store(spark, tmp_path, BY_DAY), DataFrameWriter.parquet
+
+    def fail_in_the_store(writer: DataFrameWriter, path: str, **options) -> None:
+        if not path.startswith(str(tmp_path)):
+            return write(writer, path, **options)
+        write(spark.range(1).selectExpr("int(raise_error('disk full'))").write.mode("overwrite"), path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail_in_the_store)
+    with pytest.raises(Exception, match="disk full"):
+        store.expire([MENTIONS.table], NOON - HOUR)
+    assert read_mentions(spark, str(tmp_path)).count() == 2
+
+
+def test_verification_notices_damaged_pages_behind_a_sound_footer(spark, tmp_path):
+    files = {feed: write_table(tmp_path, feed.table, [{"globaleventid": n} for n in range(99)]) for feed in FEEDS}
+    # The last column's pages are corrupted on purpose.
+    data = files[MENTIONS].read_bytes()
+    start = pq.read_metadata(files[MENTIONS]).row_group(0).column(16).data_page_offset
+    files[MENTIONS].write_bytes(data[:start] + b"\xff" * 20 + data[start + 20 :])
+    with pytest.raises(UnreadableTableError, match=MENTIONS.table):
+        verify_tables_job(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("layout", [BY_SLICE, BY_DAY], ids=lambda layout: layout.column)
 def test_folders_outside_the_wanted_time_are_never_opened(spark, tmp_path, layout):
     filled_store(spark, tmp_path, layout)
