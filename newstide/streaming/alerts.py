@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newstide.files import make_folder
 from newstide.functions.stamps import day_number, from_zoned
 from newstide.operators.grouping import known
 from newstide.plans.escalation import BREAKING_MENTIONS
@@ -12,6 +13,11 @@ from newstide.sources.schemas import MENTIONS
 from newstide.streaming.event_time import ONE_HOUR, with_watermark
 from newstide.streaming.runner import DRAIN, Schedule, follow, merging, run
 
+FINAL_TABLE = "breaking_alerts"
+PROVISIONAL_TABLE = "provisional_alerts"
+ALERT_KEY = ["globaleventid", "hora"]
+ALERT_SCHEMA = "globaleventid bigint, hora timestamp_ntz, menciones_en_hora bigint"
+
 
 def busy_hours(mentions: DataFrame, threshold: int) -> DataFrame:
     """Return the event hours with ``threshold`` mentions, and the mentions of the ``hour_before`` each.
@@ -34,7 +40,7 @@ def busy_hours(mentions: DataFrame, threshold: int) -> DataFrame:
 
 
 def _raise_or_withdraw(alerts: DataFrame, busy: DataFrame) -> DataFrame:
-    merged = replacing(["globaleventid", "hora"])(alerts.withColumn("hour_before", F.lit(0)), busy)
+    merged = replacing(ALERT_KEY)(alerts.withColumn("hour_before", F.lit(0)), busy)
     return merged.where("hour_before = 0").drop("hour_before")
 
 
@@ -47,13 +53,21 @@ def stream_breaking_news(
 ) -> DataFrame:
     """Keep one alert for each hour in which an event jumps from silence to a hundred mentions.
 
-    An alert appears in the batch that crosses the threshold, without waiting for the hour to end. Later batches
-    bring its count up to date, or withdraw it if the hour before turns out not to have been silent.
+    Once the watermark has closed its hour, an alert is appended to ``breaking_alerts`` and never changes. Those
+    who can't wait find it in ``provisional_alerts`` from the batch that crosses the threshold; there later batches
+    bring its count up to date, or withdraw it if the hour before turns out not to have been silent. Returns the
+    final alerts, and the provisional ones of the hours that are still open.
     """
     output = output or new_folder(spark, "alerts")
-    schema = "globaleventid bigint, hora timestamp_ntz, menciones_en_hora bigint"
+    make_folder(spark, f"{output}/{FINAL_TABLE}")
     month = day_number(F.trunc("hora", "month"))
-    alerts = MergedTable(spark, f"{output}/breaking_alerts", schema, month)
+    provisional = MergedTable(spark, f"{output}/{PROVISIONAL_TABLE}", ALERT_SCHEMA, month)
     busy = busy_hours(follow(spark, data_dir, MENTIONS, schedule), threshold)
-    run(spark, {"breaking_alerts": merging(busy, alerts, _raise_or_withdraw)}, output, schedule, large_state=True)
-    return alerts.read()
+    closed = busy.where("hour_before = 0").drop("hour_before").writeStream.outputMode("append")
+    writers = {
+        FINAL_TABLE: closed.format("parquet").option("path", f"{output}/{FINAL_TABLE}"),
+        PROVISIONAL_TABLE: merging(busy, provisional, _raise_or_withdraw),
+    }
+    run(spark, writers, output, schedule, large_state=True)
+    final = spark.read.schema(ALERT_SCHEMA).parquet(f"{output}/{FINAL_TABLE}")
+    return final.unionByName(provisional.read().join(final, ALERT_KEY, "left_anti"))

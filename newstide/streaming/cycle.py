@@ -8,38 +8,37 @@ order, their batches or on batches that were repeated after a stop.
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.functions.stamps import time_literal
+from newstide.files import exists
+from newstide.jobs.analytics import RESULTS, publication_report, publish_results
 from newstide.jobs.load import load_files, read_origins
 from newstide.jobs.retention import RAW_HORIZON
-from newstide.scratch import new_folder
+from newstide.scratch import Scratch, new_folder
 from newstide.sinks.feed_store import FeedStore
+from newstide.sinks.results import ResultSink
 from newstide.sources.archives import check_downloads, latest_files
 from newstide.sources.schemas import DOWNLOADS_SCHEMA, FEEDS
-from newstide.sources.tables import DOWNLOADS_TABLE, unexpired
-from newstide.streaming.runner import DRAIN, Schedule, follow_table, run
+from newstide.sources.staged import BINARY_FILE_SCHEMA, as_downloads
+from newstide.sources.tables import DOWNLOADS_TABLE, read_regions, unexpired
+from newstide.streaming.runner import DRAIN, Schedule, follow_files, follow_table, run
 
 LIVE_DOWNLOADS_TABLE = "live_downloads"
 LIVE_DOWNLOADS_SCHEMA = f"{DOWNLOADS_SCHEMA}, feed string, batch_ts timestamp_ntz"
 
 
 def advance(store: FeedStore, downloads: DataFrame, horizon: timedelta = RAW_HORIZON) -> None:
-    """Take one batch of ``downloads`` into the store; slices that would expire at once are not unzipped."""
-    checked = unexpired(check_downloads(downloads), store.root).persist(StorageLevel.DISK_ONLY)
-    try:
-        slices = checked.groupBy("batch_ts").agg(F.count("content").alias("intact")).collect()
-        newest = max((row.batch_ts for row in slices if row.intact), default=None)
-        live = [row.batch_ts for row in slices if newest is None or row.batch_ts >= newest - horizon]
-        if live:
-            store.append(LIVE_DOWNLOADS_TABLE, checked.where(F.col("batch_ts") >= time_literal(min(live))))
-            load_files(latest_files(store.read(LIVE_DOWNLOADS_TABLE, LIVE_DOWNLOADS_SCHEMA, live)), store)
-        if newest is not None:
-            store.expire([LIVE_DOWNLOADS_TABLE, *(feed.table for feed in FEEDS)], newest - horizon)
-    finally:
-        checked.unpersist()
+    """Take one batch of ``downloads`` into the store. Only those of slices that have already expired are skipped."""
+    with Scratch(store.spark, "downloads") as scratch:
+        checked = scratch.table(unexpired(check_downloads(downloads), store.root))
+        intact_slice = F.when(F.isnotnull("content"), F.col("batch_ts"))
+        slices, newest = checked.agg(F.collect_set("batch_ts"), F.max(intact_slice)).first()
+        store.append(LIVE_DOWNLOADS_TABLE, checked)
+    if slices:
+        load_files(latest_files(store.read(LIVE_DOWNLOADS_TABLE, LIVE_DOWNLOADS_SCHEMA, slices)), store)
+    if newest is not None:
+        store.expire([LIVE_DOWNLOADS_TABLE, *(feed.table for feed in FEEDS)], newest - horizon)
 
 
 def run_cycle(
@@ -48,14 +47,22 @@ def run_cycle(
     schedule: Schedule = DRAIN,
     horizon: timedelta = RAW_HORIZON,
     after_load: Callable[[], object] = lambda: None,
+    saved_from: str | None = None,
 ) -> None:
-    """Follow the downloads of ``data_dir`` into the store. A batch is repeated until ``after_load`` has succeeded."""
+    """Follow the downloads of ``data_dir`` into the store. A batch is repeated until ``after_load`` has succeeded.
+
+    Given the base url that they were ``saved_from``, the downloads are the plain zip files in ``archives``.
+    """
 
     def take(batch: DataFrame, _: int) -> None:
         advance(store, batch, horizon)
         after_load()
 
-    downloads = follow_table(store.spark, data_dir, DOWNLOADS_TABLE, DOWNLOADS_SCHEMA, schedule)
+    if saved_from:
+        archives = follow_files(store.spark, f"{data_dir}/archives", "binaryFile", BINARY_FILE_SCHEMA, schedule)
+        downloads = as_downloads(archives, saved_from)
+    else:
+        downloads = follow_table(store.spark, data_dir, DOWNLOADS_TABLE, DOWNLOADS_SCHEMA, schedule)
     run(store.spark, {"cycle": downloads.writeStream.foreachBatch(take)}, store.root, schedule)
 
 
@@ -72,3 +79,19 @@ def feed_cycle_job(
     store = FeedStore(spark, output or new_folder(spark, "cycle"))
     run_cycle(data_dir, store, schedule)
     return live_slices(store)
+
+
+def cycle_to_results_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN
+) -> DataFrame:
+    """Keep the last hour of downloads, and republish its twenty result tables after every load."""
+    output = output or new_folder(spark, "cycle")
+    store, sink = FeedStore(spark, f"{output}/raw"), ResultSink(f"{output}/results")
+
+    def republish() -> None:
+        publish_results(spark, store.root, sink, regions=read_regions(spark, data_dir))
+
+    run_cycle(data_dir, store, schedule, after_load=republish)
+    if not all(exists(spark, sink.path(table)) for table in RESULTS):
+        republish()
+    return publication_report({table: sink.read(spark, table) for table in RESULTS})

@@ -1,155 +1,60 @@
 """The join of the mention stream to the event stream, whose files have to be dropped in delivery order.
 
-Rows wait up to three days for their partners. Spark's stateful join would put each of them into a key-value store,
-and could not split a dominant event. Here they wait in Parquet, and each batch meets them in ordinary joins.
+Rows wait for their partners in the state of Spark's stream join, and its watermark lets them go.
 """
 
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.files import OwnPaths, exists, make_folder, read_text, write_text
-from newstide.functions.stamps import seconds_between
+from newstide.files import make_folder
+from newstide.functions.stamps import from_zoned
 from newstide.operators.grouping import known
 from newstide.scratch import new_folder
-from newstide.sinks.partitions import folder_name, read_partitions
 from newstide.sources.schemas import EVENTS, MENTIONS
-from newstide.streaming.event_time import ONE_DAY, near_delivery
+from newstide.streaming.event_time import ONE_DAY, with_watermark
 from newstide.streaming.runner import DRAIN, Schedule, follow, run
 
-log = logging.getLogger(__name__)
-
-MENTION_COLUMNS = ("globaleventid", "mention_ts", "mentionsourcename")
-EVENT_COLUMNS = ("globaleventid", "event_ts", "pais", "goldsteinscale")
-PAIR_COLUMNS = ("globaleventid", "event_ts", "mention_ts", "mentionsourcename", "pais", "goldsteinscale")
-
-# The two rows of a pair lie up to a day apart, and each of them up to a day from its delivery.
-LONGEST_WAIT = 3 * ONE_DAY
-
-# The ids of up to this many new rows are broadcast, to pick their partners before the shuffle.
-BROADCAST_IDS = 2_000_000
+SALTS = 8
 
 
-def first_day_mentions(mentions: DataFrame, events: DataFrame) -> DataFrame:
-    """Pair each event row with the mentions that lie 0 to 24 hours after it.
+def first_day_mentions(mentions: DataFrame, events: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Pair each event row with the mentions that lie 0 to 24 hours after it, in streams or in stored tables.
 
-    The date is part of the key, which spreads a long-running event and leaves few candidates that are no pairs.
-    Adaptive execution splits what is still too large, on either side.
+    Adaptive execution can't split a stream's state. The mentions of an event are therefore dealt over ``salts``
+    keys, and the event is offered to each of those.
     """
-    published = F.col("event_ts").cast("date")
-    offered = events.withColumn("date", F.explode(F.array(published, F.date_add(published, 1))))
-    return (
-        mentions.withColumn("date", F.col("mention_ts").cast("date"))
-        .join(offered, ["globaleventid", "date"])
-        .where(seconds_between(F.col("event_ts"), F.col("mention_ts")).between(0, ONE_DAY.total_seconds()))
-        .select(*PAIR_COLUMNS)
+    mentioned = with_watermark(known(mentions, "globaleventid"), "mentiontimedate", "mention_ts", ONE_DAY)
+    published = with_watermark(known(events, "globaleventid"), "dateadded", "event_ts", ONE_DAY)
+    salt = F.pmod(F.hash("mentiontimedate", "mentionsourcename", "mentionidentifier", "sentenceid"), F.lit(salts))
+    asking = mentioned.select("globaleventid", "mention_ts", "mentionsourcename", salt.alias("salt"))
+    offered = published.selectExpr(
+        "globaleventid AS event",
+        "event_ts",
+        "actiongeo_countrycode AS pais",
+        "goldsteinscale",
+        f"explode(sequence(0, {salts - 1})) AS offered_to",
     )
-
-
-def _arrivals(mentions: DataFrame, events: DataFrame) -> DataFrame:
-    """Make one stream of the rows of both ``feed``s that lie within a day of their delivery."""
-    mentioned = near_delivery(known(mentions, "globaleventid"), "mentiontimedate", "mention_ts", ONE_DAY)
-    published = near_delivery(events, "dateadded", "event_ts", ONE_DAY)
-    placed = published.withColumnRenamed("actiongeo_countrycode", "pais")
-    return mentioned.select(*MENTION_COLUMNS, "batch_ts", F.lit(MENTIONS.name).alias("feed")).unionByName(
-        placed.select(*EVENT_COLUMNS, "batch_ts", F.lit(EVENTS.name).alias("feed")), allowMissingColumns=True
-    )
-
-
-def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_mention = F.col("feed") == MENTIONS.name
-    return rows.where(is_mention).select(*MENTION_COLUMNS), rows.where(~is_mention).select(*EVENT_COLUMNS)
-
-
-def _new_pairs(new: DataFrame, new_rows: int, earlier: DataFrame) -> DataFrame:
-    """Return the pairs that have at least one row in ``new``."""
-    (new_mentions, new_events), (earlier_mentions, earlier_events) = _sides(new), _sides(earlier)
-
-    def wanted(waiting: DataFrame, by: DataFrame) -> DataFrame:
-        if new_rows > BROADCAST_IDS:
-            return waiting
-        return waiting.join(F.broadcast(by.select("globaleventid").distinct()), "globaleventid", "left_semi")
-
-    all_events = new_events.unionByName(wanted(earlier_events, by=new_mentions))
-    overdue = first_day_mentions(wanted(earlier_mentions, by=new_events), new_events)
-    return first_day_mentions(new_mentions, all_events).unionByName(overdue)
-
-
-def _spans(waiting: DataFrame) -> list[Row]:
-    """Fetch the number of ``rows`` and the ``oldest`` and ``newest`` delivery of each waiting batch and feed."""
-    deliveries = F.min("batch_ts").alias("oldest"), F.max("batch_ts").alias("newest")
-    return waiting.groupBy("batch", "feed").agg(F.count("*").alias("rows"), *deliveries).collect()
-
-
-def _is_out_of_order(batch_id: int, spans: Sequence[Row]) -> bool:
-    starts = {span.feed: span.oldest for span in spans if span.batch == batch_id}
-    return any(span.newest > starts[span.feed] for span in spans if span.batch != batch_id and span.feed in starts)
-
-
-def _still_waiting(spans: Sequence[Row]) -> set[int]:
-    """Return the batches whose rows may yet find a partner, judging by the feed that lags behind."""
-    reached = {span.feed: span.newest for span in sorted(spans, key=lambda span: span.newest)}
-    return {span.batch for span in spans if len(reached) < 2 or span.newest >= min(reached.values()) - LONGEST_WAIT}
-
-
-class FirstDayJoin:
-    """Takes the batches of :func:`_arrivals`; each writes its rows and its pairs to folders of its own.
-
-    A batch's folder also names the batches that still wait after it, so a repeated batch meets the same rows.
-    The others are never read again, and are deleted if this run has written them.
-    """
-
-    def __init__(self, spark: SparkSession, output: str):
-        self.pairs = f"{output}/first_day_mentions"
-        self._waiting = f"{output}/_waiting"
-        self._spark = spark
-        self._own = OwnPaths(spark)
-        self._last_read: set[int] = set()
-        make_folder(spark, self.pairs)
-
-    def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Let the rows of a batch wait, and write the pairs that they complete."""
-        earlier = self._waiting_after(batch_id - 1)
-        for expired in self._last_read - earlier:
-            self._own.remove(self._folder(expired))
-        self._last_read = earlier | {batch_id}
-
-        folder = self._folder(batch_id)
-        if not exists(self._spark, folder):
-            self._own.add(folder)
-        batch.write.mode("overwrite").partitionBy("feed").parquet(folder)
-
-        def read(batches: set[int]) -> DataFrame:
-            return read_partitions(self._spark, self._waiting, f"{batch.schema.toDDL()}, batch int", "batch", batches)
-
-        spans = _spans(read(self._last_read))
-        if _is_out_of_order(batch_id, spans):
-            log.warning("Batch %d came out of delivery order, so partners may have been forgotten.", batch_id)
-
-        new_rows = sum(span.rows for span in spans if span.batch == batch_id)
-        pairs = _new_pairs(read({batch_id}), new_rows, read(earlier))
-        pairs.write.mode("overwrite").parquet(f"{self.pairs}/{folder_name('batch', batch_id)}")
-        write_text(self._spark, f"{folder}/_still_waiting", " ".join(map(str, _still_waiting(spans) | {batch_id})))
-
-    def _folder(self, batch_id: int) -> str:
-        return f"{self._waiting}/{folder_name('batch', batch_id)}"
-
-    def _waiting_after(self, batch_id: int) -> set[int]:
-        listed = read_text(self._spark, f"{self._folder(batch_id)}/_still_waiting") if batch_id >= 0 else ""
-        return set(map(int, listed.split()))
+    is_pair = """globaleventid = event AND salt = offered_to
+        AND mention_ts >= event_ts AND mention_ts <= event_ts + INTERVAL 26 HOURS"""
+    # An interval follows the clock of the session's zone, so it only bounds the state, and seconds decide.
+    in_first_day = F.unix_seconds("mention_ts") - F.unix_seconds("event_ts") <= ONE_DAY.total_seconds()
+    times = [from_zoned(F.col(name)).alias(name) for name in ("event_ts", "mention_ts")]
+    pairs = asking.join(offered, F.expr(is_pair) & in_first_day)
+    return pairs.select("globaleventid", *times, "mentionsourcename", "pais", "goldsteinscale")
 
 
 def stream_mentions_with_events(
-    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN
+    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN, salts: int = SALTS
 ) -> DataFrame:
     """Append each mention of an event's first day to a table, with the event's country and score.
 
-    Either side may arrive first. Rows that lie over a day from their own delivery are left out.
+    Either side may arrive first. Rows that lie over a day from their own delivery are left out. An ``output`` has
+    to keep the ``salts`` that it began with.
     """
     output = output or new_folder(spark, "enriched")
-    join = FirstDayJoin(spark, output)
-    arrivals = _arrivals(follow(spark, data_dir, MENTIONS, schedule), follow(spark, data_dir, EVENTS, schedule))
-    run(spark, {"first_day_mentions": arrivals.writeStream.foreachBatch(join.take)}, output, schedule)
-    return spark.read.schema(arrivals.select(*PAIR_COLUMNS).schema).parquet(join.pairs).drop("batch")
+    table = f"{output}/first_day_mentions"
+    make_folder(spark, table)
+    pairs = first_day_mentions(*(follow(spark, data_dir, feed, schedule) for feed in (MENTIONS, EVENTS)), salts)
+    writer = pairs.writeStream.format("parquet").option("path", table)
+    run(spark, {"first_day_mentions": writer}, output, schedule, large_state=True)
+    return spark.read.schema(pairs.schema).parquet(table)

@@ -4,9 +4,10 @@ An event may be reported years late and still belongs to its own day, so these a
 Their state grows with days and countries and not with the traffic. Each batch upserts the cells it changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newstide.functions.codes import is_conflict
 from newstide.functions.stamps import day_number, delivery_date
 from newstide.functions.stats import pooled_mean
 from newstide.operators.grouping import count_by, known
@@ -39,6 +40,25 @@ def stream_conflict_heatmap(
     return _keep_current("live_heatmap", cells, ["fecha", "pais"], output, schedule)
 
 
+def stream_sign_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN
+) -> DataFrame:
+    """Keep the daily and the running counts of cooperative and conflictive events current.
+
+    A late row changes every later running count. With two rows a day, each batch simply publishes them all.
+    """
+    output = output or new_folder(spark, "signs")
+    kind = F.when(is_conflict(), "Conflicto").otherwise("Cooperacion").alias("tipo_evento")
+    scored = known(follow(spark, data_dir, EVENTS, schedule), "goldsteinscale")
+    so_far = F.sum("count").over(Window.partitionBy("tipo_evento").orderBy("batch_date"))
+    schema = "batch_date date, tipo_evento string, count bigint, running_count bigint"
+    table = MergedTable(spark, f"{output}/live_sign_counts", schema, F.coalesce(F.year("batch_date"), F.lit(0)))
+    daily = count_by(scored, [delivery_date(), kind], "count")
+    writer = merging(daily, table, lambda _, current: current, lambda days: days.withColumn("running_count", so_far))
+    run(spark, {"live_sign_counts": writer.outputMode("complete")}, output, schedule)
+    return table.read()
+
+
 def _daily_edges(events: DataFrame) -> DataFrame:
     return country_edges(events, delivery_date())
 

@@ -29,7 +29,7 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting its rows for the progress report would take a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output waits for a watermark, so old state can leave with the next batch of data.
+    # Old state, and the output that waits for a watermark, can leave with the next batch of data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -39,23 +39,30 @@ class Schedule:
     """When batches run and how many files each takes.
 
     Without an ``interval`` a job drains what has arrived and returns; with one it runs until it is stopped.
+    Spark remembers the name of every file up to ``max_file_age`` older than the newest, and skips older ones.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    max_file_age: str = "36500d"
 
 
 DRAIN = Schedule()
 EVERY_SLICE = Schedule("15 minutes")
 
 
-def follow_table(spark: SparkSession, data_dir: str, table: str, schema: str, schedule: Schedule) -> DataFrame:
-    """Read a table's Parquet files as a stream, in the order in which they were dropped."""
+def follow_files(spark: SparkSession, folder: str, file_format: str, schema: str, schedule: Schedule) -> DataFrame:
+    """Read the files of a folder and its subfolders as a stream, in the order in which they were dropped."""
     # By default Spark silently skips a file that is a week older than the newest, such as one from a backup.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=schedule.max_file_age)
     if schedule.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", schedule.files_per_batch)
-    return reader.parquet(table_path(data_dir, table))
+    return reader.load(folder, file_format)
+
+
+def follow_table(spark: SparkSession, data_dir: str, table: str, schema: str, schedule: Schedule) -> DataFrame:
+    """Read a table's Parquet files as a stream."""
+    return follow_files(spark, table_path(data_dir, table), "parquet", schema, schedule)
 
 
 def follow(spark: SparkSession, data_dir: str, feed: Feed, schedule: Schedule) -> DataFrame:

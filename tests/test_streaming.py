@@ -5,10 +5,12 @@ import os
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from newstide.jobs.analytics import analytics_job
 from newstide.queries import QUERIES, defining_sql
-from newstide.sinks.feed_store import FeedStore
+from newstide.sinks.feed_store import LEFT_ON_DISK_FILE, FeedStore
 from newstide.sources.schemas import EVENTS, FEEDS, MENTIONS
 from newstide.sources.tables import read_feed, read_mentions
 from newstide.streaming import alerts, cycle, enrichment, events, ingest, mentions
@@ -143,17 +145,41 @@ def test_a_country_leaves_a_ranking_and_returns_with_its_full_count(spark, tmp_p
     assert publish("Z") == {"Z": (2, 1), **{code: (1, rank) for rank, code in enumerate("ABCDEFGHI", start=2)}}
 
 
-def test_alerts_are_raised_at_once_then_corrected_and_quiet_events_forgotten(spark, tmp_path):
+def test_alerts_are_provisional_at_once_and_final_once_and_quiet_events_forgotten(spark, tmp_path):
     def take(*rows: dict) -> list[tuple]:
         write_table(tmp_path, MENTIONS.table, rows)
         return rows_of(alerts.stream_breaking_news(spark, str(tmp_path), str(tmp_path / "out"), threshold=3))
 
+    def final() -> list[tuple]:
+        return rows_of(spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{tmp_path}/out/{alerts.FINAL_TABLE}"))
+
     assert take(*[mention(1, NOON), mention(2, NOON)] * 3, mention(3, NOON)) == [(1, NOON, 3), (2, NOON, 3)]
+    assert final() == []
     too_late, in_time = mention(1, NOON - QUARTER, NOON + HOUR), mention(2, NOON - QUARTER, NOON + QUARTER)
     assert take(too_late, in_time, mention(1, NOON + QUARTER), mention(4, NOON + DAY)) == [(1, NOON, 4)]
-    assert take(mention(4, NOON + DAY)) == [(1, NOON, 4)]
-    state = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoints/breaking_alerts")
-    assert rows_of(state.select("key.globaleventid").distinct()) == [(4,)]
+    assert take(mention(4, NOON + DAY)) == final() == [(1, NOON, 4)]
+    forget_last_commits(tmp_path / "out")
+    assert take(mention(1, NOON - QUARTER), mention(1, NOON)) == final() == [(1, NOON, 4)]
+    for table in (alerts.FINAL_TABLE, alerts.PROVISIONAL_TABLE):
+        state = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoints/{table}")
+        assert rows_of(state.select("key.globaleventid").distinct()) == [(4,)]
+
+
+def test_a_batch_of_hourly_counts_writes_what_it_brings_and_windows_are_read_meanwhile(spark, tmp_path):
+    for delivered in (NOON + quarters * QUARTER for quarters in range(10)):
+        late = mention(0, NOON - DAY, delivered)
+        write_table(tmp_path, MENTIONS.table, [late, *(mention(event, delivered) for event in range(50))])
+    output, seen, written, newest = tmp_path / "out", set(), [], []
+
+    def look() -> None:
+        written.append(sum(pq.read_metadata(file).num_rows for file in data_files(output) - seen))
+        seen.update(data_files(output))
+        newest.append(mentions.sliding_windows(spark, str(output), NOON).agg({"menciones_24h": "max"}).first()[0])
+
+    mentions.stream_hourly_mentions(spark, str(tmp_path), str(output), FILE_BY_FILE, look)
+
+    assert (written, newest) == ([51] * 10, list(range(1, 11)))
+    assert_same_rows(mentions.stream_sliding_24h(spark, str(tmp_path), str(output)), spark.table(mentions.WINDOWS_VIEW))
 
 
 def test_rows_lost_to_the_watermark_are_reported(spark, tmp_path, caplog):
@@ -165,10 +191,11 @@ def test_rows_lost_to_the_watermark_are_reported(spark, tmp_path, caplog):
     assert not any(spark.conf.get(key, None) for key in LARGE_STATE)
 
 
-@pytest.mark.parametrize("broadcast_ids", [0, 100])
-def test_join_waits_for_either_side_and_then_forgets(spark, tmp_path, monkeypatch, broadcast_ids):
-    monkeypatch.setattr(enrichment, "BROADCAST_IDS", broadcast_ids)
+def waiting_mentions(spark, output: Path):
+    return spark.read.format("statestore").load(f"{output}/_checkpoints/first_day_mentions", joinSide="left")
+
 
+def test_join_waits_for_either_side_and_then_forgets(spark, tmp_path):
     def event(number: int, published, delivered) -> dict:
         return {"globaleventid": number, "dateadded": stamp(published), "batch_ts": delivered}
 
@@ -188,17 +215,25 @@ def test_join_waits_for_either_side_and_then_forgets(spark, tmp_path, monkeypatc
     pairs = enrichment.stream_mentions_with_events(spark, str(tmp_path), str(tmp_path / "out"), FILE_BY_FILE)
 
     assert rows_of(pairs.select("globaleventid", "mention_ts")) == [(1, NOON), (2, NOON + DAY)]
-    waiting = spark.read.parquet(*map(str, data_files(tmp_path / "out" / "_waiting")))
-    assert rows_of(waiting.select("globaleventid").distinct()) == [(8,), (9,)]
+    assert rows_of(waiting_mentions(spark, tmp_path / "out").select("value.globaleventid")) == [(8,), (8,)]
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoints/first_day_mentions", joinSide="right")
+    assert rows_of(state.select("value.event").distinct()) == [(9,)]
 
 
-def test_join_forgets_nothing_while_the_other_feed_lags_behind(spark, tmp_path, caplog):
+def test_the_mentions_of_a_dominant_event_wait_in_several_tasks(spark, tmp_path):
+    write_table(tmp_path, MENTIONS.table, [mention(1, NOON, mentionidentifier=str(n)) for n in range(1000)])
+    write_table(tmp_path, EVENTS.table, [{"globaleventid": 1, "dateadded": stamp(NOON)}])
+    assert enrichment.stream_mentions_with_events(spark, str(tmp_path), str(tmp_path / "out")).count() == 1000
+    per_task = rows_of(waiting_mentions(spark, tmp_path / "out").groupBy("partition_id").count())
+    assert max(count for _, count in per_task) < 500
+
+
+def test_join_forgets_nothing_while_the_other_feed_lags_behind(spark, tmp_path):
     for days in (0, 9, 8):
         write_table(tmp_path, MENTIONS.table, [mention(days, NOON + days * DAY)])
         write_table(tmp_path, EVENTS.table, [{"globaleventid": 8 - days, "dateadded": stamp(NOON)}])
     pairs = enrichment.stream_mentions_with_events(spark, str(tmp_path), schedule=FILE_BY_FILE)
     assert rows_of(pairs.select("globaleventid", "mention_ts")) == [(0, NOON)]
-    assert "Batch 2 came out of delivery order" in caplog.text and "Batch 1" not in caplog.text
 
 
 @pytest.mark.parametrize("newest_first", [False, True])
@@ -236,6 +271,28 @@ def test_cycle_deletes_expired_slices_and_never_revives_them(spark, tmp_path):
     assert [folder.name for folder in tmp_path.glob("raw/news_mentions.parquet/slice=*")] == ["slice=20260110121500"]
 
 
+def test_cycle_lists_the_expired_slices_of_an_earlier_run(spark, tmp_path):
+    for delivered in (NOON, NOON + 3 * HOUR):
+        deliver(tmp_path, feed_url(MENTIONS, delivered), mention_file(1))
+        report = cycle.feed_cycle_job(spark, str(tmp_path), str(tmp_path / "raw"))
+    assert rows_of(report) == [("mentions", NOON + 3 * HOUR, 1, 1)]
+    left = {f"{tmp_path}/raw/{table}.parquet/slice=20260110120000" for table in ("live_downloads", MENTIONS.table)}
+    assert set((tmp_path / "raw" / LEFT_ON_DISK_FILE).read_text().split()) == left
+
+
+def test_a_failed_publication_is_made_up_without_new_downloads(spark, tiny_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="not callable"):
+        broken.setattr(cycle, "publish_results", None)
+        cycle.cycle_to_results_job(spark, tiny_dir, str(tmp_path))
+    report = rows_of(cycle.cycle_to_results_job(spark, tiny_dir, str(tmp_path)))
+    files = plain_loader.last_hour(plain_loader.downloaded_files(tiny_dir))
+    for feed in FEEDS:
+        rows = [dict(zip(feed.columns, row)) for file in files if file.feed is feed for row in file.rows]
+        write_table(tmp_path / "plain", feed.table, rows)
+    write_table(tmp_path / "plain", "country_regions", stored_rows(tiny_dir, "country_regions"))
+    assert report == rows_of(analytics_job(spark, str(tmp_path / "plain"))) and any(count for _, count, _ in report)
+
+
 def test_a_scheduled_job_takes_new_files_and_raises_its_failure(spark, tmp_path):
     deliver(tmp_path, feed_url(MENTIONS, NOON), mention_file(1))
     store = FeedStore(spark, str(tmp_path / "raw"))
