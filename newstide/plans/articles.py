@@ -56,14 +56,21 @@ def daily_organizations(articles: DataFrame, k: int = 10) -> DataFrame:
 
 
 def rising_themes(articles: DataFrame, k: int = 10) -> DataFrame:
-    """Rank the ``k`` themes of each real date whose articles most exceed their daily mean of the week before."""
-    dated = known(articles.withColumn("fecha", stamp_day("date")), "themes", "fecha")
-    themed = dated.select("fecha", F.explode(F.array_distinct(pieces("themes"))).alias("tema"))
-    daily = count_by(themed, ["fecha", "tema"], "articles").withColumn("day", F.unix_date(day_date("fecha")))
+    """Rank the ``k`` themes of each real date whose articles most exceed their daily mean of the week before.
+
+    The mean is over the ``days_before`` on which the feed has any article, so neither its start nor an outage looks
+    like a rise. A date without such a day has no rows.
+    """
+    dated = known(articles.withColumn("fecha", stamp_day("date")), "fecha")
+    day = F.unix_date(day_date("fecha"))
+    following = dated.select("fecha").distinct().select(F.explode(F.sequence(day + 1, day + 7)).alias("day"))
+    themed = known(dated, "themes").select("fecha", F.explode(F.array_distinct(pieces("themes"))).alias("tema"))
+    daily = count_by(themed, ["fecha", "tema"], "articles").withColumn("day", day)
     week_before = F.coalesce(F.sum("articles").over(ticks_between("tema", "day", -7, -1)), F.lit(0))
-    compared = daily.withColumn("articles_week_before", week_before).drop("day")
-    rise = 7 * F.col("articles") - F.col("articles_week_before")
-    return top_k_per_group(compared.where(rise > 0), ["fecha"], [rise.desc(), "tema"], k)
+    covered = count_by(following, ["day"], "days_before")
+    compared = daily.withColumn("articles_week_before", week_before).join(covered, "day")
+    rise = F.col("days_before") * F.col("articles") - F.col("articles_week_before")
+    return top_k_per_group(compared.drop("day").where(rise > 0), ["fecha"], [rise.desc(), "tema"], k)
 
 
 def prominent_organizations(articles: DataFrame, share: float = 0.002) -> DataFrame:

@@ -1,6 +1,6 @@
 """How much news countries and regions make, and how many outlets report it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.stats import distinct_sketch, fingerprint, pooled_mean
@@ -73,18 +73,19 @@ def _with_diversity_index(counts: DataFrame) -> DataFrame:
 def outlet_diversity(mentions: DataFrame, events: DataFrame) -> DataFrame:
     """Return distinct outlets, mentions, distinct events and outlets per event for each country.
 
-    Events are counted by marking the first outlet of each, within the shuffle that the join needs anyway. For a
-    second distinct count Spark would triple all rows.
+    Each event is counted by a subtotal row without outlet, which the same aggregate makes. For a second distinct
+    count Spark would triple all rows, and a window would sort a dominant event in one task.
     """
-    position = F.row_number().over(Window.partitionBy("globaleventid").orderBy("mentionsourcename"))
-    marked = outlet_mentions(mentions).withColumn("is_first", position == 1)
+    keys = ["globaleventid", "mentionsourcename"]
+    with_subtotals = known(mentions, *keys).groupingSets([keys, keys[:1]], *keys).agg(F.count("*").alias("mentions"))
+    is_subtotal = F.isnull("mentionsourcename")
     counts = (
-        marked.join(event_countries(events), "globaleventid")
+        with_subtotals.join(event_countries(events), "globaleventid")
         .groupBy("pais")
         .agg(
             F.count_distinct("mentionsourcename").alias("medios_distintos"),
-            F.sum(F.col("mentions") * F.col("copies")).alias("total_menciones"),
-            F.count_if("is_first").alias("total_eventos"),
+            F.sum(F.when(is_subtotal, F.col("mentions") * F.col("copies"))).alias("total_menciones"),
+            F.count_if(is_subtotal).alias("total_eventos"),
         )
     )
     return _with_diversity_index(counts)

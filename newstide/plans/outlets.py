@@ -1,22 +1,27 @@
 """How outlets differ: who reports first, in what tone, and how few of them carry a country's news.
 
-Mentions are first reduced to one row per event and outlet. However busy an event is, it then has no more rows
-than there are outlets, and these are compared with the event's totals and never with each other.
+Mentions are first reduced to one row per event and outlet. Those are compared with the event's totals and never
+with each other, and the rows of the busiest events meet their totals where they lie.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.functions.stamps import epoch_seconds, stamp_time
 from newstide.operators.grouping import known, sum_by
+from newstide.operators.joins import join_summary
 from newstide.plans.coverage import event_countries, outlet_mentions
 from newstide.plans.escalation import EVENT, timed_mentions
+from newstide.scratch import materialize
 from newstide.sources.tables import read_events, read_mentions
 
 
-def _per_event_and_outlet(mentions: DataFrame, measure: Column) -> DataFrame:
+def _shared_reports(mentions: DataFrame, measure: Column, total: Column) -> DataFrame:
+    """Return the ``measure`` of each outlet on an event that several ``outlets`` report, and the event's ``total``."""
     named = known(mentions, EVENT, "mentionsourcename")
-    return named.groupBy(EVENT, F.col("mentionsourcename").alias("outlet")).agg(measure)
+    reports = materialize(named.groupBy(EVENT, F.col("mentionsourcename").alias("outlet")).agg(measure), "reports")
+    totals = reports.groupBy(EVENT).agg(F.count("*").alias("outlets"), total).where("outlets > 1")
+    return join_summary(reports, materialize(totals, "totals"), EVENT, "outlets")
 
 
 def reporting_speed(mentions: DataFrame) -> DataFrame:
@@ -24,15 +29,10 @@ def reporting_speed(mentions: DataFrame) -> DataFrame:
 
     Only events that several outlets report count, since an outlet is always first with the others.
     """
-    reports = _per_event_and_outlet(timed_mentions(mentions), F.min("mentiontimedate").alias("reported"))
-    same_event = Window.partitionBy(EVENT)
-    races = reports.withColumn("second", epoch_seconds(stamp_time("reported"))).select(
-        "outlet",
-        (F.col("second") - F.min("second").over(same_event)).alias("delay"),
-        F.count("*").over(same_event).alias("outlets"),
-    )
+    second = epoch_seconds(stamp_time("mentiontimedate"))
+    races = _shared_reports(timed_mentions(mentions), F.min(second).alias("second"), F.min("second").alias("first"))
     return (
-        races.where("outlets > 1")
+        races.withColumn("delay", F.col("second") - F.col("first"))
         .groupBy("outlet")
         .agg(
             F.count("*").alias("shared_events"),
@@ -47,11 +47,10 @@ def tone_bias(mentions: DataFrame) -> DataFrame:
 
     Unlike its plain mean tone, this doesn't depend on which events an outlet chooses to cover.
     """
-    reports = _per_event_and_outlet(known(mentions, "mentiondoctone"), F.avg("mentiondoctone").alias("tone"))
-    same_event = Window.partitionBy(EVENT)
-    others = F.try_divide(F.sum("tone").over(same_event) - F.col("tone"), F.count("*").over(same_event) - 1)
+    toned = known(mentions, "mentiondoctone")
+    reports = _shared_reports(toned, F.avg("mentiondoctone").alias("tone"), F.sum("tone").alias("tones"))
     return (
-        known(reports.withColumn("others", others), "others")
+        reports.withColumn("others", F.expr("(tones - tone) / (outlets - 1)"))
         .groupBy("outlet")
         .agg(
             F.count("*").alias("shared_events"),

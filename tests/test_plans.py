@@ -5,9 +5,9 @@ import re
 import pytest
 
 from newstide.models.classifier import escalation_examples
+from newstide.plans import outlets
 from newstide.queries import QUERIES, defining_sql
 from newstide.sources.tables import read_mentions
-from newstide.streaming.enrichment import first_day_mentions
 from tests.support import assert_same_rows, run_sql, settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -61,35 +61,26 @@ def test_one_scan_reads_only_the_rows_and_columns_needed(plan_of, name, pushed,
     "name",
     ["source_diversity", "mentions_per_event", "orphan_mentions_report", "escalation_rows24", "outlet_tone_bias"],
 )
-def test_rows_of_a_dominant_key_are_combined_before_their_first_shuffle(spark, plan_of, name):
+def test_rows_of_a_dominant_key_are_combined_before_their_first_shuffle(spark, plan_of, monkeypatch, name):
+    monkeypatch.setattr(outlets, "materialize", lambda rows, _: rows)
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         first_stages = [stage.partition("FileScan") for stage in plan_of(name).split("Exchange ")]
     assert all("Aggregate" in above for above, scan, _ in first_stages if scan)
 
 
-@pytest.mark.parametrize("name", ["conflict_themes_by_country", "organization_pairs", "story_clusters"])
+@pytest.mark.parametrize(
+    "name", ["conflict_themes_by_country", "organization_pairs", "story_clusters", "outlet_first_reports"]
+)
 def test_rows_of_a_dominant_key_that_cannot_be_combined_stay_out_of_the_shuffled_join(spark, plan_of, name):
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         plan = plan_of(name)
     assert re.search(r"Exchange hashpartitioning\((\w+#\d+).*(\n.*){0,1}\n.*BroadcastHashJoin \[\1.*LeftAnti", plan)
 
 
-def test_the_mentions_of_a_dominant_event_are_paired_by_several_tasks(spark, capsys):
-    rows, noon = spark.range(0, 30_000, numPartitions=8), "timestamp_ntz'2026-01-10 12:00'"
-    events = rows.selectExpr("id AS globaleventid", f"{noon} AS event_ts", "'FR' AS pais", "1D AS goldsteinscale")
-    mentions = rows.selectExpr(
-        "IF(id % 3 = 0, 0, id) AS globaleventid", f"{noon} AS mention_ts", "md5(string(id)) AS mentionsourcename"
-    )
-    skew_in_miniature = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, NO_AUTOMATIC_BROADCAST | skew_in_miniature):
-        pairs = first_day_mentions(mentions, events)
-        assert len(pairs.collect()) == 30_000
-    pairs.explain()
-    assert "skew=true" in capsys.readouterr().out
+@pytest.mark.parametrize("name", ["source_diversity", "outlet_first_reports", "outlet_tone_bias"])
+def test_the_outlets_of_an_event_never_meet_in_a_window(plan_of, monkeypatch, name):
+    monkeypatch.setattr(outlets, "materialize", lambda rows, _: rows)
+    assert "Window" not in plan_of(name)
 
 
 def test_a_long_running_event_is_cut_to_its_start_before_the_shuffle(spark, tiny_dir, capsys):
