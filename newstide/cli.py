@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
@@ -16,13 +17,14 @@ from newstide.jobs.chain import load_and_publish
 from newstide.jobs.compaction import raw_history_compaction
 from newstide.jobs.heatmap import add_increment, effect_of, heatmap_table
 from newstide.jobs.load import listed_files, load_files, load_report
+from newstide.jobs.ranked_report import in_display_order, leading_rows, report_text
 from newstide.jobs.reach import add_mentions, daily_reach_table, reach_by_period
 from newstide.jobs.report import REPORT_FILE, exploration_report_job
 from newstide.jobs.retention import RAW_HORIZON, enforce_retention
 from newstide.jobs.serving import country_summary, describe_database
 from newstide.jobs.verify import COUNTRY_CODES_TABLE, UnreadableTableError, verify_tables_job
-from newstide.models.classifier import score_open_events
-from newstide.models.forecast import forecast_tomorrow
+from newstide.models.classifier import open_events
+from newstide.models.forecast import conflicts_tomorrow
 from newstide.plans.quality import region_audit
 from newstide.queries import QUERIES
 from newstide.scratch import new_folder
@@ -36,6 +38,7 @@ from newstide.sources.regions import DuplicateCodesError, read_region_csv
 from newstide.sources.staged import read_archive_files, read_index_files
 from newstide.sources.tables import read_downloads, read_events, read_index, read_mentions, read_regions
 from newstide.streaming.cycle import live_slices, run_cycle
+from newstide.streaming.mentions import sliding_windows
 from newstide.streaming.runner import EVERY_SLICE, Schedule
 from newstide.text import text_table
 
@@ -43,7 +46,10 @@ log = logging.getLogger("newstide")
 
 Arguments = argparse.Namespace
 
-SCORERS = {"conflicts_tomorrow": forecast_tomorrow, "open_events": score_open_events}
+SCORERS = {scorer.__name__: scorer for scorer in (conflicts_tomorrow, open_events)}
+
+# The exit status of a command that did its work but left expired rows of an earlier run on disk.
+EXPIRED_ON_DISK = 3
 
 
 def _show(rows: DataFrame, args: Arguments) -> None:
@@ -58,7 +64,15 @@ def _save_and_show(rows: DataFrame, args: Arguments) -> None:
         sink = ResultSink(args.output)
         sink.write(args.name, rows)
         rows = sink.read(rows.sparkSession, args.name, rows.schema)
-    _show(rows, args)
+    _show(in_display_order(rows, args.name), args)
+
+
+def _show_expiry(store: FeedStore) -> int:
+    """Print what became of each folder with expired rows, and return the exit status."""
+    expiry = store.last_expiry
+    outcomes = [(folder, outcome) for outcome, folders in asdict(expiry).items() for folder in folders]
+    print(text_table(["expired_folder", "outcome"], sorted(outcomes)))
+    return EXPIRED_ON_DISK if expiry.left_on_disk or expiry.left_untrimmed else 0
 
 
 def _files(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -79,7 +93,7 @@ def _sink(args: Arguments) -> ResultSink:
 
 
 def _schedule(args: Arguments) -> Schedule:
-    return Schedule(args.every, args.files_per_batch)
+    return Schedule(args.every, args.files_per_batch, args.max_file_age)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -88,7 +102,7 @@ def load(spark: SparkSession, args: Arguments) -> None:
     _show(load_report(store, load_files(_files(spark, args), store)).orderBy("batch_ts", "feed"), args)
 
 
-def cycle(spark: SparkSession, args: Arguments) -> None:
+def cycle(spark: SparkSession, args: Arguments) -> int:
     """Load downloads as they arrive, keep their last hour and, given a place for results, republish those."""
     store = FeedStore(spark, args.output)
 
@@ -96,8 +110,9 @@ def cycle(spark: SparkSession, args: Arguments) -> None:
         if args.results or args.table_option:
             publish_results(spark, store.root, _sink(args), regions=_regions(spark, args))
 
-    run_cycle(args.input, store, _schedule(args), args.horizon, republish)
+    run_cycle(args.input, store, _schedule(args), args.horizon, republish, args.saved_from)
     _show(live_slices(store).orderBy("batch_ts", "feed"), args)
+    return _show_expiry(store)
 
 
 def analytics(spark: SparkSession, args: Arguments) -> None:
@@ -108,10 +123,11 @@ def analytics(spark: SparkSession, args: Arguments) -> None:
     _show(publication_report(published), args)
 
 
-def chain(spark: SparkSession, args: Arguments) -> None:
+def chain(spark: SparkSession, args: Arguments) -> int:
     """Load, expire, analyse and publish in one run."""
     store = FeedStore(spark, args.output)
     _show(load_and_publish(_files(spark, args), _regions(spark, args), store, _sink(args), args.horizon), args)
+    return _show_expiry(store)
 
 
 def explore(spark: SparkSession, args: Arguments) -> None:
@@ -150,10 +166,16 @@ def dashboard(spark: SparkSession, args: Arguments) -> None:
     _show(country_summary(spark, args.database).orderBy("pais"), args)
 
 
-def retain(spark: SparkSession, args: Arguments) -> None:
+def report(spark: SparkSession, args: Arguments) -> None:
+    """Print the first rows of each published table, the largest first where it has a leading measure."""
+    print(report_text(leading_rows(spark, _sink(args))))
+
+
+def retain(spark: SparkSession, args: Arguments) -> int:
     """Expire the raw rows of a store that are older than the horizon."""
     store = FeedStore(spark, args.store, BY_DAY if args.by_day else BY_SLICE)
     _show(enforce_retention(store, args.as_of, args.horizon), args)
+    return _show_expiry(store)
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
@@ -175,6 +197,11 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     _show(QUERIES[args.name](spark, args.input, args.output, _schedule(args)), args)
 
 
+def windows(spark: SparkSession, args: Arguments) -> None:
+    """Print the busiest 24-hour windows of a stream of mention counts, which may still be running."""
+    _show(sliding_windows(spark, args.counts, args.since).orderBy("menciones_24h", ascending=False), args)
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run any named query; with an output, its whole result is saved there beside what it writes itself."""
     writes = {"output": args.output} if _takes(QUERIES[args.name], "output") else {}
@@ -272,6 +299,9 @@ def _schedule_options(parser: argparse.ArgumentParser) -> None:
         "--every", nargs="?", const=EVERY_SLICE.interval, help="keep running, every 15 minutes unless given"
     )
     parser.add_argument("--files-per-batch", type=int, help="cut a backlog into batches of this many files")
+    parser.add_argument(
+        "--max-file-age", default=Schedule.max_file_age, help="forget and skip files this much older, such as 30d"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -290,7 +320,7 @@ def build_parser() -> argparse.ArgumentParser:
     in_and_out = (_input_options, _output_options)
     optional_sink = partial(_sink_options, required=False)
     add(load, *in_and_out, _download_options)
-    add(cycle, *in_and_out, _schedule_options, _horizon_options, optional_sink, _region_options)
+    add(cycle, *in_and_out, _download_options, _schedule_options, _horizon_options, optional_sink, _region_options)
     add(analytics, _input_options, _period_options, _sink_options, _region_options)
     add(chain, *in_and_out, _download_options, _horizon_options, _sink_options, _region_options)
     add(explore, _input_options, _optional_output)
@@ -298,6 +328,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(regions, _input_options, _region_options).set_defaults(keep_duplicate_regions=True)
     add(register, _sink_options, _database_options)
     add(dashboard, _sink_options, _database_options)
+    add(report, _sink_options)
 
     command = add(retain, _horizon_options)
     command.add_argument("--store", required=True, help="folder of raw tables")
@@ -313,6 +344,10 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(stream, *in_and_out, _schedule_options)
     command.add_argument("name", choices=[name for name, job in QUERIES.items() if _takes(job, "schedule")])
 
+    command = add(windows)
+    command.add_argument("--counts", required=True, help="output of stream_hourly_mentions or stream_sliding_24h")
+    command.add_argument("--since", type=_utc_time, help="only windows that end after this ISO time")
+
     command = add(score, _input_options, _optional_output)
     command.add_argument("name", choices=SCORERS)
     command.add_argument("--models", required=True, help="output folder of the query that fitted the model")

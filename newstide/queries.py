@@ -9,7 +9,20 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from newstide.jobs import analytics, chain, compaction, current_events, heatmap, load, reach, report, serving, verify
+from newstide.jobs import (
+    analytics,
+    chain,
+    compaction,
+    current_events,
+    entities,
+    heatmap,
+    load,
+    ranked_report,
+    reach,
+    report,
+    serving,
+    verify,
+)
 from newstide.models import classifier, event_mix, forecast, topics
 from newstide.plans import (
     actors,
@@ -100,12 +113,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         chain.feed_to_results_job,
         compaction.raw_history_compaction,
         current_events.events_upsert,
+        entities.article_entities_job,
         heatmap.heatmap_incremental_refresh,
         load.feed_load_job,
         load.load_events_feed,
         load.load_mentions_feed,
         load.load_gkg_feed,
         load.feed_rejected_lines,
+        ranked_report.ranked_results_report_job,
         reach.source_reach_rollup,
         report.exploration_report_job,
         serving.dashboard_catalog_job,
@@ -114,8 +129,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         verify.verify_tables_job,
         alerts.stream_breaking_news,
         cycle.feed_cycle_job,
+        cycle.cycle_to_results_job,
         enrichment.stream_mentions_with_events,
         events.stream_conflict_heatmap,
+        events.stream_sign_counts,
         events.stream_interaction_graph,
         events.stream_region_enrichment,
         events.stream_top_countries_publish,
@@ -126,8 +143,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         mentions.stream_sliding_24h,
         mentions.stream_source_diversity,
         classifier.escalation_classifier,
+        classifier.open_events,
         event_mix.country_event_mix_clusters,
         forecast.next_day_conflict_forecast,
+        forecast.conflicts_tomorrow,
         topics.theme_topics,
     )
 }

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from newstide.cli import build_parser, main
+from newstide.cli import EXPIRED_ON_DISK, build_parser, main
 from newstide.jobs.analytics import RESULTS
 from newstide.queries import QUERIES, defining_sql
 from newstide.sources.schemas import EVENTS, MENTIONS
@@ -57,13 +57,16 @@ def test_from_saved_files_to_the_dashboard(spark, run, tmp_path):
     loaded = run(f"load --input {tmp_path} --output {raw} --saved-from http://news.example")
     assert "mentions 2026-01-10 12:00:00 1 0 1 1".split() in loaded
     assert ["NA"] in run(f"verify --input {raw}")
-    assert "news_events 1 1 1 1 2026-01-10 12:00:00".split() in run(f"retain --store {raw} --horizon 90")
+    retained = run(f"retain --store {raw} --horizon 90", status=EXPIRED_ON_DISK)
+    assert "news_events 1 1 1 1 2026-01-10 12:00:00".split() in retained
+    assert [f"{raw}/news_events.parquet/slice=20260110100000", "left_on_disk"] in retained
     run(f"register {results} --database from_files", status=1)
     run(analytics, status=1)
     assert "FR 2 Caribe|Europa 1 duplicate".split() in run(f"regions {inputs}")
     assert ["heatmap_conflictos", "1", "1"] in run(f"{analytics} --region FR=Europa")
     assert ["heatmap_conflictos", "created"] in run(f"register {results} --database from_files")
     assert "FR 1 6.0 0 1 NULL 1".split() in run(f"dashboard {results} --database from_files")
+    assert "FR 1 6 6.0".split() in run(f"report {results}")
     assert rows_of(spark.table("from_files.cameo_region_mundo")) == [("Europa", "19", 1)]
 
     assert ["inserted", "1"] in run(f"refresh --input {raw} --output {tmp_path}/lasting --delivery noon")
@@ -80,6 +83,24 @@ def test_one_command_loads_and_publishes(spark, run, tmp_path, command):
     assert rows_of(spark.read.parquet(f"{tmp_path}/results/heatmap_conflictos")) == [(20260110, "FR", -4.0, 1)]
 
 
+def test_the_cycle_follows_a_folder_of_zip_files(spark, run, tmp_path):
+    for country, delivered in (("NA", NOON - HOUR), ("FR", NOON)):
+        folder = tmp_path / "archives" / country
+        folder.mkdir(parents=True)
+        (folder / feed_url(EVENTS, delivered).rpartition("/")[2]).write_bytes(conflict_in(country))
+        run(f"cycle --input {tmp_path} --output {tmp_path}/raw --saved-from http://news.example")
+    assert rows_of(read_events(spark, f"{tmp_path}/raw").select("actiongeo_countrycode")) == [("FR",), ("NA",)]
+
+
+def test_previews_show_the_largest_rows_first(run, tiny_dir, tmp_path):
+    counts = run_sql(tiny_dir, defining_sql("conflict_pairs"))["frecuencia_conflicto"].to_pylist()
+    printed = run(f"query conflict_pairs --input {tiny_dir} --rows 3")
+    assert [int(line[2]) for line in printed[2:5]] == sorted(counts, reverse=True)[:3]
+    run(f"stream stream_hourly_mentions --input {tiny_dir} --output {tmp_path}")
+    busiest = max(run_sql(tiny_dir, defining_sql("stream_sliding_24h"))["menciones_24h"].to_pylist())
+    assert run(f"windows --counts {tmp_path}")[2][-1] == str(busiest)
+
+
 def test_a_query_prints_its_first_rows_and_saves_all(spark, run, tiny_dir, tmp_path):
     printed = run(f"query severe_events --input {tiny_dir} --output {tmp_path} --rows 3")
     assert printed[-1] == "Only the first 3 rows are shown.".split()
