@@ -85,8 +85,7 @@ def train(
 
     calibrates = np.arange(len(words)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
     network = Network(settings)
-    network.fit([words[row] for row in np.flatnonzero(~calibrates)], targets[~calibrates])
-    scores = np.array([network.score(words[row]) for row in np.flatnonzero(calibrates)])
+    scores = network.fit(words, targets, calibrates)
     return ToxicityModel(network, calibrate(scores, targets[calibrates], sample["lang"].to_numpy()[calibrates]))
 
 

@@ -51,26 +51,38 @@ class Network:
         self.output = np.zeros(len(widths) * settings.pooled + 2)
 
     def score(self, words: np.ndarray) -> float:
-        """Return the probability of label 1 for a whole text, in memory that does not grow with it."""
-        best, overlap = np.zeros((len(self.biases), self.settings.pooled), np.float32), max(self.settings.widths)
-        for start in range(0, len(words), SLICE_WORDS):
-            windows = self._windows(self.embeddings.take(self._slots(words[start : start + SLICE_WORDS + overlap]), 0))
-            responses = self.kernels @ windows[:SLICE_WORDS].T + self.biases[:, None]
-            best = np.sort(np.hstack([best, responses]))[:, -self.settings.pooled :]
-        return _logistic(self.output @ _features(best, len(words)))
+        """Return the probability of label 1 for a whole text."""
+        slots = self._slots(words)
+        return self._probability(slots, self.embeddings[slots, 0])
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray) -> None:
-        """Learn from labelled texts. Without both labels, every score is the smoothed share of label 1."""
-        settings = self.settings
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, set_aside: np.ndarray) -> np.ndarray:
+        """Learn from labelled texts, and return the scores of those ``set_aside``, which count only as evidence.
+
+        Without both labels, every score is the smoothed share of label 1.
+        """
         self.output[-1] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        if len(set(labels)) < 2:
-            return
+        if len(set(labels[~set_aside])) < 2:
+            return np.full(set_aside.sum(), _logistic(self.output[-1]))
         examples = self._assign_slots(texts, labels)
+        self._descend([(*examples[text], labels[text]) for text in np.flatnonzero(~set_aside)])
+        return np.array([self._probability(*examples[text]) for text in np.flatnonzero(set_aside)])
+
+    def _probability(self, slots: np.ndarray, evidence: np.ndarray) -> float:
+        best = np.zeros((len(self.biases), self.settings.pooled), np.float32)
+        for start in range(0, len(slots), SLICE_WORDS):
+            part = slice(start, start + SLICE_WORDS + max(self.settings.widths))
+            responses = self.kernels @ self._windows(slots[part], evidence[part])[:SLICE_WORDS].T + self.biases[:, None]
+            best = np.sort(np.hstack([best, responses]))[:, -self.settings.pooled :]
+        return _logistic(self.output @ _features(best, len(slots)))
+
+    def _descend(self, examples: list[tuple[np.ndarray, np.ndarray, int]]) -> None:
+        """Minimize the log loss by Adam, at a rate that falls to zero."""
+        settings = self.settings
         dense = [self.kernels, self.biases, self.output]
         means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
-        order = np.random.default_rng(settings.seed).permutation(len(texts))
+        order = np.random.default_rng(settings.seed).permutation(len(examples))
         for step, batch in enumerate(np.resize(order, (settings.steps, settings.batch)), start=1):
-            gradients = zip(*(self._backpropagate(*examples[text], labels[text]) for text in batch))
+            gradients = zip(*(self._backpropagate(*examples[text]) for text in batch))
             rate = settings.learning_rate * (1 - step / settings.steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for weights, mean, square, gradient in zip(dense, means, squares, map(sum, gradients)):
                 mean += 0.1 * (gradient - mean)
@@ -103,9 +115,7 @@ class Network:
     def _backpropagate(self, slots: np.ndarray, evidence: np.ndarray, label: int) -> list[np.ndarray]:
         """Move the embeddings of one text's winning words, and return its gradients of the other weights."""
         pooled, dimensions = self.settings.pooled, self.settings.dimensions
-        vectors = self.embeddings.take(slots, 0)
-        vectors[:, 0] = evidence
-        windows = self._windows(vectors)
+        windows = self._windows(slots, evidence)
         responses = np.pad(self.kernels @ windows.T + self.biases[:, None], [(0, 0), (0, pooled)])
         winners = np.argsort(responses)[:, -pooled:]
         best = np.take_along_axis(responses, winners, 1)
@@ -125,8 +135,10 @@ class Network:
         slots = (words % self.settings.slots).astype(np.int32)
         return np.where(self.hashes.take(slots) == words, slots, self.settings.slots)
 
-    def _windows(self, vectors: np.ndarray) -> np.ndarray:
+    def _windows(self, slots: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         """Return, for each word, its vector and those of the following words side by side."""
+        vectors = self.embeddings.take(slots, 0)
+        vectors[:, 0] = evidence
         windows = np.zeros((len(vectors), max(self.settings.widths), self.settings.dimensions), np.float32)
         for shift in range(min(windows.shape[:2])):
             windows[: len(vectors) - shift, shift] = vectors[shift:]

@@ -26,7 +26,8 @@ def labels(spark, rows):
 def fitted(spark):
     rows, marks = labelled_corpus()
     odd = [*marks[:5], (None, 1), (1, None), (2, 7), (10**6, 1)]
-    return toxicity.train(in_language(spark, [*rows, *rows[:5], (None, None)]), labels(spark, marks + odd), settings=QUICK)
+    docs = in_language(spark, [*rows, *rows[:5], (None, None)])
+    return toxicity.train(docs, labels(spark, marks + odd), settings=QUICK)
 
 
 def test_odd_rows_get_a_score_and_whole_texts_are_read(spark, fitted):
@@ -52,23 +53,24 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     for words, target, at in zip(texts, targets, chance.integers(0, 6, 900)):
         words[[at, at + (1 if target else 5)]] = 1, 2
     network = Network(Settings(slots=64))
-    network.fit(list(texts[:700]), targets[:700])
+    network.fit(list(texts[:700]), targets[:700], np.zeros(700, bool))
     assert np.mean([(network.score(words) > 0.5) == target for words, target in zip(texts[700:], targets[700:])]) > 0.95
 
 
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     rows, marks = labelled_corpus()
     seen = []
-    monkeypatch.setattr(Network, "fit", lambda _, texts, __: seen.append(len(texts)))
+    monkeypatch.setattr(Network, "fit", lambda _, texts, __, aside: seen.append(len(texts)) or np.zeros(aside.sum()))
     toxicity.train(in_language(spark, rows), labels(spark, marks), max_rows=50)
     toxicity.train(in_language(spark, rows), labels(spark, marks), max_bytes=2000)
-    assert seen[0] == 40 and 0 < seen[1] < 15
+    assert seen[0] == 50 and 0 < seen[1] < 15
 
 
 @pytest.mark.parametrize("marks, score", [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
 def test_without_toxic_examples_nothing_is_rejected(spark, marks, score):
     docs = in_language(spark, [(1, "some"), (2, "words")])
-    ((found, rejected),) = bag(toxicity.score_documents(docs, toxicity.train(docs, labels(spark, marks))), "score", "rejected")
+    model = toxicity.train(docs, labels(spark, marks))
+    ((found, rejected),) = bag(toxicity.score_documents(docs, model), "score", "rejected")
     assert found == pytest.approx(score) and not rejected
 
 
