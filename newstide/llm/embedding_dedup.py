@@ -3,19 +3,24 @@
 Equal vectors are one *node*. The nodes of a filter are compared in *tiles* of bounded size, so a crowded filter is
 spread over many tasks. A pair counts only in the first filter that it shares, and a tile hands on one row per node,
 with its number of links and a node that it reaches; no list of pairs is ever made.
+
+Near copies in great numbers would still take quadratic time. The nodes that lie within half the greatest angle of a
+crowded filter's centre form a *ball*: all of them link with each other, so they are counted and not compared.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newstide.llm.arrays import offsets_of, owners, run_offsets, whole_groups
 from newstide.llm.cap_filters import ProductCodes
 from newstide.llm.corpus import KEY, component_firsts, key_columns, stored_steps
+from newstide.llm.spans import let
 from newstide.operators.components import component_leaders, lowest_reached
 from newstide.operators.joins import join_summary
 from newstide.scratch import Scratch, materialize
@@ -23,6 +28,9 @@ from newstide.scratch import Scratch, materialize
 # How many nodes a task decodes, and how many rows of tiles it holds, at a time.
 NODES_PER_TASK = 4096
 
+# More than a cosine can be off by rounding.
+ROUNDING = 1e-9
+
 
 def near_duplicate_vectors(
     rows: DataFrame,
@@ -63,12 +71,15 @@ def near_duplicate_vectors(
             rows.where("digest IS NOT NULL")
             .groupBy("digest", "space")
             .agg(F.first("vector").alias("vector"), F.min("key").alias("first"), F.count("*").alias("rows"))
-            .withColumn("node", F.monotonically_increasing_id())
+            .withColumns({"node": F.monotonically_increasing_id(), "vector": _unit(F.col("vector"))})
         )
         count = nodes.count()
         codes = ProductCodes.design(count, min_cosine, miss_rate, seed)
         postings = scratch.table(_postings(nodes.repartition(count // NODES_PER_TASK + 1), codes))
-        found = scratch.table(_compare(_tiles(nodes, postings, strip_nodes, scratch), min_cosine))
+        postings = scratch.table(_in_shared_filters(postings, scratch))
+        balls = scratch.table(_balls(nodes, postings.where(F.col("size") > strip_nodes), min_cosine, scratch))
+        compared = _compare(_tiles(nodes, postings, balls, strip_nodes, scratch), min_cosine)
+        found = scratch.table(compared.union(_links_within(balls, scratch)))
         leaders = component_leaders(found.selectExpr("node AS a", "reaches AS b"), scratch)
         counted = nodes.drop("vector").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         classes = materialize(component_firsts(counted, leaders, scratch), "classes")
@@ -96,18 +107,15 @@ def _postings(nodes: DataFrame, codes: ProductCodes) -> DataFrame:
             lengths = batch["vector"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                row, number = codes.filters(_units(alike["vector"].flatten().to_numpy().reshape(-1, length)))
+                row, number = codes.filters(alike["vector"].flatten().to_numpy().reshape(-1, length))
                 filters = number ^ alike["space"].to_numpy()[row]
                 yield pa.record_batch({"node": alike["node"].take(row), "filter": filters})
 
     return nodes.select("node", "space", "vector").mapInArrow(decode, "node bigint, filter bigint")
 
 
-def _tiles(nodes: DataFrame, postings: DataFrame, strip_nodes: int, scratch: Scratch) -> DataFrame:
-    """Send each node, with its ``earlier`` filters, to the tiles that pair its strip with each strip of a filter.
-
-    Filters with a single node are left out, and of filters with the same nodes only one is kept.
-    """
+def _in_shared_filters(postings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each filter's ``size``. Those with a single node are left out, and all but one with the same nodes."""
     shared = (
         postings.groupBy("filter")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
@@ -115,21 +123,59 @@ def _tiles(nodes: DataFrame, postings: DataFrame, strip_nodes: int, scratch: Scr
         .groupBy("size", "members")
         .agg(F.min("filter").alias("filter"))
     )
+    return join_summary(postings, scratch.table(shared.drop("members")), "filter", "size")
+
+
+def _balls(nodes: DataFrame, crowded: DataFrame, min_cosine: float, scratch: Scratch) -> DataFrame:
+    """Return ``node, rows, ball`` for the nodes near the centre of their largest crowded filter, which names it."""
+    largest = crowded.groupBy("node").agg(F.max(F.struct("size", "filter"))["filter"].alias("ball"))
+    members = scratch.table(nodes.join(largest, "node").select("node", "rows", "ball", "vector"))
+    centres = (
+        members.select("ball", F.posexplode("vector"))
+        .groupBy("ball", "pos")
+        .agg(F.sum("col").alias("sum"), F.count("*").alias("size"))
+        .groupBy("ball", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
+    )
+    half_angle, centre = math.acos(min_cosine) / 2, F.col("centre")
+    is_near = _dot(F.col("vector"), centre) > (math.cos(half_angle) + ROUNDING) * F.sqrt(_dot(centre, centre))
+    return join_summary(members, scratch.table(centres), "ball", "size").where(is_near).select("node", "rows", "ball")
+
+
+def _links_within(balls: DataFrame, scratch: Scratch) -> DataFrame:
+    totals = scratch.table(balls.groupBy("ball").agg(F.sum("rows").alias("total"), F.min("node").alias("reaches")))
+    return join_summary(balls, totals, "ball", "total").selectExpr("node", "total - rows AS links", "reaches")
+
+
+def _tiles(nodes: DataFrame, postings: DataFrame, balls: DataFrame, strip_nodes: int, scratch: Scratch) -> DataFrame:
+    """Send each node, with its ``earlier`` filters, to the tiles that pair its strip with the others of a filter.
+
+    The nodes of a filter's ``main`` ball have strips of their own, which are not paired with each other.
+    """
+    balls = balls.select("node", "ball")
+    placed = postings.join(balls, "node", "left")
+    in_balls = placed.groupBy("filter", "size", "ball").agg(F.count("ball").alias("nodes"))
+    filters = scratch.table(in_balls.groupBy("filter", "size").agg(F.max(F.struct("nodes", "ball")).alias("main")))
     own = (
-        join_summary(postings, scratch.table(shared.drop("members")), "filter", "size")
+        join_summary(postings.drop("size"), filters, "filter", "size")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("filter", "size"))).alias("filters"))
+        .agg(F.sort_array(F.collect_list(F.struct("filter", "size", "main"))).alias("filters"))
     )
-    strips = F.ceil(F.col("entry.size") / strip_nodes)
+    entry, dealt = F.col("entry"), F.xxhash64("node")
+    inner, outer = F.ceil(entry.main.nodes / strip_nodes), F.ceil((entry.size - entry.main.nodes) / strip_nodes)
+    is_inner = F.col("ball") == entry.main.ball
     return (
         nodes.join(own, "node")
-        .select("node", "rows", "vector", "filters", F.posexplode("filters").alias("at", "entry"))
-        .withColumn("strip", F.pmod(F.xxhash64("node"), strips))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), strips - 1)))
+        .join(balls, "node", "left")
+        .select("node", "rows", "ball", "vector", "filters", F.posexplode("filters").alias("at", "entry"))
+        .where(outer > 0)
+        .withColumn("strip", F.when(is_inner, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), outer + F.when(is_inner, 0).otherwise(inner) - 1)))
         .select(
-            F.xxhash64("entry.filter", F.least("strip", "partner"), F.greatest("strip", "partner")).alias("tile"),
+            F.xxhash64(entry["filter"], F.least("strip", "partner"), F.greatest("strip", "partner")).alias("tile"),
             F.signum(F.col("strip") - F.col("partner")).cast("int").alias("side"),
             F.slice("filters.filter", 1, F.col("at")).alias("earlier"),
+            F.coalesce("ball", dealt).alias("ball"),
             "node",
             "rows",
             "vector",
@@ -143,14 +189,15 @@ def _compare(tiles: DataFrame, min_cosine: float) -> DataFrame:
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "tile", NODES_PER_TASK):
             (block,) = block.combine_chunks().to_batches()
-            node, rows, side = (block[name].to_numpy() for name in ("node", "rows", "side"))
+            node, rows, side, ball = (block[name].to_numpy() for name in ("node", "rows", "side", "ball"))
             vectors, earlier = (block[name].flatten().to_numpy() for name in ("vector", "earlier"))
             vector_at, earlier_at = (offsets_of(block[name].value_lengths()) for name in ("vector", "earlier"))
             links, reaches = np.zeros(len(block), np.int64), node.copy()
             for start, end in pairwise(run_offsets(block["tile"].to_numpy())):
-                units = _units(vectors[vector_at[start] : vector_at[end]].reshape(end - start, -1))
+                units = vectors[vector_at[start] : vector_at[end]].reshape(end - start, -1)
                 before = earlier[earlier_at[start] : earlier_at[end]], np.diff(earlier_at[start : end + 1])
                 ends = _new_links(units, side[start:end], *before, min_cosine)
+                ends = ends[:, np.not_equal(*ball[start:end][ends])]
                 links[start:end] = np.bincount(ends.ravel(), rows[start:end][ends[::-1]].ravel(), end - start)
                 reaches[start:end] = node[start:end][lowest_reached(ends, end - start)]
             yield pa.record_batch({"node": node, "links": links, "reaches": reaches}).filter(links > 0)
@@ -172,6 +219,15 @@ def _new_links(
     return ends if side[0] else ends[:, one < other]
 
 
-def _units(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def _unit(vector: Column) -> Column:
+    """Scale a vector to length 1; by its largest component first, so that no square overflows."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(values, lambda x: x / by))
+
+    scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return let(scaled, lambda values: divided(values, F.sqrt(_dot(values, values))))

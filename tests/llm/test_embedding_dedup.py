@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from newstide.llm import queries
+from newstide.llm import embedding_dedup, queries
 from newstide.llm.cap_filters import ProductCodes, list_decode
 from newstide.llm.embedding_dedup import near_duplicate_vectors
 from newstide.session import local_rows
@@ -36,7 +36,7 @@ def brute_force(rows: list[tuple]) -> Counter:
 @pytest.mark.parametrize("strip_nodes", [256, 10])
 def test_odd_rows_and_a_crowd_at_the_threshold(spark, strip_nodes):
     chance = np.random.default_rng(0)
-    crowd = chance.normal(size=32) + 0.27 * chance.normal(size=(200, 32))
+    crowd = chance.normal(size=32) + chance.uniform(0.05, 0.35, (200, 1)) * chance.normal(size=(200, 32))
     arc = [[math.cos(step / 3), math.sin(step / 3)] for step in range(12)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1e300, 1e299], [1e-300, 0.0], [2.0]]
     vectors = [*crowd.tolist(), *crowd[:20].tolist(), *chance.normal(size=(100, 32)).tolist(), *arc, *odd, *odd]
@@ -46,6 +46,14 @@ def test_odd_rows_and_a_crowd_at_the_threshold(spark, strip_nodes):
     assert bag(near_duplicate_vectors(embeddings(spark, rows), strip_nodes=strip_nodes)) == brute_force(rows)
 
 
+def test_a_large_group_of_near_copies_is_counted_and_not_compared(spark, monkeypatch):
+    compare, sent, chance = embedding_dedup._compare, [], np.random.default_rng(0)
+    monkeypatch.setattr(embedding_dedup, "_compare", lambda *given: sent.append(given[0].count()) or compare(*given))
+    copies = chance.normal(size=64) + 0.05 * chance.normal(size=(3000, 64))
+    found = near_duplicate_vectors(embeddings(spark, [(n, vector, 1) for n, vector in enumerate(copies.tolist())]))
+    assert bag(found, "n_links", "component_id") == {(2999, 0): 3000} and sent == [0]
+
+
 def test_list_decoding_finds_every_direction_over_the_level():
     scores = np.random.default_rng(0).normal(size=(20, 3, 8))
     directions = list(enumerate(product(range(8), repeat=3)))
