@@ -49,7 +49,8 @@ POSITION_BITS = np.uint64(0xFFFF)
 
 PASSAGES = "group bigint, salted boolean, id bigint, row bigint, start bigint, windows bigint, text binary"
 REPORTS = "id bigint, row bigint, start bigint, end bigint, undecided binary"
-RESULT = "doc_id bigint, length bigint, n_removed bigint, spans array<struct<start:bigint, end:bigint>>, kept binary"
+SPAN = "struct<start:bigint, end:bigint>"
+RESULT = f"id bigint, row bigint, doc_id bigint, length bigint, n_removed bigint, spans array<{SPAN}>, kept binary"
 
 
 class Symbols(Protocol):
@@ -168,7 +169,8 @@ class RepeatRemover:
         spans = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
         kept = symbols.join(np.flatnonzero(~covered(starts, ends, symbols.offsets[-1])), offsets_of(lengths - removed))
         result = {"length": lengths, "n_removed": removed, "spans": list_array(spans, span_offsets), "kept": kept}
-        return pa.table(result).take(same_as).add_column(0, "doc_id", docs["doc_id"])
+        keys = {name: docs[name] for name in (*KEY, "doc_id")}
+        return pa.table(keys | {name: values.take(same_as) for name, values in result.items()})
 
     def _anchored_runs(self, symbols: Symbols) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return first window, end and anchor of each run of windows that have their anchor in the same place."""
@@ -196,12 +198,25 @@ class RepeatRemover:
 def remove_repeats(docs: DataFrame, remover: RepeatRemover, id_col: str, text_col: str) -> DataFrame:
     """Return, for each row, ``doc_id``, its ``length``, ``n_removed``, the removed ``spans`` and what is ``kept``."""
     docs = keyed(docs, id_col, text_col)
-    copies, total_bytes = _later_copies(docs)
-    chunk = F.pmod(F.xxhash64(*KEY), F.lit(total_bytes // remover.sizes.chunk_bytes + 1)).alias("chunk")
+    with Scratch(docs.sparkSession, "digests") as scratch:
+        digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("bytes")
+        digests = scratch.table(docs.select(*KEY, digest, size))
+        weights = digests.groupBy(*KEY).agg(F.sum(F.col("bytes") + ROW_BYTES).alias("all"), F.max("bytes").alias("one"))
+        total_bytes, most_repeated = weights.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).fillna(0).first()
+        copies = materialize(_later_copies(digests, scratch), "copies")
+    chunks = total_bytes // remover.sizes.chunk_bytes + 1
+    if most_repeated <= remover.sizes.chunk_bytes:
+        return _search_and_cut(docs, copies, chunks, remover).drop(*KEY)
+    # The repeats of one row would overfill their chunk, so they are folded first, at the price of a shuffle.
+    return docs.select(*KEY).join(_search_and_cut(docs.distinct(), copies, chunks, remover), KEY).drop(*KEY)
+
+
+def _search_and_cut(docs: DataFrame, copies: DataFrame, chunks: int, remover: RepeatRemover) -> DataFrame:
+    chunk = F.pmod(F.xxhash64(*KEY), F.lit(chunks)).alias("chunk")
 
     def by_chunk(step: Callable, other: DataFrame, schema: str) -> DataFrame:
-        chunks = docs.select(chunk, *docs.columns).groupBy("chunk")
-        return chunks.cogroup(other.groupBy("chunk")).applyInArrow(lambda own, given: step(own, given), schema)
+        dealt = docs.select(chunk, *docs.columns).groupBy("chunk")
+        return dealt.cogroup(other.groupBy("chunk")).applyInArrow(lambda own, given: step(own, given), schema)
 
     left_out = copies.select(chunk, F.col("row").alias("copy"))
     # An anchor has one row per chunk at most, however frequent it is.
@@ -228,16 +243,12 @@ def remove_repeats(docs: DataFrame, remover: RepeatRemover, id_col: str, text_co
     return by_chunk(remover.cut_texts, spans, RESULT)
 
 
-def _later_copies(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Return ``id, row, bytes`` of the documents whose text an earlier one has too, and the size of all documents."""
-    with Scratch(docs.sparkSession, "digests") as scratch:
-        digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("bytes")
-        digests = scratch.table(docs.select(*KEY, digest, size))
-        total_bytes = digests.agg(F.sum(F.col("bytes") + ROW_BYTES)).first()[0] or 0
-        key = F.struct(*KEY)
-        firsts = digests.groupBy("digest").agg(F.min(key).alias("first"), F.count("*").alias("rows")).where("rows > 1")
-        copies = join_summary(digests, scratch.table(firsts), "digest", "rows").where(key > F.col("first"))
-        return materialize(copies.select(*KEY, "bytes"), "copies"), total_bytes
+def _later_copies(digests: DataFrame, scratch: Scratch) -> DataFrame:
+    """Return ``id, row, bytes`` of the documents whose text an earlier one has too."""
+    key = F.struct(*KEY)
+    firsts = digests.groupBy("digest").agg(F.min(key).alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    copies = join_summary(digests, scratch.table(firsts), "digest", "rows").where(key > F.col("first"))
+    return copies.select(*KEY, "bytes").distinct()
 
 
 def _originals(docs: pa.Table, notes: pa.Table) -> pa.Table:

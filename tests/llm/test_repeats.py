@@ -53,8 +53,8 @@ def odd_corpus() -> list[tuple]:
     texts += [" ".join(prose(3, 30_000) + prose(3, 500))]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts, start=-5))
-    twice = (1000, " ".join(prose(4, 50)))
-    return [*rows, *rows[:9], twice, twice, (1000, " ".join(prose(5, 50))), (None, f"last {passage}"), (None, None)]
+    same_id = [(1000, " ".join(prose(4, 50)))] * 20 + [(1000, " ".join(prose(5, 50)))]
+    return [*rows, *rows[:9], *same_id, (None, f"last {passage}"), (None, None)]
 
 
 @pytest.mark.parametrize("sizes", [None, TINY], ids=["default", "tiny"])
