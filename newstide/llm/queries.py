@@ -1,6 +1,8 @@
 """Each operator applied to its table in a data folder, with long outputs reduced to counts and digests."""
 
+from collections.abc import Callable
 from fractions import Fraction
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,5 +103,10 @@ def warc_round_trip(spark: SparkSession, sf_dir: str, output_dir: str | None = N
     return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def defining_sql(query: Callable) -> str:
+    """Return the DuckDB SQL, kept in ``sql/``, that states a query's result on tables with unique ids."""
+    return (resources.files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def _sha256(column: str) -> Column:
     return F.sha2(column, 256).alias(f"{column}_sha256")

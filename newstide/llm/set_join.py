@@ -176,7 +176,7 @@ class SetJoin:
 
 
 def cheapest_boundary(costs: list[tuple[int, int, int]], subset: int) -> int:
-    """Return the prefix length up to which subsets are cheapest, from each length's number of sets and cost of scans."""
+    """Return the prefix length up to which subsets are cheapest, given each length's sets and cost of scans."""
     best, most, saved = 0, 0, 0
     for length, sets, scans in sorted(costs):
         saved += scans - SUBSET_COST * sets * math.comb(length, subset)

@@ -18,7 +18,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         step = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(totals, lambda own, at: F.when(at < step, own).otherwise(combine(totals[at - step], own)))
 
-    return let(values, lambda each: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(each) + 1).cast("int")), each, widen))
+    def levels(each: Column) -> Column:
+        return F.sequence(F.lit(0), F.log2(F.size(each) + 1).cast("int"))
+
+    return let(values, lambda each: F.aggregate(levels(each), each, widen))
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:

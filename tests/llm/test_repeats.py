@@ -84,7 +84,8 @@ def test_a_window_needs_a_symbol(spark):
 def test_queries_on_the_sample(spark, tiny_dir):
     rows = stored(tiny_dir, "documents", "doc_id", "text")
     assert bag(queries.suffix_array_dedup(spark, tiny_dir)) == Counter(
-        (*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in brute_force(rows, 100, False)
+        (*counts, len(spans), hashlib.sha256(kept).hexdigest())
+        for *counts, spans, kept in brute_force(rows, 100, False)
     )
     assert bag(queries.substring_dedup(spark, tiny_dir)) == Counter(
         (*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, _, kept in brute_force(rows, 20, True)

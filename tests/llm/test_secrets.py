@@ -47,7 +47,8 @@ def brute_force(text: str | None, classes=CLASSES) -> list[tuple]:
 
 def odd_rows() -> list[tuple]:
     chance = random.Random(0)
-    parts = ["token", "API_KEY", "ſecret", *"=:\"' \n😀é\ufeff", "AKIA", "ABCD1234", "0a1b2c3d4e5f", "abc", KEY, "A" * 30]
+    parts = ["token", "API_KEY", "ſecret", *"=:\"' \n😀é\ufeff"]
+    parts += ["AKIA", "ABCD1234", "0a1b2c3d4e5f", "abc", KEY, "A" * 30]
     texts = ["".join(chance.choices(parts, k=30)) for _ in range(300)]
     texts += ["token=token: abcdefgh", "f" * 23, "f" * 24, "AKIA" + "B" * 15, "AKIA" + "B" * 16]
     texts += ["é passwd=hunter2 " * 3000, " ".join([*prose(0, 40_000), KEY]), "Word" * 20_000]
