@@ -19,7 +19,7 @@ from newstide.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the classifier on the labels that are not held out, and drop the rows at or over their language's threshold."""
+    """Fit the classifier on the labels that are not held out, and drop the rows that it rejects."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~F.expr(HELD_OUT)))
     return docs.where(model.score(docs["text"]) < model.threshold(docs["lang"]))
 
