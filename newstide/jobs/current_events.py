@@ -60,7 +60,8 @@ def merge_events(table: MergedTable, incoming: DataFrame, stored: DataFrame) ->
     with Scratch(incoming.sparkSession, "upsert") as scratch:
         if table.has_merged():
             offered = scratch.table(offered)
-            held = table.read(like=offered).select("globaleventid", _merit().alias("held"), F.col("action").alias("was"))
+            current = table.read(like=offered)
+            held = current.select("globaleventid", _merit().alias("held"), F.col("action").alias("was"))
             is_news = F.isnull("held") | (_merit() > F.col("held")) | F.expr("was = 'inserted' AND action != was")
             offered = offered.join(held, "globaleventid", "left").where(is_news).drop("held", "was")
         table.merge(uuid.uuid4().hex, offered, newest_versions)

@@ -28,8 +28,8 @@ def article_entities(articles: DataFrame) -> DataFrame:
 
     Copies of a record are dropped before its lists are unpacked. A missing or malformed detail is null.
     """
-    described = [stamp_time("date").alias("article_ts"), "sourcecommonname", _number("tone", ",", 0).alias("article_tone")]
-    records = articles.select("gkgrecordid", *LISTS.values(), *described).distinct()
+    time, tone = stamp_time("date").alias("article_ts"), _number("tone", ",", 0).alias("article_tone")
+    records = articles.select("gkgrecordid", *LISTS.values(), time, "sourcecommonname", tone).distinct()
     lists = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(name).alias("packed")) for kind, name in LISTS.items()))
     place = F.when(F.col("kind") == "location", F.col("value"))
     return (
@@ -52,6 +52,7 @@ def article_entities(articles: DataFrame) -> DataFrame:
 
 def article_entities_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the themes, persons, organizations and places of all articles as one table, and return it."""
-    sink, entities = ResultSink(output or new_folder(spark, "entities")), article_entities(read_articles(spark, data_dir))
+    sink = ResultSink(output or new_folder(spark, "entities"))
+    entities = article_entities(read_articles(spark, data_dir))
     sink.write(ENTITIES_TABLE, entities)
     return sink.read(spark, ENTITIES_TABLE, entities.schema)

@@ -48,7 +48,7 @@ def leading_rows(spark: SparkSession, sink: ResultSink) -> dict[str, tuple[list[
 
 def report_text(leading: dict[str, tuple[list[str], list[Row]]]) -> str:
     """Lay out :func:`leading_rows`."""
-    return "\n".join(f"[{number}] {table}\n\n{text_table(*leading[table])}\n" for number, table in enumerate(leading, 1))
+    return "\n".join(f"[{n}] {table}\n\n{text_table(*leading[table])}\n" for n, table in enumerate(leading, 1))
 
 
 def ranked_results_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

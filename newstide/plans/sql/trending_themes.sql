@@ -1,5 +1,7 @@
 WITH dated AS (
-    SELECT try_strptime(date::VARCHAR, '%Y%m%d%H%M%S')::DATE AS day, themes FROM news_gkg WHERE length(date::VARCHAR) = 14
+    SELECT try_strptime(date::VARCHAR, '%Y%m%d%H%M%S')::DATE AS day, themes
+    FROM news_gkg
+    WHERE length(date::VARCHAR) = 14
 ), themed AS (
     SELECT day, unnest(list_distinct(string_split(themes, ';'))) AS tema FROM dated
 ), daily AS (

@@ -18,7 +18,9 @@ class RunningCounts:
     are folded into the ``totals``, so that a reader never adds up more than so many parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column, fold_batches: int = FOLD_BATCHES):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column, fold_batches: int = FOLD_BATCHES
+    ):
         *keys, count = StructType.fromDDL(schema).names
         self._spark = spark
         self._schema = schema
@@ -54,7 +56,8 @@ class RunningCounts:
         return range(first, first + self._fold_batches)
 
     def _read_batches(self, batch_ids: range) -> DataFrame:
-        return read_partitions(self._spark, self._recent, f"{self._schema}, batch int", "batch", batch_ids).drop("batch")
+        schema = f"{self._schema}, batch int"
+        return read_partitions(self._spark, self._recent, schema, "batch", batch_ids).drop("batch")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._recent}/{folder_name('batch', batch_id)}"

@@ -65,7 +65,8 @@ def test_outlets_are_compared_on_shared_events_only(spark):
 
     assert_same_rows(outlets.reporting_speed(mentions), [("a", 2, 1, 900.0), ("b", 2, 1, 450.0), ("c", 1, 1, 0.0)])
     assert_same_rows(outlets.tone_bias(mentions), [("a", 2, 1.0, 1.75), ("b", 2, 0.0, 0.5), ("c", 1, -4.0, -4.5)])
-    assert_same_rows(outlets.concentration(mentions, events), [("FR", 3, 16 / 6, "a", 0.5), ("NA", 1, 1.0, "alone", 1.0)])
+    shares = [("FR", 3, 16 / 6, "a", 0.5), ("NA", 1, 1.0, "alone", 1.0)]
+    assert_same_rows(outlets.concentration(mentions, events), shares)
 
 
 def test_delay_percentiles_round_up_to_the_minute(spark):
@@ -77,7 +78,8 @@ def test_delay_percentiles_round_up_to_the_minute(spark):
 def test_a_copy_of_an_event_is_no_revision(spark):
     rows = [(1, 10, 2, 1.0), (1, 20, 5, -0.5), (1, 20, 4, 9.0), (2, 10, 1, 0.0), (2, 10, 1, 0.0)]
     events = frame(spark, "news_events", "globaleventid dateadded nummentions avgtone", rows)
-    assert_same_rows(quality.revisions(events), [(1, 1, 10, 20, 2, 1.0, None, None), (1, 2, 20, None, 5, -0.5, 3, -1.5)])
+    versions = [(1, 1, 10, 20, 2, 1.0, None, None), (1, 2, 20, None, 5, -0.5, 3, -1.5)]
+    assert_same_rows(quality.revisions(events), versions)
 
 
 def test_malformed_details_of_an_entity_are_null(spark):
