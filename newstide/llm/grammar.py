@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from newstide.llm.arrays import offsets_of, ranges, run_offsets
+from newstide.llm.arrays import mix, offsets_of, ranges, run_offsets
 
 # A rule takes the room of about three symbols, so it has to replace more pairs than that.
 MIN_USES = 4
@@ -72,7 +72,8 @@ def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.n
     """Replace, in one pass, every frequent pair wherever it overlaps no more frequent one; also return those pairs."""
     pair, keys = pd.factorize(sequence[:-1] * symbols + sequence[1:], size_hint=len(sequence) // 8)
     counts = np.bincount(pair)
-    priority = ((counts >= MIN_USES) * (counts * len(keys) + np.arange(len(keys))))[pair]
+    # A hash breaks ties, so that a long repeat has winners all along and shrinks by a third in each pass.
+    priority = ((counts >= MIN_USES) * (counts << 32 | (mix(keys.view(np.uint64)) >> 32).view(np.int64)))[pair]
     wins = priority > 0
     wins[1:] &= priority[1:] >= priority[:-1]
     wins[:-1] &= priority[:-1] >= priority[1:]
