@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from newstide.llm import queries
+from newstide.llm.__main__ import main
 from newstide.llm.shard_files import NewFile
 from newstide.llm.warc import read_warc, write_warc
 from newstide.session import local_rows
@@ -125,6 +125,8 @@ def test_empty_table(spark, tmp_path):
     assert read_warc(spark, str(tmp_path)).isEmpty()
 
 
-def test_query_on_the_sample(spark, sample_dir):
+def test_the_command_line_archives_the_sample(spark, sample_dir, tmp_path):
+    main(["warc_round_trip", "--input", sample_dir, "--output", str(tmp_path)])
     rows = stored(sample_dir, "pages", "page_id", "url", "html")
-    assert bag(queries.warc_round_trip(spark, sample_dir), *COLUMNS) == brute_force(rows)
+    assert bag(spark.read.parquet(f"{tmp_path}/result"), *COLUMNS) == brute_force(rows)
+    assert list(tmp_path.glob("files/*.warc.gz"))
