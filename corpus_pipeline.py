@@ -5,6 +5,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 stage, null ids are kept, texts of any length are processed whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from newstide.llm.jaccard_join import near_duplicate_documents
 from newstide.llm.queries import HELD_OUT
 from newstide.llm.secrets import redact_secrets
 from newstide.scratch import materialize
+from newstide.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="data folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.input).write.parquet(args.output)
