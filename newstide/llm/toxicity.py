@@ -23,6 +23,8 @@ DEFAULT_THRESHOLD = 0.7
 CALIBRATION_STRIDE = 5
 MIN_CALIBRATION_ROWS = 10
 
+SAMPLE_PART_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -80,8 +82,12 @@ def train(
     )
     sample = sample.filter(np.cumsum(sample["bytes"].to_numpy()) <= max_bytes)
     chosen = F.broadcast(docs.sparkSession.createDataFrame(sample.select(["hash"])))
-    texts = docs.join(chosen, "hash").select("hash", "text").dropDuplicates(["hash"]).toArrow().sort_by("hash")
-    words, targets = list(_hashed_words(texts["text"])), sample["label"].to_numpy()
+    texts = docs.join(chosen, "hash").select("hash", "text").dropDuplicates(["hash"])
+    # The sample is fetched in small parts, and as the hashes of its words only.
+    parts = texts.repartition(max_bytes // SAMPLE_PART_BYTES + 1).select("hash", _packed_words("text"))
+    packed = dict(parts.toLocalIterator(prefetchPartitions=True))
+    words = [np.frombuffer(packed[text], np.uint64) for text in sample["hash"].to_pylist()]
+    targets = sample["label"].to_numpy()
 
     calibrates = np.arange(len(words)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
     network = Network(settings)
@@ -110,6 +116,14 @@ def calibrate(scores: np.ndarray, labels: np.ndarray, languages: np.ndarray) ->
     return thresholds
 
 
+def _packed_words(text: str) -> Column:
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array([words.tobytes() for words in _hashed_words(texts)], pa.binary())
+
+    return pack(text)
+
+
 def _hashed_words(texts: pa.Array) -> Iterator[np.ndarray]:
     for rows in text_slices(texts):
         words = Words.plain(texts[rows])

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from newstide.llm.arrays import owners
+from newstide.llm.arrays import run_offsets
 
 # A long text is convolved so many words at a time.
 SLICE_WORDS = 1 << 15
@@ -94,17 +94,16 @@ class Network:
 
         A text's own label is left out of the evidence for its words, so that it looks like an unseen text.
         """
-        distinct = [np.unique(words, return_counts=True)[0] for words in texts]
-        is_positive = labels[owners([len(words) for words in distinct])] == 1
-        distinct = np.concatenate(distinct)
-        words, total = np.unique(distinct, return_counts=True)
-        positive = np.bincount(np.searchsorted(words, np.sort(distinct[is_positive])), minlength=len(words))
+        words, total = _in_how_many(texts)
+        words, total = words[total >= self.settings.min_documents], total[total >= self.settings.min_documents]
+        positive_words, positive_counts = _in_how_many([text for text, label in zip(texts, labels) if label])
+        _, known, listed = np.intersect1d(words, positive_words, assume_unique=True, return_indices=True)
+        positive = np.bincount(known, positive_counts[listed], len(words))
 
         def evidence(in_positive: np.ndarray, in_all: np.ndarray) -> np.ndarray:
             return _evidence(in_positive, in_all, labels.mean()) * (in_all >= self.settings.min_documents)
 
         ranked = np.lexsort([-total, -evidence(positive, total)])
-        ranked = ranked[total[ranked] >= self.settings.min_documents]
         slots, first = np.unique(words[ranked] % self.settings.slots, return_index=True)
         counts = np.zeros((2, len(self.hashes)))
         self.hashes[slots], counts[:, slots] = words[ranked[first]], (positive[ranked[first]], total[ranked[first]])
@@ -145,6 +144,18 @@ class Network:
         return windows.reshape(len(vectors), self.kernels.shape[1])
 
 
+def _in_how_many(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct words in ascending order, and the number of texts that have each."""
+    listed, count = np.empty(sum(map(len, texts)), np.uint64), 0
+    for words in map(np.sort, texts):
+        distinct = words[run_offsets(words)[:-1]]
+        listed[count : count + len(distinct)] = distinct
+        count += len(distinct)
+    listed[:count].sort()
+    runs = run_offsets(listed[:count])
+    return listed[runs[:-1]], np.diff(runs)
+
+
 def _evidence(positive: np.ndarray, total: np.ndarray, share: float) -> np.ndarray:
     """Return by how much a word's share of label 1, at the lower end of its Wilson interval, exceeds ``share``."""
     total = np.maximum(total, 1)
