@@ -123,18 +123,12 @@ class SetJoin:
         # A set so tiny that it can link by fewer elements than a subset has must scan.
         small = sets.where((F.size("prefix") <= boundary) & (F.col("size") > (self.subset - 1) // self.similarity))
         subsets = self._open_lists(scratch.table(self._subsets(small)), scratch)
-        elements = lists.join(small.selectExpr("node", "true AS small"), "node", "left")
-        entries = elements.withColumns({"asks": F.isnull("small"), "weight": F.lit(1)}).drop("small")
-        entries = entries.unionByName(subsets.withColumns({"asks": F.lit(True), "weight": F.lit(self.subset)}))
-        meet = """one.key = other.key AND (one.asks OR other.asks)
-            AND (other.group = other.main OR other.group < one.group)
-            AND one.size <= other.reach AND other.size <= one.reach"""
+        elements = scratch.table(lists.join(small.selectExpr("node", "true AS small"), "node", "left"))
+        of_small, of_large = elements.where("small"), elements.where("small IS NULL")
         return (
-            entries.where("group != main")
-            .alias("one")
-            .join(entries.alias("other"), F.expr(meet))
-            .withColumns({"a": F.least("one.node", "other.node"), "b": F.greatest("one.node", "other.node")})
-            .selectExpr("a", "b", "one.size + other.size AS sizes", "one.weight")
+            _meetings(subsets, subsets, weight=self.subset)
+            .union(_meetings(of_large, elements, weight=1))
+            .union(_meetings(of_small, of_large, weight=1))
             .groupBy("a", "b", "sizes")
             .agg(F.sum("weight").alias("shared"))
             .where((F.col("shared") >= self.subset) | self._is_similar(F.col("shared"), F.col("sizes")))
@@ -185,6 +179,19 @@ def cheapest_boundary(costs: list[tuple[int, int, int]], subset: int) -> int:
     return best
 
 
+def _meetings(asking: DataFrame, listed: DataFrame, weight: int) -> DataFrame:
+    """Pair entries of one key and different groups, each pair once. A list's main group never has to ask."""
+    meet = """one.key = other.key AND (other.group = other.main OR other.group < one.group)
+        AND one.size <= other.reach AND other.size <= one.reach"""
+    return (
+        asking.where("group != main")
+        .alias("one")
+        .join(listed.alias("other"), F.expr(meet))
+        .withColumns({"a": F.least("one.node", "other.node"), "b": F.greatest("one.node", "other.node")})
+        .selectExpr("a", "b", "one.size + other.size AS sizes", f"{weight} AS weight")
+    )
+
+
 def _leader_pairs(crowded: DataFrame, turn: int, scratch: Scratch) -> DataFrame:
     """Pair each set with the leaders of its first and last crowded list.
 
