@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 
 from newstide.operators import components
 from newstide.operators.communities import communities
