@@ -6,7 +6,8 @@ Ids are *packed*: a binary value of little-endian unsigned 32-bit integers, whic
 import codecs
 import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from newstide.llm.arrays import pieces, text_slices
 from newstide.llm.bpe_model import BpeModel
 from newstide.llm.corpus import keyed
 
+ENCODED = "doc_id bigint, ids binary"
+
 # How many characters or ids a transducer is fed at a time.
 FEED_LENGTH = 8192
 
@@ -32,17 +35,7 @@ def encode(docs: DataFrame, model: BpeModel, id_col: str = "doc_id", text_col: s
     text of any length is encoded whole. Rows are independent and stay where they are, so null ids and repeated
     rows pass through. Other columns are left out.
     """
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
-        for piece in pieces(batches):
-            texts = piece["text"].to_pylist()
-            ids = [b"".join([*map(encoder.feed, _feeds(text)), encoder.finish()]) for text in texts]
-            yield pa.record_batch({"doc_id": piece["doc_id"], "ids": pa.array(ids, pa.binary())})
-
-    texts = keyed(docs, id_col, text_col).select("doc_id", "text")
-    encoded = texts.mapInArrow(encode_batches, "doc_id bigint, ids binary")
-    return encoded.withColumn("n_tokens", F.expr("octet_length(ids) DIV 4"))
+    return _map_texts(keyed(docs, id_col, text_col), partial(_encode_batches, model), ENCODED)
 
 
 def decode(rows: DataFrame, model: BpeModel, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -51,21 +44,22 @@ def decode(rows: DataFrame, model: BpeModel, ids_col: str = "ids", text_col: str
     Special tokens are spelled out, unknown ids are skipped, and bytes that form no character become U+FFFD.
     Null or no ids give the empty text. Every row and every other column stays.
     """
-    at = rows.columns.index(ids_col)
-
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(model)
-        for piece in (batch[part] for batch in batches for part in text_slices(batch.column(at))):
-            lists = (np.frombuffer(packed or b"", "<u4") for packed in piece.column(at).to_pylist())
-            texts = ["".join([*map(decoder.feed, _feeds(ids)), decoder.finish()]) for ids in lists]
-            yield piece.append_column("text", pa.array(texts, pa.string()))
-
     numbered = rows.toDF(*(f"column{n}" for n in range(len(rows.columns))))
-    decoded = numbered.mapInArrow(decode_batches, numbered.withColumn("text", F.lit(None).cast("string")).schema)
+    schema = numbered.withColumn("text", F.lit(None).cast("string")).schema
+    decoded = numbered.mapInArrow(partial(_decode_batches, model, f"column{rows.columns.index(ids_col)}"), schema)
     others = [decoded[n].alias(name) for n, name in enumerate(rows.columns) if name != text_col]
     return decoded.select(*others, F.col("text").alias(text_col))
 
 
+def round_trip(docs: DataFrame, model: BpeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Like :func:`decode` after :func:`encode`, with one Python worker per task instead of two."""
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode_batches(model, "ids", _encode_batches(model, batches))
+
+    return _map_texts(keyed(docs, id_col, text_col), both_ways, f"{ENCODED}, text string")
+
+
 class MergeTransducer:
     """Turns the bytes of one piece into ids, and holds back only those that later bytes could still change."""
 
@@ -178,6 +172,26 @@ class _PieceCache(dict):
         return ids
 
 
+def _map_texts(docs: DataFrame, step: Callable, schema: str) -> DataFrame:
+    encoded = docs.select("doc_id", "text").mapInArrow(step, schema)
+    return encoded.withColumn("n_tokens", F.expr("octet_length(ids) DIV 4"))
+
+
+def _encode_batches(model: BpeModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(model)
+    for piece in pieces(batches):
+        ids = [b"".join([*map(encoder.feed, _feeds(text)), encoder.finish()]) for text in piece["text"].to_pylist()]
+        yield pa.record_batch({"doc_id": piece["doc_id"], "ids": pa.array(ids, pa.binary())})
+
+
+def _decode_batches(model: BpeModel, ids_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = Decoder(model)
+    for piece in (batch[part] for batch in batches for part in text_slices(batch[ids_col])):
+        lists = (np.frombuffer(packed or b"", "<u4") for packed in piece[ids_col].to_pylist())
+        texts = ["".join([*map(decoder.feed, _feeds(ids)), decoder.finish()]) for ids in lists]
+        yield piece.append_column("text", pa.array(texts, pa.string()))
+
+
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

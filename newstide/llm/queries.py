@@ -27,8 +27,7 @@ HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number and digest of each document's token ids, and the digest of the text that they decode to."""
-    model = load_model()
-    decoded = bpe.decode(bpe.encode(read_table(spark, sf_dir, "documents"), model), model, text_col="decoded")
+    decoded = bpe.round_trip(read_table(spark, sf_dir, "documents"), load_model()).withColumnRenamed("text", "decoded")
     return decoded.select("doc_id", "n_tokens", _sha256("ids"), _sha256("decoded"))
 
 
