@@ -45,8 +45,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return ``doc_id``, the packed ``ids``, ``n_tokens`` and the ``text`` that the ids decode to, for every row."""
-    model = load_model()
-    return bpe.decode(bpe.encode(docs, model), model)
+    return bpe.round_trip(docs, load_model())
 
 
 STAGES = [
