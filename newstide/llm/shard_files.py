@@ -21,8 +21,9 @@ from newstide.llm.corpus import KEY
 # A small input is still spread over so many tasks.
 MIN_SHARDS = 12
 
-# Range bounds are chosen from about so many keys per shard.
+# Range bounds are chosen from about so many keys per shard, and from fewer where those would be too many.
 SAMPLES_PER_SHARD = 64
+MAX_SAMPLES = 4_000_000
 
 # What a row weighs in a shard besides its content.
 ROW_BYTES = 64
@@ -37,7 +38,7 @@ def range_sorted(rows: DataFrame, sizes: DataFrame, shard_bytes: int, *then: str
     weight = F.col("bytes") + ROW_BYTES
     total = sizes.agg(F.sum(weight)).first()[0] or 0
     shards = max(-(-total // shard_bytes), MIN_SHARDS)
-    spacing = total // (shards * SAMPLES_PER_SHARD) + 1
+    spacing = total // max(min(shards * SAMPLES_PER_SHARD, MAX_SAMPLES), shards) + 1
     sample = sizes.where(F.pmod("row", F.lit(spacing)) < weight).select(*KEY).distinct().toArrow()
     sample = sample.sort_by([(name, "ascending") for name in KEY])
     chosen = sample.take(np.arange(1, shards) * len(sample) // shards) if len(sample) else sample
