@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
 from newstide.llm.arrays import mix, offsets_of, ranges, run_offsets
 
@@ -70,10 +69,9 @@ def compress(ids: np.ndarray) -> Grammar:
 
 def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
     """Replace, in one pass, every frequent pair wherever it overlaps no more frequent one; also return those pairs."""
-    pair, keys = pd.factorize(sequence[:-1] * symbols + sequence[1:], size_hint=len(sequence) // 8)
-    counts = np.bincount(pair)
+    keys, pair, counts = _count(sequence[:-1] * symbols + sequence[1:])
     # A hash breaks ties, so that a long repeat has winners all along and shrinks by a third in each pass.
-    priority = ((counts >= MIN_USES) * (counts << 32 | (mix(keys.view(np.uint64)) >> 32).view(np.int64)))[pair]
+    priority = ((counts >= MIN_USES) * (counts << 32 | (mix(keys.view(np.uint64)) >> 32).view(np.int64))).take(pair)
     wins = priority > 0
     wins[1:] &= priority[1:] >= priority[:-1]
     wins[:-1] &= priority[:-1] >= priority[1:]
@@ -84,3 +82,15 @@ def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.n
     at = at[used[pair[at]]]
     sequence[at] = (symbols - 1 + np.cumsum(used))[pair[at]]
     return np.delete(sequence, at + 1), np.stack(np.divmod(keys[used], symbols))
+
+
+def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with inverse and counts. A plain sort does it, if the keys leave room for their positions."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True, return_counts=True)
+    placed = np.sort(keys << bits | np.arange(len(keys)))
+    runs = run_offsets(placed >> bits)
+    counts, inverse = np.diff(runs), np.empty(len(keys), np.int32)
+    inverse[placed & (1 << bits) - 1] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    return placed[runs[:-1]] >> bits, inverse, counts

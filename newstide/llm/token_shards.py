@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newstide.llm.arrays import binary_array, byte_view, offsets_of
+from newstide.llm.arrays import binary_array, byte_view, offsets_of, slices
 from newstide.llm.bpe_model import BpeModel
 from newstide.llm.corpus import KEY, keyed
 from newstide.llm.grammar import Grammar, compress
@@ -39,9 +39,10 @@ MAGIC = b"TOKGRAM1"
 ARRAY_HEADER = "<QB"
 MANIFEST = "shard bigint, file string, offset bigint, bytes bigint, crc32 bigint, start bigint, n_tokens bigint"
 
-# A task remembers the ids of so many words of up to so many bytes.
-CACHED_WORDS = 600_000
-CACHED_BYTES = 64
+# A task encodes so much text at a time, and remembers the ids of so many bytes of distinct words.
+SPAN_BYTES = 12 << 20
+CACHED_BYTES = 12 << 20
+
 WORDS_PER_CALL = 128
 BLOCKS_PER_READER = 16
 
@@ -55,13 +56,13 @@ def write_token_shards(
     model: BpeModel,
     end_id: int = 0,
     shard_bytes: int = 256 << 20,
-    block_bytes: int = 1 << 20,
+    block_tokens: int = 400_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Encode each row with the ``tokenizers`` library, append ``end_id``, and write all ids to a new ``folder``.
 
-    A file takes about ``shard_bytes`` of text and a block ``block_bytes``; a longer document is a block of its own.
+    A file takes about ``shard_bytes`` of text and a block about ``block_tokens`` ids, of whole documents.
     A null or empty text is just ``end_id``. Repeated rows are all written, and null ids come last (see ``corpus``).
     Other columns are ignored, and an empty table gives an empty manifest. Returns the manifest.
     """
@@ -71,12 +72,10 @@ def write_token_shards(
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        shard, tokenizer, entries, start = first["shard"][0].as_py(), WordwiseTokenizer(model), [], 0
+        shard, entries, start = first["shard"][0].as_py(), [], 0
         with NewFile(uri, f"tokens-{shard:06d}.bin") as file:
-            for rows in _blocks(chain([first], batches), block_bytes):
-                ids, offsets = tokenizer.encode(rows["text"])
-                ids = np.insert(ids, offsets[1:], end_id)
-                block = _write_block(rows["doc_id"], np.diff(offsets) + 1, compress(ids))
+            for doc_ids, lengths, ids in _encoded_blocks(chain([first], batches), model, end_id, block_tokens):
+                block = _write_block(doc_ids, lengths, compress(ids))
                 place = {"shard": shard, "file": file.name, "offset": file.size, "bytes": len(block)}
                 entries.append({**place, "crc32": zlib.crc32(block), "start": start, "n_tokens": len(ids)})
                 file.write(block)
@@ -124,8 +123,8 @@ def read_token_shards(spark: SparkSession, folder: str, start: int = 0, stop: in
 class WordwiseTokenizer:
     """The ``tokenizers`` library, asked only once for each word.
 
-    A word begins at a space that no white space follows. A piece of the tokenizer always begins there too, so
-    texts can be cut, and words joined, at such places without changing an id.
+    A word begins at a space that no white space follows, and at a tab or line break after a visible ASCII
+    character. A piece of the tokenizer always begins there too, so cutting and joining there changes no id.
     """
 
     def __init__(self, model: BpeModel):
@@ -134,8 +133,8 @@ class WordwiseTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_sizes = np.bincount([*model.token_bytes], [*map(len, model.token_bytes.values())]).astype(int)
-        self._starts_word = ~np.isin(np.arange(256), WHITE_SPACE_LEADS)
-        self._known: dict[bytes, bytes] = {}
+        self._is_no_space = ~np.isin(np.arange(256), WHITE_SPACE_LEADS)
+        self._words, self._packed = pa.array([], pa.binary()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts and their offsets."""
@@ -143,21 +142,21 @@ class WordwiseTokenizer:
         cut = self._word_starts(data, offsets)
         cut[offsets] = True
         borders = np.flatnonzero(cut)
-        words = binary_array(data, borders).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._known.get, distinct)), object)
-        new = np.flatnonzero(np.equal(packed, None))
-        packed[new] = self._ask(words.dictionary.take(new)).to_numpy(zero_copy_only=False)
-        if len(self._known) < CACHED_WORDS:
-            self._known.update(entry for entry in zip(distinct[new], packed[new]) if len(entry[0]) <= CACHED_BYTES)
-        ids, word_offsets = byte_view(pa.array(packed, pa.large_binary()).take(words.indices))
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, binary_array(data, borders)]).dictionary_encode()
+        packed = pa.concat_arrays([self._packed, self._ask(numbered.dictionary[known:])])
+        remembered = np.searchsorted(byte_view(numbered.dictionary)[1], CACHED_BYTES) - 1
+        self._words, self._packed = numbered.dictionary[:remembered], packed[:remembered]
+        ids, word_offsets = byte_view(packed.take(numbered.indices[known:]))
         return ids.view("<u4"), word_offsets[np.searchsorted(borders, offsets)] // 4
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         follows_space = np.zeros(len(data) + 1, bool)
-        follows_space[1:-1] = (data[:-1] == 0x20) & self._starts_word.take(data[1:])
+        follows_space[1:-1] = (data[:-1] == 0x20) & self._is_no_space[data[1:]]
         follows_space[offsets] = False
-        return np.roll(follows_space, -1)
+        starts = np.roll(follows_space, -1)
+        starts[1:-1] |= (data[:-1] > 0x20) & (data[:-1] < 0x7F) & (data[1:] >= 0x09) & (data[1:] <= 0x0D)
+        return starts
 
     def _ask(self, words: pa.Array) -> pa.Array:
         """Return the packed ids of each word, from calls that take many words at once."""
@@ -170,13 +169,26 @@ class WordwiseTokenizer:
         return binary_array(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
-    """Cut a shard into blocks whose borders do not depend on those of the batches."""
+def _encoded_blocks(
+    batches: Iterable[pa.RecordBatch], model: BpeModel, end_id: int, block_tokens: int
+) -> Iterator[tuple[pa.ChunkedArray, np.ndarray, np.ndarray]]:
+    """Yield the document ids, document lengths and token ids of each block of a shard."""
+    tokenizer = WordwiseTokenizer(model)
+    for rows in _spans(batches):
+        ids, offsets = tokenizer.encode(rows["text"])
+        lengths = np.diff(offsets) + 1
+        for block in slices(lengths, block_tokens):
+            start, ends = offsets[block.start], offsets[1:][block]
+            yield rows["doc_id"][block], lengths[block], np.insert(ids[start : ends[-1]], ends - start, end_id)
+
+
+def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut a shard into spans whose borders do not depend on those of the batches."""
     held = []
     for batch in batches:
         rows = pa.Table.from_batches([*held, batch])
         offsets, first = offsets_of(pc.binary_length(rows["text"]).to_numpy() + ROW_BYTES), 0
-        while (end := max(np.searchsorted(offsets, offsets[first] + block_bytes, "right") - 1, first + 1)) < len(rows):
+        while (end := max(np.searchsorted(offsets, offsets[first] + SPAN_BYTES, "right") - 1, first + 1)) < len(rows):
             yield rows[first:end]
             first = end
         held = rows[first:].to_batches()

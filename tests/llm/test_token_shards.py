@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, PythonException
 
 from newstide.llm import queries
 from newstide.llm.arrays import binary_array
-from newstide.llm.grammar import compress
+from newstide.llm.grammar import _count, compress
 from newstide.llm.token_shards import WordwiseTokenizer, read_token_shards, write_token_shards
 from tests.llm.support import ODD_TEXTS, TRICKY_TEXTS, documents, packed_ids, prose, stored
 
@@ -33,6 +33,12 @@ def test_any_range_of_a_grammar_expands_to_its_ids(parts, data):
     assert grammar.expand(start, stop).tolist() == ids[start:stop]
 
 
+@given(st.lists(st.integers(0, 5) | st.integers(0, 2**63 - 1), min_size=1))
+def test_pairs_are_counted_however_large_their_keys(keys):
+    expected = np.unique(keys, return_inverse=True, return_counts=True)
+    assert all(map(np.array_equal, _count(np.array(keys)), expected))
+
+
 def test_rules_build_on_rules():
     grammar = compress(np.tile(np.random.default_rng(0).integers(0, 50_000, 100), 200))
     assert len(grammar.sequence) + 3 * len(grammar.left) < 500
@@ -49,7 +55,7 @@ def test_odd_rows_round_trip_and_any_range_is_read(spark, model, library, tmp_pa
     texts = [*ODD_TEXTS, " ".join(prose(0, 30_000)), *(" ".join(prose(n, n)) for n in range(100))]
     rows = [(-(2**63), "least"), *enumerate(texts, start=-3), (500, "twice"), (500, "twice"), (None, "no id")]
     folder = str(tmp_path / "with space")
-    manifest = write_token_shards(documents(spark, rows[::-1]), folder, model, shard_bytes=5000, block_bytes=1000)
+    manifest = write_token_shards(documents(spark, rows[::-1]), folder, model, shard_bytes=5000, block_tokens=500)
     assert manifest.count() > manifest.select("file").distinct().count() > 5
 
     ids = [packed_ids(library, text) + END for _, text in rows]
