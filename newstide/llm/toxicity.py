@@ -16,6 +16,7 @@ from newstide.llm.arrays import text_slices
 from newstide.llm.corpus import whole_text
 from newstide.llm.toxicity_network import Network, Settings
 from newstide.llm.words import Words
+from newstide.scratch import Scratch
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -23,7 +24,7 @@ DEFAULT_THRESHOLD = 0.7
 CALIBRATION_STRIDE = 5
 MIN_CALIBRATION_ROWS = 10
 
-SAMPLE_PART_BYTES = 8 << 20
+SAMPLE_PART_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -81,17 +82,19 @@ def train(
         .toArrow()
     )
     sample = sample.filter(np.cumsum(sample["bytes"].to_numpy()) <= max_bytes)
-    chosen = F.broadcast(docs.sparkSession.createDataFrame(sample.select(["hash"])))
-    texts = docs.join(chosen, "hash").select("hash", "text").dropDuplicates(["hash"])
-    # The sample is fetched in small parts, and as the hashes of its words only.
-    parts = texts.repartition(max_bytes // SAMPLE_PART_BYTES + 1).select("hash", _packed_words("text"))
-    packed = dict(parts.toLocalIterator(prefetchPartitions=True))
-    words = [np.frombuffer(packed[text], np.uint64) for text in sample["hash"].to_pylist()]
-    targets = sample["label"].to_numpy()
-
-    calibrates = np.arange(len(words)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
-    network = Network(settings)
-    scores = network.fit(words, targets, calibrates)
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(sample.select(["hash", "label"])))
+    texts = docs.join(chosen, "hash").select("hash", "label", "text").dropDuplicates(["hash"])
+    network, targets = Network(settings), sample["label"].to_numpy()
+    with Scratch(docs.sparkSession, "sample") as scratch:
+        # Spark counts the sample's words; its texts are then fetched in small parts and kept as slots only.
+        texts = scratch.table(texts.select("hash", "label", _word_hashes("text").alias("words")))
+        share = (targets.sum() + 1) / (len(targets) + 2)
+        evidence = network.assign_slots(*_word_counts(texts, settings.min_documents), share)
+        parts = texts.repartition(max_bytes // SAMPLE_PART_BYTES + 1).toLocalIterator(prefetchPartitions=True)
+        slots = {row.hash: network.slots(np.array(row.words, np.int64).view(np.uint64)) for row in parts}
+
+    calibrates = np.arange(len(targets)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
+    scores = network.fit([slots[text] for text in sample["hash"].to_pylist()], targets, evidence, calibrates)
     return ToxicityModel(network, calibrate(scores, targets[calibrates], sample["lang"].to_numpy()[calibrates]))
 
 
@@ -116,12 +119,20 @@ def calibrate(scores: np.ndarray, labels: np.ndarray, languages: np.ndarray) ->
     return thresholds
 
 
-def _packed_words(text: str) -> Column:
-    @F.arrow_udf("binary")
-    def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([words.tobytes() for words in _hashed_words(texts)], pa.binary())
+def _word_counts(texts: DataFrame, min_documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the words of at least ``min_documents`` texts, with their numbers of toxic and of all texts."""
+    listed = texts.select("label", F.explode(F.array_distinct("words")).alias("word"))
+    counts = listed.groupBy("word").agg(F.sum("label"), F.count("*").alias("texts"))
+    words, toxic, total = map(np.asarray, counts.where(counts.texts >= min_documents).toArrow().columns)
+    return words.view(np.uint64), toxic, total
 
-    return pack(text)
+
+def _word_hashes(text: str) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def hashes(texts: pa.Array) -> pa.Array:
+        return pa.array([words.view(np.int64) for words in _hashed_words(texts)], pa.list_(pa.int64()))
+
+    return hashes(text)
 
 
 def _hashed_words(texts: pa.Array) -> Iterator[np.ndarray]:

@@ -8,8 +8,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from newstide.llm.arrays import run_offsets
-
 # A long text is convolved so many words at a time.
 SLICE_WORDS = 1 << 15
 
@@ -52,26 +50,45 @@ class Network:
 
     def score(self, words: np.ndarray) -> float:
         """Return the probability of label 1 for a whole text."""
-        slots = self._slots(words)
-        return self._probability(slots, self.embeddings[slots, 0])
+        return self._probability(self.slots(words), self.embeddings[:, 0])
+
+    def slots(self, words: np.ndarray) -> np.ndarray:
+        """Return the slot of each word."""
+        slots = (words % self.settings.slots).astype(np.int32)
+        return np.where(self.hashes.take(slots) == words, slots, self.settings.slots)
+
+    def assign_slots(self, words: np.ndarray, positive: np.ndarray, total: np.ndarray, share: float) -> np.ndarray:
+        """Give each slot to its most telling word, by the texts that have it and the ``share`` of label 1 in all.
+
+        Returns each slot's evidence without one text of label 0, and without one of label 1. With those, a training
+        text looks like an unseen one.
+        """
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, set_aside: np.ndarray) -> np.ndarray:
-        """Learn from labelled texts, and return the scores of those ``set_aside``, which count only as evidence.
+        def evidence(in_positive: np.ndarray, in_all: np.ndarray) -> np.ndarray:
+            return _evidence(in_positive, in_all, share) * (in_all >= self.settings.min_documents)
+
+        ranked = np.lexsort([words, -total, -evidence(positive, total)])
+        slots, first = np.unique(words[ranked] % self.settings.slots, return_index=True)
+        counts = np.zeros((2, len(self.hashes)), np.float32)
+        self.hashes[slots], counts[:, slots] = words[ranked[first]], (positive[ranked[first]], total[ranked[first]])
+        self.embeddings[:, 0] = evidence(*counts)
+        return np.array([evidence(counts[0] - label, counts[1] - 1) for label in (0, 1)], np.float32)
+
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray, aside: np.ndarray) -> np.ndarray:
+        """Learn from the slots of labelled texts, and return the scores of those set ``aside``.
 
         Without both labels, every score is the smoothed share of label 1.
         """
         self.output[-1] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        if len(set(labels[~set_aside])) < 2:
-            return np.full(set_aside.sum(), _logistic(self.output[-1]))
-        examples = self._assign_slots(texts, labels)
-        self._descend([(*examples[text], labels[text]) for text in np.flatnonzero(~set_aside)])
-        return np.array([self._probability(*examples[text]) for text in np.flatnonzero(set_aside)])
+        if len(set(labels[~aside])) == 2:
+            self._descend([(texts[row], evidence[labels[row]], labels[row]) for row in np.flatnonzero(~aside)])
+        return np.array([self._probability(texts[row], evidence[labels[row]]) for row in np.flatnonzero(aside)])
 
     def _probability(self, slots: np.ndarray, evidence: np.ndarray) -> float:
         best = np.zeros((len(self.biases), self.settings.pooled), np.float32)
         for start in range(0, len(slots), SLICE_WORDS):
-            part = slice(start, start + SLICE_WORDS + max(self.settings.widths))
-            responses = self.kernels @ self._windows(slots[part], evidence[part])[:SLICE_WORDS].T + self.biases[:, None]
+            windows = self._windows(slots[start : start + SLICE_WORDS + max(self.settings.widths)], evidence)
+            responses = self.kernels @ windows[:SLICE_WORDS].T + self.biases[:, None]
             best = np.sort(np.hstack([best, responses]))[:, -self.settings.pooled :]
         return _logistic(self.output @ _features(best, len(slots)))
 
@@ -89,28 +106,6 @@ class Network:
                 square += 0.001 * (gradient**2 - square)
                 weights -= rate * mean / (np.sqrt(square) + 1e-8)
 
-    def _assign_slots(self, texts: list[np.ndarray], labels: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Give each slot to its most telling word, and return the slots and the evidence of each text's words.
-
-        A text's own label is left out of the evidence for its words, so that it looks like an unseen text.
-        """
-        words, total = _in_how_many(texts)
-        words, total = words[total >= self.settings.min_documents], total[total >= self.settings.min_documents]
-        positive_words, positive_counts = _in_how_many([text for text, label in zip(texts, labels) if label])
-        _, known, listed = np.intersect1d(words, positive_words, assume_unique=True, return_indices=True)
-        positive = np.bincount(known, positive_counts[listed], len(words))
-
-        def evidence(in_positive: np.ndarray, in_all: np.ndarray) -> np.ndarray:
-            return _evidence(in_positive, in_all, labels.mean()) * (in_all >= self.settings.min_documents)
-
-        ranked = np.lexsort([-total, -evidence(positive, total)])
-        slots, first = np.unique(words[ranked] % self.settings.slots, return_index=True)
-        counts = np.zeros((2, len(self.hashes)))
-        self.hashes[slots], counts[:, slots] = words[ranked[first]], (positive[ranked[first]], total[ranked[first]])
-        self.embeddings[:, 0] = evidence(*counts)
-        without = [evidence(counts[0] - label, counts[1] - 1).astype(np.float32) for label in (0, 1)]
-        return [(slots, without[label][slots]) for slots, label in zip(map(self._slots, texts), labels)]
-
     def _backpropagate(self, slots: np.ndarray, evidence: np.ndarray, label: int) -> list[np.ndarray]:
         """Move the embeddings of one text's winning words, and return its gradients of the other weights."""
         pooled, dimensions = self.settings.pooled, self.settings.dimensions
@@ -130,32 +125,16 @@ class Network:
         np.subtract.at(self.embeddings[:, 1:], slots[words[inside]], self.settings.embedding_rate * moves[inside, 1:])
         return [blame @ windows[place], blame.sum(axis=1), error * features]
 
-    def _slots(self, words: np.ndarray) -> np.ndarray:
-        slots = (words % self.settings.slots).astype(np.int32)
-        return np.where(self.hashes.take(slots) == words, slots, self.settings.slots)
-
     def _windows(self, slots: np.ndarray, evidence: np.ndarray) -> np.ndarray:
         """Return, for each word, its vector and those of the following words side by side."""
         vectors = self.embeddings.take(slots, 0)
-        vectors[:, 0] = evidence
+        vectors[:, 0] = evidence[slots]
         windows = np.zeros((len(vectors), max(self.settings.widths), self.settings.dimensions), np.float32)
         for shift in range(min(windows.shape[:2])):
             windows[: len(vectors) - shift, shift] = vectors[shift:]
         return windows.reshape(len(vectors), self.kernels.shape[1])
 
 
-def _in_how_many(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct words in ascending order, and the number of texts that have each."""
-    listed, count = np.empty(sum(map(len, texts)), np.uint64), 0
-    for words in map(np.sort, texts):
-        distinct = words[run_offsets(words)[:-1]]
-        listed[count : count + len(distinct)] = distinct
-        count += len(distinct)
-    listed[:count].sort()
-    runs = run_offsets(listed[:count])
-    return listed[runs[:-1]], np.diff(runs)
-
-
 def _evidence(positive: np.ndarray, total: np.ndarray, share: float) -> np.ndarray:
     """Return by how much a word's share of label 1, at the lower end of its Wilson interval, exceeds ``share``."""
     total = np.maximum(total, 1)

@@ -53,14 +53,15 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     for words, target, at in zip(texts, targets, chance.integers(0, 6, 900)):
         words[[at, at + (1 if target else 5)]] = 1, 2
     network = Network(Settings(slots=64))
-    network.fit(list(texts[:700]), targets[:700], np.zeros(700, bool))
+    no_evidence = network.assign_slots(np.unique(texts), np.full(29, 50), np.full(29, 100), 0.5)
+    network.fit(list(network.slots(texts[:700])), targets[:700], no_evidence, np.zeros(700, bool))
     assert np.mean([(network.score(words) > 0.5) == target for words, target in zip(texts[700:], targets[700:])]) > 0.95
 
 
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     rows, marks = labelled_corpus()
     seen = []
-    monkeypatch.setattr(Network, "fit", lambda _, texts, __, aside: seen.append(len(texts)) or np.zeros(aside.sum()))
+    monkeypatch.setattr(Network, "fit", lambda _, texts, *rest: seen.append(len(texts)) or np.zeros(rest[-1].sum()))
     toxicity.train(in_language(spark, rows), labels(spark, marks), max_rows=50)
     toxicity.train(in_language(spark, rows), labels(spark, marks), max_bytes=2000)
     assert seen[0] == 50 and 0 < seen[1] < 15
