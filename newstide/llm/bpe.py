@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newstide.llm.arrays import pieces, text_slices
-from newstide.llm.bpe_model import BpeModel
+from newstide.llm.bpe_model import ALL_PLANES, BASIC_PLANE, BpeModel
 from newstide.llm.corpus import keyed
 
 ENCODED = "doc_id bigint, ids binary"
@@ -95,7 +95,7 @@ class Encoder:
         self._specials = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
         self._special_ids = model.special_ids
         self._special_lookahead = len(longest_first[0]) - 1 if longest_first else 0
-        self._split = re.compile(model.piece_pattern).findall
+        self._patterns = {end: re.compile(pattern) for end, pattern in model.piece_patterns.items()}
         self._known = _PieceCache(MergeTransducer(model))
         self._open_piece = MergeTransducer(model)
         self._held = ""
@@ -118,7 +118,12 @@ class Encoder:
         """End the text and return its remaining ids."""
         text, self._held = self._held, ""
         ids, done = self._through_specials(text, len(text))
-        return ids + self._close(self._split(text, done))
+        return ids + self._close(self._split(text, done, len(text)))
+
+    def _split(self, text: str, start: int, end: int) -> list[str]:
+        """Cut a stretch into pieces. The basic plane's pattern, where it will do, takes half the time."""
+        is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
+        return self._patterns[BASIC_PLANE if is_basic else ALL_PLANES].findall(text, start, end)
 
     def _through_specials(self, text: str, before: int) -> tuple[bytes, int]:
         """Encode up to the end of the last special token that starts ``before`` a position, and tell that end."""

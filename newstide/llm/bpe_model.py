@@ -5,6 +5,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 from tokenizers import Regex, pre_tokenizers
@@ -15,35 +16,35 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # The pieces that byte-level tokenizers merge within; the classes are letters, numbers and white space.
-PIECE_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+PIECE_PATTERN = " ?[{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
-# Unicode has letters, numbers and white space in its first four planes only.
-CODE_POINTS = 0x40000
+# The ends of Unicode's basic plane, and of all planes that have letters, numbers or white space.
+BASIC_PLANE, ALL_PLANES = 0x10000, 0x40000
 
 
 @dataclass(frozen=True)
 class BpeModel:
-    """The tables of a tokenizer. ``ranks`` maps a pair of ids to its merge, and ``merged`` a merge to its id."""
+    """The tables of a tokenizer. ``ranks[left][right]`` is the merge of two ids, and ``merged`` has its id."""
 
     definition: str
     token_bytes: dict[int, bytes]
     byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
+    ranks: list[dict[int, int]]
     merged: list[int]
     special_ids: dict[str, int]
-    piece_pattern: str
+    piece_patterns: dict[int, str]
     lookahead: int
 
     def merge(self, data: bytes) -> list[int]:
         """Return the ids of one piece: the earliest merge that applies goes first, at its leftmost place."""
-        rank_of, none = self.ranks.get, len(self.merged)
+        after, none = self.ranks, len(self.merged)
         ids = [-1, *map(self.byte_ids.__getitem__, data), -1]
-        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
+        ranks = [after[left].get(right, none) for left, right in pairwise(ids)]
         while (rank := min(ranks)) != none:
             at = ranks.index(rank)
             token = ids[at] = self.merged[rank]
             del ids[at + 1], ranks[at]
-            ranks[at - 1], ranks[at] = rank_of((ids[at - 1], token), none), rank_of((token, ids[at + 1]), none)
+            ranks[at - 1], ranks[at] = after[ids[at - 1]].get(token, none), after[token].get(ids[at + 1], none)
         return ids[1:-1]
 
 
@@ -65,14 +66,23 @@ def load_model(path: str | None = None) -> BpeModel:
         definition=definition,
         token_bytes=ordinary | {id_: token.encode() for token, id_ in special_ids.items()},
         byte_ids=[vocabulary[character] for character in sorted(byte_of, key=byte_of.get)],
-        ranks={(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)},
+        ranks=rank_table([(vocabulary[left], vocabulary[right]) for left, right in merges], max(vocabulary.values())),
         merged=[vocabulary[left + right] for left, right in merges],
         special_ids=special_ids,
-        piece_pattern=PIECE_PATTERN.format(L=_members(r"\p{L}"), N=_members(r"\p{N}"), S=_members(r"\s")),
+        piece_patterns={end: _piece_pattern(end) for end in (BASIC_PLANE, ALL_PLANES)},
         lookahead=sufficient_lookahead(merges),
     )
 
 
+def rank_table(merges: list[tuple[int, int]], last_id: int) -> list[dict[int, int]]:
+    """Return the rank of each merge by its left and then its right id. Nothing merges with the id -1."""
+    table = [{}] * (last_id + 2)
+    for rank, (left, right) in enumerate(merges):
+        table[left] = table[left] or {}
+        table[left][right] = rank
+    return table
+
+
 def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     """Return a number of symbols such that no later input can change a token that so many symbols follow.
 
@@ -105,8 +115,15 @@ def _require_byte_level(config: dict) -> None:
 
 
 @cache
-def _members(character_class: str) -> str:
+def _piece_pattern(end: int) -> str:
+    """Return the pattern for texts whose code points lie below ``end``."""
+    classes = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+    return PIECE_PATTERN.format_map({name: _members(members, end) for name, members in classes.items()})
+
+
+def _members(character_class: str, end: int) -> str:
     """Spell out a class as ``tokenizers`` sees it, since regex engines know different versions of Unicode."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, CODE_POINTS)]))
-    runs = pre_tokenizers.Split(Regex(f"{character_class}+"), "removed", invert=True).pre_tokenize_str(everything)
-    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run, _ in runs)
+    splitter = pre_tokenizers.Split(Regex(f"{character_class}+"), "removed", invert=True)
+    blocks = ("".join(map(chr, range(start, start + 0x800))) for start in range(0, end, 0x800) if start != 0xD800)
+    runs = (run for block in blocks for run, _ in splitter.pre_tokenize_str(block))
+    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)

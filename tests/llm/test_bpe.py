@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from newstide.llm import bpe, queries
-from newstide.llm.bpe_model import load_model, sufficient_lookahead
+from newstide.llm.bpe_model import load_model, rank_table, sufficient_lookahead
 from newstide.session import local_rows
 from tests.llm.support import ODD_TEXTS, TRICKY_TEXTS, bag, documents, packed_ids, prose, stored
 
@@ -52,7 +52,7 @@ def test_the_lookahead_suffices_for_any_merge_list(model, seed):
         model,
         token_bytes=dict(enumerate(map(str.encode, tokens))),
         byte_ids=[0, 1, 2],
-        ranks={(tokens.index(left), tokens.index(right)): rank for rank, (left, right) in enumerate(merges)},
+        ranks=rank_table([(tokens.index(left), tokens.index(right)) for left, right in merges], len(tokens)),
         merged=list(range(3, len(tokens))),
     )
     data, lookahead = bytes(chance.choices(range(3), k=150)), sufficient_lookahead(merges)
