@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
-from newstide.llm.arrays import mix, offsets_of, ranges, run_offsets
+from newstide.llm.arrays import mix, offsets_of, owners, ranges, run_offsets
 
 # A rule takes the room of about three symbols, so it has to replace more pairs than that.
 MIN_USES = 4
@@ -54,43 +54,61 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs of neighbours by new symbols, again and again."""
-    sequence = ids.astype(np.int64)
+    """Replace pairs of neighbours by new symbols: in each pass, the frequent ones that overlap no more frequent one."""
+    sequence = ids.astype(np.int32)
     terminals = int(sequence.max(initial=0)) + 1
     sizes, rules = np.ones(terminals, np.int64), np.empty((2, 0), np.int64)
-    while len(sequence) > MIN_USES:
-        before = len(sequence)
-        sequence, pairs = _replace_pairs(sequence, len(sizes))
+    hopeful = np.ones(len(sequence), bool)
+    while len(places := np.flatnonzero(hopeful[:-1])):
+        at, pair, pairs = _frequent_pairs(sequence, places, len(sizes))
+        winners, won = _winners(at, pair, len(sequence))
+        used = np.bincount(won, minlength=pairs.shape[1]) >= MIN_USES
+        winners, won, pairs = winners[used[won]], won[used[won]], pairs[:, used]
+        sequence[winners] = (len(sizes) - 1 + np.cumsum(used))[won]
         sizes, rules = np.concatenate([sizes, sizes[pairs].sum(axis=0)]), np.hstack([rules, pairs])
-        if before - len(sequence) < MIN_GAIN * before:
+
+        # Only a pair that was frequent already, or that has a new symbol, can be frequent in the next pass.
+        hopeful, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
+        hopeful[at], hopeful[winners - 1], stays[winners + 1] = True, True, False
+        stays = np.flatnonzero(stays)
+        sequence, hopeful = sequence.take(stays), hopeful.take(stays)
+        if len(winners) < MIN_GAIN * len(sequence):
             break
     return Grammar(terminals, *rules, sizes[terminals:], sequence)
 
 
-def _replace_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace, in one pass, every frequent pair wherever it overlaps no more frequent one; also return those pairs."""
-    keys, pair, counts = _count(sequence[:-1] * symbols + sequence[1:])
+def _frequent_pairs(sequence: np.ndarray, places: np.ndarray, symbols: int) -> tuple[np.ndarray, ...]:
+    """Return the ``places`` with a frequent pair, the number of each one's pair, and the pairs by rising frequency."""
+    keys, places = _sorted_with(sequence.take(places) * np.int64(symbols) + sequence[1:].take(places), places)
+    runs = run_offsets(keys)
+    frequent = np.flatnonzero(np.diff(runs) >= MIN_USES)
+    starts, counts = runs[frequent], runs[frequent + 1] - runs[frequent]
+    keys = keys[starts]
     # A hash breaks ties, so that a long repeat has winners all along and shrinks by a third in each pass.
-    priority = ((counts >= MIN_USES) * (counts << 32 | (mix(keys.view(np.uint64)) >> 32).view(np.int64))).take(pair)
-    wins = priority > 0
-    wins[1:] &= priority[1:] >= priority[:-1]
-    wins[:-1] &= priority[:-1] >= priority[1:]
-    at = np.flatnonzero(wins)
-    # Winners overlap only in a run of one symbol, where every second one is taken.
-    at = at[ranges(0, np.diff(run_offsets(at - np.arange(len(at))))) & 1 == 0]
-    used = np.bincount(pair[at], minlength=len(keys)) >= MIN_USES
-    at = at[used[pair[at]]]
-    sequence[at] = (symbols - 1 + np.cumsum(used))[pair[at]]
-    return np.delete(sequence, at + 1), np.stack(np.divmod(keys[used], symbols))
-
-
-def _count(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``np.unique`` with inverse and counts. A plain sort does it, if the keys leave room for their positions."""
-    bits = len(keys).bit_length()
+    order = np.argsort(counts << 32 | (mix(keys.view(np.uint64)) >> 32).view(np.int64))
+    starts, counts, keys = starts[order], counts[order], keys[order]
+    return places.take(ranges(starts, counts)), owners(counts), np.stack(np.divmod(keys, symbols))
+
+
+def _winners(at: np.ndarray, pair: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the places and numbers of the pairs that overlap none with a higher number."""
+    numbers = np.full(length + 1, -1, np.int32)
+    own = numbers[1:-1]
+    own[at] = pair
+    winners = np.flatnonzero((own >= 0) & (own >= numbers[:-2]) & (own >= numbers[2:]))
+    # They overlap each other only in a run of one symbol, where every second one is taken.
+    crowded = np.flatnonzero(np.diff(winners) == 1) + 1
+    winners = np.delete(winners, crowded[ranges(0, np.diff(run_offsets(crowded - np.arange(len(crowded))))) & 1 == 0])
+    return winners, own[winners]
+
+
+def _sorted_with(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort ``keys`` with their ascending ``places``; as single numbers, which is much faster, if they fit."""
+    bits = int(places[-1]).bit_length()
     if int(keys.max()).bit_length() + bits > 63:
-        return np.unique(keys, return_inverse=True, return_counts=True)
-    placed = np.sort(keys << bits | np.arange(len(keys)))
-    runs = run_offsets(placed >> bits)
-    counts, inverse = np.diff(runs), np.empty(len(keys), np.int32)
-    inverse[placed & (1 << bits) - 1] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-    return placed[runs[:-1]] >> bits, inverse, counts
+        order = np.argsort(keys, kind="stable")
+        return keys[order], places[order]
+    keys <<= bits
+    keys |= places
+    keys.sort()
+    return keys >> bits, keys & (1 << bits) - 1

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from newstide.files import qualified_uri
 from newstide.llm.corpus import KEY
 
-# A small input is still spread over so many tasks.
-MIN_SHARDS = 12
-
 # Range bounds are chosen from about so many keys per shard, and from fewer where those would be too many.
 SAMPLES_PER_SHARD = 64
 MAX_SAMPLES = 4_000_000
@@ -29,15 +26,15 @@ MAX_SAMPLES = 4_000_000
 ROW_BYTES = 64
 
 
-def range_sorted(rows: DataFrame, sizes: DataFrame, shard_bytes: int, *then: str) -> DataFrame:
+def range_sorted(rows: DataFrame, sizes: DataFrame, shard_bytes: int, *then: str, min_shards: int) -> DataFrame:
     """Sort ``rows`` by ``id, row`` and ``then`` into one partition per ``shard`` of about ``shard_bytes``.
 
-    ``sizes`` is a stored table ``id, row, bytes``. Unlike those of ``repartitionByRange``, the bounds weigh rows by
-    size and are the same in every run, however the input is partitioned.
+    ``sizes`` is a stored table ``id, row, bytes``. A small input still gets ``min_shards``. Unlike those of
+    ``repartitionByRange``, the bounds weigh rows by size and are the same however the input is partitioned.
     """
     weight = F.col("bytes") + ROW_BYTES
     total = sizes.agg(F.sum(weight)).first()[0] or 0
-    shards = max(-(-total // shard_bytes), MIN_SHARDS)
+    shards = max(-(-total // shard_bytes), min_shards)
     spacing = total // max(min(shards * SAMPLES_PER_SHARD, MAX_SAMPLES), shards) + 1
     sample = sizes.where(F.pmod("row", F.lit(spacing)) < weight).select(*KEY).distinct().toArrow()
     sample = sample.sort_by([(name, "ascending") for name in KEY])

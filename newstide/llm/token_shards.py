@@ -8,6 +8,7 @@ The manifest has a row per block, with its place in the file, its checksum and i
 """
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -83,7 +84,8 @@ def write_token_shards(
         yield pa.RecordBatch.from_pylist(entries)
 
     with Scratch(spark, "sizes") as scratch:
-        ordered = range_sorted(docs, scratch.table(docs.selectExpr(*KEY, "octet_length(text) AS bytes")), shard_bytes)
+        sizes = scratch.table(docs.selectExpr(*KEY, "octet_length(text) AS bytes"))
+        ordered = range_sorted(docs, sizes, shard_bytes, min_shards=spark.sparkContext.defaultParallelism)
     return commit_manifest(ordered.mapInArrow(write_shard, MANIFEST), folder)
 
 
@@ -123,8 +125,9 @@ def read_token_shards(spark: SparkSession, folder: str, start: int = 0, stop: in
 class WordwiseTokenizer:
     """The ``tokenizers`` library, asked only once for each word.
 
-    A word begins at a space that no white space follows, and at a tab or line break after a visible ASCII
-    character. A piece of the tokenizer always begins there too, so cutting and joining there changes no id.
+    A word begins at a space that no white space follows, at a line break after a visible ASCII character, and at a
+    comma or full stop after an ASCII letter. A piece of the tokenizer always begins there too, so texts can be cut,
+    and words joined, at such places without changing an id.
     """
 
     def __init__(self, model: BpeModel):
@@ -134,6 +137,10 @@ class WordwiseTokenizer:
         self._tokenizer.no_padding()
         self._token_sizes = np.bincount([*model.token_bytes], [*map(len, model.token_bytes.values())]).astype(int)
         self._is_no_space = ~np.isin(np.arange(256), WHITE_SPACE_LEADS)
+        self._is_border = np.zeros((256, 256), bool)
+        self._is_border[0x21:0x7F, [*b"\n\r"]] = True
+        self._is_border[np.ix_([*string.ascii_letters.encode()], [*b",."])] = True
+        self._is_border[:, [*"".join(model.special_ids).encode()]] = False
         self._words, self._packed = pa.array([], pa.binary()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,11 +158,12 @@ class WordwiseTokenizer:
         return ids.view("<u4"), word_offsets[np.searchsorted(borders, offsets)] // 4
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        follows_space = np.zeros(len(data) + 1, bool)
-        follows_space[1:-1] = (data[:-1] == 0x20) & self._is_no_space[data[1:]]
-        follows_space[offsets] = False
-        starts = np.roll(follows_space, -1)
-        starts[1:-1] |= (data[:-1] > 0x20) & (data[:-1] < 0x7F) & (data[1:] >= 0x09) & (data[1:] <= 0x0D)
+        starts = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        starts[spaces] = self._is_no_space.take(data[1:].take(spaces))
+        starts[offsets - 1] = False
+        before = np.flatnonzero((data[1:] <= ord(".")) & (data[1:] != 0x20))
+        starts[before + 1] = self._is_border[data[before], data[before + 1]]
         return starts
 
     def _ask(self, words: pa.Array) -> pa.Array:

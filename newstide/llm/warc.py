@@ -41,6 +41,9 @@ PAGES = pa.schema(
 )
 READ_BYTES = 4 << 20
 
+# A fixed number, so that the files do not depend on the size of the cluster.
+MIN_SHARDS = 12
+
 
 def write_warc(
     pages: DataFrame,
@@ -88,7 +91,8 @@ def write_warc(
         )
         # A page's original is sorted in just before it, which spares the HTML a shuffle for a join.
         notes = join_summary(payloads, scratch.table(originals), "digest", "rows").select(*KEY, "original")
-        ordered = range_sorted(pages.unionByName(notes, allowMissingColumns=True), payloads, shard_bytes, "url")
+        annotated = pages.unionByName(notes, allowMissingColumns=True)
+        ordered = range_sorted(annotated, payloads, shard_bytes, "url", min_shards=MIN_SHARDS)
         return commit_manifest(ordered.mapInArrow(write_shard, MANIFEST), folder)
 
 

@@ -19,7 +19,7 @@ CLASHING = ["id", "row", "chunk", "size", "digest", "spans", "score", "kept", "d
 ODD_TEXTS = [None, "", " ", "\t\n \r", "one", "two words", "\x00", "é" * 7, "😀 日本語 x y", "<|endoftext|>"]
 
 # Parts at whose borders a tokenizer decides; U+0558 is a letter only in recent versions of Unicode.
-PARTS = [*" '\n\t\xa0\x1c\x85\u3000\u0558aelrsv1!é😀", "    ", "'ll", "''''", "there", "<|", "<|endoftext|>"]
+PARTS = [*" '\n\t\xa0\x1c\x85\u3000\u0558aelrsv1.é😀", "    ", "'ll", "''''", "there", "<|", "<|endoftext|>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=40).map("".join)
 
 

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, PythonException
 
 from newstide.llm import queries
 from newstide.llm.arrays import binary_array
-from newstide.llm.grammar import _count, compress
+from newstide.llm.grammar import _sorted_with, compress
 from newstide.llm.token_shards import WordwiseTokenizer, read_token_shards, write_token_shards
 from tests.llm.support import ODD_TEXTS, TRICKY_TEXTS, documents, packed_ids, prose, stored
 
@@ -34,9 +34,8 @@ def test_any_range_of_a_grammar_expands_to_its_ids(parts, data):
 
 
 @given(st.lists(st.integers(0, 5) | st.integers(0, 2**63 - 1), min_size=1))
-def test_pairs_are_counted_however_large_their_keys(keys):
-    expected = np.unique(keys, return_inverse=True, return_counts=True)
-    assert all(map(np.array_equal, _count(np.array(keys)), expected))
+def test_pairs_are_sorted_however_large_their_keys(keys):
+    assert list(zip(*_sorted_with(np.array(keys), np.arange(len(keys))))) == sorted(zip(keys, range(len(keys))))
 
 
 def test_rules_build_on_rules():
