@@ -24,7 +24,7 @@ DEFAULT_THRESHOLD = 0.7
 CALIBRATION_STRIDE = 5
 MIN_CALIBRATION_ROWS = 10
 
-SAMPLE_PART_BYTES = 4 << 20
+WORDS_PER_FETCH = 600_000
 
 
 @dataclass(frozen=True)
@@ -90,8 +90,7 @@ def train(
         texts = scratch.table(texts.select("hash", "label", _word_hashes("text").alias("words")))
         share = (targets.sum() + 1) / (len(targets) + 2)
         evidence = network.assign_slots(*_word_counts(texts, settings.min_documents), share)
-        parts = texts.repartition(max_bytes // SAMPLE_PART_BYTES + 1).toLocalIterator(prefetchPartitions=True)
-        slots = {row.hash: network.slots(np.array(row.words, np.int64).view(np.uint64)) for row in parts}
+        slots = _fetch_slots(texts, network)
 
     calibrates = np.arange(len(targets)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
     scores = network.fit([slots[text] for text in sample["hash"].to_pylist()], targets, evidence, calibrates)
@@ -127,6 +126,15 @@ def _word_counts(texts: DataFrame, min_documents: int) -> tuple[np.ndarray, np.n
     return words.view(np.uint64), toxic, total
 
 
+def _fetch_slots(texts: DataFrame, network: Network) -> dict[int, np.ndarray]:
+    """Return the slots of each text by its hash. They share one block of memory, which can be given back whole."""
+    slots, room = {}, np.empty(texts.agg(F.sum(F.size("words"))).first()[0] or 0, np.int32)
+    for row in texts.repartition(len(room) // WORDS_PER_FETCH + 1).toLocalIterator(prefetchPartitions=True):
+        slots[row.hash], room = np.split(room, [len(row.words)])
+        slots[row.hash][:] = network.slots(np.array(row.words, np.int64).view(np.uint64))
+    return slots
+
+
 def _word_hashes(text: str) -> Column:
     @F.arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:
