@@ -1,5 +1,6 @@
 """The published results as one readable report, with the largest rows first where a table has a leading measure."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,23 +17,34 @@ from newstide.text import text_table
 REPORT_FILE = "results_report.txt"
 RANKING_SCHEMA = "result_table string, position int, row_key string, measure double"
 
-# The ranked tables, each with its query and the measure that it is ranked by.
-RANKED = (
-    ("cobertura_mediatica_pais", "media_coverage", "razon_menciones_por_evento"),
-    ("conflictos_pares_paises", "conflict_pairs", "frecuencia_conflicto"),
-    ("escalada_eventos_24h", "escalation_rows24", "menciones_24h"),
-    ("grafo_interacciones_paises", "interaction_graph", "peso_arista"),
-    ("diversidad_fuentes_pais", "source_diversity", "medios_distintos"),
-    ("frecuencia_conflictos_etnia", "conflict_by_ethnicity", "frecuencia_conflictos"),
-    ("breaking_news_ultima_hora", "breaking_first_hour", "menciones_en_hora"),
-)
+
+@dataclass(frozen=True)
+class Ranking:
+    """The ``query`` behind a table, the ``measure`` that ranks it, and the ``key`` that names a row and breaks ties."""
+
+    query: str
+    measure: str
+    key: tuple[str, ...]
+
+
+RANKED = {
+    "cobertura_mediatica_pais": Ranking("media_coverage", "razon_menciones_por_evento", ("pais",)),
+    "conflictos_pares_paises": Ranking("conflict_pairs", "frecuencia_conflicto", ("pais_a", "pais_b")),
+    "escalada_eventos_24h": Ranking("escalation_rows24", "menciones_24h", ("globaleventid", "hora")),
+    "grafo_interacciones_paises": Ranking(
+        "interaction_graph", "peso_arista", ("pais_origen", "pais_destino", "tipo_relacion")
+    ),
+    "diversidad_fuentes_pais": Ranking("source_diversity", "medios_distintos", ("pais",)),
+    "frecuencia_conflictos_etnia": Ranking("conflict_by_ethnicity", "frecuencia_conflictos", ("etnia",)),
+    "breaking_news_ultima_hora": Ranking("breaking_first_hour", "menciones_en_hora", ("globaleventid",)),
+}
 
 
 def in_display_order(rows: DataFrame, name: str) -> DataFrame:
     """Order the rows of a published table or a ranked query for a preview; taking the first ones sorts nothing."""
-    for table, query, measure in RANKED:
-        if name in (table, query):
-            return rows.orderBy(F.desc(measure), *RESULTS[table].lookup_keys)
+    for table, ranking in RANKED.items():
+        if name in (table, ranking.query):
+            return rows.orderBy(F.desc(ranking.measure), *ranking.key)
     return rows.orderBy(*RESULTS[name].lookup_keys) if name in RESULTS else rows
 
 
@@ -57,12 +69,12 @@ def ranked_results_report_job(spark: SparkSession, data_dir: str, output: str |
     publish_results(spark, data_dir, sink)
     leading = leading_rows(spark, sink)
     write_text(spark, f"{sink.location}/{REPORT_FILE}", report_text(leading))
-    ranking = [
-        (table, position, "|".join(_key_text(row[key]) for key in RESULTS[table].lookup_keys), float(row[measure]))
-        for table, _, measure in RANKED
+    ranked = [
+        (table, position, "|".join(_key_text(row[column]) for column in ranking.key), float(row[ranking.measure]))
+        for table, ranking in RANKED.items()
         for position, row in enumerate(leading[table][1], start=1)
     ]
-    return local_rows(spark, ranking, RANKING_SCHEMA)
+    return local_rows(spark, ranked, RANKING_SCHEMA)
 
 
 def _key_text(value: object) -> str:

@@ -99,8 +99,9 @@ def test_the_report_ranks_by_measure_and_then_by_the_value_of_the_key(spark, tmp
 
     ranking = ranked_results_report_job(spark, str(tmp_path), str(tmp_path / "out"))
 
-    hours = [(at, f"{n}|20260110120000", float(mentioned.count(n))) for at, n in enumerate([25, *range(1, 20)], 1)]
-    expected = [(table, *row) for table in ("escalada_eventos_24h", "breaking_news_ultima_hora") for row in hours]
+    leaders = [(at, n, float(mentioned.count(n))) for at, n in enumerate([25, *range(1, 20)], 1)]
+    expected = [("escalada_eventos_24h", at, f"{n}|20260110120000", mentions) for at, n, mentions in leaders]
+    expected += [("breaking_news_ultima_hora", at, str(n), mentions) for at, n, mentions in leaders]
     expected += [("conflictos_pares_paises", 1, "A|B", 1.0), ("grafo_interacciones_paises", 1, "B|A|conflicto", 1.0)]
     assert_same_rows(ranking, expected)
     assert all(f"] {table}\n" in (tmp_path / "out" / REPORT_FILE).read_text() for table in RESULTS)
