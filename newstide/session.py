@@ -23,8 +23,8 @@ _changing_settings = RLock()
 
 
 def build_session(app_name: str) -> SparkSession:
-    """Return the session of a command-line run; master and sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    """Return the session of a command-line run, without a web page; master and sizes are left to ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
