@@ -25,6 +25,9 @@ MAX_SAMPLES = 4_000_000
 # What a row weighs in a shard besides its content.
 ROW_BYTES = 64
 
+# The stores that Hadoop and Arrow know under different schemes.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def range_sorted(rows: DataFrame, sizes: DataFrame, shard_bytes: int, *then: str, min_shards: int) -> DataFrame:
     """Sort ``rows`` by ``id, row`` and ``then`` into one partition per ``shard`` of about ``shard_bytes``.
@@ -50,7 +53,13 @@ def range_sorted(rows: DataFrame, sizes: DataFrame, shard_bytes: int, *then: str
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
     """Return the address under which tasks reach ``folder``."""
-    return quote(qualified_uri(spark, folder), safe=":/@")
+    return arrow_uri(qualified_uri(spark, folder))
+
+
+def arrow_uri(hadoop_uri: str) -> str:
+    """Respell an absolute Hadoop path for ``pyarrow.fs``."""
+    scheme, _, place = hadoop_uri.partition(":")
+    return f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(place, safe=':/@')}"
 
 
 def commit_manifest(entries: DataFrame, folder: str) -> DataFrame:

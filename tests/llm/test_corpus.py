@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from newstide.llm.corpus import stored_steps
+from newstide.llm.shard_files import arrow_uri
 from newstide.llm.words import Words
 
 
@@ -18,6 +20,18 @@ def test_words_are_split_at_white_space_and_hashed_by_content(texts):
     assert len(set(zip(found, words.hashes))) == len(set(found)) == len(set(words.hashes))
 
 
+@pytest.mark.parametrize(
+    ("hadoop", "arrow"),
+    [
+        ("s3a://bucket/shards", "s3://bucket/shards"),
+        ("hdfs://host:8020/shards", "hdfs://host:8020/shards"),
+        ("file:/shared/100% of it", "file:/shared/100%25%20of%20it"),
+    ],
+)
+def test_tasks_get_a_folder_under_the_address_that_arrow_knows(hadoop, arrow):
+    assert arrow_uri(hadoop) == arrow
+
+
 def test_a_stored_step_frees_its_shuffle_files(spark):
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
