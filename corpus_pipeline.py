@@ -39,8 +39,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with a marker in place of each secret and with ``n_chars`` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Keep every row. One with secrets gets a marker for each and a new ``n_chars``; the others stay as they are."""
+    redacted = redact_secrets(docs.select(F.struct("*").alias("doc"), "text"))
+    doc, text = redacted["doc"], redacted["text"]
+    n_chars = F.when(text != doc["text"], F.length(text)).otherwise(doc["n_chars"])
+    return redacted.select(doc.withField("text", text).withField("n_chars", n_chars).alias("doc")).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from newstide.llm.secrets import redact_secrets
 from tests.llm.support import CLASHING, bag, edited, labelled_corpus, packed_ids, prose
 
 
@@ -53,5 +54,17 @@ def test_each_stage_takes_out_its_cases_and_nothing_else(spark, library, tmp_pat
     assert bag(docs, "doc_id", "ids", "text") == expected
 
 
+def test_redaction_recounts_only_the_texts_that_it_changes_and_scans_once(spark, tmp_path):
+    clean = [(1, "miscounted", 3), (2, "uncounted", None), (3, None, 7)]
+    docs = spark.createDataFrame([*clean, (4, "token=hunter22222", 17)], "doc_id long, text string, n_chars long")
+
+    def scans(rows) -> int:
+        return rows._jdf.queryExecution().optimizedPlan().toString().count("AKIA")
+
+    redacted = corpus_pipeline.redact(spark, docs, str(tmp_path))
+    assert bag(redacted) == dict.fromkeys([*clean, (4, "token=<SECRET>", 14)], 1)
+    assert scans(redacted) == scans(redact_secrets(docs)) > 0
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], [])).isEmpty()
