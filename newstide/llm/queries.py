@@ -13,7 +13,7 @@ from newstide.llm.corpus import read_table
 from newstide.llm.decontamination import contamination_report, find_contamination
 from newstide.llm.embedding_dedup import near_duplicate_vectors
 from newstide.llm.jaccard_join import near_duplicate_documents
-from newstide.llm.secrets import RULES, scan_secrets
+from newstide.llm.secrets import RULES, Scanner, scan_secrets
 from newstide.llm.set_join import SetJoin
 from newstide.llm.substring_dedup import remove_repeated_words
 from newstide.llm.suffix_dedup import remove_repeated_bytes
@@ -66,7 +66,10 @@ def jaccard_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets: how many each rule finds, the digest of those, and all spans as ``kind:start:end``."""
+    """Each document's secrets: how many each rule finds, the digest of those, and all spans as ``kind:start:end``.
+
+    The span of a rule is its whole match, so that of an assignment starts at its name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -74,7 +77,7 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
-    return scan_secrets(read_table(spark, sf_dir, "documents")).select(
+    return scan_secrets(read_table(spark, sf_dir, "documents"), Scanner(whole_matches=True)).select(
         "doc_id",
         *(F.size(of_kind(rule.kind)).cast("bigint").alias(f"n_{rule.kind}") for rule in RULES),
         F.sha2(listed(of_kind(*(rule.kind for rule in RULES))), 256).alias("base_sha256"),

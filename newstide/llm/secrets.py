@@ -63,11 +63,15 @@ ALLOWED = (
 
 @dataclass(frozen=True)
 class Scanner:
-    """What counts as a secret. A candidate that matches one of ``allowed`` is spared by the classes, not the rules."""
+    """What counts as a secret. A candidate that matches one of ``allowed`` is spared by the classes, not the rules.
+
+    With ``whole_matches``, a rule's span is its whole match, such as a name with its value, and not only the secret.
+    """
 
     rules: tuple[Rule, ...] = RULES
     classes: tuple[CharacterClass, ...] = CLASSES
     allowed: tuple[str, ...] = ALLOWED
+    whole_matches: bool = False
 
     def spans(self, text: Column) -> Column:
         """Return ``start, end, kind`` of all secrets in code points, by start and then by kind as listed."""
@@ -77,7 +81,7 @@ class Scanner:
             return F.transform(found, lambda one: F.array(one["start"], F.lit(rank), one["end"]))
 
         def scan(whole: Column) -> Column:
-            found = [_rule_spans(whole, rule) for rule in self.rules]
+            found = [_rule_spans(whole, rule, self.whole_matches) for rule in self.rules]
             found += [_entropy_spans(whole, characters, self.allowed) for characters in self.classes]
             ordered = F.sort_array(F.concat(*(ranked(each, rank) for rank, each in enumerate(found))))
             return F.transform(ordered, lambda one: span(one[0], one[2], kinds[one[1]].alias("kind")))
@@ -112,8 +116,9 @@ def redact_secrets(
     return docs.withColumn(text_col, let(scanner.spans(text), redact))
 
 
-def _rule_spans(text: Column, rule: Rule) -> Column:
-    return F.filter(matches(text, rule.pattern, rule.group), lambda one: one["end"] - one["start"] >= rule.min_length)
+def _rule_spans(text: Column, rule: Rule, whole_matches: bool) -> Column:
+    found = F.filter(matches(text, rule.pattern, rule.group), lambda one: one["end"] - one["start"] >= rule.min_length)
+    return F.transform(found, lambda one: span(one["match_start"], one["end"])) if whole_matches else found
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, allowed: tuple[str, ...]) -> Column:

@@ -27,15 +27,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Return ``start, end, value`` of ``group`` in the leftmost non-overlapping matches, counted in code points.
 
-    The group must end where its match ends.
+    The group must end where its match ends. A further field, ``match_start``, tells where the whole match starts.
     """
 
+    def described(match: Column, value: Column) -> Column:
+        end = match["end"]
+        return span(end - F.length(value), end, value.alias("value"), match["start"].alias("match_start"))
+
     def locate(whole: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(whole))
         ends = running(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else whole
-        located = F.zip_with(ends, values, lambda end, value: span(end - F.length(value), end, value.alias("value")))
-        return F.when(F.size(whole) > 0, located).otherwise(F.array())
+        located = F.zip_with(ends, whole, lambda end, match: span(end - F.length(match), end))
+        return F.when(F.size(whole) > 0, F.zip_with(located, values, described)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 

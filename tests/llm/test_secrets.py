@@ -32,10 +32,11 @@ def entropy(window: str) -> float:
     return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
 
 
-def brute_force(text: str | None, classes=CLASSES) -> list[tuple]:
+def brute_force(text: str | None, classes=CLASSES, whole_matches=False) -> list[tuple]:
     text, found = text or "", []
     for kind, pattern, group, least in BASE:
-        found += [(*match.span(group), kind) for match in re.finditer(pattern, text) if len(match[group]) >= least]
+        passing = [match for match in re.finditer(pattern, text) if len(match[group]) >= least]
+        found += [(*match.span(0 if whole_matches else group), kind) for match in passing]
     for characters in classes:
         for run in re.finditer(f"[{re.escape(characters.alphabet)}]+", text):
             windows = [(at, at + characters.window) for at in range(run.start(), run.end() - characters.window + 1)]
@@ -87,15 +88,24 @@ def test_empty_table(spark):
     assert scan_secrets(documents(spark, [])).isEmpty() and redact_secrets(documents(spark, [])).isEmpty()
 
 
+def test_query_reports_an_assignment_from_its_name_and_judges_it_by_its_value(spark, tmp_path):
+    texts = ["😀 Password = 'hunter2'", "password = short", f"token={'f' * 24}"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(0, 1, 0, 0, "assign:2:21"), (1, 0, 0, 0, ""), (2, 1, 0, 1, "assign:0:30,hex:6:30")]
+    assert bag(queries.secret_scan(spark, str(tmp_path))) == Counter(
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    )
+
+
 def test_query_on_the_sample_without_python_or_shuffle(spark, sample_dir):
     def listed(spans: list[tuple]) -> str:
         return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
     expected = Counter()
     for doc_id, text in stored(sample_dir, "documents", "doc_id", "text"):
-        base = brute_force(text, classes=())
+        base, spans = brute_force(text, classes=(), whole_matches=True), brute_force(text, whole_matches=True)
         counts = [sum(span[2] == kind for span in base) for kind, *_ in BASE]
-        expected[doc_id, *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(brute_force(text))] += 1
+        expected[doc_id, *counts, hashlib.sha256(listed(base).encode()).hexdigest(), listed(spans)] += 1
     result = queries.secret_scan(spark, sample_dir)
     assert bag(result) == expected
     assert not re.search("Python|Arrow|Pandas|Exchange", result._jdf.queryExecution().executedPlan().toString())
