@@ -1,30 +1,39 @@
 """Toxicity scores from a convolutional network, with a threshold of rejection for each language.
 
-The network is fitted on a bounded sample of the labelled documents. It sees only text; the language chooses the
-threshold and nothing else.
+The network learns from all labelled documents by iterative parameter mixing (McDonald and others, 2010): in each pass,
+tasks fit copies of it on parts of the texts, and Spark averages their changes. It sees only text; the language chooses
+the threshold and nothing else.
 """
 
-from collections.abc import Iterator
+import copy
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.llm.arrays import text_slices
-from newstide.llm.corpus import whole_text
-from newstide.llm.toxicity_network import Network, Settings
+from newstide.llm.arrays import list_array, offsets_of, text_slices
+from newstide.llm.corpus import stored_steps, whole_text
+from newstide.llm.toxicity_network import Network, Settings, word_evidence
 from newstide.llm.words import Words
-from newstide.scratch import Scratch
+from newstide.session import default_settings
 
 DEFAULT_THRESHOLD = 0.7
+THRESHOLDS = np.arange(5, 100) / 100
 
-# Every so many rows of the sample calibrate the thresholds; a language needs so many of them with each label.
+# One in so many texts is kept out of the descent to calibrate the thresholds; a language needs so many with each label.
 CALIBRATION_STRIDE = 5
 MIN_CALIBRATION_ROWS = 10
 
-WORDS_PER_FETCH = 600_000
+# A row holds all words of a text, so Spark's usual batches would be large.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 
 
 @dataclass(frozen=True)
@@ -62,39 +71,34 @@ def train(
     lang_col: str = "lang",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Fit a model on at most ``max_rows`` labelled documents with ``max_bytes`` of whole texts, chosen by a hash.
+    """Fit a model on the whole texts of all labelled documents.
 
+    A task learns from at most ``max_rows`` texts with ``max_bytes`` at a time, or from one longer text alone.
     Null ids and labels other than 0 and 1 are ignored, an id with both labels is toxic, and copies of a text count
-    once. With no labelled document every score is 0.5, so nothing is rejected.
+    once. Without both labels, every score is the smoothed share of label 1, so 0.5 with no labelled document.
     """
-    text = whole_text(docs[text_col])
+    spark, text = docs.sparkSession, whole_text(docs[text_col])
     docs = docs.select(docs[id_col].alias("id"), text.alias("text"), docs[lang_col].cast("string").alias("lang"))
     docs = docs.withColumn("hash", F.xxhash64("text"))
     labels = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label"))
-    sample = (
-        docs.selectExpr("id", "hash", "lang", "octet_length(text) AS bytes")
-        .where(F.col("bytes") <= max_bytes)
-        .join(labels.where("label IN (0, 1)").distinct(), "id")
-        .groupBy("hash")
-        .agg(*(F.max(name).alias(name) for name in ("label", "lang", "bytes")))
-        .orderBy("hash")
-        .limit(max_rows)
-        .toArrow()
-    )
-    sample = sample.filter(np.cumsum(sample["bytes"].to_numpy()) <= max_bytes)
-    chosen = F.broadcast(docs.sparkSession.createDataFrame(sample.select(["hash", "label"])))
-    texts = docs.join(chosen, "hash").select("hash", "label", "text").dropDuplicates(["hash"])
-    network, targets = Network(settings), sample["label"].to_numpy()
-    with Scratch(docs.sparkSession, "sample") as scratch:
-        # Spark counts the sample's words; its texts are then fetched in small parts and kept as slots only.
-        texts = scratch.table(texts.select("hash", "label", _word_hashes("text").alias("words")))
-        share = (targets.sum() + 1) / (len(targets) + 2)
-        evidence = network.assign_slots(*_word_counts(texts, settings.min_documents), share)
-        slots = _fetch_slots(texts, network)
-
-    calibrates = np.arange(len(targets)) % CALIBRATION_STRIDE == CALIBRATION_STRIDE - 1
-    scores = network.fit([slots[text] for text in sample["hash"].to_pylist()], targets, evidence, calibrates)
-    return ToxicityModel(network, calibrate(scores, targets[calibrates], sample["lang"].to_numpy()[calibrates]))
+    network = Network(settings)
+    with default_settings(spark, SMALL_BATCHES), stored_steps(spark, "toxicity") as scratch:
+        labelled = scratch.table(_labelled_texts(docs, labels))
+        totals = "count(*)", "count_if(label = 1)", "nvl(sum(bytes), 0)", "count(DISTINCT if(aside, NULL, label))"
+        rows, toxic, size, classes = labelled.selectExpr(*totals).first()
+        texts = docs.drop("lang").join(labelled, ["id", "hash"]).dropDuplicates(["id", "hash"])
+        texts = scratch.table(texts.withColumn("words", _word_hashes("text")).drop("id", "text"))
+        share = (toxic + 1) / (rows + 2)
+        evidence = network.assign_slots(*_word_counts(texts, settings, share), share)
+
+        # Parts aim at half of their bounds, so that hardly any has to be cut in two.
+        parts = max(math.ceil(2 * max(rows / max_rows, size / max_bytes)), 1)
+        texts = texts.withColumns({"words": _slots("words", network), "part": F.pmod(F.hash("hash"), F.lit(parts))})
+        texts = scratch.table(texts.repartition(parts, "hash").sortWithinPartitions("part", "hash"))
+        if classes == 2:
+            for progress in pairwise(np.linspace(0, 1, settings.passes + 1)):
+                network.move(_mean_change(texts, network, evidence, progress, max_rows, max_bytes))
+        return ToxicityModel(network, calibrate(*_score_counts(texts.where("aside"), network, evidence)))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -106,33 +110,115 @@ def score_documents(docs: DataFrame, model: ToxicityModel, text_col: str = "text
     return scored.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, languages: np.ndarray) -> dict[str, float]:
-    """Give each language the threshold with the fewest errors, and of several the one nearest to the default."""
-    candidates = np.array(sorted(np.arange(5, 100) / 100, key=lambda threshold: abs(threshold - DEFAULT_THRESHOLD)))
-    thresholds = {}
+def calibrate(
+    scores: np.ndarray, labels: np.ndarray, languages: np.ndarray, texts: np.ndarray | int = 1
+) -> dict[str, float]:
+    """Give each language the threshold with the fewest errors, and of several the one nearest to the default.
+
+    Each entry stands for so many ``texts``.
+    """
+    candidates = np.array(sorted(THRESHOLDS, key=lambda threshold: abs(threshold - DEFAULT_THRESHOLD)))
+    texts, thresholds = np.broadcast_to(texts, len(scores)), {}
     for language in sorted(set(languages) - {None}):
         own = languages == language
-        if np.bincount(labels[own], minlength=2).min() >= MIN_CALIBRATION_ROWS:
-            errors = ((scores[own] >= candidates[:, None]) != labels[own]).sum(axis=1)
+        if np.bincount(labels[own], texts[own], minlength=2).min() >= MIN_CALIBRATION_ROWS:
+            errors = ((scores[own] >= candidates[:, None]) != labels[own]) @ texts[own]
             thresholds[language] = float(candidates[errors.argmin()])
     return thresholds
 
 
-def _word_counts(texts: DataFrame, min_documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the words of at least ``min_documents`` texts, with their numbers of toxic and of all texts."""
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Describe each distinct labelled text, with one ``id`` that has it and whether it is set ``aside``."""
+    return (
+        docs.selectExpr("id", "hash", "lang", "octet_length(text) AS bytes")
+        .join(labels.where("label IN (0, 1)").distinct(), "id")
+        .groupBy("hash")
+        .agg(*(F.max(name).alias(name) for name in ("id", "label", "lang", "bytes")))
+        .withColumn("aside", F.pmod("hash", F.lit(CALIBRATION_STRIDE)) == CALIBRATION_STRIDE - 1)
+    )
+
+
+def _word_counts(texts: DataFrame, settings: Settings, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Count all words, and return the most telling one of each slot with its numbers of toxic and of all texts."""
+
+    @F.arrow_udf("slot bigint, evidence double")
+    def claim(words: pa.Array, toxic: pa.Array, total: pa.Array) -> pa.Array:
+        slots = (words.to_numpy().view(np.uint64) % settings.slots).view(np.int64)
+        evidence = word_evidence(toxic.to_numpy(), total.to_numpy(), share)
+        return pa.StructArray.from_arrays([slots, evidence], ["slot", "evidence"])
+
     listed = texts.select("label", F.explode(F.array_distinct("words")).alias("word"))
-    counts = listed.groupBy("word").agg(F.sum("label"), F.count("*").alias("texts"))
-    words, toxic, total = map(np.asarray, counts.where(counts.texts >= min_documents).toArrow().columns)
+    counts = listed.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+    claims = counts.where(counts.texts >= settings.min_documents).withColumn("claim", claim("word", "toxic", "texts"))
+    best = F.expr("max_by(struct(word, toxic, texts), struct(claim.evidence, texts, word))")
+    winners = claims.groupBy("claim.slot").agg(best.alias("best")).select("best.*")
+    words, toxic, total = map(np.asarray, winners.toArrow().columns)
     return words.view(np.uint64), toxic, total
 
 
-def _fetch_slots(texts: DataFrame, network: Network) -> dict[int, np.ndarray]:
-    """Return the slots of each text by its hash. They share one block of memory, which can be given back whole."""
-    slots, room = {}, np.empty(texts.agg(F.sum(F.size("words"))).first()[0] or 0, np.int32)
-    for row in texts.repartition(len(room) // WORDS_PER_FETCH + 1).toLocalIterator(prefetchPartitions=True):
-        slots[row.hash], room = np.split(room, [len(row.words)])
-        slots[row.hash][:] = network.slots(np.array(row.words, np.int64).view(np.uint64))
-    return slots
+def _mean_change(
+    texts: DataFrame,
+    network: Network,
+    evidence: np.ndarray,
+    progress: tuple[float, float],
+    max_rows: int,
+    max_bytes: int,
+) -> np.ndarray:
+    """Fit a copy of the network on each part, and average the changes of the weights by the parts' sizes."""
+    total = texts.where("NOT aside").count()
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, max_rows, max_bytes):
+            slots, labels, aside = zip(*part)
+            own = copy.deepcopy(network)
+            own.fit(list(slots), np.array(labels), evidence, np.array(aside), progress)
+            change = (own.weights() - network.weights()) * aside.count(False) / total
+            moved = np.flatnonzero(change)
+            yield pa.record_batch({"weight": moved, "change": change[moved]})
+
+    changes = texts.mapInArrow(fit, "weight bigint, change double")
+    # Decimals add up to the same sum in whichever order the tasks end.
+    sums = changes.groupBy("weight").agg(F.sum(F.col("change").cast("decimal(18, 10)")).cast("double"))
+    moved, change = map(np.asarray, sums.toArrow().columns)
+    return np.bincount(moved, change, minlength=len(network.weights()))
+
+
+def _parts(batches: Iterable[pa.RecordBatch], max_rows: int, max_bytes: int) -> Iterator[list[tuple]]:
+    """Gather ``slots, label, aside`` of the texts of each part, and cut a part that would exceed a bound."""
+    held, size, current = [], 0, None
+    for batch in batches:
+        rows = batch.select(["part", "bytes", "label", "aside"]).to_pylist()
+        for row, slots in zip(rows, batch["words"]):
+            if held and (row["part"] != current or len(held) >= max_rows or size + row["bytes"] > max_bytes):
+                yield held
+                held, size = [], 0
+            held.append((slots.values.to_numpy(), row["label"], row["aside"]))
+            size, current = size + row["bytes"], row["part"]
+    if held:
+        yield held
+
+
+def _score_counts(texts: DataFrame, network: Network, evidence: np.ndarray) -> Iterator[np.ndarray]:
+    """Count the texts by score, label and language; rounding a score down to ``THRESHOLDS`` changes no verdict."""
+    levels = np.append(0, THRESHOLDS)
+
+    @F.arrow_udf("double")
+    def level(slots: pa.Array, labels: pa.Array) -> pa.Array:
+        labelled = zip(slots, labels.to_pylist())
+        scores = [network.score_as_unseen(text.values.to_numpy(), label, evidence) for text, label in labelled]
+        return pa.array(levels[np.searchsorted(THRESHOLDS, scores, "right")])
+
+    scored = texts.select(level("words", "label").alias("score"), "label", "lang")
+    return map(np.asarray, scored.groupBy("score", "label", "lang").count().toArrow().columns)
+
+
+def _slots(words: str, network: Network) -> Column:
+    @F.arrow_udf("array<int>")
+    def slots(texts: pa.Array) -> pa.Array:
+        found = network.slots(texts.flatten().to_numpy().view(np.uint64))
+        return list_array(found, offsets_of(texts.value_lengths().to_numpy()))
+
+    return slots(words)
 
 
 def _word_hashes(text: str) -> Column:

@@ -4,6 +4,7 @@ A text is the 64-bit hashes of its words. Pooling reacts to single words, so no
 of a telling one: a slot of the hash table keeps its word's full hash, and all other words share one more slot.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,10 @@ SLICE_WORDS = 1 << 15
 
 @dataclass(frozen=True)
 class Settings:
-    """The shape of the network and the course of its training."""
+    """The shape of the network and the course of its training.
+
+    Training makes ``passes`` over all texts, and repeats few texts until it has taken ``steps`` in all.
+    """
 
     slots: int = 1 << 18
     dimensions: int = 4
@@ -27,6 +31,7 @@ class Settings:
     learning_rate: float = 0.02
     embedding_rate: float = 0.05
     seed: int = 0
+    passes: int = 2
 
 
 class Network:
@@ -52,6 +57,10 @@ class Network:
         """Return the probability of label 1 for a whole text."""
         return self._probability(self.slots(words), self.embeddings[:, 0])
 
+    def score_as_unseen(self, slots: np.ndarray, label: int, evidence: np.ndarray) -> float:
+        """Score the slots of a labelled text by the ``evidence`` of all the other texts."""
+        return self._probability(slots, evidence[label])
+
     def slots(self, words: np.ndarray) -> np.ndarray:
         """Return the slot of each word."""
         slots = (words % self.settings.slots).astype(np.int32)
@@ -61,28 +70,47 @@ class Network:
         """Give each slot to its most telling word, by the texts that have it and the ``share`` of label 1 in all.
 
         Returns each slot's evidence without one text of label 0, and without one of label 1. With those, a training
-        text looks like an unseen one.
+        text looks like an unseen one. Until the network is fitted, every score is ``share``.
         """
 
         def evidence(in_positive: np.ndarray, in_all: np.ndarray) -> np.ndarray:
-            return _evidence(in_positive, in_all, share) * (in_all >= self.settings.min_documents)
+            return word_evidence(in_positive, in_all, share) * (in_all >= self.settings.min_documents)
 
         ranked = np.lexsort([words, -total, -evidence(positive, total)])
         slots, first = np.unique(words[ranked] % self.settings.slots, return_index=True)
-        counts = np.zeros((2, len(self.hashes)), np.float32)
+        counts = np.zeros((2, len(self.hashes)))
         self.hashes[slots], counts[:, slots] = words[ranked[first]], (positive[ranked[first]], total[ranked[first]])
         self.embeddings[:, 0] = evidence(*counts)
+        self.output[-1] = np.log(share / (1 - share))
         return np.array([evidence(counts[0] - label, counts[1] - 1) for label in (0, 1)], np.float32)
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, evidence: np.ndarray, aside: np.ndarray) -> np.ndarray:
-        """Learn from the slots of labelled texts, and return the scores of those set ``aside``.
-
-        Without both labels, every score is the smoothed share of label 1.
+    def fit(
+        self,
+        texts: list[np.ndarray],
+        labels: np.ndarray,
+        evidence: np.ndarray,
+        aside: np.ndarray,
+        progress: tuple[float, float] = (0, 1),
+    ) -> None:
+        """Learn from the slots of every labelled text that is not set ``aside``.
+
+        ``progress`` tells which stretch of the whole training this is.
         """
-        self.output[-1] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        if len(set(labels[~aside])) == 2:
-            self._descend([(texts[row], evidence[labels[row]], labels[row]) for row in np.flatnonzero(~aside)])
-        return np.array([self._probability(texts[row], evidence[labels[row]]) for row in np.flatnonzero(aside)])
+        if examples := [(texts[row], evidence[labels[row]], labels[row]) for row in np.flatnonzero(~aside)]:
+            self._descend(examples, *progress)
+
+    def weights(self) -> np.ndarray:
+        """Return a copy of all that ``fit`` changes, as one vector."""
+        return np.concatenate([weights.ravel() for weights in self._learned()])
+
+    def move(self, change: np.ndarray) -> None:
+        """Add a vector in the order of ``weights``."""
+        for weights in self._learned():
+            own, change = np.split(change, [weights.size])
+            weights += own.reshape(weights.shape)
+
+    def _learned(self) -> list[np.ndarray]:
+        return [self.kernels, self.biases, self.output, self.embeddings[:, 1:]]
 
     def _probability(self, slots: np.ndarray, evidence: np.ndarray) -> float:
         best = np.zeros((len(self.biases), self.settings.pooled), np.float32)
@@ -92,15 +120,17 @@ class Network:
             best = np.sort(np.hstack([best, responses]))[:, -self.settings.pooled :]
         return _logistic(self.output @ _features(best, len(slots)))
 
-    def _descend(self, examples: list[tuple[np.ndarray, np.ndarray, int]]) -> None:
-        """Minimize the log loss by Adam, at a rate that falls to zero."""
+    def _descend(self, examples: list[tuple[np.ndarray, np.ndarray, int]], start: float, end: float) -> None:
+        """Minimize the log loss by Adam, at a rate that falls to zero as the progress reaches 1."""
         settings = self.settings
         dense = [self.kernels, self.biases, self.output]
         means, squares = ([np.zeros_like(weights) for weights in dense] for _ in range(2))
         order = np.random.default_rng(settings.seed).permutation(len(examples))
-        for step, batch in enumerate(np.resize(order, (settings.steps, settings.batch)), start=1):
+        steps = math.ceil(max(settings.steps * (end - start), len(examples) / settings.batch))
+        for step, batch in enumerate(np.resize(order, (steps, settings.batch)), start=1):
             gradients = zip(*(self._backpropagate(*examples[text]) for text in batch))
-            rate = settings.learning_rate * (1 - step / settings.steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            left = 1 - start - (end - start) * (step - 1) / steps
+            rate = settings.learning_rate * left * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             for weights, mean, square, gradient in zip(dense, means, squares, map(sum, gradients)):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
@@ -135,7 +165,7 @@ class Network:
         return windows.reshape(len(vectors), self.kernels.shape[1])
 
 
-def _evidence(positive: np.ndarray, total: np.ndarray, share: float) -> np.ndarray:
+def word_evidence(positive: np.ndarray, total: np.ndarray, share: float) -> np.ndarray:
     """Return by how much a word's share of label 1, at the lower end of its Wilson interval, exceeds ``share``."""
     total = np.maximum(total, 1)
     positive = np.clip(positive, 0, total)

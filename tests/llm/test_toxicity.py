@@ -1,13 +1,17 @@
 """The classifier on held-out labels. The marker words that stand for insults are made up for the test."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from newstide.llm import queries, toxicity, toxicity_network
 from newstide.llm.toxicity_network import Network, Settings
+from newstide.llm.words import Words
 from newstide.session import local_rows
 from tests.llm.support import ODD_TEXTS, bag, documents, labelled_corpus, prose, stored
 
@@ -60,11 +64,46 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
 
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     rows, marks = labelled_corpus()
-    seen = []
-    monkeypatch.setattr(Network, "fit", lambda _, texts, *rest: seen.append(len(texts)) or np.zeros(rest[-1].sum()))
-    toxicity.train(in_language(spark, rows), labels(spark, marks), max_rows=50)
-    toxicity.train(in_language(spark, rows), labels(spark, marks), max_bytes=2000)
-    assert seen[0] == 50 and 0 < seen[1] < 15
+    seen = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+
+    class Counting(Network):
+        def fit(self, texts, *_):
+            seen.add(Counter([len(texts)]))
+
+    def sizes(**bound) -> list[int]:
+        seen.value = Counter()
+        toxicity.train(in_language(spark, rows), labels(spark, marks), settings=Settings(passes=1), **bound)
+        return list(seen.value.elements())
+
+    monkeypatch.setattr(toxicity, "Network", Counting)
+    by_rows, by_bytes = sizes(max_rows=50), sizes(max_bytes=2000)
+    assert sum(by_rows) == sum(by_bytes) == len(rows)
+    assert max(by_rows) <= 50 and 0 < max(by_bytes) < 15
+
+
+def test_counts_weights_and_thresholds_come_from_all_parts(spark):
+    rows, marks = labelled_corpus()
+    rows += [(doc_id, f"{doc_id} {'grumf ' * 6000}") for doc_id in range(300, 310)]
+    marks += [(doc_id, 1) for doc_id in range(300, 310)]
+    docs, marked = in_language(spark, rows), labels(spark, marks)
+    model = toxicity.train(docs, marked, max_rows=80, max_bytes=30_000, settings=QUICK)
+
+    words = [np.unique(Words.plain(pa.array([text])).hashes) for _, text in rows]
+    vocabulary, word = np.unique(np.concatenate(words), return_inverse=True)
+    toxic = np.bincount(word, np.repeat([label for _, label in marks], list(map(len, words))))
+    expected = Network(QUICK)
+    expected.assign_slots(vocabulary, toxic, np.bincount(word), (85 + 1) / (310 + 2))
+    assert np.array_equal(model.network.embeddings[:, 0], expected.embeddings[:, 0])
+    assert list(model.thresholds) == ["en"]
+    assert bag(toxicity.score_documents(docs, model), "doc_id", "rejected") == Counter(marks)
+
+
+def test_the_descent_visits_every_text_however_few_steps_are_asked_for(monkeypatch):
+    seen = set()
+    monkeypatch.setattr(Network, "_backpropagate", lambda _, slots, *rest: seen.add(slots[0]) or [0, 0, 0])
+    texts = list(np.arange(500)[:, None])
+    Network(Settings(slots=500, steps=2)).fit(texts, np.arange(500) % 2, np.zeros((2, 501)), np.zeros(500, bool))
+    assert seen == set(range(500))
 
 
 @pytest.mark.parametrize("marks, score", [([], 0.5), ([(1, 0), (2, 0)], 0.25)])
