@@ -1,6 +1,6 @@
 """Broad topics, learned by latent Dirichlet allocation from the themes that articles share."""
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newstide.functions.packed import occurrences, pieces, place_countries
 from newstide.models.artifacts import save_model
+from newstide.models.lda import fit_lda
 from newstide.operators.grouping import spread, sum_by
 from newstide.scratch import materialize
 from newstide.session import local_rows
@@ -52,8 +53,7 @@ def regional_topics(articles: DataFrame, regions: DataFrame, topics: int = 8, ou
 
     vectorizer = CountVectorizer(inputCol="themes", outputCol="features", vocabSize=themes).fit(described)
     vectors = vectorizer.transform(described)
-    fitted = LDA(k=topics, optimizer="em", maxIter=PASSES, docConcentration=[CONCENTRATION], seed=1).fit(vectors)
-    model = fitted.toLocal()
+    model = fit_lda(vectors, themes, topics, PASSES, CONCENTRATION, seed=1)
     if output:
         save_model(vectorizer, output, "theme_vocabulary")
         save_model(model, output, "theme_topics")

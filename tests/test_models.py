@@ -8,11 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.clustering import LocalLDAModel
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import SparseVector
 
 from newstide.models import classifier, event_mix, forecast, topics
 from newstide.models.artifacts import metrics_path, model_path
+from newstide.models.lda import fit_lda
+from newstide.session import default_settings
 from newstide.sources.tables import read_events
 from tests.exact_counts import valid_time
 from tests.support import DAY, HOUR, NOON, assert_same_rows, frame, rows_of, stamp, stored_rows, write_table
@@ -193,6 +196,21 @@ def test_topics_recover_planted_groups_of_themes(spark):
         assert {theme.partition("_")[0] for theme in label.split("|")} == {region}
 
 
+def test_blocks_of_documents_give_the_topics_of_mllib(spark):
+    dice = random.Random(3)
+    counts = [{term: dice.randint(1, 3) for term in dice.sample(range(30), dice.randint(1, 9))} for _ in range(90)]
+    vectors = spark.createDataFrame(spark.sparkContext.parallelize([(SparseVector(30, own),) for own in counts], 3))
+    vectors = vectors.toDF("features")
+    expected = LDA(k=4, optimizer="em", maxIter=5, docConcentration=[1.05], seed=7).fit(vectors).toLocal()
+
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+        found = fit_lda(vectors, 30, 4, 5, 1.05, seed=7)
+
+    assert found.topicsMatrix().toArray() == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-9)
+    mixes = [[row.topicDistribution for row in model.transform(vectors).collect()] for model in (found, expected)]
+    assert np.array(mixes[0]) == pytest.approx(np.array(mixes[1]), rel=1e-9)
+
+
 def test_topics_know_every_theme_and_complete_held_out_articles(spark, sample_dir, tmp_path):
     articles = list({row["gkgrecordid"]: row for row in stored_rows(sample_dir, "news_gkg")}.values())
     themes = [sorted(set((row["themes"] or "").split(";")) - {""}) for row in articles]
