@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newstide.llm.arrays import list_array, offsets_of, text_slices
+from newstide.llm.arrays import text_slices
 from newstide.llm.corpus import stored_steps, whole_text
 from newstide.llm.toxicity_network import Network, Settings, word_evidence
 from newstide.llm.words import Words
+from newstide.operators.joins import possible_matches
 from newstide.session import default_settings
 
 DEFAULT_THRESHOLD = 0.7
@@ -34,6 +35,7 @@ SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
+SMALL_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -82,19 +84,17 @@ def train(
     docs = docs.withColumn("hash", F.xxhash64("text"))
     labels = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label"))
     network = Network(settings)
-    with default_settings(spark, SMALL_BATCHES), stored_steps(spark, "toxicity") as scratch:
+    with default_settings(spark, SMALL_BATCHES | SMALL_FILES), stored_steps(spark, "toxicity") as scratch:
         labelled = scratch.table(_labelled_texts(docs, labels))
         totals = "count(*)", "count_if(label = 1)", "nvl(sum(bytes), 0)", "count(DISTINCT if(aside, NULL, label))"
         rows, toxic, size, classes = labelled.selectExpr(*totals).first()
-        texts = docs.drop("lang").join(labelled, ["id", "hash"]).dropDuplicates(["id", "hash"])
-        texts = scratch.table(texts.withColumn("words", _word_hashes("text")).drop("id", "text"))
-        share = (toxic + 1) / (rows + 2)
-        evidence = network.assign_slots(*_word_counts(texts, settings, share), share)
 
         # Parts aim at half of their bounds, so that hardly any has to be cut in two.
         parts = max(math.ceil(2 * max(rows / max_rows, size / max_bytes)), 1)
-        texts = texts.withColumns({"words": _slots("words", network), "part": F.pmod(F.hash("hash"), F.lit(parts))})
-        texts = scratch.table(texts.repartition(parts, "hash").sortWithinPartitions("part", "hash"))
+        # Each step finds the words anew, because their hashes would take more disk than the texts.
+        texts = scratch.table(_texts_in_parts(docs, labelled, rows, parts))
+        share = (toxic + 1) / (rows + 2)
+        evidence = network.assign_slots(*_word_counts(texts, settings, share), share)
         if classes == 2:
             for progress in pairwise(np.linspace(0, 1, settings.passes + 1)):
                 network.move(_mean_change(texts, network, evidence, progress, max_rows, max_bytes))
@@ -138,6 +138,25 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _texts_in_parts(docs: DataFrame, labelled: DataFrame, rows: int, parts: int) -> DataFrame:
+    """Add its ``text`` and its ``part`` to each of the ``rows`` of ``labelled``, and bring each part together.
+
+    Texts meet their labels in a union, grouped within the parts; a join would shuffle them a second time. With more
+    ranges than parts, each part gets a task of its own, where hashing would pile several into one.
+    """
+    candidates = possible_matches(docs.drop("lang").where("id IS NOT NULL"), labelled, ["id", "hash"], rows)
+    return (
+        candidates.unionByName(labelled, allowMissingColumns=True)
+        .withColumn("part", F.pmod(F.hash("hash"), F.lit(parts)))
+        .repartitionByRange(2 * parts, "part")
+        .groupBy("part", "hash", "id")
+        .agg(*(F.max(name).alias(name) for name in ("text", "label", "lang", "bytes", "aside")))
+        .where("text IS NOT NULL AND label IS NOT NULL")
+        .drop("id")
+        .sortWithinPartitions("part", "hash")
+    )
+
+
 def _word_counts(texts: DataFrame, settings: Settings, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Count all words, and return the most telling one of each slot with its numbers of toxic and of all texts."""
 
@@ -147,7 +166,7 @@ def _word_counts(texts: DataFrame, settings: Settings, share: float) -> tuple[np
         evidence = word_evidence(toxic.to_numpy(), total.to_numpy(), share)
         return pa.StructArray.from_arrays([slots, evidence], ["slot", "evidence"])
 
-    listed = texts.select("label", F.explode(F.array_distinct("words")).alias("word"))
+    listed = texts.select("label", F.explode(F.array_distinct(_word_hashes("text"))).alias("word"))
     counts = listed.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
     claims = counts.where(counts.texts >= settings.min_documents).withColumn("claim", claim("word", "toxic", "texts"))
     best = F.expr("max_by(struct(word, toxic, texts), struct(claim.evidence, texts, word))")
@@ -168,7 +187,7 @@ def _mean_change(
     total = texts.where("NOT aside").count()
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, max_rows, max_bytes):
+        for part in _parts(batches, network, max_rows, max_bytes):
             slots, labels, aside = zip(*part)
             own = copy.deepcopy(network)
             own.fit(list(slots), np.array(labels), evidence, np.array(aside), progress)
@@ -183,16 +202,16 @@ def _mean_change(
     return np.bincount(moved, change, minlength=len(network.weights()))
 
 
-def _parts(batches: Iterable[pa.RecordBatch], max_rows: int, max_bytes: int) -> Iterator[list[tuple]]:
+def _parts(batches: Iterable[pa.RecordBatch], network: Network, max_rows: int, max_bytes: int) -> Iterator[list[tuple]]:
     """Gather ``slots, label, aside`` of the texts of each part, and cut a part that would exceed a bound."""
     held, size, current = [], 0, None
     for batch in batches:
         rows = batch.select(["part", "bytes", "label", "aside"]).to_pylist()
-        for row, slots in zip(rows, batch["words"]):
+        for row, words in zip(rows, _hashed_words(batch["text"])):
             if held and (row["part"] != current or len(held) >= max_rows or size + row["bytes"] > max_bytes):
                 yield held
                 held, size = [], 0
-            held.append((slots.values.to_numpy(), row["label"], row["aside"]))
+            held.append((network.slots(words), row["label"], row["aside"]))
             size, current = size + row["bytes"], row["part"]
     if held:
         yield held
@@ -203,24 +222,15 @@ def _score_counts(texts: DataFrame, network: Network, evidence: np.ndarray) -> I
     levels = np.append(0, THRESHOLDS)
 
     @F.arrow_udf("double")
-    def level(slots: pa.Array, labels: pa.Array) -> pa.Array:
-        labelled = zip(slots, labels.to_pylist())
-        scores = [network.score_as_unseen(text.values.to_numpy(), label, evidence) for text, label in labelled]
+    def level(texts: pa.Array, labels: pa.Array) -> pa.Array:
+        labelled = zip(_hashed_words(texts), labels.to_pylist())
+        scores = [network.score_as_unseen(network.slots(words), label, evidence) for words, label in labelled]
         return pa.array(levels[np.searchsorted(THRESHOLDS, scores, "right")])
 
-    scored = texts.select(level("words", "label").alias("score"), "label", "lang")
+    scored = texts.select(level("text", "label").alias("score"), "label", "lang")
     return map(np.asarray, scored.groupBy("score", "label", "lang").count().toArrow().columns)
 
 
-def _slots(words: str, network: Network) -> Column:
-    @F.arrow_udf("array<int>")
-    def slots(texts: pa.Array) -> pa.Array:
-        found = network.slots(texts.flatten().to_numpy().view(np.uint64))
-        return list_array(found, offsets_of(texts.value_lengths().to_numpy()))
-
-    return slots(words)
-
-
 def _word_hashes(text: str) -> Column:
     @F.arrow_udf("array<bigint>")
     def hashes(texts: pa.Array) -> pa.Array:

@@ -1,4 +1,6 @@
-"""A join for keys that can't be summed up first, because every row needs its own answer."""
+"""Helpers for joins whose rows can't be summed up first, because every row needs its own answer."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,11 @@ from newstide.operators.ranking import top_k
 
 HOT_KEYS = 1000
 
+# A Bloom filter is a table of 64-bit blocks, in one of which each key sets a few bits.
+BITS_PER_KEY = 4
+KEYS_PER_BLOCK = 5
+MAX_BLOCKS = 1 << 20
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, size: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """Inner-join ``rows`` to a stored ``summary`` that has one row per ``key``, with its number of rows ``size``.
@@ -17,3 +24,18 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, size: str, hot_k
     hot = F.broadcast(top_k(summary, [F.desc(size), key], hot_keys))
     others = rows.join(hot, key, "left_anti")
     return rows.join(hot, key).unionByName(others.join(summary, key))
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame, on: list[str], n_keys: int) -> DataFrame:
+    """Keep, where they lie, all ``rows`` that match one of ``keys``, and about one in a hundred of the others.
+
+    The columns ``on`` must have the same types in both. Only a Bloom filter of bounded size is broadcast; with more
+    keys than ``n_keys``, or than ``MAX_BLOCKS`` have room for, it lets more of the other rows through.
+    """
+    hashed, one = F.xxhash64(*on), F.lit(1).cast("bigint")
+    block = F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % min(n_keys // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
+    places = (F.shiftright(hashed, 6 * bit).bitwiseAND(63).cast("int") for bit in range(BITS_PER_KEY))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    bloom = keys.groupBy(block.alias("bloom_block")).agg(F.bit_or(bits).alias("bloom_bits"))
+    passes = (block == F.col("bloom_block")) & (F.col("bloom_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes).drop(*bloom.columns)

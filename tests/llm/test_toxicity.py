@@ -1,7 +1,9 @@
 """The classifier on held-out labels. The marker words that stand for insults are made up for the test."""
 
+import os
 import zlib
 from collections import Counter
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +12,11 @@ from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from newstide.llm import queries, toxicity, toxicity_network
+from newstide.llm.corpus import FREE_SHUFFLE_FILES
 from newstide.llm.toxicity_network import Network, Settings
 from newstide.llm.words import Words
-from newstide.session import local_rows
+from newstide.scratch import Scratch
+from newstide.session import default_settings, local_rows
 from tests.llm.support import ODD_TEXTS, bag, documents, labelled_corpus, prose, stored
 
 QUICK = Settings(steps=100)
@@ -26,6 +30,15 @@ def labels(spark, rows):
     return local_rows(spark, rows, "doc_id bigint, toxic int")
 
 
+def shuffle_files(spark) -> dict[str, int]:
+    sizes = {}
+    for path in spark._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n").splitlines():
+        if os.path.basename(path).startswith("shuffle_"):
+            with suppress(FileNotFoundError):
+                sizes[path] = os.path.getsize(path)
+    return sizes
+
+
 @pytest.fixture(scope="module")
 def fitted(spark):
     rows, marks = labelled_corpus()
@@ -81,6 +94,42 @@ def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     assert max(by_rows) <= 50 and 0 < max(by_bytes) < 15
 
 
+def test_unlabelled_texts_stay_out_of_the_shuffle_and_of_the_model(spark, fitted, monkeypatch):
+    rows, marks = labelled_corpus()
+    unlabelled = [(doc_id, np.random.default_rng(doc_id).bytes(4000).hex()) for doc_id in range(1000, 2000)]
+    docs = local_rows(spark, rows + unlabelled, "doc_id bigint, text string").withColumn("lang", F.lit("en"))
+    earlier, written, store = shuffle_files(spark), {}, Scratch.table
+
+    def measured(*args, **options):
+        table = store(*args, **options)
+        written.update(shuffle_files(spark))
+        return table
+
+    monkeypatch.setattr(Scratch, "table", measured)
+    kept_files = dict.fromkeys(FREE_SHUFFLE_FILES, "false")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **kept_files}):
+        model = toxicity.train(docs, labels(spark, marks), settings=QUICK)
+    shuffled = sum(size for path, size in written.items() if path not in earlier)
+    assert 0 < shuffled < sum(len(text) for _, text in unlabelled) / 10
+    assert np.array_equal(model.network.weights(), fitted.network.weights())
+
+
+def test_a_part_is_fitted_once_however_many_partitions_there_are(spark, monkeypatch):
+    rows, marks = labelled_corpus()
+    docs, fits = in_language(spark, rows), spark.sparkContext.accumulator(0)
+
+    class Counting(Network):
+        def fit(self, *_):
+            fits.add(1)
+
+    monkeypatch.setattr(toxicity, "Network", Counting)
+    for name in ("repartition", "repartitionByRange"):
+        deal = getattr(type(docs), name)
+        monkeypatch.setattr(type(docs), name, lambda frame, _, *keys, deal=deal: deal(frame, 23, *keys))
+    toxicity.train(docs, labels(spark, marks), max_rows=200, settings=Settings(passes=1))
+    assert fits.value == 3
+
+
 def test_counts_weights_and_thresholds_come_from_all_parts(spark):
     rows, marks = labelled_corpus()
     rows += [(doc_id, f"{doc_id} {'grumf ' * 6000}") for doc_id in range(300, 310)]

@@ -7,9 +7,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from newstide.operators import joins
 from newstide.operators.frequent import STRIP_ITEMS, frequent_pairs, heavy_hitters
 from newstide.operators.grouping import count_by, stack_roles
-from newstide.operators.joins import join_summary
+from newstide.operators.joins import join_summary, possible_matches
 from newstide.operators.ranking import lowest_per_group, percentiles, top_k_per_group
 from newstide.operators.timeline import silent_runs, sliding_totals, with_next_tick
 from newstide.session import local_rows
@@ -92,3 +93,16 @@ def test_heavy_hitters_stand_out_from_a_tail_that_overflows_the_sketch(spark):
 
     assert [(name, counted) for name, _, counted in found] == [("at share", total), ("third", total)]
     assert [estimate for _, estimate, _ in found] == pytest.approx([3000, 100_000], abs=share * total / 4)
+
+
+@pytest.mark.parametrize("n_keys, blocks, most_others", [(1000, joins.MAX_BLOCKS, 400), (1000, 8, 19_000), (0, 8, 0)])
+def test_possible_matches_lose_no_match_even_in_a_full_filter(spark, monkeypatch, n_keys, blocks, most_others):
+    monkeypatch.setattr(joins, "MAX_BLOCKS", blocks)
+    rows, keys = spark.range(20_000).union(spark.range(n_keys)), spark.range(n_keys).union(spark.range(n_keys))
+
+    kept = possible_matches(rows, keys, ["id"], n_keys)
+
+    found = Counter(row.id for row in kept.collect())
+    assert kept.columns == ["id"]
+    assert [found.pop(key) for key in range(n_keys)] == [2] * n_keys
+    assert found.total() <= most_others
