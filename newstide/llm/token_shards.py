@@ -11,7 +11,7 @@ import os
 import string
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newstide.llm.arrays import binary_array, byte_view, offsets_of, slices
+from newstide.llm.arrays import binary_array, byte_view, mix, multipliers, offsets_of, ranges, slices, text_slices
 from newstide.llm.bpe_model import BpeModel
 from newstide.llm.corpus import KEY, keyed
 from newstide.llm.grammar import Grammar, compress
@@ -35,14 +35,19 @@ from newstide.llm.shard_files import (
     read_manifest,
 )
 from newstide.scratch import Scratch
+from newstide.session import default_settings
 
 MAGIC = b"TOKGRAM1"
 ARRAY_HEADER = "<QB"
 MANIFEST = "shard bigint, file string, offset bigint, bytes bigint, crc32 bigint, start bigint, n_tokens bigint"
 
-# A task encodes so much text at a time, and remembers the ids of so many bytes of distinct words.
+# A task holds so much text at a time, and remembers the ids of so many bytes of distinct words.
 SPAN_BYTES = 12 << 20
 CACHED_BYTES = 12 << 20
+CACHE_SLOTS = 4 << 20
+
+# A row holds a whole text, so Spark's usual batches would be large, both outside the JVM's heap and in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 WORDS_PER_CALL = 128
 BLOCKS_PER_READER = 16
@@ -86,7 +91,8 @@ def write_token_shards(
     with Scratch(spark, "sizes") as scratch:
         sizes = scratch.table(docs.selectExpr(*KEY, "octet_length(text) AS bytes"))
         ordered = range_sorted(docs, sizes, shard_bytes, min_shards=spark.sparkContext.defaultParallelism)
-    return commit_manifest(ordered.mapInArrow(write_shard, MANIFEST), folder)
+    with default_settings(spark, SMALL_BATCHES):
+        return commit_manifest(ordered.mapInArrow(write_shard, MANIFEST), folder)
 
 
 def read_token_shards(spark: SparkSession, folder: str, start: int = 0, stop: int = 2**63 - 1) -> DataFrame:
@@ -122,12 +128,53 @@ def read_token_shards(spark: SparkSession, folder: str, start: int = 0, stop: in
     )
 
 
+class WordCache:
+    """The packed ids of up to ``word_bytes`` of words, in buffers of a fixed size that are filled in place.
+
+    A hash only picks a word's slot; the word itself is compared. One that finds no slot or no room is encoded anew.
+    """
+
+    def __init__(self, word_bytes: int = CACHED_BYTES, slots: int = CACHE_SLOTS):
+        # Entry ``2n`` is a word and ``2n + 1`` its ids, one per byte at most. Free slots point to the empty word.
+        self._slots, self._entries, self._room = np.zeros(slots, np.int32), 2, word_bytes
+        self._offsets, self._data = np.zeros(2 * slots + 3, np.int32), np.empty(5 * word_bytes, np.uint8)
+
+    def packed_ids(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Return the packed ids of each word, calling ``encode`` for those that are not remembered."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        stored, slots = pa.Array.from_buffers(pa.binary(), self._entries, buffers), self._slots_of(words)
+        entries = self._slots[slots]
+        missed = np.flatnonzero(pc.not_equal(stored.take(entries), words))
+        unknown = words.take(missed)
+        packed = pa.concat_arrays([stored.take(entries + 1), encode(unknown)])
+        self._remember(unknown, packed[len(words) :], slots[missed])
+        places = np.arange(len(words))
+        places[missed] = np.arange(len(words), len(packed))
+        return packed.take(places)
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        data, offsets = byte_view(words)
+        weights = multipliers(64).take(ranges(0, np.diff(offsets)) & 63)
+        return mix(np.add.reduceat(weights * data, offsets[:-1])) % len(self._slots)
+
+    def _remember(self, words: pa.Array, packed: pa.Array, slots: np.ndarray) -> None:
+        distinct, firsts = np.unique(slots, return_index=True)
+        new, sizes = firsts[self._slots[distinct] == 0], pc.binary_length(words).to_numpy()
+        new = new[np.cumsum(sizes[new]) <= self._room]
+        pairs = np.column_stack([new, len(words) + new]).ravel()
+        data, offsets = byte_view(pa.concat_arrays([words, packed]).take(pairs))
+        first, end = self._entries, self._offsets[self._entries]
+        self._data[end : end + len(data)], self._offsets[first : first + len(offsets)] = data, end + offsets
+        self._entries, self._room = first + len(pairs), self._room - sizes[new].sum()
+        self._slots[slots[new]] = np.arange(first, self._entries, 2)
+
+
 class WordwiseTokenizer:
-    """The ``tokenizers`` library, asked only once for each word.
+    """The ``tokenizers`` library, asked only for the words that a cache does not hold.
 
     A word begins at a space that no white space follows, at a line break after a visible ASCII character, and at a
-    comma or full stop after an ASCII letter. A piece of the tokenizer always begins there too, so texts can be cut,
-    and words joined, at such places without changing an id.
+    digit or mark from ``!`` to ``@`` after an ASCII letter. A piece of the tokenizer always begins there too, so texts
+    can be cut, and words joined, at such places without changing an id.
     """
 
     def __init__(self, model: BpeModel):
@@ -139,30 +186,33 @@ class WordwiseTokenizer:
         self._is_no_space = ~np.isin(np.arange(256), WHITE_SPACE_LEADS)
         self._is_border = np.zeros((256, 256), bool)
         self._is_border[0x21:0x7F, [*b"\n\r"]] = True
-        self._is_border[np.ix_([*string.ascii_letters.encode()], [*b",."])] = True
+        self._is_border[[*string.ascii_letters.encode()], ord("!") : ord("@") + 1] = True
         self._is_border[:, [*"".join(model.special_ids).encode()]] = False
-        self._words, self._packed = pa.array([], pa.binary()), pa.array([], pa.binary())
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts and their offsets."""
+        # The arrays over words take many times the room of their text, so they are made for one slice at a time.
+        packed = [self._encode_slice(texts[rows]) for rows in text_slices(texts)]
+        ids, offsets = byte_view(pa.chunked_array(packed, pa.binary()))
+        return ids.view("<u4"), offsets // 4
+
+    def _encode_slice(self, texts: pa.Array) -> pa.Array:
+        """Return the packed ids of each text."""
         data, offsets = byte_view(texts)
         cut = self._word_starts(data, offsets)
         cut[offsets] = True
         borders = np.flatnonzero(cut)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, binary_array(data, borders)]).dictionary_encode()
-        packed = pa.concat_arrays([self._packed, self._ask(numbered.dictionary[known:])])
-        remembered = np.searchsorted(byte_view(numbered.dictionary)[1], CACHED_BYTES) - 1
-        self._words, self._packed = numbered.dictionary[:remembered], packed[:remembered]
-        ids, word_offsets = byte_view(packed.take(numbered.indices[known:]))
-        return ids.view("<u4"), word_offsets[np.searchsorted(borders, offsets)] // 4
+        numbered = binary_array(data, borders).dictionary_encode()
+        ids, word_offsets = byte_view(self._cache.packed_ids(numbered.dictionary, self._ask).take(numbered.indices))
+        return binary_array(ids, word_offsets[np.searchsorted(borders, offsets)])
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         starts = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == 0x20)
         starts[spaces] = self._is_no_space.take(data[1:].take(spaces))
         starts[offsets - 1] = False
-        before = np.flatnonzero((data[1:] <= ord(".")) & (data[1:] != 0x20))
+        before = np.flatnonzero((data[1:] <= ord("@")) & (data[1:] != 0x20))
         starts[before + 1] = self._is_border[data[before], data[before + 1]]
         return starts
 

@@ -1,5 +1,6 @@
 """Grammar-compressed token files: round trips, random access and damage."""
 
+import tracemalloc
 import zlib
 from itertools import accumulate
 
@@ -10,14 +11,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 
-from newstide.llm import queries
+from newstide.llm import queries, token_shards
 from newstide.llm.arrays import binary_array
 from newstide.llm.grammar import _sorted_with, compress
-from newstide.llm.token_shards import WordwiseTokenizer, read_token_shards, write_token_shards
+from newstide.llm.token_shards import SPAN_BYTES, WordwiseTokenizer, read_token_shards, write_token_shards
 from tests.llm.support import ODD_TEXTS, TRICKY_TEXTS, documents, packed_ids, prose, stored
 
 END = bytes(4)
 
+# A pool has to outlive all that it has allocated.
+COUNTING_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
+
 
 @pytest.fixture(scope="module")
 def tokenizer(model) -> WordwiseTokenizer:
@@ -50,6 +54,61 @@ def test_encoding_by_words_changes_no_id(tokenizer, library, texts):
     assert binary_array(*tokenizer.encode(pa.array(texts))).to_pylist() == [packed_ids(library, text) for text in texts]
 
 
+def test_no_ascii_character_after_a_letter_changes_an_id(tokenizer, library):
+    texts = [f"it{c}s a{c}{c} b{c}'ll{c}1 x{c}<|endoftext|>{c}y{c}" for c in map(chr, range(128))]
+    assert binary_array(*tokenizer.encode(pa.array(texts))).to_pylist() == [packed_ids(library, text) for text in texts]
+
+
+@given(
+    calls=st.lists(st.lists(st.text("ab\x00", min_size=1, max_size=4).map(str.encode), max_size=20), max_size=6),
+    word_bytes=st.integers(0, 60),
+    slots=st.integers(1, 30),
+)
+def test_a_full_cache_and_shared_slots_change_no_id(calls, word_bytes, slots):
+    def encode(words: pa.Array) -> pa.Array:
+        return pa.array([4 * word for word in words.to_pylist()], pa.binary())
+
+    cache = token_shards.WordCache(word_bytes, slots)
+    for words in calls:
+        assert cache.packed_ids(pa.array(words, pa.binary()), encode).to_pylist() == [4 * word for word in words]
+
+
+def test_remembered_words_are_not_encoded_again():
+    cache, asked = token_shards.WordCache(), []
+    for words in ([b"one", b" two"], [b" two", b" three", b"one"]):
+        cache.packed_ids(pa.array(words), lambda unknown: asked.extend(unknown.to_pylist()) or unknown)
+    assert asked == [b"one", b" two", b" three"]
+
+
+def test_encoding_a_span_takes_little_more_memory_than_its_ids(model, library):
+    texts = [" ".join(prose(seed, 50) + ["of", "the", "day"] * 200) for seed in range(100)]
+    copies = SPAN_BYTES // len("".join(texts).encode())
+    span, tokenizer, usual_pool = pa.array(texts * copies), WordwiseTokenizer(model), pa.default_memory_pool()
+    pa.set_memory_pool(COUNTING_POOL)
+    tracemalloc.start()
+    try:
+        ids, offsets = tokenizer.encode(span)
+        peak = tracemalloc.get_traced_memory()[1] + COUNTING_POOL.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual_pool)
+    assert binary_array(ids, offsets).to_pylist() == [packed_ids(library, text) for text in texts] * copies
+    assert peak < 2 * ids.nbytes + SPAN_BYTES
+
+
+def test_long_texts_reach_a_task_in_small_batches(spark, model, tmp_path, monkeypatch):
+    def batch_sizes(batches, *_):
+        for batch in batches:
+            yield pa.chunked_array([[batch.nbytes]]), np.array([len(batch)]), np.zeros(len(batch), "<u4")
+
+    monkeypatch.setattr(token_shards, "_encoded_blocks", batch_sizes)
+    docs = spark.range(400).selectExpr("7 AS doc_id", "repeat('word ', 10000) AS text")
+    write_token_shards(docs, str(tmp_path), model)
+    sizes, rows = zip(*read_token_shards(spark, str(tmp_path)).select("doc_id", "n_tokens").collect())
+    assert sum(rows) == 400
+    assert max(sizes) < 2 << 20
+
+
 def test_odd_rows_round_trip_and_any_range_is_read(spark, model, library, tmp_path):
     texts = [*ODD_TEXTS, " ".join(prose(0, 30_000)), *(" ".join(prose(n, n)) for n in range(100))]
     rows = [(-(2**63), "least"), *enumerate(texts, start=-3), (500, "twice"), (500, "twice"), (None, "no id")]
