@@ -3,36 +3,80 @@
 Rows wait for their partners in the state of Spark's stream join, and its watermark lets them go.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import logging
+from dataclasses import asdict, dataclass
+
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newstide.files import make_folder
-from newstide.functions.stamps import from_zoned
+from newstide.files import exists, make_folder, read_text, write_text
+from newstide.functions.stamps import epoch_seconds, from_zoned
 from newstide.operators.grouping import known
 from newstide.scratch import new_folder
 from newstide.sources.schemas import EVENTS, MENTIONS
+from newstide.sources.tables import read_mentions
 from newstide.streaming.event_time import ONE_DAY, with_watermark
 from newstide.streaming.runner import DRAIN, Schedule, follow, run
 
+log = logging.getLogger(__name__)
+
 SALTS = 8
 
+# An event is hot if its mentions would fill this part of a state partition.
+HOT_SHARE = 0.25
+
+# The least share of the rows for which Spark finds frequent items.
+MIN_SUPPORT = 1e-4
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """The time ``until`` which, in seconds from 1970, none but the ``hot`` events can dominate the mentions."""
+
+    until: int
+    hot: list[int]
+
 
-def first_day_mentions(mentions: DataFrame, events: DataFrame, salts: int = SALTS) -> DataFrame:
+def backlog_of(mentions: DataFrame) -> Backlog | None:
+    """Find the last delivery of stored ``mentions`` and, in bounded memory, all their hot events and a few others."""
+    until = mentions.agg(epoch_seconds(F.max("batch_ts"))).first()[0]
+    if until is None:
+        return None
+    partitions = int(mentions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = known(mentions, "globaleventid").freqItems(["globaleventid"], max(HOT_SHARE / partitions, MIN_SUPPORT))
+    return Backlog(until, hot.first()[0])
+
+
+def _salts_needed(second: Column, salts: int, backlog: Backlog | None) -> Column:
+    """How many keys an event's mentions are dealt over at a time. The number never falls as time goes on."""
+    if backlog is None:
+        return F.lit(salts)
+    return F.when((second > backlog.until) | F.col("globaleventid").isin(backlog.hot), salts).otherwise(1)
+
+
+def first_day_mentions(
+    mentions: DataFrame, events: DataFrame, salts: int = SALTS, backlog: Backlog | None = None
+) -> DataFrame:
     """Pair each event row with the mentions that lie 0 to 24 hours after it, in streams or in stored tables.
 
     Adaptive execution can't split a stream's state. The mentions of an event are therefore dealt over ``salts``
-    keys, and the event is offered to each of those.
+    keys, and the event is offered to each of those. Every offer is a row of state, so an event that was quiet in
+    the ``backlog``, and whose first day ended there, gets one key only. The pairs don't depend on the ``backlog``.
     """
     mentioned = with_watermark(known(mentions, "globaleventid"), "mentiontimedate", "mention_ts", ONE_DAY)
     published = with_watermark(known(events, "globaleventid"), "dateadded", "event_ts", ONE_DAY)
-    salt = F.pmod(F.hash("mentiontimedate", "mentionsourcename", "mentionidentifier", "sentenceid"), F.lit(salts))
+    at_mention = _salts_needed(F.unix_seconds("mention_ts"), salts, backlog)
+    at_end_of_day = _salts_needed(F.unix_seconds("event_ts") + ONE_DAY.total_seconds(), salts, backlog)
+    salt = F.pmod(F.hash("mentiontimedate", "mentionsourcename", "mentionidentifier", "sentenceid"), at_mention)
     asking = mentioned.select("globaleventid", "mention_ts", "mentionsourcename", salt.alias("salt"))
-    offered = published.selectExpr(
+    offered = published.withColumn("salts", at_end_of_day).selectExpr(
         "globaleventid AS event",
         "event_ts",
         "actiongeo_countrycode AS pais",
         "goldsteinscale",
-        f"explode(sequence(0, {salts - 1})) AS offered_to",
+        "explode(sequence(0, salts - 1)) AS offered_to",
     )
     is_pair = """globaleventid = event AND salt = offered_to
         AND mention_ts >= event_ts AND mention_ts <= event_ts + INTERVAL 26 HOURS"""
@@ -43,6 +87,21 @@ def first_day_mentions(mentions: DataFrame, events: DataFrame, salts: int = SALT
     return pairs.select("globaleventid", *times, "mentionsourcename", "pais", "goldsteinscale")
 
 
+def _backlog_at_start(spark: SparkSession, data_dir: str, checkpoint: str) -> Backlog | None:
+    """Return the backlog that a checkpoint began with. It is kept there, as the keys of waiting rows depend on it."""
+    path = f"{checkpoint}/backlog.json"
+    if not exists(spark, f"{checkpoint}/offsets"):
+        try:
+            mentions = read_mentions(spark, data_dir)
+        except SparkRuntimeException as error:
+            # A stream also follows subfolders that don't fit together as the partitions of one table.
+            log.warning("All events are salted, as the mentions can't be counted: %s", error.getCondition())
+        else:
+            if backlog := backlog_of(mentions):
+                write_text(spark, path, json.dumps(asdict(backlog)))
+    return Backlog(**json.loads(read_text(spark, path))) if exists(spark, path) else None
+
+
 def stream_mentions_with_events(
     spark: SparkSession, data_dir: str, output: str | None = None, schedule: Schedule = DRAIN, salts: int = SALTS
 ) -> DataFrame:
@@ -54,7 +113,9 @@ def stream_mentions_with_events(
     output = output or new_folder(spark, "enriched")
     table = f"{output}/first_day_mentions"
     make_folder(spark, table)
-    pairs = first_day_mentions(*(follow(spark, data_dir, feed, schedule) for feed in (MENTIONS, EVENTS)), salts)
+    streams = [follow(spark, data_dir, feed, schedule) for feed in (MENTIONS, EVENTS)]
+    backlog = _backlog_at_start(spark, data_dir, f"{output}/_checkpoints/first_day_mentions")
+    pairs = first_day_mentions(*streams, salts, backlog)
     writer = pairs.writeStream.format("parquet").option("path", table)
     run(spark, {"first_day_mentions": writer}, output, schedule, large_state=True)
     return spark.read.schema(pairs.schema).parquet(table)

@@ -228,6 +228,54 @@ def test_the_mentions_of_a_dominant_event_wait_in_several_tasks(spark, tmp_path)
     assert max(count for _, count in per_task) < 500
 
 
+def test_quiet_events_of_a_backlog_wait_once_and_still_meet_later_mentions(spark, tmp_path, monkeypatch):
+    def mentioned(event: int, at, times: int) -> list[dict]:
+        return [mention(event, at, NOON + DAY, sentenceid=number) for number in range(times)]
+
+    def join() -> None:
+        pairs = enrichment.stream_mentions_with_events(spark, str(tmp_path), str(tmp_path / "out"))
+        assert_same_rows(pairs, run_sql(tmp_path, defining_sql("stream_mentions_with_events")))
+
+    monkeypatch.setattr(enrichment, "MIN_SUPPORT", 1.0)
+    hot, quiet, running, late = 1, 2, 3, 4
+    published = {hot: NOON, quiet: NOON, running: NOON + SECOND}
+    write_table(tmp_path, EVENTS.table, [{"globaleventid": n, "dateadded": stamp(at)} for n, at in published.items()])
+    for event, times in {hot: 40, quiet: 10, running: 10, late: 10}.items():
+        write_table(tmp_path, MENTIONS.table, mentioned(event, NOON + DAY, times))
+    join()
+    write_table(tmp_path, EVENTS.table, [{"globaleventid": late, "dateadded": stamp(NOON)}])
+    write_table(tmp_path, MENTIONS.table, mentioned(quiet, NOON + DAY, 90) + mentioned(running, NOON + DAY + SECOND, 9))
+    join()
+
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoints/first_day_mentions", joinSide="right")
+    offers = dict(rows_of(state.groupBy("value.event").count()))
+    assert offers == {hot: enrichment.SALTS, quiet: 1, running: enrichment.SALTS, late: 1}
+
+
+def test_a_backlog_changes_no_pair_of_odd_or_repeated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(enrichment, "MIN_SUPPORT", 1.0)
+    twice = {table: [row for row in rows for _ in range(2)] for table, rows in in_delivery_order().items()}
+    pairs, source = run_interrupted(spark, enrichment.stream_mentions_with_events, tmp_path, twice)
+    assert_same_rows(pairs, run_sql(source, defining_sql("stream_mentions_with_events")))
+
+
+def test_a_join_that_began_without_a_backlog_goes_on_without_one(spark, tmp_path, monkeypatch):
+    write_table(tmp_path, EVENTS.table, [])
+    monkeypatch.setattr(enrichment, "MIN_SUPPORT", 1.0)
+    for rows in ([], [mention(1 + number % 2, NOON, NOON + DAY, sentenceid=number) for number in range(21)]):
+        write_table(tmp_path, MENTIONS.table, rows)
+        enrichment.stream_mentions_with_events(spark, str(tmp_path), str(tmp_path / "out"))
+    write_table(tmp_path, EVENTS.table, [{"globaleventid": 2, "dateadded": stamp(NOON)}])
+    assert enrichment.stream_mentions_with_events(spark, str(tmp_path), str(tmp_path / "out")).count() == 10
+
+
+def test_join_follows_subfolders_of_any_shape(spark, tmp_path):
+    for folder in ("slice=1", "restored/batch_date=2026-01-10"):
+        write_table(tmp_path / f"{MENTIONS.table}.parquet" / folder, MENTIONS.table, [mention(1, NOON)])
+    write_table(tmp_path, EVENTS.table, [{"globaleventid": 1, "dateadded": stamp(NOON)}])
+    assert enrichment.stream_mentions_with_events(spark, str(tmp_path)).count() == 2
+
+
 def test_join_forgets_nothing_while_the_other_feed_lags_behind(spark, tmp_path):
     for days in (0, 9, 8):
         write_table(tmp_path, MENTIONS.table, [mention(days, NOON + days * DAY)])
