raw_history_compaction: drop copies in the shuffle that groups days

Symptom: Compacting 0.10 GB wrote and read 746 MB of shuffle.
Evidence: Every whole row was shuffled twice, 382 MB to find its copies and 362 MB to bring each day together.
Fix: One range shuffle by day, slice and row hash does both, with one sort for copies and writer; a large day still spreads over tasks, and masses of copies are thinned out first.
Effect: at 1 GB of input CPU 865 -> 892 s, shuffle 8.09 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.99 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 3285 -> 2824 s, shuffle 48.35 -> 17.78 GB, spill 7.69 -> 0.00 GB, read 5.89 -> 11.91 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 1040 -> 369 MB; with hot keys, at 1 GB of input CPU 814 -> 1037 s, shuffle 8.16 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 2.00 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -3,11 +3,12 @@
 from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from newstide.files import qualified_uri
 from newstide.functions.stamps import delivery_date
-from newstide.operators.grouping import count_by, for_each_table
+from newstide.operators.grouping import count_by, for_each_table, is_crowded
 from newstide.plans.quality import daily_deliveries
 from newstide.scratch import new_folder
 from newstide.session import map_concurrently
@@ -25,6 +26,21 @@ def _read_days(spark: SparkSession, data_dir: str, days: Collection[date]) -> di
     return {table: rows.where(delivery_date().isin(*days)) for table, rows in feeds.items()}
 
 
+def _distinct_by_day(rows: DataFrame) -> DataFrame:
+    """Drop copies in the one shuffle and sort that also bring each day's rows together for writing."""
+    delivery = [BY_DAY.column, "batch_ts"]
+    fields = [name for name in rows.columns if name not in delivery]
+    # All copies of a row meet in one task, so masses of them are thinned out first. A feed's first field is its id.
+    crowded = is_crowded(rows, "batch_ts", fields[0])
+    thinned = rows.where(~crowded).unionByName(rows.where(crowded).distinct())
+    content = F.hash(*fields)
+    grouped = grouped_for_writing(thinned, BY_DAY.column, split_by=["batch_ts", content])
+    copy = F.row_number().over(Window.partitionBy(*delivery, *fields, content).orderBy("batch_ts"))
+    # As in ``distinct``, -0.0 equals 0.0 and is stored as that.
+    unsigned_zeros = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+    return grouped.withColumn("copy", copy).where("copy = 1").drop("copy").withColumns(unsigned_zeros)
+
+
 def raw_history_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None, days: Collection[date] = ()
 ) -> DataFrame:
@@ -38,8 +54,8 @@ def raw_history_compaction(
     feeds = _read_days(spark, data_dir, days)
 
     def compact(table: str) -> None:
-        distinct = store.with_folder(feeds[table].distinct())
-        store.replace(table, distinct if len(days) == 1 else grouped_for_writing(distinct, BY_DAY.column))
+        rows = feeds[table]
+        store.replace(table, rows.distinct() if len(days) == 1 else _distinct_by_day(store.with_folder(rows)))
 
     map_concurrently(spark, compact, feeds)
     keys = ["table_name", "batch_date"]

@@ -6,6 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys are counted in so many buckets per shuffle partition.
+BUCKETS_PER_PARTITION = 16
+
+# A crowded bucket has more than this part of a shuffle partition's mean rows, and more than so many.
+CROWDED_SHARE = 0.25
+CROWDED_ROWS = 100
+
 
 def known(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows in which none of ``columns`` is null. Unlike ``dropna`` this reaches the scan."""
@@ -38,6 +45,18 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def is_crowded(rows: DataFrame, *keys: str) -> Column:
+    """A condition that holds for all ``rows`` whose ``keys`` would fill much of a shuffle partition, and few others.
+
+    Only buckets of the keys' hash are counted, so what is fetched for it grows with neither rows nor keys.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.hash(*keys), F.lit(BUCKETS_PER_PARTITION * partitions))
+    sizes = dict(count_by(rows, [bucket], "size").collect())
+    limit = max(CROWDED_SHARE * sum(sizes.values()) / partitions, CROWDED_ROWS)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames of the same columns below each other."""
     return reduce(DataFrame.unionByName, frames)

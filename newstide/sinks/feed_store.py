@@ -54,7 +54,9 @@ class FeedStore:
         return read_partitions(self.spark, path, schema, column, self._values(deliveries or ()))
 
     def with_folder(self, rows: DataFrame) -> DataFrame:
-        """Add the column that names each row's folder."""
+        """Add the column that names each row's folder. Rows that have it keep it, and so stay sorted by it."""
+        if self.layout.column in rows.columns:
+            return rows
         return rows.withColumn(self.layout.column, self.layout.of_column(F.col("batch_ts")))
 
     def replace(self, table: str, rows: DataFrame, deliveries: Collection[datetime] = ()) -> None:

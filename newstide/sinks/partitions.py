@@ -1,8 +1,8 @@
 """Reading and replacing some partitions of a Parquet table without touching the files of the others."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from newstide.files import children, make_folder
@@ -28,9 +28,12 @@ def read_partitions(
     return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet().limit(0)
 
 
-def grouped_for_writing(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring each partition's rows together so that it gets few files; large ones still get many tasks."""
-    return rows.hint("rebalance", *columns)
+def grouped_for_writing(rows: DataFrame, *columns: str, split_by: Sequence[Column | str] = ()) -> DataFrame:
+    """Bring each partition's rows together so that it gets few files; large ones still get many tasks.
+
+    Rows that also agree in ``split_by`` share a task, so they can be compared there without another shuffle.
+    """
+    return rows.repartitionByRange(*columns, *split_by) if split_by else rows.hint("rebalance", *columns)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:

@@ -1,5 +1,7 @@
 """Retention and compaction of raw tables, and what the library may remove."""
 
+import math
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -114,6 +116,37 @@ def test_compaction_keeps_whole_rows_and_rewrites_single_days(spark, dirty_dir,
         assert_same_rows(read_feed(spark, str(tmp_path), feed), distinct)
 
 
+@pytest.mark.parametrize("copies", [2, 1000])
+def test_compaction_shuffles_rows_once_and_thins_out_masses_of_copies(spark, tmp_path, monkeypatch, capsys, copies):
+    written = {}
+    monkeypatch.setattr(FeedStore, "replace", lambda store, table, rows: written.update({table: rows}))
+    rows = [{"globaleventid": event} for event in [*range(1, 4000), *[0] * copies]]
+    for feed in FEEDS:
+        write_table(tmp_path, feed.table, rows if feed is MENTIONS else [])
+
+    raw_history_compaction(spark, str(tmp_path))
+
+    written[MENTIONS.table].explain()
+    thinning = ["hash"] if copies > 2 else []
+    assert re.findall(r"Exchange (\w+)partitioning", capsys.readouterr().out) == ["range", *thinning]
+    assert written[MENTIONS.table].count() == 4000
+
+
+def test_compaction_tells_copies_from_rows_that_only_look_alike(spark, tmp_path):
+    names = ["mentionsourcename", "mentionidentifier", "mentiondoctone"]
+    distinct = [(None, None, None), ("a", None, None), (None, "a", None), ("", None, math.nan), ("A", None, 0.0)]
+    rows = [dict(zip(names, row)) for row in [("A", None, -0.0), ("b", None, -0.0), *distinct, *distinct]]
+    others = [{"globaleventid": event, "batch_ts": NOON + DAY} for event in range(4000)]
+    for feed in FEEDS:
+        write_table(tmp_path, feed.table, rows + others if feed is MENTIONS else [])
+
+    report = raw_history_compaction(spark, str(tmp_path), str(tmp_path / "out"))
+
+    assert rows_of(report.select("rows_before", "rows_after")) == [(12, 6), (4000, 4000)]
+    stored = read_mentions(spark, str(tmp_path / "out")).where("globaleventid IS NULL").select(*names)
+    assert repr(rows_of(stored)) == repr(rows_of([*distinct, ("b", None, 0.0)]))
+
+
 def test_compaction_refuses_to_overwrite_its_input(spark, tmp_path):
     with pytest.raises(ValueError, match="another folder"):
         raw_history_compaction(spark, str(tmp_path), f"file:{tmp_path}/")
