events_upsert: pick the newest rows in the shuffle that groups them

Symptom: Merging 0.04 GB wrote and read 407 MB of shuffle.
Evidence: Every whole event was shuffled three times: 139 MB to pick its newest row, 138 MB to pick it again in the merge, 125 MB to group it for writing.
Fix: Versions now meet in the range shuffle that arranges the table; a first merge reduces only downloads and heavily repeated ids before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 772 -> 705 s, shuffle 4.22 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.86 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 319 -> 210 MB; at 6 GB of input CPU 2519 -> 2354 s, shuffle 25.52 -> 7.85 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 5.15 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 772 -> 210 MB; with hot keys, at 1 GB of input CPU 692 -> 707 s, shuffle 4.21 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.86 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 319 -> 210 MB.

@@ -5,15 +5,16 @@ stored event or ``inserted`` a new one.
 """
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newstide.files import make_folder
 from newstide.functions.codes import event_bucket
-from newstide.operators.grouping import known
+from newstide.operators.grouping import is_crowded, known
 from newstide.scratch import Scratch, new_folder
-from newstide.sinks.merge import MergedTable
+from newstide.sinks.merge import PART, MergedTable
 from newstide.sources.archives import check_downloads, latest_files, parsed_lines, typed_rows
 from newstide.sources.index import feed_of
 from newstide.sources.schemas import EVENTS
@@ -36,15 +37,19 @@ def _merit() -> Column:
     return F.array(*(rank.cast("bigint") for rank in ranks))
 
 
-def newest_versions(one: DataFrame, other: DataFrame) -> DataFrame:
+def newest_versions(one: DataFrame, other: DataFrame, into: MergedTable | None = None) -> DataFrame:
     """Keep each event's row with the greatest ``dateadded``; then a stored one, then the most mentioned.
 
-    The outcome doesn't depend on the order in which rows are merged, nor on how often.
+    The outcome doesn't depend on the order in which rows are merged, nor on how often. With ``into``, the rows meet
+    in the shuffle that arranges them for that table; none is dropped before it, so no event should dominate them.
     """
-    best = known(one.unionByName(other), "globaleventid").groupBy(F.col("globaleventid").alias("event"))
+    rivals, carried = known(one.unionByName(other), "globaleventid"), []
+    if into:
+        rivals, carried = into.arranged(rivals, "globaleventid"), [PART]
+    best = rivals.groupBy(*carried, F.col("globaleventid").alias("event"))
     best = best.agg(F.max_by(F.struct("*"), _merit()).alias("row"), F.expr("any(action != 'inserted') AS stored"))
     action = F.when(F.expr("stored AND row.action = 'inserted'"), "updated").otherwise(F.col("row.action"))
-    return best.select(*(f"row.{column}" for column in EVENTS.columns), action.alias("action"))
+    return best.select(*(f"row.{column}" for column in EVENTS.columns), action.alias("action"), *carried)
 
 
 def merge_events(table: MergedTable, incoming: DataFrame, stored: DataFrame) -> None:
@@ -52,11 +57,11 @@ def merge_events(table: MergedTable, incoming: DataFrame, stored: DataFrame) ->
 
     A merge that was stopped is completed first, and then whatever is still missing.
     """
-    offered = newest_versions(
-        stored.withColumn("action", F.lit("kept")), incoming.selectExpr(*EVENTS.columns, "'inserted' AS action")
-    )
+    kept = stored.withColumn("action", F.lit("kept"))
+    downloaded = incoming.selectExpr(*EVENTS.columns, "'inserted' AS action")
+    offered, combine = newest_versions(kept, downloaded), partial(newest_versions, into=table)
     if stopped := table.unfinished():
-        table.merge(stopped, offered, newest_versions)
+        table.merge(stopped, offered, combine)
     with Scratch(incoming.sparkSession, "upsert") as scratch:
         if table.has_merged():
             offered = scratch.table(offered)
@@ -64,7 +69,11 @@ def merge_events(table: MergedTable, incoming: DataFrame, stored: DataFrame) ->
             held = current.select("globaleventid", _merit().alias("held"), F.col("action").alias("was"))
             is_news = F.isnull("held") | (_merit() > F.col("held")) | F.expr("was = 'inserted' AND action != was")
             offered = offered.join(held, "globaleventid", "left").where(is_news).drop("held", "was")
-        table.merge(uuid.uuid4().hex, offered, newest_versions)
+        else:
+            # The merge picks the winners anyway, so stored rows are thinned out only where an id has masses of them.
+            crowded = is_crowded(kept, "globaleventid")
+            offered = kept.where(~crowded).unionByName(newest_versions(kept.where(crowded), downloaded))
+        table.merge(uuid.uuid4().hex, offered, combine)
 
 
 def events_upsert(

@@ -82,6 +82,15 @@ class MergedTable:
         latest = read_text(self._spark, self._latest) if exists(self._spark, self._latest) else None
         return latest if latest and not exists(self._spark, f"{self._done}/{latest}") else None
 
+    def arranged(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Add the column ``PART`` and group the rows for writing, those with equal ``keys`` in one task.
+
+        A ``combine`` may begin with this and hand that column on. Its outcome is then written where it lies.
+        """
+        if PART in rows.columns:
+            return rows
+        return grouped_for_writing(rows.withColumn(PART, self._partition), PART, split_by=keys)
+
     def merge(self, change: str, changes: DataFrame, combine: Combine) -> bool:
         """Merge ``changes`` under the name ``change``, and tell whether they had to be computed for that.
 
@@ -106,7 +115,7 @@ class MergedTable:
         else:
             # Nothing stored can be lost yet, so the first change is written straight to the table.
             write_text(self._spark, self._latest, change)
-            replace_partitions(self._arranged(combine(self._stored_in([]), changes)), self._path, PART)
+            replace_partitions(self.arranged(combine(self._stored_in([]), changes)), self._path, PART)
         write_text(self._spark, f"{self._done}/{change}")
         self._own.remove(staged)
         return not resumed
@@ -120,7 +129,7 @@ class MergedTable:
                 return False
             if not exists(self._spark, staged):
                 self._own.add(staged)
-            self._arranged(combine(self._stored_in(touched), changes)).write.mode("overwrite").parquet(staged)
+            self.arranged(combine(self._stored_in(touched), changes)).write.mode("overwrite").parquet(staged)
         write_text(self._spark, f"{staged}/_touched", " ".join(map(str, touched)))
         return True
 
@@ -130,6 +139,3 @@ class MergedTable:
 
     def _stored_in(self, partitions: Collection[int]) -> DataFrame:
         return read_partitions(self._spark, self._path, self._schema, PART, partitions).drop(PART)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return grouped_for_writing(rows.withColumn(PART, self._partition), PART)

@@ -1,17 +1,19 @@
 """Merged tables, and the jobs that keep current events and the heat map in them."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from newstide.jobs.current_events import current_events_table, events_upsert
+from newstide.jobs.current_events import current_events_table, events_upsert, merge_events
 from newstide.jobs.heatmap import add_increment, effect_of, heatmap_table
 from newstide.session import local_rows
 from newstide.sinks import merge
 from newstide.sinks.merge import MergedTable, UnfinishedMergeError, accumulating
 from newstide.sinks.running_counts import RunningCounts
 from newstide.sources.schemas import EVENTS
+from newstide.sources.tables import read_events
 from tests import plain_loader
 from tests.support import (
     NOON,
@@ -176,6 +178,24 @@ def test_upsert_replaces_whole_rows_and_survives_a_stop(spark, tmp_path, monkeyp
     assert rows_of(current.select("globaleventid", "year", "sourceurl", "action")) == expected
 
 
+@pytest.mark.parametrize("versions", [2, 1000])
+def test_upsert_shuffles_stored_rows_once_and_thins_out_a_dominant_id(spark, tmp_path, monkeypatch, capsys, versions):
+    written = []
+    monkeypatch.setattr(merge, "replace_partitions", lambda rows, *_: written.append(rows))
+    single = [(event, 5) for event in range(1, 4000)]
+    odd = [(None, 9), (-1, None), (-1, None), (1, None)]
+    stored = [*single, *odd, *((0, added) for added in range(versions))]
+    write_table(tmp_path, EVENTS.table, [{"globaleventid": event, "dateadded": added} for event, added in stored])
+    events = read_events(spark, str(tmp_path))
+
+    merge_events(current_events_table(spark, str(tmp_path / "out")), events.limit(0), events)
+
+    written[0].explain()
+    thinning = ["hash"] if versions > 2 else []
+    assert re.findall(r"Exchange (\w+)partitioning", capsys.readouterr().out) == ["range", *thinning]
+    assert_same_rows(written[0].select("globaleventid", "dateadded"), [*single, (-1, None), (0, versions - 1)])
+
+
 def test_heatmap_takes_late_events_once_and_without_its_raw_rows(spark, tmp_path):
     def add(name: str, *rows: tuple) -> None:
         events = frame(spark, EVENTS.table, "sqldate actiongeo_countrycode goldsteinscale", rows)
